@@ -7,8 +7,6 @@ therefore declared as ``variant`` and read with the accessors below.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.functions.text import finite
-
 _UNREAD = "unread_text"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -22,13 +20,18 @@ def parse_object(text: Column | str, schema: str) -> Column:
     return F.from_json(text, f"{schema}, {_UNREAD} string", _STRICT)
 
 
+def fits_schema(parsed: Column) -> Column:
+    """Tell whether :func:`parse_object` met neither broken syntax nor a mistyped field."""
+    return parsed[_UNREAD].isNull()
+
+
 def is_complete_object(text: Column, parsed: Column) -> Column:
     """Tell whether ``text``, parsed by :func:`parse_object`, is one whole JSON object.
 
     The parser flags broken syntax and mistyped fields alike, and overlooks anything after the
     closing brace. Only texts that leave one of these in doubt are read a second time.
     """
-    valid_syntax = parsed[_UNREAD].isNull() | (
+    valid_syntax = fits_schema(parsed) | (
         text.rlike(r"^\s*\{") & F.try_parse_json(text).isNotNull()
     )
     nothing_after = (F.instr(text, "}") == F.length(text)) | (
@@ -53,14 +56,6 @@ def as_integer(value: Column) -> Column:
 
 
 def as_number(value: Column) -> Column:
-    """Return a variant's value if it is a finite JSON number."""
-    return F.when(_is_number(value), finite(value.cast("double")))
-
-
-def as_truncated_number(value: Column) -> Column:
-    """Return a variant's JSON number cut toward zero, if that fits 64 bits."""
-    return F.when(_is_number(value), value.try_cast("bigint"))
-
-
-def _is_number(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    """Return a variant's value if it is a JSON number."""
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.cast("double"))

@@ -22,13 +22,17 @@ def round_decimal(column: str, places: int) -> Column:
 
     The first step forgives binary noise, so 2.6749999999999994 counts as a tie and gives 2.68.
     """
-    scaled, units, past_tie = _tie_terms(column, places)
-    half_of_digit_15 = f"5e-15 * power(10, floor(log10({units} + 0.5D)))"
-    near = f"{past_tie} >= -5e-15 * ({units} + 1)"
-    goes_up = f"{near} AND ({past_tie} >= 0 OR {past_tie} >= -{half_of_digit_15})"
+    scaled, tie, past_tie = _tie_terms(column, places)
+    half_of_digit_15 = f"5e-15 * power(10D, double(floor(log10({tie}))))"
+    units = f"{tie} + if({past_tie} >= -{half_of_digit_15}, 0.5D, -0.5D)"
+    # Adding zero turns a negative zero into zero.
     return F.expr(
-        f"CASE WHEN {scaled} >= 1e14 THEN double(format_string('%.14e', `{column}`)) "
-        f"ELSE {_rounded(column, places, units, goes_up)} END"
+        f"""CASE
+            WHEN abs({scaled} - rint({scaled})) + 1e-14 * abs({scaled}) < 0.5D
+                THEN rint({scaled}) / 1e{places}
+            WHEN abs({scaled}) >= 1e14 THEN double(format_string('%.14e', `{column}`))
+            ELSE signum(`{column}`) * ({units}) / 1e{places}
+        END + 0D"""
     )
 
 
@@ -37,12 +41,9 @@ def round_binary(column: str, places: int) -> Column:
 
     The double written 2.675 lies just below the tie and gives 2.67.
     """
-    scaled, units, past_tie = _tie_terms(column, places)
-    goes_up = f"{past_tie} > 0 OR ({past_tie} = 0 AND getbit({units}, 0) = 1)"
-    return F.expr(
-        f"CASE WHEN {scaled} >= 4e15 THEN `{column}` "
-        f"ELSE {_rounded(column, places, units, goes_up)} END"
-    )
+    scaled, tie, past_tie = _tie_terms(column, places)
+    rounded = f"signum(`{column}`) * rint({tie} + signum({past_tie}) / 4D) / 1e{places}"
+    return F.expr(f"if(abs({scaled}) < 1e15, {rounded} + 0D, `{column}`)")
 
 
 def format_price(column: str) -> Column:
@@ -61,7 +62,7 @@ def _signed_text(column: str, plus: str) -> Column:
 
 
 def _tie_terms(column: str, places: int) -> tuple[str, str, str]:
-    """Return SQL for the scaled magnitude, its whole units, and how far it lies past their tie.
+    """Return SQL for the scaled value, the tie next to its magnitude, and how far that is passed.
 
     The magnitude is split into its leading 24 bits and the rest. Each part can be scaled without
     error, so the sign of the distance is exact.
@@ -70,11 +71,5 @@ def _tie_terms(column: str, places: int) -> tuple[str, str, str]:
         raise ValueError(f"places must be between 0 and 9, not {places}")
     size, scale = f"abs(`{column}`)", f"1e{places}"
     head = f"double(float({size}))"
-    units = f"floor({size} * {scale})"
-    past_tie = f"(({head} * {scale} - ({units} + 0.5D)) + ({size} - {head}) * {scale})"
-    return f"{size} * {scale}", units, past_tie
-
-
-def _rounded(column: str, places: int, units: str, goes_up: str) -> str:
-    # Adding zero turns a negative zero into zero.
-    return f"signum(`{column}`) * ({units} + if({goes_up}, 1, 0)) / 1e{places} + 0D"
+    tie = f"(double(floor({size} * {scale})) + 0.5D)"
+    return f"`{column}` * {scale}", tie, f"({head} * {scale} - {tie}) + ({size} - {head}) * {scale}"

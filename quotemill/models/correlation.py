@@ -16,7 +16,6 @@ from quotemill.operators.baskets import followed_pairs
 from quotemill.operators.series import return_profiles, return_series
 from quotemill.scaling.components import connected_components
 from quotemill.scaling.joins import look_up
-from quotemill.session import shuffle_partitions
 from quotemill.storage.scratch import checkpoint
 
 _PAIR = ("ticker_a", "ticker_b")

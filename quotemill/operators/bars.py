@@ -1,9 +1,12 @@
 """Other views of the daily bars: longer periods, adjusted prices and the yearly range."""
 
-from pyspark.sql import DataFrame, Window
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import percent_change
+from quotemill.functions.times import floor_to
 from quotemill.operators.candles import widened_prices
 from quotemill.operators.indicators import by_date
 from quotemill.schemas import BAR_KEY
@@ -56,14 +59,36 @@ def adjusted_bars(prices: DataFrame, action_threshold: float = 0.001) -> DataFra
 
 
 def yearly_range(prices: DataFrame, days: int = 364) -> DataFrame:
-    """Set each close against the range of the ticker's closes on the ``days`` days before it."""
-    past = Window.partitionBy("ticker").orderBy(F.unix_date("trade_date")).rangeBetween(-days, -1)
-    return prices.select(
-        *BAR_KEY,
-        "close",
-        F.count("*").over(past).alias("past_days"),
-        F.max("close").over(past).alias("high_52w"),
-        F.min("close").over(past).alias("low_52w"),
-    ).selectExpr(
-        "*", "(close > high_52w) IS TRUE AS new_high", "(close < low_52w) IS TRUE AS new_low"
+    """Set each close against the range of the ticker's closes on the ``days`` days before it.
+
+    Spark evaluates a sliding frame anew for every row, which is slow for a year of bars. With time
+    cut into blocks of ``days``, a bar's past is the start of its own block and the end of the one
+    before. Each bar is therefore echoed one block later, and both parts become running aggregates.
+    """
+    block = Window.partitionBy("ticker", "block")
+    own = block.orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    echoed = block.orderBy(F.desc("day"))
+
+    def both_parts(aggregate) -> tuple[Column, Column]:
+        return aggregate("close").over(own), aggregate("echo").over(echoed)
+
+    day = "unix_date(trade_date)"
+    return (
+        prices.repartition("ticker")
+        .selectExpr(
+            *BAR_KEY,
+            f"stack(2, {day}, close, NULL, {day} + {days:d}, NULL, close) AS (day, close, echo)",
+        )
+        .withColumn("block", floor_to("day", days))
+        .select(
+            *BAR_KEY,
+            "close",
+            add(*both_parts(F.count)).alias("past_days"),
+            F.greatest(*both_parts(F.max)).alias("high_52w"),
+            F.least(*both_parts(F.min)).alias("low_52w"),
+        )
+        .where("close IS NOT NULL")
+        .selectExpr(
+            "*", "(close > high_52w) IS TRUE AS new_high", "(close < low_52w) IS TRUE AS new_low"
+        )
     )

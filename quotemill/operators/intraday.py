@@ -51,6 +51,19 @@ def downsample_chart(ticks: DataFrame, slot_minutes: int = 15) -> DataFrame:
     )
 
 
+def daily_bars(ticks: DataFrame) -> DataFrame:
+    """Build daily bars from ticks, for tickers and days that the price provider does not cover."""
+    return (
+        priced_ticks(ticks)
+        .groupBy("ticker", ms_to_date("ts").alias("trade_date"))
+        .agg(
+            *traded_prices(trade_order()),
+            F.sum(F.expr(_SHARES)).alias("volume"),
+            F.count("*").alias("tick_count"),
+        )
+    )
+
+
 def daily_vwap_twap(ticks: DataFrame) -> DataFrame:
     """Return each ticker's daily turnover and its volume- and time-weighted average prices.
 

@@ -12,7 +12,7 @@ from quotemill.functions.times import EARLIEST_MS, LATEST_MS, floor_to, time_to_
 # A tick message is {"ticker": "ABC", "price": 41.07, "volume": 300, "ts": <epoch ms>}.
 TICK_PAYLOAD = "ticker variant, price double, volume bigint, ts bigint"
 # A trade frame is {"type": "trade", "data": [{"s": ticker, "p": price, "v": volume, "t": ts}]}.
-FRAME_PAYLOAD = "type variant, data variant"
+FRAME_PAYLOAD = "type string, data array<struct<s: variant, p: double, v: double, t: bigint>>"
 
 TICK_FIELDS = ("ticker", "price", "volume", "ts")
 PRICE_PLACES = 4
@@ -32,10 +32,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(_calendar_ms(parsed["ts"]).isNull(), "bad_ts")
         .otherwise("ok")
     )
+    fields = {name: parsed[name] for name in TICK_FIELDS}
     decoded = with_columns_once(messages, parsed=json.parse_object(payload, TICK_PAYLOAD))
-    decoded = decoded.select(
-        "*", json.as_string(parsed["ticker"]).alias("ticker"), *(f"parsed.{n}" for n in TICK_FIELDS[1:])
-    )
+    decoded = decoded.withColumns(fields | {"ticker": json.as_string(parsed["ticker"])})
     return (
         with_columns_once(decoded, status=status)
         .withColumns({name: F.expr(f"if(status = 'ok', {name}, NULL)") for name in TICK_FIELDS})
@@ -43,6 +42,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def without_accepted_payloads(decoded: DataFrame) -> DataFrame:
+    """Blank the payload where the tick fields say it all; only refused messages need theirs."""
+    return decoded.withColumn("payload", F.expr("if(status = 'ok', NULL, payload)"))
+
+
 def accepted_ticks(decoded: DataFrame) -> DataFrame:
     """Return the decoded messages that are ticks, without their raw text."""
     return decoded.where("status = 'ok'").drop("status", "msg_key", "payload")
@@ -78,32 +82,29 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     ``kind`` is ``trade``, ``ping``, ``other`` or ``malformed``. ``position`` counts a frame's
     entries from 1. ``is_trade`` tells whether the entry has a usable ticker, price and time.
     """
-    parsed, payload = F.col("parsed"), F.col("payload")
-    declared = json.as_string(parsed["type"])
+    parsed, payload, entry = F.col("parsed"), F.col("payload"), F.col("entry")
     kind = (
         F.when(~json.is_complete_object(payload, parsed), "malformed")
-        .when(declared.isin("trade", "ping"), declared)
+        .when(parsed["type"].isin("trade", "ping"), parsed["type"])
         .otherwise("other")
     )
     decoded = with_columns_once(frames, parsed=json.parse_object(payload, FRAME_PAYLOAD))
-    entries = F.when(F.col("kind") == "trade", parsed["data"].try_cast("array<variant>"))
-    exploded = with_columns_once(decoded, kind=kind).select(
-        *frames.columns, "kind", F.posexplode_outer(entries).alias("position", "entry")
+    # A mistyped entry would take its neighbours with it, so such frames are read entry by entry.
+    entries = F.when(json.fits_schema(parsed), parsed["data"]).otherwise(
+        F.transform(_raw_entries(), _typed_entry)
     )
-    return with_columns_once(
-        exploded,
-        ticker=json.as_string(json.member("entry", "s")),
-        price=json.as_number(json.member("entry", "p")),
-        volume=F.zeroifnull(json.as_truncated_number(json.member("entry", "v"))),
-        ts=json.as_integer(json.member("entry", "t")),
-    ).withColumns(
-        {
-            "position": F.col("position") + 1,
-            "is_trade": F.isnotnull("ticker")
-            & F.isnotnull("price")
-            & _calendar_ms(F.col("ts")).isNotNull(),
-        }
+    exploded = with_columns_once(decoded, kind=kind, entries=entries).selectExpr(
+        *frames.columns, "kind", "posexplode_outer(if(kind = 'trade', entries, NULL)) AS (n, entry)"
     )
+    return exploded.select(
+        *frames.columns,
+        "kind",
+        (F.col("n") + 1).alias("position"),
+        json.as_string(entry["s"]).alias("ticker"),
+        finite(entry["p"]).alias("price"),
+        F.zeroifnull(entry["v"].try_cast("bigint")).alias("volume"),
+        _calendar_ms(entry["t"]).alias("ts"),
+    ).selectExpr("*", "ticker IS NOT NULL AND price IS NOT NULL AND ts IS NOT NULL AS is_trade")
 
 
 def tick_messages(decoded_frames: DataFrame) -> DataFrame:
@@ -124,14 +125,28 @@ def tick_messages(decoded_frames: DataFrame) -> DataFrame:
 def refused_frames(decoded_frames: DataFrame) -> DataFrame:
     """Return malformed frames with their payload, and unusable trades with their own JSON."""
     malformed = F.col("kind") == "malformed"
+    entry = F.to_json(F.try_element_at(_raw_entries(), "position"))
     return decoded_frames.where(malformed | F.expr("position IS NOT NULL AND NOT is_trade")).select(
         "frame_id",
         "position",
         F.when(malformed, "malformed_frame").otherwise("bad_trade").alias("reason"),
-        F.when(malformed, F.col("payload")).otherwise(F.to_json("entry")).alias("payload"),
+        F.when(malformed, F.col("payload")).otherwise(entry).alias("payload"),
         "received_at",
     )
 
 
+def _raw_entries() -> Column:
+    return json.parse_object("payload", "data variant")["data"].try_cast("array<variant>")
+
+
+def _typed_entry(entry: Column) -> Column:
+    return F.struct(
+        json.member(entry, "s").alias("s"),
+        json.as_number(json.member(entry, "p")).alias("p"),
+        json.as_number(json.member(entry, "v")).alias("v"),
+        json.as_integer(json.member(entry, "t")).alias("t"),
+    )
+
+
 def _calendar_ms(ms: Column) -> Column:
     return F.when(ms.between(EARLIEST_MS, LATEST_MS), ms)

@@ -37,10 +37,8 @@ ACTIVITY_SKETCHES = TableSpec(
 
 def archive_messages(warehouse: Warehouse, topic: DataFrame) -> None:
     """Decode a whole topic in one pass; only refused messages keep their payload."""
-    decoded = messages.decode_messages(topic).withColumns(
-        {"event_time": ms_to_time("ts"), "payload": F.expr("if(status = 'ok', NULL, payload)")}
-    )
-    warehouse.table(DECODED_MESSAGES).replace(decoded)
+    decoded = messages.without_accepted_payloads(messages.decode_messages(topic))
+    warehouse.table(DECODED_MESSAGES).replace(decoded.withColumn("event_time", ms_to_time("ts")))
 
 
 def backfill_candles(warehouse: Warehouse, ticks: DataFrame, day: date | None = None) -> None:

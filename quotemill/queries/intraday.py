@@ -6,7 +6,7 @@ from quotemill.functions.times import SECOND_MS
 from quotemill.operators import candles, intraday, price_moves, quotes, sketches
 from quotemill.plans import tick_archive
 from quotemill.queries import DEFAULT_TICKER
-from quotemill.sources.archive import read_data_set
+from quotemill.sources.archive import read_data_set, read_for_parsing
 from quotemill.storage.warehouse import Warehouse
 from quotemill.streaming.runner import DEFAULT_TRIGGER_SECONDS
 
@@ -20,7 +20,7 @@ def backfill_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_candle_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's per-trigger candle pieces, fold the older ones, and return the log."""
-    warehouse, topic = Warehouse.in_scratch(spark), read_data_set(spark, data_dir, "tick_messages")
+    warehouse, topic = Warehouse.in_scratch(spark), read_for_parsing(spark, data_dir, "tick_messages")
     tick_archive.rebuild_candle_log(warehouse, topic, DEFAULT_TRIGGER_SECONDS * SECOND_MS)
     tick_archive.compact_candle_log(warehouse)
     return warehouse.table(tick_archive.CANDLE_LOG).read()
@@ -41,6 +41,11 @@ def fill_candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.fill_candle_gaps(read_data_set(spark, data_dir, "stored_candles"))
 
 
+def daily_bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return daily bars built from the tick archive."""
+    return intraday.daily_bars(read_data_set(spark, data_dir, "ticks"))
+
+
 def daily_vwap_twap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each ticker's daily turnover and its volume- and time-weighted prices."""
     return intraday.daily_vwap_twap(read_data_set(spark, data_dir, "ticks"))

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from quotemill.operators.baskets import basket_members
 from quotemill.operators.messages import TICK_FIELDS, decode_messages
 from quotemill.schemas import CANDLES
-from quotemill.sources.archive import read_data_set
+from quotemill.sources.archive import read_data_set, read_for_parsing
 from quotemill.sources.topics import FolderTopic
 from quotemill.storage.scratch import scratch_folder, scratch_table
 from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES, Warehouse
-from quotemill.streaming import activity, block_impact, marking, timely
+from quotemill.streaming import activity, block_impact, marking, metrics, timely
 from quotemill.streaming.consumer import start_consumer
 from quotemill.streaming.producer import start_producer
 from quotemill.streaming.recovery import replay_with_restart
-from quotemill.streaming.replay import Replay, StreamJob, replay_through
+from quotemill.streaming.replay import StreamJob, delivered_streams, replay_through
 from quotemill.streaming.runner import StreamRunner, wait_for
 
 
@@ -27,7 +27,7 @@ def publish_ticks(spark: SparkSession, data_dir: str, deliveries: int | None = N
     """Run the producer on the feed frames and return the published messages, decoded again."""
     runner = StreamRunner(Warehouse.in_scratch(spark), drain=True)
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    frames = read_data_set(spark, data_dir, "feed_frames")
+    frames = read_for_parsing(spark, data_dir, "feed_frames")
     replay_through(partial(start_producer, topic=topic), frames, runner, deliveries)
     return decode_messages(topic.read_messages(spark)).selectExpr(
         "msg_id AS frame_id", "position", "msg_key", "payload", *TICK_FIELDS
@@ -38,9 +38,9 @@ def feed_to_candles(spark: SparkSession, data_dir: str, deliveries: int | None =
     """Run producer and consumer, joined by a topic, on the feed frames and return the candles."""
     runner = StreamRunner(Warehouse.in_scratch(spark), drain=True)
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    feed = Replay(read_data_set(spark, data_dir, "feed_frames"), runner.trigger_ms)
-    for _ in feed.deliveries(deliveries):
-        wait_for(start_producer(feed.stream, runner, topic))
+    frames = read_for_parsing(spark, data_dir, "feed_frames")
+    for feed in delivered_streams(frames, runner.trigger_ms, deliveries):
+        wait_for(start_producer(feed, runner, topic))
         wait_for(start_consumer(topic.stream_messages(spark), runner))
     return runner.warehouse.table(MINUTE_CANDLES).read()
 
@@ -68,7 +68,7 @@ def restart_tick_stream(
 ) -> DataFrame:
     """Run the consumer through a failure and a restart, and sum up both its tables per ticker."""
     warehouse = Warehouse.in_scratch(spark)
-    messages = read_data_set(spark, data_dir, "tick_messages")
+    messages = read_for_parsing(spark, data_dir, "tick_messages")
     replay_with_restart(messages, StreamRunner(warehouse, drain=True), stop_at_batch, deliveries)
     totals = (
         warehouse.table(MINUTE_CANDLES)
@@ -90,8 +90,8 @@ def stream_trigger_metrics(
 ) -> DataFrame:
     """Return what each five-second trigger of the tick stream handled."""
     warehouse = Warehouse.in_scratch(spark)
-    _replay_messages(activity.start_trigger_metrics, warehouse, data_dir, deliveries)
-    return warehouse.table(activity.TRIGGER_METRICS).read()
+    _replay_messages(metrics.start_trigger_metrics, warehouse, data_dir, deliveries)
+    return warehouse.table(metrics.TRIGGER_METRICS).read()
 
 
 def stream_closed_candles(
@@ -103,6 +103,15 @@ def stream_closed_candles(
     return spark.read.schema(CANDLES).parquet(warehouse.path_of(timely.CLOSED_CANDLES))
 
 
+def stream_trade_order_candles(
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
+) -> DataFrame:
+    """Return live minute candles whose open and close go by trade time, however late a tick is."""
+    warehouse = Warehouse.in_scratch(spark)
+    _replay_messages(activity.start_trade_order_candles, warehouse, data_dir, deliveries)
+    return activity.read_trade_order_candles(warehouse)
+
+
 def stream_dedup_ticks(
     spark: SparkSession, data_dir: str, deliveries: int | None = None
 ) -> DataFrame:
@@ -165,5 +174,5 @@ def stream_block_impact(
 def _replay_messages(
     job: StreamJob, warehouse: Warehouse, data_dir: str, deliveries: int | None
 ) -> None:
-    messages = read_data_set(warehouse.spark, data_dir, "tick_messages")
+    messages = read_for_parsing(warehouse.spark, data_dir, "tick_messages")
     replay_through(job, messages, StreamRunner(warehouse, drain=True), deliveries)

@@ -11,7 +11,7 @@ from quotemill.operators import baskets, revisions
 from quotemill.plans import analytics, history, ingest, nightly, tick_archive
 from quotemill.session import run_together
 from quotemill.sources import wide_files
-from quotemill.sources.archive import read_data_set
+from quotemill.sources.archive import read_data_set, read_for_parsing
 from quotemill.storage.table import Table
 from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES, STOCK_PRICES, Warehouse
 
@@ -22,7 +22,7 @@ _RETRY_DELAY_SECONDS = 1.0
 def daily_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly job for every downloaded run and return the final ticker summary."""
     warehouse = _warehouse_with_prices(spark, data_dir)
-    downloads = read_data_set(spark, data_dir, "price_downloads")
+    downloads = read_for_parsing(spark, data_dir, "price_downloads")
     if not any(nightly.catch_up(warehouse, downloads, _RETRY_DELAY_SECONDS).values()):
         analytics.rebuild_analytics(warehouse)
     return warehouse.table(analytics.TICKER_SUMMARY).read().drop("refreshed_at")
@@ -31,7 +31,7 @@ def daily_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_wide_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the wide provider files and return the core prices, marking the ``loaded`` bars."""
     warehouse, now = _warehouse_with_prices(spark, data_dir), datetime.now(UTC)
-    ingest.ingest_wide_files(warehouse, read_data_set(spark, data_dir, "download_files"), now)
+    ingest.ingest_wide_files(warehouse, read_for_parsing(spark, data_dir, "download_files"), now)
     loaded = F.equal_null("ingested_at", run_stamp(now))
     return warehouse.table(STOCK_PRICES).read().withColumn("loaded", loaded).drop("ingested_at")
 
@@ -74,7 +74,7 @@ def parse_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_wide_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the wide provider files as one long table of raw text."""
-    return wide_files.flatten_files(read_data_set(spark, data_dir, "download_files"))
+    return wide_files.flatten_files(read_for_parsing(spark, data_dir, "download_files"))
 
 
 def missing_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +85,14 @@ def missing_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each run's typed and de-duplicated prices, logging how many there are."""
     warehouse = Warehouse.in_scratch(spark)
-    ingest.store_cleaned_runs(warehouse, read_data_set(spark, data_dir, "price_downloads"))
+    ingest.store_cleaned_runs(warehouse, read_for_parsing(spark, data_dir, "price_downloads"))
     return warehouse.table(ingest.CLEANED_RUNS).read()
 
 
 def decode_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the tick topic and return each message's typed values or its fault."""
     warehouse = Warehouse.in_scratch(spark)
-    tick_archive.archive_messages(warehouse, read_data_set(spark, data_dir, "tick_messages"))
+    tick_archive.archive_messages(warehouse, read_for_parsing(spark, data_dir, "tick_messages"))
     return warehouse.table(tick_archive.DECODED_MESSAGES).read().drop("received_at", "payload")
 
 
@@ -106,7 +106,7 @@ def price_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record all runs on top of the stored closes and return every version of every close."""
     warehouse = Warehouse.in_scratch(spark)
     history.start_history(warehouse, read_data_set(spark, data_dir, "daily_prices"))
-    history.record_runs(warehouse, read_data_set(spark, data_dir, "price_downloads"))
+    history.record_runs(warehouse, read_for_parsing(spark, data_dir, "price_downloads"))
     return warehouse.table(history.CLOSE_HISTORY).read()
 
 

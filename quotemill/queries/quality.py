@@ -9,7 +9,7 @@ from quotemill.operators import bar_checks, revisions, tick_checks
 from quotemill.operators.constraints import constraint_report
 from quotemill.plans import ingest
 from quotemill.schemas import BAR_KEY, CANDLE_KEY
-from quotemill.sources.archive import read_data_set
+from quotemill.sources.archive import read_data_set, read_for_parsing
 from quotemill.storage.warehouse import Warehouse
 
 # Each data set's key, and its other required columns.
@@ -25,14 +25,14 @@ CONSTRAINTS = {
 def rejected_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and return every raw price row that cleaning drops, with its reason."""
     warehouse = Warehouse.in_scratch(spark)
-    ingest.store_rejected_rows(warehouse, read_data_set(spark, data_dir, "price_downloads"))
+    ingest.store_rejected_rows(warehouse, read_for_parsing(spark, data_dir, "price_downloads"))
     rejected = warehouse.table(ingest.REJECTED_ROWS).read()
     return rejected.select("row_id", "run_date", "ticker", "price_date", "reason", "kept_row_id")
 
 
 def load_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each nightly run's counts of read, refused, inserted and updated rows."""
-    downloads = read_data_set(spark, data_dir, "price_downloads")
+    downloads = read_for_parsing(spark, data_dir, "price_downloads")
     return revisions.load_run_report(downloads, read_data_set(spark, data_dir, "daily_prices"))
 
 
@@ -65,7 +65,7 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the live feed's frames, trades and longest silence per minute."""
-    return tick_checks.feed_health(read_data_set(spark, data_dir, "feed_frames"))
+    return tick_checks.feed_health(read_for_parsing(spark, data_dir, "feed_frames"))
 
 
 def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,23 +83,17 @@ def split_series(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -
     segments = _SEGMENTS_PER_PARTITION * shuffle_partitions(spark)
     draws = segments * _DRAWS_PER_SEGMENT
     drawn = rows.select(*series, *order).sample(min(1.0, draws / max(rows.count(), 1)), seed=0)
-    place = F.row_number().over(Window.partitionBy(*series).orderBy(*order))
-    cuts = (
-        drawn.select(*series, position.alias("cut"), place.alias("place"))
-        .where(F.pmod("place", F.lit(_DRAWS_PER_SEGMENT)) == 0)
-        .toArrow()
-        .slice(0, 2 * segments)
-    )
-    cuts_by_series = (
-        spark.createDataFrame(cuts)
-        .groupBy(*series)
-        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
-    )
+    in_order = F.sort_array(F.collect_list(position))
+    ends_segment = F.filter(in_order, lambda _, n: F.pmod(n + 1, _DRAWS_PER_SEGMENT) == 0)
+    # About ``segments`` cuts in all. Fetching them fixes them for every use of the result.
+    cuts = drawn.groupBy(*series).agg(ends_segment.alias("cuts")).where("size(cuts) > 0").toArrow()
+    if not cuts.num_rows:
+        return Segmented(rows.withColumn(SEGMENT, F.lit(0)), tuple(series), tuple(order))
 
     # A binary search for the number of cuts at or before each row, one bit per step.
-    placed = rows.join(F.broadcast(cuts_by_series), list(series), "left")
+    placed = rows.join(F.broadcast(spark.createDataFrame(cuts)), list(series), "left")
     placed = placed.withColumn("passed", F.lit(0))
-    for bit in reversed(range(cuts.num_rows.bit_length())):
+    for bit in reversed(range(max(map(len, cuts["cuts"])).bit_length())):
         probe = F.col("passed") + (1 << bit)
         reached = F.try_element_at("cuts", probe) <= position
         placed = placed.withColumn("passed", F.when(reached, probe).otherwise(F.col("passed")))

@@ -21,3 +21,13 @@ DATA_SETS = {
 def read_data_set(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one data set with its declared schema."""
     return spark.read.schema(DATA_SETS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a data set of raw text so that parsing it keeps all cores busy.
+
+    Text compresses well, so a file too small to be split can hold a lot of work. Such input is
+    dealt out to the cores. Input that fills the cluster by itself is not shuffled.
+    """
+    rows, cores = read_data_set(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)

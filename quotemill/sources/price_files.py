@@ -46,6 +46,16 @@ def read_price_files(spark: SparkSession, folder: str, file_format: str) -> Data
     return rows
 
 
+def with_run_defaults(landed: DataFrame, run_date: date) -> DataFrame:
+    """Fill in what provider files lack: the run, and ids that rise within each file."""
+    return landed.withColumns(
+        {
+            "run_date": F.coalesce("run_date", F.lit(run_date)),
+            "row_id": F.coalesce("row_id", F.monotonically_increasing_id()),
+        }
+    )
+
+
 def recent_prices(raw: DataFrame, followed: DataFrame, as_of: date, months: int = 6) -> DataFrame:
     """Type the raw rows of the ``followed`` tickers that date from the last ``months`` months."""
     recent = with_columns_once(raw, trade_date=read_date("price_date")).where(

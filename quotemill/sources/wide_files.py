@@ -5,14 +5,26 @@ file's layout is worked out from its own header. Files are rows of a DataFrame (
 ``requested``, ``body``) and are reshaped where they lie, without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.columns import with_columns_once
 from quotemill.functions.text import ticker_list
+from quotemill.functions.times import ms_to_time
+from quotemill.scaling.ranking import with_position
 from quotemill.schemas import PROVIDER_FIELDS
 
-_LINE_END = r"\r?\n"
+
+def read_wide_files(spark: SparkSession, folder: str, tickers: str) -> DataFrame:
+    """Read a folder of files that were fetched for a ticker list, numbered from the oldest."""
+    files = spark.read.format("binaryFile").load(folder)
+    numbered = with_position(files.select("path", "modificationTime"), "modificationTime", "path")
+    return files.join(numbered.select("path", "position"), "path").select(
+        F.col("position").alias("file_id"),
+        ms_to_time(F.unix_millis("modificationTime")).alias("fetched_at"),
+        F.lit(tickers).alias("requested"),
+        F.col("content").cast("string").alias("body"),
+    )
 
 
 def flatten_files(files: DataFrame) -> DataFrame:
@@ -30,7 +42,7 @@ def flatten_files(files: DataFrame) -> DataFrame:
     laid_out = with_columns_once(_with_header(files), headings=headings)
     lines = (
         with_columns_once(laid_out, layout=layout)
-        .select("file_id", "layout", F.posexplode(F.split("body", _LINE_END)).alias("index", "line"))
+        .select("file_id", "layout", F.posexplode(_lines("body")).alias("index", "line"))
         .where("index >= 2 AND line <> ''")
     )
     # Headings start at the second cell and count from 1, so a heading's place is its cell's index.
@@ -70,15 +82,19 @@ def check_files(files: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Add the distinct ``wanted`` tickers, and each column's ``delivered`` ticker and field."""
+    header = _lines(F.substring_index("body", "\n", 3))
 
-    def header_line(index: int) -> Column:
-        line = F.get(F.split("body", _LINE_END, 3), index)
-        cells = F.split(F.coalesce(line, F.lit("")), ",")
-        return F.slice(cells, 2, F.size(cells))
+    def after_first_cell(line_index: int) -> Column:
+        cells = F.split(F.coalesce(F.get(header, line_index), F.lit("")), ",")
+        return F.filter(cells, lambda _, index: index > 0)
 
     return with_columns_once(
         files,
         wanted=F.array_distinct(ticker_list(F.coalesce("requested", F.lit("")))),
-        delivered=header_line(0),
-        fields=header_line(1),
+        delivered=after_first_cell(0),
+        fields=after_first_cell(1),
     )
+
+
+def _lines(text: Column | str) -> Column:
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.times import MINUTE_MS, SECOND_MS, floor_to, ms_to_time, time_to_ms
-from quotemill.operators.messages import accepted_ticks, decode_messages, with_trigger
+from quotemill.functions.times import MINUTE_MS, SECOND_MS, floor_to, ms_to_time
+from quotemill.operators.messages import accepted_ticks, decode_messages
 from quotemill.storage.table import Batch, TableSpec
 from quotemill.storage.warehouse import Warehouse, by_hour
-from quotemill.streaming.recent import by_hour_of_ms, read_between
+from quotemill.streaming.recent import by_hour_of_ms
 from quotemill.streaming.runner import StreamRunner
 
 BURST_GAP_MS = 30 * SECOND_MS
@@ -26,22 +26,28 @@ def _merge_totals(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _merge_runs(pieces: DataFrame, run: str = "slot") -> DataFrame:
-    return pieces.groupBy("ticker", run).agg(
-        F.min("first_tick").alias("first_tick"),
-        F.max("last_tick").alias("last_tick"),
+def _merge_stretches(pieces: DataFrame, stretch: str = "slot") -> DataFrame:
+    return pieces.groupBy("ticker", stretch).agg(
+        *(F.min(name).alias(name) for name in ("first_tick", "low")),
+        *(F.max(name).alias(name) for name in ("last_tick", "high")),
         F.sum("tick_count").alias("tick_count"),
     )
 
 
-_TICK = "struct<ts: bigint, msg_id: bigint, position: int, price: double>"
-BURST_SLOTS = TableSpec(
-    "realtime.burst_slots",
-    f"ticker string, slot bigint, first_tick {_TICK}, last_tick {_TICK}, tick_count bigint",
-    key=("ticker", "slot"),
-    partition_by=by_hour_of_ms("slot"),
-    fold=_merge_runs,
-)
+def _slot_table(name: str) -> TableSpec:
+    tick = "struct<ts: bigint, msg_id: bigint, position: int, price: double>"
+    return TableSpec(
+        name,
+        f"ticker string, slot bigint, first_tick {tick}, last_tick {tick}, high double, "
+        "low double, tick_count bigint",
+        key=("ticker", "slot"),
+        partition_by=by_hour_of_ms("slot"),
+        fold=_merge_stretches,
+    )
+
+
+MINUTE_SLOTS = _slot_table("realtime.minute_slots")
+BURST_SLOTS = _slot_table("realtime.burst_slots")
 SLIDING_TOTALS = TableSpec(
     "realtime.sliding_totals",
     "ticker string, period_start timestamp_ntz, tick_count bigint, volume bigint, "
@@ -50,18 +56,6 @@ SLIDING_TOTALS = TableSpec(
     partition_by=by_hour("period_start"),
     fold=_merge_totals,
 )
-TRIGGER_ACTIVITY = TableSpec(
-    "realtime.trigger_activity",
-    "trigger bigint, ticker string, minute bigint, messages bigint, max_delay_ms bigint",
-    partition_by=by_hour_of_ms("trigger"),
-)
-TRIGGER_METRICS = TableSpec(
-    "realtime.trigger_metrics",
-    "trigger_start timestamp_ntz, message_count bigint, rejected_count bigint, "
-    "ticker_count bigint, candle_count bigint, max_delay_ms bigint",
-    key=("trigger_start",),
-    partition_by="date(trigger_start)",
-)
 
 
 def start_sliding_vwap(
@@ -100,25 +94,31 @@ def read_sliding_vwap(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def start_trading_bursts(messages: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
-    """Keep each ticker's first and last tick per 30-second slot.
+def start_trade_order_candles(messages: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
+    """Keep minute candles by trade time: a late tick takes its true place instead of the close."""
+    return _start_slots(messages, runner, MINUTE_SLOTS, MINUTE_MS)
 
-    No silence within a slot is long enough to end a burst, so bursts are made of whole slots.
-    """
-    slots = runner.warehouse.table(BURST_SLOTS).create()
-    tick = F.struct("ts", "msg_id", "position", "price")
-    ticks = accepted_ticks(decode_messages(messages)).select(
+
+def read_trade_order_candles(warehouse: Warehouse) -> DataFrame:
+    """Return the candles that a backfill from all ticks so far would give."""
+    slots = warehouse.table(MINUTE_SLOTS).read().withColumn("minute_ts", ms_to_time("slot"))
+    return slots.selectExpr(
         "ticker",
-        floor_to("ts", BURST_GAP_MS).alias("slot"),
-        tick.alias("first_tick"),
-        tick.alias("last_tick"),
-        F.lit(1).alias("tick_count"),
+        "minute_ts",
+        "first_tick.price AS open",
+        "high",
+        "low",
+        "last_tick.price AS close",
+        "int(tick_count) AS tick_count",
     )
 
-    def add(batch_ticks: DataFrame, batch: Batch) -> None:
-        slots.append(_merge_runs(batch_ticks), batch)
 
-    return [runner.for_each_batch(ticks, BURST_SLOTS.name, add)]
+def start_trading_bursts(messages: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
+    """Keep each ticker's first and last tick per 30-second slot.
+
+    No silence within a slot is long enough to end a burst, so bursts are made of whole slots.
+    """
+    return _start_slots(messages, runner, BURST_SLOTS, BURST_GAP_MS)
 
 
 def read_trading_bursts(warehouse: Warehouse) -> DataFrame:
@@ -132,7 +132,7 @@ def read_trading_bursts(warehouse: Warehouse) -> DataFrame:
         .withColumn("starts_burst", silence > BURST_GAP_MS)
         .withColumn("burst", F.count_if("starts_burst").over(in_order))
     )
-    return _merge_runs(numbered, "burst").select(
+    return _merge_stretches(numbered, "burst").select(
         "ticker",
         ms_to_time("first_tick.ts").alias("first_ts"),
         ms_to_time("last_tick.ts").alias("last_ts"),
@@ -142,37 +142,20 @@ def read_trading_bursts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def start_trigger_metrics(messages: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
-    """Keep exact counts of messages, rejects, tickers and candles, and the delay, per trigger.
-
-    Distinct counts cannot be added up. So a batch logs which candles it touched, and the metrics
-    of its triggers are derived anew from that log, in case a trigger spans two batches.
-    """
-    activity = runner.warehouse.table(TRIGGER_ACTIVITY).create()
-    metrics = runner.warehouse.table(TRIGGER_METRICS).create()
+def _start_slots(
+    messages: DataFrame, runner: StreamRunner, spec: TableSpec, slot_ms: int
+) -> list[StreamingQuery]:
+    slots = runner.warehouse.table(spec).create()
+    tick = F.struct("ts", "msg_id", "position", "price")
 
-    def update(decoded: DataFrame, batch: Batch) -> None:
-        touched = decoded.groupBy("trigger", "ticker", "minute").agg(
-            F.count("*").alias("messages"), F.max("delay_ms").alias("max_delay_ms")
+    def add(ticks: DataFrame, batch: Batch) -> None:
+        pieces = ticks.groupBy("ticker", floor_to("ts", slot_ms).alias("slot")).agg(
+            F.min(tick).alias("first_tick"),
+            F.max(tick).alias("last_tick"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.count("*").alias("tick_count"),
         )
-        activity.append(touched, batch)
-        span = decoded.agg(F.min("trigger"), F.max("trigger")).first()
-        metrics.upsert(_trigger_metrics(read_between(activity, "trigger", *span)), batch)
-
-    decoded = with_trigger(decode_messages(messages), runner.trigger_ms).select(
-        "trigger",
-        "ticker",
-        floor_to("ts", MINUTE_MS).alias("minute"),
-        (time_to_ms("received_at") - F.col("ts")).alias("delay_ms"),
-    )
-    return [runner.for_each_batch(decoded, TRIGGER_METRICS.name, update)]
-
+        slots.append(pieces, batch)
 
-def _trigger_metrics(activity: DataFrame) -> DataFrame:
-    return activity.groupBy(ms_to_time("trigger").alias("trigger_start")).agg(
-        F.sum("messages").alias("message_count"),
-        F.expr("sum(if(ticker IS NULL, messages, 0))").alias("rejected_count"),
-        F.count_distinct("ticker").alias("ticker_count"),
-        F.count_distinct("ticker", "minute").alias("candle_count"),
-        F.max("max_delay_ms").alias("max_delay_ms"),
-    )
+    return [runner.for_each_batch(accepted_ticks(decode_messages(messages)), spec.name, add)]

@@ -19,6 +19,7 @@ from quotemill.operators.messages import (
     message_order,
     refused_messages,
     with_trigger,
+    without_accepted_payloads,
 )
 from quotemill.operators.quotes import advance_quotes
 from quotemill.schemas import TICK_MESSAGES
@@ -72,4 +73,5 @@ def start_consumer(
         )
         report(BatchReport(batch.number, *touched))
 
-    return [runner.for_each_batch(decode_messages(messages), "consumer", merge)]
+    decoded = without_accepted_payloads(decode_messages(messages))
+    return [runner.for_each_batch(decoded, "consumer", merge)]

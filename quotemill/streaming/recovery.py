@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from quotemill.streaming.consumer import BatchReport, start_consumer
-from quotemill.streaming.replay import Replay
+from quotemill.streaming.replay import delivered_streams
 from quotemill.streaming.runner import StreamRunner, wait_for
 
 log = logging.getLogger(__name__)
@@ -29,14 +29,15 @@ def replay_with_restart(
             stopped_at.append(report)
             raise InterruptedError(f"planned stop after batch {report.number}")
 
-    replay = Replay(messages, runner.trigger_ms)
-    for _ in replay.deliveries(deliveries):
+    for stream in delivered_streams(messages, runner.trigger_ms, deliveries):
         already_stopped = bool(stopped_at)
         try:
-            wait_for(start_consumer(replay.stream, runner, stop_once))
+            wait_for(start_consumer(stream, runner, stop_once))
         except StreamingQueryException:
             if already_stopped or not stopped_at:
                 raise
-            log.info("stopped after batch %d as planned; restarting", stopped_at[0].number)
-            wait_for(start_consumer(replay.stream, runner))
+            log.info("stopped after batch %d as planned", stopped_at[0].number)
+    if stopped_at and not already_stopped:
+        # The stop fell on the last delivery, so no later one has restarted the consumer.
+        wait_for(start_consumer(stream, runner))
     return bool(stopped_at)

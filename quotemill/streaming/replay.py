@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.times import ms_to_time, time_to_ms
-from quotemill.storage.files import Folder
+from quotemill.functions.times import time_to_ms
 from quotemill.storage.scratch import scratch_folder
 from quotemill.streaming.runner import StreamRunner, wait_for
 
@@ -16,48 +15,35 @@ StreamJob = Callable[[DataFrame, StreamRunner], Sequence[StreamingQuery]]
 
 _MIN_DELIVERIES = 2
 _ROWS_PER_CORE = 1_000_000
-_MIN_ROWS_PER_FILE = 10_000
 
 
-class Replay:
-    """A recorded log that is delivered to a folder in arrival order, some triggers at a time.
+def delivered_streams(
+    log: DataFrame, trigger_ms: int, deliveries: int | None = None
+) -> Iterator[DataFrame]:
+    """Cut a log into spans of whole triggers, and yield a stream that has one more each time.
 
-    Attributes:
-        stream: The rows delivered so far, as a streaming DataFrame.
-    """
-
-    def __init__(self, log: DataFrame, trigger_ms: int):
-        spark = log.sparkSession
-        self._log = log
-        self._trigger_ms = trigger_ms
-        self._folder = Folder(spark, scratch_folder(spark, "replay"))
-        self._folder.create()
-        self.stream = spark.readStream.schema(log.schema).parquet(self._folder.path)
+    A file stream does not promise to read files in any useful order. Here the order is certain,
+    because the next span only shows once a job has drained the last and is started again.
 
-    def deliveries(self, count: int | None = None) -> Iterator[None]:
-        """Deliver the next of ``count`` equal spans of arrival time at every step.
-
-        By default there are as many as keep a delivery within what the cluster handles in one go.
-        """
-        cores = self._log.sparkSession.sparkContext.defaultParallelism
-        rows, first, last = (
-            self._log.selectExpr("count(*) AS rows", "min(received_at) AS a", "max(received_at) AS z")
-            .select("rows", time_to_ms("a"), time_to_ms("z"))
-            .first()
-        )
-        if not rows:
-            yield
-            return
-        count = count or max(_MIN_DELIVERIES, math.ceil(rows / (cores * _ROWS_PER_CORE)))
-        start = first - first % self._trigger_ms
-        span = math.ceil((last + 1 - start) / count / self._trigger_ms) * self._trigger_ms
-        rows_per_file = max(_MIN_ROWS_PER_FILE, rows // (count * cores))
-        arrival = F.col("received_at")
-        for begin in range(start, last + 1, span):
-            since, until = ms_to_time(F.lit(begin)), ms_to_time(F.lit(begin + span))
-            delivery = self._log.where((arrival >= since) & (arrival < until))
-            delivery.write.option("maxRecordsPerFile", rows_per_file).parquet(self._folder.path, "append")
-            yield
+    Args:
+        deliveries: The number of spans; by default, enough for each to make a moderate batch.
+    """
+    spark = log.sparkSession
+    timed = log.withColumn("arrival", time_to_ms("received_at"))
+    rows, first, last = timed.selectExpr(
+        "count(*)", "zeroifnull(min(arrival))", "zeroifnull(max(arrival))"
+    ).first()
+    capacity = spark.sparkContext.defaultParallelism * _ROWS_PER_CORE
+    deliveries = deliveries or max(_MIN_DELIVERIES, math.ceil(rows / capacity))
+    start = first - first % trigger_ms
+    span = math.ceil((last + 1 - start) / deliveries / trigger_ms) * trigger_ms
+
+    folder = scratch_folder(spark, "replay")
+    delivery = F.expr(f"(arrival - {start}) div {span}").alias("delivery")
+    timed.select(*log.columns, delivery).write.partitionBy("delivery").parquet(folder)
+    for newest in range((last - start) // span + 1):
+        so_far = ",".join(map(str, range(newest + 1)))
+        yield spark.readStream.schema(log.schema).parquet(f"{folder}/delivery={{{so_far}}}")
 
 
 def replay_through(
@@ -66,6 +52,5 @@ def replay_through(
     """Run a job over a recorded log; it stops after each delivery and resumes for the next."""
     if not runner.drain:
         raise ValueError("a replay needs a runner that drains")
-    replay = Replay(log, runner.trigger_ms)
-    for _ in replay.deliveries(deliveries):
-        wait_for(job(replay.stream, runner))
+    for stream in delivered_streams(log, runner.trigger_ms, deliveries):
+        wait_for(job(stream, runner))
