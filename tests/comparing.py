@@ -1,11 +1,12 @@
 """Comparing results regardless of row order."""
 
-import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from quotemill.sources.archive import DATA_SETS
@@ -16,41 +17,55 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in DATA_SETS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Check that a result has the columns, types and rows that the statement gives."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(_tuples(actual), _tuples(expected))
+    _assert_same_table(result.toArrow(), run_sql(statement, data_dir))
 
 
-def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
+def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
     """Check that both hold the same rows; doubles may differ by floating-point noise."""
-    actual, expected = _in_order(actual), _in_order(expected)
-    differing = [(a, e) for a, e in zip(actual, expected) if a != e and not _close(a, e)]
-    assert not differing, f"{len(differing)} rows differ; the first are {differing[:3]}"
-    assert len(actual) == len(expected)
+    actual = actual.toArrow()
+    if isinstance(expected, DataFrame):
+        expected = expected.toArrow()
+    else:
+        schema = pa.schema(field.with_nullable(True) for field in actual.schema)
+        rows = [dict(zip(schema.names, row, strict=True)) for row in expected]
+        expected = pa.Table.from_pylist(rows, schema)
+    _assert_same_table(actual, expected)
 
 
-def _tuples(table: pa.Table) -> Iterable[tuple]:
-    return zip(*(column.to_pylist() for column in table.columns), strict=True)
+def _assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    actual, expected = _in_order(actual), _in_order(expected)
+    shared = min(actual.num_rows, expected.num_rows)
+    agrees = np.ones(shared, bool)
+    for ours, theirs in zip(actual.columns, expected.columns, strict=True):
+        agrees &= _agree(ours[:shared], theirs[:shared])
+    first = np.r_[np.flatnonzero(~agrees), shared][0]
+    assert agrees.all() and actual.num_rows == expected.num_rows, (
+        f"{actual.num_rows} rows against {expected.num_rows} expected, {(~agrees).sum()} differ:\n"
+        f"{actual.slice(first, 2).to_pylist()}\n{expected.slice(first, 2).to_pylist()}"
+    )
 
 
-def _in_order(rows: DataFrame | Iterable) -> list[tuple]:
-    rows = [tuple(row) for row in (_tuples(rows.toArrow()) if isinstance(rows, DataFrame) else rows)]
+def _in_order(table: pa.Table) -> pa.Table:
     # Doubles come last in the sort key, so that their noise cannot reorder distinct rows.
-    inexact = [any(isinstance(value, float | list) for value in column) for column in zip(*rows)]
-    order = sorted(range(len(inexact)), key=inexact.__getitem__)
-    return sorted(rows, key=lambda row: [(row[n] is not None, row[n]) for n in order])
+    sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    sortable.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in sortable])
 
 
-def _close(actual, expected) -> bool:
-    if isinstance(actual, tuple | list) and isinstance(expected, tuple | list):
-        return len(actual) == len(expected) and all(map(_close, actual, expected))
-    if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-11, abs_tol=1e-10)
-    return actual == expected
+def _agree(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_nested(actual.type):
+        pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
+        return np.array([ours == theirs for ours, theirs in pairs], bool)
+    both_null = pc.and_(actual.is_null(), expected.is_null()).to_numpy()
+    if pa.types.is_floating(actual.type):
+        return both_null | np.isclose(actual.to_numpy(), expected.to_numpy(), 1e-11, 1e-10)
+    return both_null | pc.equal(actual, expected).fill_null(False).to_numpy()
