@@ -49,8 +49,8 @@ def candle_anomaly_scores(candles: DataFrame, threshold: float = 6.0) -> DataFra
 
 def _second_moments(centred: DataFrame) -> np.ndarray:
     products = [f"zeroifnull(avg({a} * {b}))" for a in _FEATURES for b in _FEATURES]
-    size = len(_FEATURES)
-    return np.reshape(tuple(centred.selectExpr(*products).first()), (size, size)) + _RIDGE * np.eye(size)
+    means, size = tuple(centred.selectExpr(*products).first()), len(_FEATURES)
+    return np.reshape(means, (size, size)) + _RIDGE * np.eye(size)
 
 
 def _distance(moments: np.ndarray) -> Column:

@@ -15,7 +15,7 @@ from quotemill.models.arrays import Ragged, by_day
 from quotemill.operators.baskets import followed_pairs
 from quotemill.operators.series import return_profiles, return_series
 from quotemill.scaling.components import connected_components
-from quotemill.scaling.joins import look_up
+from quotemill.scaling.joins import look_up, pairs_in_buckets
 from quotemill.storage.scratch import checkpoint
 
 _PAIR = ("ticker_a", "ticker_b")
@@ -31,7 +31,8 @@ def basket_correlations(watchlists: DataFrame, prices: DataFrame, min_days: int
     """Correlate the returns of tickers that share a list, over the days that both have."""
     series = checkpoint(return_series(prices, min_days).select("ticker", "days", "returns"))
     pairs = followed_pairs(watchlists, series)
-    measured = _measure_pairs(pairs, series, "returns", _pearson, "common_days bigint, correlation double")
+    added = "common_days bigint, correlation double"
+    measured = _measure_pairs(pairs, series, "returns", _pearson, added)
     return measured.where(F.col("common_days") >= min_days)
 
 
@@ -78,15 +79,16 @@ def correlated_pairs(
     expected = _SKETCH_WORDS * _WORD_BITS * disagree
     most_differing = expected + 4.5 * math.sqrt(expected * (1 - disagree))
 
-    hashed = profiles.mapInArrow(
-        lambda batches: _hash_profiles(batches, bands, bits, seed),
-        "ticker string, sketch array<bigint>, buckets array<bigint>",
+    hashed = checkpoint(
+        profiles.mapInArrow(
+            lambda batches: _hash_profiles(batches, bands, bits, seed),
+            "ticker string, sketch array<bigint>, buckets array<bigint>",
+        )
     ).select("ticker", "sketch", F.posexplode("buckets").alias("band", "bucket"))
-    differing = " + ".join(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(_SKETCH_WORDS))
+    differing = [f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(_SKETCH_WORDS)]
     candidates = (
-        hashed.alias("a")
-        .join(hashed.alias("b").hint("merge"), ["band", "bucket"])
-        .where(f"a.ticker < b.ticker AND {differing} <= {math.ceil(most_differing)}")
+        pairs_in_buckets(hashed, ["band", "bucket"], "ticker")
+        .where(F.expr(" + ".join(differing)) <= math.ceil(most_differing))
         .selectExpr("a.ticker AS ticker_a", "b.ticker AS ticker_b")
         .distinct()
     )
@@ -98,11 +100,12 @@ def _hash_profiles(
     batches: Iterator[pa.RecordBatch], bands: int, bits: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
     sketch_bits = _SKETCH_WORDS * _WORD_BITS
+    plane_count = sketch_bits + bands * bits
     for batch in batches:
         calendar = np.unique(Ragged.of(batch["days"]).values)
         # A day's coordinates are seeded by the day, so all tasks draw the same planes.
         days = calendar.astype(np.int64).astype(np.uint32)
-        planes = [np.random.default_rng([seed, d]).normal(size=sketch_bits + bands * bits) for d in days]
+        planes = [np.random.default_rng([seed, day]).normal(size=plane_count) for day in days]
         above = by_day(batch, "profile", calendar) @ np.array(planes) > 0
         yield pa.record_batch(
             {
@@ -129,7 +132,8 @@ def _measure_pairs(
     pairs = checkpoint(pairs)
     groups = math.ceil(max(pairs.count(), 1) / _PAIRS_PER_TASK)
     group = F.pmod(F.xxhash64(*_PAIR), F.lit(groups))
-    needed = pairs.select(group.alias("group"), F.explode(F.array(*_PAIR)).alias("ticker")).distinct()
+    either = F.explode(F.array(*_PAIR))
+    needed = pairs.select(group.alias("group"), either.alias("ticker")).distinct()
     kept = pairs.columns
 
     def measure_group(own_pairs: pa.Table, own_series: pa.Table) -> pa.Table:

@@ -25,7 +25,7 @@ _MIN_VARIANCE = 0.1
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """Variance of the scaled return and daily chance of leaving, for the calm and turbulent state."""
+    """The calm and the turbulent state's variance of scaled returns and chance of leaving."""
 
     variances: tuple[float, float] = (1.0, 4.0)
     leaving: tuple[float, float] = (0.02, 0.08)
@@ -72,7 +72,7 @@ def fit_regimes(series: DataFrame, max_passes: int = 50, tolerance: float = 1e-4
 
 
 def _expected_counts(series: DataFrame, model: RegimeModel) -> np.ndarray:
-    """Sum the log likelihood, each state's days and squared returns, and the moves between states."""
+    """Sum the log likelihood, each state's days and squared returns, and the state changes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

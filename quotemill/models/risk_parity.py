@@ -55,7 +55,7 @@ def _solve_basket(members: pa.Table) -> pa.Table:
         exposure -= step / (1 + relative)
         if relative < _LAST_DECREMENT:
             weight = exposure / members["std"].to_numpy()
-            return members.select(["list_id", "ticker"]).append_column("weight", [weight / weight.sum()])
+            return _with_weight(members, weight / weight.sum())
     raise ArithmeticError(f"risk parity did not converge in {_MAX_STEPS} steps")
 
 
@@ -76,12 +76,14 @@ def _solve_in_shards(members: DataFrame) -> DataFrame:
             members.join(states.select("list_id"), "list_id", "semi")
             .groupBy("list_id", "shard")
             .cogroup(at.toDF("of_list", "of_shard", "z").groupBy("of_list", "of_shard"))
-            .applyInArrow(lambda rows, at: function(rows, Ragged.of(at["z"]).values, calendar), schema)
+            .applyInArrow(
+                lambda rows, at: function(rows, Ragged.of(at["z"]).values, calendar), schema
+            )
         )
 
     zeros = F.array_repeat(F.lit(0.0), len(calendar))
-    states = shards.select("list_id").distinct()
-    states = states.withColumns({"z": zeros, "step": zeros, "value": F.lit(np.inf), "done": F.lit(False)})
+    start = {"z": zeros, "step": zeros, "value": F.lit(np.inf), "done": F.lit(False)}
+    states = shards.select("list_id").distinct().withColumns(start)
     for _ in range(_MAX_STEPS):
         pending = states.where("NOT done")
         if pending.isEmpty():
@@ -95,8 +97,9 @@ def _solve_in_shards(members: DataFrame) -> DataFrame:
             .groupBy("list_id", "index")
             .agg(F.sum("term").alias("term"))
         )
-        stepped = sums.groupBy("list_id").cogroup(pending.groupBy("list_id"))
-        states = checkpoint(states.where("done").union(stepped.applyInArrow(_dual_step, state_schema)))
+        per_list = sums.groupBy("list_id").cogroup(pending.groupBy("list_id"))
+        stepped = per_list.applyInArrow(_dual_step, state_schema)
+        states = checkpoint(states.where("done").union(stepped))
     raise ArithmeticError(f"risk parity did not converge in {_MAX_STEPS} steps")
 
 
@@ -121,7 +124,8 @@ def _dual_step(sums: pa.Table, states: pa.Table) -> pa.Table:
     """Take a Newton step, or take back half of the last one if it made the objective worse."""
     (state,) = states.to_pylist()
     z, last_step = np.array(state["z"]), np.array(state["step"])
-    (value,), gradient, hessian = np.split(sums.sort_by("index")["term"].to_numpy(), [1, 1 + len(z)])
+    terms = sums.sort_by("index")["term"].to_numpy()
+    (value,), gradient, hessian = np.split(terms, [1, 1 + len(z)])
     value, gradient = value + z @ z / 2, gradient + z
     step = np.linalg.solve(hessian.reshape(len(z), -1) + np.eye(len(z)), gradient)
     decrement = np.sqrt(gradient @ step)
@@ -135,4 +139,8 @@ def _dual_step(sums: pa.Table, states: pa.Table) -> pa.Table:
 
 def _raw_weights(members: pa.Table, z: np.ndarray, calendar: np.ndarray) -> pa.Table:
     weight = _exposures(by_day(members, "profile", calendar), z) / members["std"].to_numpy()
+    return _with_weight(members, weight)
+
+
+def _with_weight(members: pa.Table, weight: np.ndarray) -> pa.Table:
     return members.select(["list_id", "ticker"]).append_column("weight", [weight])

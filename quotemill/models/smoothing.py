@@ -24,7 +24,7 @@ def ema_macd(prices: DataFrame) -> DataFrame:
 
 
 def relative_strength(prices: DataFrame) -> DataFrame:
-    """Return each bar's 14-day relative strength index by Wilder's smoothing; 50 if nothing moved."""
+    """Return each bar's 14-day relative strength by Wilder's smoothing; 50 if nothing moved."""
     schema = "ticker string, trade_date date, avg_gain double, avg_loss double"
     rsi = F.expr("if(avg_gain + avg_loss = 0, 50, 100 * (avg_gain / (avg_gain + avg_loss)))")
     return close_series(prices).mapInArrow(_strength_batches, schema).withColumn("rsi", rsi)
@@ -33,7 +33,7 @@ def relative_strength(prices: DataFrame) -> DataFrame:
 def _macd_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         closes = Ragged.of(batch["closes"])
-        fast, slow = _exponential_average(closes, FAST_SPAN), _exponential_average(closes, SLOW_SPAN)
+        fast, slow = (_exponential_average(closes, span) for span in (FAST_SPAN, SLOW_SPAN))
         signal = _exponential_average(Ragged(fast - slow, closes.lengths), SIGNAL_SPAN)
         yield daily_rows(batch, ema_12=fast, ema_26=slow, macd=fast - slow, macd_signal=signal)
 

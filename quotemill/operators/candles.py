@@ -26,7 +26,7 @@ def traded_prices(order: Column) -> list[Column]:
 
 
 def widened_prices(time: str) -> list[Column]:
-    """Aggregates of consecutive bars: the open, high, low and close of the whole, skipping nulls."""
+    """Aggregates of consecutive bars: their overall open, high, low and close, skipping nulls."""
     return [
         F.min_by("open", F.when(F.isnotnull("open"), F.col(time))).alias("open"),
         F.max("high").alias("high"),
@@ -36,7 +36,7 @@ def widened_prices(time: str) -> list[Column]:
 
 
 def minute_candles(ticks: DataFrame, order: Column, also_by: Sequence[str] = ()) -> DataFrame:
-    """Return one candle per ticker and minute of ``ts``, and per value of the ``also_by`` columns."""
+    """Return one candle per ticker, minute of ``ts`` and value of the ``also_by`` columns."""
     return (
         ticks.groupBy("ticker", floor_to("ts", MINUTE_MS).alias("minute_ts"), *also_by)
         .agg(*traded_prices(order), F.count("*").cast("int").alias("tick_count"))
@@ -54,7 +54,7 @@ def merge_candle_pieces(pieces: DataFrame, arrival: str) -> DataFrame:
 
 
 def compact_candle_log(log: DataFrame, keep_minutes: int = 10) -> DataFrame:
-    """Merge, per candle, the pieces written over ``keep_minutes`` before the log's latest trigger."""
+    """Merge, per candle, the pieces from over ``keep_minutes`` before the latest trigger."""
     latest = log.agg(F.max("trigger_start")).scalar()
     horizon = F.timestamp_add("MINUTE", F.lit(-keep_minutes), latest)
     return (

@@ -113,7 +113,7 @@ def realized_volatility(ticks: DataFrame, slot_minutes: int = 5) -> DataFrame:
 
 
 def volume_bars(ticks: DataFrame, shares_per_bar: int = 10_000) -> DataFrame:
-    """Cut each ticker's day into candles by shares traded. Ticks stay whole, so numbers may skip."""
+    """Cut each ticker's day into candles by shares traded; a large tick makes numbers skip."""
     days = trading_days(complete_ticks(ticks).where("volume > 0"))
     return (
         days.with_sum_before("traded", "volume")
@@ -173,7 +173,9 @@ def order_flow_imbalance(ticks: DataFrame) -> DataFrame:
     )
 
 
-def ticks_asof_benchmark(ticks: DataFrame, benchmark: str, max_age_ms: int = MINUTE_MS) -> DataFrame:
+def ticks_asof_benchmark(
+    ticks: DataFrame, benchmark: str, max_age_ms: int = MINUTE_MS
+) -> DataFrame:
     """Set every other ticker's ticks against the benchmark's latest price, if recent enough.
 
     Rather than pairing ticks, both kinds are sorted together in slots as long as ``max_age_ms``,

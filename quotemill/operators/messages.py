@@ -7,7 +7,7 @@ from quotemill.functions import json
 from quotemill.functions.columns import with_columns_once
 from quotemill.functions.numbers import round_binary
 from quotemill.functions.text import finite
-from quotemill.functions.times import EARLIEST_MS, LATEST_MS, floor_to, time_to_ms
+from quotemill.functions.times import EARLIEST_MS, LATEST_MS, floor_to, time_to_micros, time_to_ms
 
 # A tick message is {"ticker": "ABC", "price": 41.07, "volume": 300, "ts": <epoch ms>}.
 TICK_PAYLOAD = "ticker variant, price double, volume bigint, ts bigint"
@@ -73,7 +73,7 @@ def message_order(*first: str) -> Column:
 
 def arrived_within(tolerance_ms: int) -> Column:
     """Tell whether a tick's trade time is within the tolerance of its arrival, either way."""
-    return F.abs(time_to_ms("received_at") - F.col("ts")) <= tolerance_ms
+    return F.abs(time_to_micros("received_at") - F.col("ts") * 1_000) <= tolerance_ms * 1_000
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:

@@ -119,18 +119,18 @@ def _entrances(segment: pa.Table, threshold: float) -> pa.Table:
 def _outcomes(prices: np.ndarray, places: list[int], threshold: float) -> list[tuple[float, int]]:
     """Return, for an anchor set at each place, the last anchor and the number of later events."""
     block_starts = np.arange(0, len(prices), _BLOCK)
-    extremes = np.array([ufunc.reduceat(prices, block_starts) for ufunc in (np.minimum, np.maximum)])
+    extremes = np.array([pick.reduceat(prices, block_starts) for pick in (np.minimum, np.maximum)])
 
     def next_event(place: int) -> int | None:
-        start = place + 1
-        hits = np.flatnonzero(_moved(prices[start : start + _BLOCK], prices[place], threshold))
+        anchor, start = prices[place], place + 1
+        hits = np.flatnonzero(_moved(prices[start : start + _BLOCK], anchor, threshold))
         if not hits.size:
             later = start // _BLOCK + 1
-            blocks = np.flatnonzero(_moved(extremes[:, later:], prices[place], threshold).any(axis=0))
+            blocks = np.flatnonzero(_moved(extremes[:, later:], anchor, threshold).any(axis=0))
             if not blocks.size:
                 return None
             start = block_starts[later + blocks[0]]
-            hits = np.flatnonzero(_moved(prices[start : start + _BLOCK], prices[place], threshold))
+            hits = np.flatnonzero(_moved(prices[start : start + _BLOCK], anchor, threshold))
         return int(start + hits[0])
 
     # Chains that meet go on together, so each event is followed only once.

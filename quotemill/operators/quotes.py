@@ -84,7 +84,7 @@ def close_spans(prices: DataFrame) -> DataFrame:
 
 
 def with_prior_close(days: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add ``prior_close`` to rows that have one ``ticker`` and ``trade_date`` each; null if none."""
+    """Add ``prior_close`` to rows with distinct ``ticker`` and ``trade_date``; null if none."""
     spans = spans.withColumnRenamed("ticker", "closed_ticker")
     ticker, day = BAR_KEY
     covers = F.expr(

@@ -14,7 +14,7 @@ _REGISTER_BITS = 14
 
 
 def trade_size_quantiles(ticks: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Return each ticker's median and tail trade sizes, within one in ``accuracy`` of their rank."""
+    """Return each ticker's median and tail trade sizes, off by at most 1/``accuracy`` in rank."""
     quantiles = F.percentile_approx("volume", list(_QUANTILES.values()), accuracy)
     return (
         ticks.where("ticker IS NOT NULL AND volume > 0")

@@ -34,6 +34,7 @@ def feed_health(frames: DataFrame) -> DataFrame:
         "bad_trades": F.expr("count_if(position IS NOT NULL AND NOT is_trade)"),
     }
     silence = F.col("first_us") - F.col("previous_us")
+    within_minute = Window.partitionBy("minute").orderBy("ms")
     milliseconds = (
         decode_frames(frames.withColumn("us", time_to_micros("received_at")))
         .groupBy(F.expr("(us - pmod(us, 1000)) div 1000").alias("ms"))
@@ -43,7 +44,7 @@ def feed_health(frames: DataFrame) -> DataFrame:
             F.max("us").alias("last_us"),
         )
         .withColumn("minute", floor_to("ms", MINUTE_MS))
-        .withColumn("previous_us", F.lag("last_us").over(Window.partitionBy("minute").orderBy("ms")))
+        .withColumn("previous_us", F.lag("last_us").over(within_minute))
     )
     minutes = (
         milliseconds.groupBy("minute")

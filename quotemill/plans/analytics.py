@@ -52,7 +52,9 @@ def store_indicators(warehouse: Warehouse, prices: DataFrame) -> None:
     warehouse.table(DAILY_INDICATORS).replace(indicators.with_indicators(prices))
 
 
-def refresh_indicators(warehouse: Warehouse, prices_before: DataFrame, staged: DataFrame) -> DataFrame:
+def refresh_indicators(
+    warehouse: Warehouse, prices_before: DataFrame, staged: DataFrame
+) -> DataFrame:
     """Update only the stored indicator rows that a load can affect, and return them.
 
     ``prices_before`` is the core table as it was read before ``staged`` was upserted.

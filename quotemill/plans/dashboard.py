@@ -73,5 +73,5 @@ def refresh_dashboard(
 
 
 def read_ticker(warehouse: Warehouse, spec: TableSpec, ticker: str) -> DataFrame:
-    """Return one ticker's rows of a data set. Files are sorted by ticker, so the rest is skipped."""
+    """Return one ticker's rows of a data set. Files are sorted by ticker, so few are read."""
     return warehouse.table(spec).read().where(F.col("ticker") == ticker)

@@ -24,18 +24,23 @@ def start_history(warehouse: Warehouse, prices: DataFrame) -> None:
     """Begin the history with the stored closes as first versions, unless it exists."""
     table = warehouse.table(CLOSE_HISTORY)
     if not table.exists():
-        table.replace(prices.selectExpr("*", "1 AS version", "NULL AS valid_from", "NULL AS valid_to"))
+        table.replace(
+            prices.selectExpr("*", "1 AS version", "NULL AS valid_from", "NULL AS valid_to")
+        )
 
 
 def record_runs(warehouse: Warehouse, downloads: DataFrame) -> None:
     """Add the closes of one or more runs, rewriting only the months that they cover."""
     table = warehouse.table(CLOSE_HISTORY).create()
-    observed = checkpoint(clean_prices(downloads).selectExpr(*BAR_KEY, "close", "run_date AS valid_from"))
-    table.replace_partitions(extend_close_history(table.read(table.partitions_of(observed)), observed))
+    cleaned = clean_prices(downloads)
+    observed = checkpoint(cleaned.selectExpr(*BAR_KEY, "close", "run_date AS valid_from"))
+    covered = table.read(table.partitions_of(observed))
+    table.replace_partitions(extend_close_history(covered, observed))
 
 
 def closes_known_on(warehouse: Warehouse, day: date) -> DataFrame:
     """Return each bar's close as it stood after the run of ``day``."""
     started = F.isnull("valid_from") | (F.col("valid_from") <= day)
     unrevised = F.isnull("valid_to") | (F.col("valid_to") > day)
-    return warehouse.table(CLOSE_HISTORY).read().where(started & unrevised).select(*BAR_KEY, "close")
+    history = warehouse.table(CLOSE_HISTORY).read()
+    return history.where(started & unrevised).select(*BAR_KEY, "close")

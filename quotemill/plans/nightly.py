@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -28,9 +29,10 @@ def run_nightly(
 
     A stage that fails is tried twice more, unless the data is at fault.
     """
-    _attempt("create", warehouse.create, retry_delay_seconds)
-    report = _attempt("ingest", lambda: ingest_run(warehouse, downloads, run_date), retry_delay_seconds)
-    _attempt("analytics", lambda: rebuild_analytics(warehouse), retry_delay_seconds)
+    attempt = partial(_attempt, delay_seconds=retry_delay_seconds)
+    attempt("create", warehouse.create)
+    report = attempt("ingest", lambda: ingest_run(warehouse, downloads, run_date))
+    attempt("analytics", lambda: rebuild_analytics(warehouse))
     return report
 
 

@@ -47,12 +47,14 @@ def backfill_candles(warehouse: Warehouse, ticks: DataFrame, day: date | None =
         start = (day - date(1970, 1, 1)).days * DAY_MS
         ticks = ticks.where(F.col("ts").between(start, start + DAY_MS - 1))
     rebuilt = candles.minute_candles(complete_ticks(ticks), trade_order())
-    warehouse.table(BACKFILLED_CANDLES).replace_partitions(rebuilt, [day.isoformat()] if day else [])
+    asked_for = [day.isoformat()] if day else []
+    warehouse.table(BACKFILLED_CANDLES).replace_partitions(rebuilt, asked_for)
 
 
 def rebuild_candle_log(warehouse: Warehouse, topic: DataFrame, trigger_ms: int) -> None:
     """Store the piece that each trigger of the topic contributed to each candle."""
-    ticks = messages.with_trigger(messages.accepted_ticks(messages.decode_messages(topic)), trigger_ms)
+    accepted = messages.accepted_ticks(messages.decode_messages(topic))
+    ticks = messages.with_trigger(accepted, trigger_ms)
     pieces = candles.minute_candles(ticks, messages.message_order("ts"), also_by=["trigger"])
     warehouse.table(CANDLE_LOG).replace(pieces.withColumn("trigger_start", ms_to_time("trigger")))
 

@@ -20,7 +20,8 @@ def backfill_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_candle_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's per-trigger candle pieces, fold the older ones, and return the log."""
-    warehouse, topic = Warehouse.in_scratch(spark), read_for_parsing(spark, data_dir, "tick_messages")
+    warehouse = Warehouse.in_scratch(spark)
+    topic = read_for_parsing(spark, data_dir, "tick_messages")
     tick_archive.rebuild_candle_log(warehouse, topic, DEFAULT_TRIGGER_SECONDS * SECOND_MS)
     tick_archive.compact_candle_log(warehouse)
     return warehouse.table(tick_archive.CANDLE_LOG).read()

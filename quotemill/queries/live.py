@@ -1,6 +1,8 @@
-"""Queries that replay a recorded log through a streaming job and return what it stored.
+"""Queries that run a streaming job over a recorded log and return what it stored.
 
-``deliveries`` sets how many micro-batches the log is cut into. It never changes a result.
+Jobs to which the order of arrival matters get the log replayed in that order. The others stream
+its files from where they lie. ``deliveries`` asks for a replay in that many micro-batches, which
+never changes a result.
 """
 
 from functools import partial
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.baskets import basket_members
 from quotemill.operators.messages import TICK_FIELDS, decode_messages
 from quotemill.schemas import CANDLES
-from quotemill.sources.archive import read_data_set, read_for_parsing
+from quotemill.sources.archive import read_data_set, read_for_parsing, stream_for_parsing
 from quotemill.sources.topics import FolderTopic
 from quotemill.storage.scratch import scratch_folder, scratch_table
 from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES, Warehouse
@@ -25,10 +27,9 @@ from quotemill.streaming.runner import StreamRunner, wait_for
 
 def publish_ticks(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
     """Run the producer on the feed frames and return the published messages, decoded again."""
-    runner = StreamRunner(Warehouse.in_scratch(spark), drain=True)
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    frames = read_for_parsing(spark, data_dir, "feed_frames")
-    replay_through(partial(start_producer, topic=topic), frames, runner, deliveries)
+    job = partial(start_producer, topic=topic)
+    _run_in_any_order(job, Warehouse.in_scratch(spark), data_dir, deliveries, "feed_frames")
     return decode_messages(topic.read_messages(spark)).selectExpr(
         "msg_id AS frame_id", "position", "msg_key", "payload", *TICK_FIELDS
     )
@@ -49,7 +50,8 @@ def stream_candles(spark: SparkSession, data_dir: str, deliveries: int | None =
     """Run the consumer on top of the stored candles and return the final candles."""
     warehouse = Warehouse.in_scratch(spark)
     warehouse.table(MINUTE_CANDLES).replace(read_data_set(spark, data_dir, "stored_candles"))
-    _replay_messages(start_consumer, warehouse, data_dir, deliveries)
+    job = partial(start_consumer, outputs=[MINUTE_CANDLES])
+    _run_in_arrival_order(job, warehouse, data_dir, deliveries)
     return warehouse.table(MINUTE_CANDLES).read()
 
 
@@ -59,7 +61,8 @@ def stream_live_quotes(
     """Run the consumer on top of the stored quotes and return the final quotes."""
     warehouse = Warehouse.in_scratch(spark)
     warehouse.table(LIVE_QUOTES).replace(read_data_set(spark, data_dir, "stored_quotes"))
-    _replay_messages(start_consumer, warehouse, data_dir, deliveries)
+    job = partial(start_consumer, outputs=[LIVE_QUOTES])
+    _run_in_arrival_order(job, warehouse, data_dir, deliveries)
     return warehouse.table(LIVE_QUOTES).read().drop("updated_at")
 
 
@@ -90,7 +93,7 @@ def stream_trigger_metrics(
 ) -> DataFrame:
     """Return what each five-second trigger of the tick stream handled."""
     warehouse = Warehouse.in_scratch(spark)
-    _replay_messages(metrics.start_trigger_metrics, warehouse, data_dir, deliveries)
+    _run_in_any_order(metrics.start_trigger_metrics, warehouse, data_dir, deliveries)
     return warehouse.table(metrics.TRIGGER_METRICS).read()
 
 
@@ -99,7 +102,7 @@ def stream_closed_candles(
 ) -> DataFrame:
     """Return the minute candles that had become final when the log ended."""
     warehouse = Warehouse.in_scratch(spark)
-    _replay_messages(timely.start_closed_candles, warehouse, data_dir, deliveries)
+    _run_in_arrival_order(timely.start_closed_candles, warehouse, data_dir, deliveries)
     return spark.read.schema(CANDLES).parquet(warehouse.path_of(timely.CLOSED_CANDLES))
 
 
@@ -108,7 +111,7 @@ def stream_trade_order_candles(
 ) -> DataFrame:
     """Return live minute candles whose open and close go by trade time, however late a tick is."""
     warehouse = Warehouse.in_scratch(spark)
-    _replay_messages(activity.start_trade_order_candles, warehouse, data_dir, deliveries)
+    _run_in_any_order(activity.start_trade_order_candles, warehouse, data_dir, deliveries)
     return activity.read_trade_order_candles(warehouse)
 
 
@@ -117,7 +120,7 @@ def stream_dedup_ticks(
 ) -> DataFrame:
     """Return each distinct tick once, under the id of its first arrival."""
     warehouse = Warehouse.in_scratch(spark)
-    _replay_messages(timely.start_tick_dedup, warehouse, data_dir, deliveries)
+    _run_in_arrival_order(timely.start_tick_dedup, warehouse, data_dir, deliveries)
     return warehouse.table(timely.DISTINCT_TICKS).read()
 
 
@@ -126,7 +129,7 @@ def stream_sliding_vwap(
 ) -> DataFrame:
     """Return each ticker's five-minute volume-weighted price and range, minute by minute."""
     warehouse = Warehouse.in_scratch(spark)
-    _replay_messages(activity.start_sliding_vwap, warehouse, data_dir, deliveries)
+    _run_in_any_order(activity.start_sliding_vwap, warehouse, data_dir, deliveries)
     return activity.read_sliding_vwap(warehouse)
 
 
@@ -135,7 +138,7 @@ def stream_trading_bursts(
 ) -> DataFrame:
     """Return each ticker's bursts of trading between silences."""
     warehouse = Warehouse.in_scratch(spark)
-    _replay_messages(activity.start_trading_bursts, warehouse, data_dir, deliveries)
+    _run_in_any_order(activity.start_trading_bursts, warehouse, data_dir, deliveries)
     return activity.read_trading_bursts(warehouse)
 
 
@@ -146,7 +149,7 @@ def stream_price_alerts(
     warehouse = Warehouse.in_scratch(spark)
     closes = marking.PriorCloses(read_data_set(spark, data_dir, "daily_prices"))
     job = partial(marking.start_price_alerts, closes=closes)
-    _replay_messages(job, warehouse, data_dir, deliveries)
+    _run_in_arrival_order(job, warehouse, data_dir, deliveries)
     return warehouse.table(marking.PRICE_ALERTS).read()
 
 
@@ -158,7 +161,7 @@ def stream_basket_moves(
     closes = marking.PriorCloses(read_data_set(spark, data_dir, "daily_prices"))
     members = scratch_table(basket_members(read_data_set(spark, data_dir, "watchlists")))
     job = partial(marking.start_basket_moves, closes=closes, members=members)
-    _replay_messages(job, warehouse, data_dir, deliveries)
+    _run_in_any_order(job, warehouse, data_dir, deliveries)
     return warehouse.table(marking.BASKET_MOVES).read().where("members_quoted > 0")
 
 
@@ -167,12 +170,30 @@ def stream_block_impact(
 ) -> DataFrame:
     """Return each large trade with the price move over the next ten seconds."""
     warehouse = Warehouse.in_scratch(spark)
-    _replay_messages(block_impact.start_block_impact, warehouse, data_dir, deliveries)
+    _run_in_arrival_order(block_impact.start_block_impact, warehouse, data_dir, deliveries)
     return warehouse.table(block_impact.BLOCK_IMPACT).read().drop("ts", "position")
 
 
-def _replay_messages(
-    job: StreamJob, warehouse: Warehouse, data_dir: str, deliveries: int | None
+def _run_in_arrival_order(
+    job: StreamJob,
+    warehouse: Warehouse,
+    data_dir: str,
+    deliveries: int | None,
+    log: str = "tick_messages",
+) -> None:
+    rows = read_for_parsing(warehouse.spark, data_dir, log)
+    replay_through(job, rows, StreamRunner(warehouse, drain=True), deliveries)
+
+
+def _run_in_any_order(
+    job: StreamJob,
+    warehouse: Warehouse,
+    data_dir: str,
+    deliveries: int | None,
+    log: str = "tick_messages",
 ) -> None:
-    messages = read_for_parsing(warehouse.spark, data_dir, "tick_messages")
-    replay_through(job, messages, StreamRunner(warehouse, drain=True), deliveries)
+    if deliveries:
+        _run_in_arrival_order(job, warehouse, data_dir, deliveries, log)
+    else:
+        stream = stream_for_parsing(warehouse.spark, data_dir, log)
+        wait_for(job(stream, StreamRunner(warehouse, drain=True)))

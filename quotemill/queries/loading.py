@@ -37,7 +37,7 @@ def ingest_wide_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish a load from its staged rows, repeat that as a retry would, and return the core prices."""
+    """Finish a load from its staged rows, repeat it as a retry would, and return the prices."""
     warehouse = _warehouse_with_prices(spark, data_dir)
     staged = read_data_set(spark, data_dir, "staged_prices")
     ingest.upsert_staged(warehouse, staged)

@@ -85,4 +85,5 @@ def candle_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lists_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_data_set(spark, data_dir, "watchlists"), read_data_set(spark, data_dir, "daily_prices")
+    watchlists = read_data_set(spark, data_dir, "watchlists")
+    return watchlists, read_data_set(spark, data_dir, "daily_prices")

@@ -81,4 +81,5 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_ticks_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each day's last traded price beside the provider's close."""
     ticks = read_data_set(spark, data_dir, "ticks")
-    return bar_checks.reconcile_ticks_with_bars(ticks, read_data_set(spark, data_dir, "daily_prices"))
+    prices = read_data_set(spark, data_dir, "daily_prices")
+    return bar_checks.reconcile_ticks_with_bars(ticks, prices)

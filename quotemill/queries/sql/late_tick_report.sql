@@ -1,5 +1,5 @@
 WITH arrivals AS (
-    SELECT *, epoch_ms(received_at) - ts AS delay,
+    SELECT *, epoch_us(received_at) // 1000 - ts AS delay,
            max(event_time) OVER (PARTITION BY ticker ORDER BY received_at, tick_id
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
     FROM ({{complete_ticks}})

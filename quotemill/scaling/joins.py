@@ -20,6 +20,35 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(matched), condition, how).drop(*matched.values())
 
 
+def pairs_in_buckets(
+    rows: DataFrame, bucket: Sequence[str], key: str, side: int = 256
+) -> DataFrame:
+    """Pair the rows that share a hash bucket, as ``a`` and ``b`` with the lesser ``key`` in ``a``.
+
+    Buckets are meant to be small, but a crowd of near-copies lands in one. Such a bucket is cut
+    into tiles of about ``side`` by ``side`` rows, which go to different tasks.
+    """
+    shared = (
+        rows.groupBy(*bucket)
+        .agg(F.count("*").alias("size"))
+        .where("size > 1")
+        .select(*bucket, F.ceil(F.col("size") / side).alias("strips"))
+    )
+    strips = look_up(rows, shared, bucket, "inner").select(
+        *rows.columns,
+        F.pmod(F.xxhash64(key), "strips").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("other"),
+    )
+    tile, tasks = [*bucket, "strip_a", "strip_b"], shuffle_partitions(rows.sparkSession)
+
+    def by_tile(name: str, other: str) -> DataFrame:
+        named = strips.withColumnsRenamed({"own": f"strip_{name}", "other": f"strip_{other}"})
+        return named.repartition(tasks, *tile).alias(name)
+
+    pairs = by_tile("a", "b").join(by_tile("b", "a").hint("merge"), tile)
+    return pairs.where(f"a.{key} < b.{key}")
+
+
 def fan_out(rows: DataFrame, matches: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner-join each row to its many matches, dividing hot keys among tasks by ``spread_by``.
 

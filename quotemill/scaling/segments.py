@@ -43,7 +43,9 @@ class Segmented:
 
     def with_sum_before(self, name: str, value: Column | str) -> DataFrame:
         """Add the total of ``value`` over the earlier rows of the series; 0 if none."""
-        return self._with_running(name, value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+        return self._with_running(
+            name, value, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried)
+        )
 
     def _with_running(
         self,

@@ -16,6 +16,7 @@ DATA_SETS = {
     "stored_candles": schemas.CANDLES,
     "stored_quotes": schemas.QUOTES,
 }
+_BATCH_BYTES_PER_CORE = 64 << 20
 
 
 def read_data_set(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,5 +30,19 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     Text compresses well, so a file too small to be split can hold a lot of work. Such input is
     dealt out to the cores. Input that fills the cluster by itself is not shuffled.
     """
-    rows, cores = read_data_set(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    rows = read_data_set(spark, data_dir, name)
+    return _spread_if_small(rows, whole=rows)
+
+
+def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a data set of raw text from where it lies, in batches of whole files."""
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    reader = spark.readStream.schema(DATA_SETS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # A file stream takes a folder or a pattern; the braces make a single file a pattern.
+    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread_if_small(stream, whole=read_data_set(spark, data_dir, name))
+
+
+def _spread_if_small(rows: DataFrame, whole: DataFrame) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if whole.rdd.getNumPartitions() > cores else rows.repartition(cores)

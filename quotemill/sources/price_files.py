@@ -70,7 +70,9 @@ def recent_prices(raw: DataFrame, followed: DataFrame, as_of: date, months: int
     )
 
 
-def _read_csv(spark: SparkSession, folder: str, declared: StructType) -> tuple[DataFrame, list[str]]:
+def _read_csv(
+    spark: SparkSession, folder: str, declared: StructType
+) -> tuple[DataFrame, list[str]]:
     """Match columns by their heading, ours or the provider's. All files must share one header."""
     types = {column.name: column.dataType for column in declared}
     in_file_order = StructType()

@@ -59,7 +59,8 @@ class KafkaTopic:
 
     def stream_frames(self, spark: SparkSession) -> DataFrame:
         """Stream raw feed frames."""
-        return self.stream_messages(spark).selectExpr("msg_id AS frame_id", "payload", "received_at")
+        messages = self.stream_messages(spark)
+        return messages.selectExpr("msg_id AS frame_id", "payload", "received_at")
 
     def read_messages(self, spark: SparkSession) -> DataFrame:
         """Read all tick messages that the broker retains."""
@@ -68,7 +69,8 @@ class KafkaTopic:
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Return a writer that appends the streamed messages to the topic, keyed by ticker."""
-        return to_kafka_records(messages).writeStream.format("kafka").options(**self._options("topic"))
+        records = to_kafka_records(messages)
+        return records.writeStream.format("kafka").options(**self._options("topic"))
 
     def _options(self, topic_option: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, topic_option: self.name}

@@ -4,7 +4,7 @@ There is no watermark, since no tick is too late: the stored tables are the only
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,12 +49,18 @@ def log_batch(report: BatchReport) -> None:
 
 
 def start_consumer(
-    messages: DataFrame, runner: StreamRunner, report: Callable[[BatchReport], None] = log_batch
+    messages: DataFrame,
+    runner: StreamRunner,
+    report: Callable[[BatchReport], None] = log_batch,
+    outputs: Sequence[TableSpec] = (MINUTE_CANDLES, LIVE_QUOTES),
 ) -> list[StreamingQuery]:
     """Merge every batch into the candle and quote tables, and set bad messages aside.
 
     Each table takes a batch once, so a batch that is replayed after a failure changes nothing.
-    ``report`` is called when a batch has been written, just before it counts as done.
+
+    Args:
+        report: Called when a batch has been written, just before it counts as done.
+        outputs: Which of the two tables this warehouse keeps.
     """
     warehouse = runner.warehouse
     warehouse.create()
@@ -64,12 +70,17 @@ def start_consumer(
     def merge(decoded: DataFrame, batch: Batch) -> None:
         ticks = with_trigger(accepted_ticks(decoded), runner.trigger_ms)
         pieces = minute_candles(ticks, message_order("trigger", "ts"))
+        writes = {
+            MINUTE_CANDLES: lambda: candles.append(pieces, batch),
+            LIVE_QUOTES: lambda: quotes.replace(
+                advance_quotes(quotes.read(), ticks, run_stamp()), batch
+            ),
+        }
         touched, *_ = run_together(
             warehouse.spark,
             pieces.agg(F.count_distinct("ticker"), F.count("*")).first,
-            lambda: candles.append(pieces, batch),
-            lambda: quotes.replace(advance_quotes(quotes.read(), ticks, run_stamp()), batch),
             lambda: refused.append(refused_messages(decoded), batch),
+            *(writes[spec] for spec in outputs),
         )
         report(BatchReport(batch.number, *touched))
 
