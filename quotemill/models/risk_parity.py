@@ -134,7 +134,7 @@ def _dual_step(sums: pa.Table, states: pa.Table) -> pa.Table:
         state |= {"z": z + last_step / 2, "step": last_step / 2}
     else:
         state |= {"z": z - step, "step": step, "value": value, "done": decrement < _LAST_DECREMENT}
-    return pa.Table.from_pylist([state], states.schema)
+    return pa.Table.from_pylist([state])
 
 
 def _raw_weights(members: pa.Table, z: np.ndarray, calendar: np.ndarray) -> pa.Table:

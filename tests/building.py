@@ -97,7 +97,7 @@ def feed(*arrivals: tuple[float, str | None], first_id: int = 0) -> DataFrame:
 
 
 def downloads(*rows: tuple) -> DataFrame:
-    """Build raw price rows from (run's day number, ticker, date text, close text[, volume text])."""
+    """Build raw price rows from a run's day number and texts: ticker, date, close[, volume]."""
     names = ("ticker", "price_date", "close", "volume")
     records = [
         {"row_id": number, "run_date": day(run)} | dict(zip(names, texts))

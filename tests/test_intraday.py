@@ -110,7 +110,8 @@ def test_price_moves_match_a_plain_loop_on_an_ordinary_market(spark, data_dir):
 def test_price_moves_match_a_plain_loop_on_calm_and_wild_days():
     draw = random.Random(3)
     trades = [("EXACT", 0, 200.0, 1), ("EXACT", 1, 201.0, 1), ("EXACT", 2, 0.0, 1)]
-    for ticker, step, count in (("CALM", 0.0001, 30_000), ("WILD", 0.004, 5_000), ("FLAT", 0, 5_000)):
+    walks = [("CALM", 0.0001, 30_000), ("WILD", 0.004, 5_000), ("FLAT", 0, 5_000)]
+    for ticker, step, count in walks:
         price = 100.0
         for number in range(count):
             price *= 1 + draw.gauss(0, step)

@@ -168,7 +168,7 @@ def test_each_volatility_model_is_as_good_as_the_best_on_a_grid(prices, returns)
         assert loss <= loss_and_forecast(own, *grid)[0].min() + 1e-9
 
 
-def test_the_volume_forecast_beats_the_weekly_mean_and_never_looks_ahead(spark, data_dir, warehouse):
+def test_the_volume_forecast_beats_its_baseline_and_never_looks_ahead(spark, data_dir, warehouse):
     prices = read_data_set(spark, data_dir, "daily_prices")
     forecast = forecasts.forecast_volume(prices, warehouse)
     assert forecast.error < forecast.baseline_error

@@ -29,7 +29,7 @@ def deliver(spark, topic, runner):
     first_ids = count(step=100)
 
     def run(job, *arrivals):
-        messages(*arrivals, first_id=next(first_ids)).coalesce(1).write.parquet(topic.path, "append")
+        messages(*arrivals, first_id=next(first_ids)).write.parquet(topic.path, "append")
         streams = job(topic.stream_messages(spark), runner)
         wait_for(streams)
         return streams
@@ -114,7 +114,8 @@ def test_a_candle_closes_two_minutes_after_its_end(spark, warehouse, deliver):
 def test_a_tick_is_kept_once_under_its_first_arrival_and_later_forgotten(warehouse, deliver):
     tick = tick_json("AAA", 0, 1.0, None)
     deliver(timely.start_tick_dedup, (2, tick), (1, tick), (600, tick_json("AAA", 1_200, 2.0)))
-    deliver(timely.start_tick_dedup, (600, tick_json("AAA", 0, 1, 0)), (600, tick_json("AAA", 0, 3)))
+    written_differently = tick_json("AAA", 0, 1, 0)
+    deliver(timely.start_tick_dedup, (600, written_differently), (600, tick_json("AAA", 0, 3)))
     dedup, _ = deliver(timely.start_tick_dedup, on_time(9_000, 4.0), (9_000, tick))
     assert_same_rows(
         warehouse.table(timely.DISTINCT_TICKS).read().select("msg_id", "price"),
