@@ -10,10 +10,12 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill import schemas
 from quotemill.errors import DataError
+from quotemill.functions.text import ticker_list
 from quotemill.operators.baskets import basket_members
 from quotemill.operators.reports import peek_messages
 from quotemill.plans import analytics, dashboard, ingest, nightly, sql_script, tick_archive
@@ -22,9 +24,9 @@ from quotemill.session import build_session
 from quotemill.sources import price_files, wide_files
 from quotemill.sources.topics import topic_at
 from quotemill.storage.scratch import scratch_table
-from quotemill.storage.warehouse import KEYED_TABLES, STOCK_PRICES, Warehouse
+from quotemill.storage.warehouse import KEYED_TABLES, MINUTE_CANDLES, STOCK_PRICES, Warehouse
 from quotemill.streaming import activity, block_impact, marking, metrics, timely
-from quotemill.streaming.consumer import start_consumer
+from quotemill.streaming.consumer import REFUSED_MESSAGES, start_consumer
 from quotemill.streaming.producer import start_producer
 from quotemill.streaming.runner import DEFAULT_TRIGGER_SECONDS, StreamRunner, wait_for
 
@@ -51,6 +53,17 @@ STREAM_JOBS = {
     "block-impact": block_impact.start_block_impact,
     "alerts": _start_alerts,
 }
+_APPENDED_TABLES = (
+    MINUTE_CANDLES,
+    REFUSED_MESSAGES,
+    activity.MINUTE_SLOTS,
+    activity.BURST_SLOTS,
+    activity.SLIDING_TOTALS,
+    block_impact.TRADED_MOMENTS,
+    marking.PRICE_ALERTS,
+    metrics.TRIGGER_ACTIVITY,
+    timely.DISTINCT_TICKS,
+)
 
 _TOPIC = {"type": topic_at, "required": True, "help": "kafka://host:port/name, or a folder"}
 _OPTIONS = {
@@ -60,6 +73,9 @@ _OPTIONS = {
     "--day": {"type": date.fromisoformat, "help": "yyyy-mm-dd"},
     "--retry-delay": {"type": float, "default": nightly.RETRY_DELAY_SECONDS, "help": "seconds"},
     "--tickers": {"required": True, "help": "comma-separated tickers to load"},
+    "--only": {"help": "comma-separated tickers to load; by default all"},
+    "--months": {"type": int, "help": "how many months of history to load; by default all"},
+    "--live": {"action": "store_true", "help": "refresh only what live prices change"},
     "--source": _TOPIC,
     "--topic": _TOPIC,
     "--job": {"choices": STREAM_JOBS, "default": "candles-and-quotes"},
@@ -70,6 +86,7 @@ _OPTIONS = {
     "script": {"type": Path, "help": "file of SQL statements, each ended by a semicolon"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
 }
+_DOWNLOAD_OPTIONS = ("--input", "--format", "--day", "--only", "--months")
 _STREAM_OPTIONS = ("--warehouse", "--topic", "--trigger-seconds", "--drain")
 
 
@@ -95,11 +112,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
 
     add("init", _init, "--warehouse")
-    add("nightly", _nightly, "--warehouse", "--input", "--format", "--day", "--retry-delay")
+    add("nightly", _nightly, "--warehouse", *_DOWNLOAD_OPTIONS, "--retry-delay")
     add("ingest-wide", _ingest_wide, "--warehouse", "--input", "--tickers")
     add("resume", _resume, "--warehouse")
     add("analytics", _analytics, "--warehouse")
-    add("dashboard", _dashboard, "--warehouse")
+    add("dashboard", _dashboard, "--warehouse", "--live")
+    add("compact", _compact, "--warehouse")
     add("backfill", _backfill, "--warehouse", "--input", "--day")
     add("produce", _produce, "--source", *_STREAM_OPTIONS)
     add("consume", _consume, "--job", *_STREAM_OPTIONS)
@@ -123,6 +141,11 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
     else:
         landed = price_files.read_price_files(spark, args.input, args.format)
         downloads = price_files.with_run_defaults(landed, run_date)
+    if args.months:
+        downloads = price_files.of_last_months(downloads, run_date, args.months)
+    if args.only:
+        followed = spark.tvf.explode(ticker_list(F.lit(args.only))).toDF("ticker")
+        downloads = price_files.of_tickers(downloads, followed)
     nightly.run_nightly(Warehouse(spark, args.warehouse), downloads, run_date, args.retry_delay)
 
 
@@ -146,7 +169,17 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the dashboard's data sets."""
     warehouse = Warehouse(spark, args.warehouse)
     prices, quotes, candles = (warehouse.table(spec).read() for spec in KEYED_TABLES)
-    dashboard.refresh_dashboard(warehouse, prices, quotes, candles)
+    if args.live:
+        dashboard.refresh_live(warehouse, quotes, candles)
+    else:
+        dashboard.refresh_dashboard(warehouse, prices, quotes, candles)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the pieces that the streams have left in their tables. Stop the streams first."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for spec in _APPENDED_TABLES:
+        warehouse.table(spec).compact()
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:

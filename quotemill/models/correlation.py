@@ -84,10 +84,12 @@ def correlated_pairs(
             lambda batches: _hash_profiles(batches, bands, bits, seed),
             "ticker string, sketch array<bigint>, buckets array<bigint>",
         )
-    ).select("ticker", "sketch", F.posexplode("buckets").alias("band", "bucket"))
+    ).selectExpr("ticker", "sketch", "buckets[0] AS first", "posexplode(buckets) AS (band, bucket)")
     differing = [f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(_SKETCH_WORDS)]
     candidates = (
         pairs_in_buckets(hashed, ["band", "bucket"], "ticker")
+        # Copies of one series meet in every band; only their first meeting is passed on.
+        .where("band = 0 OR a.first <> b.first")
         .where(F.expr(" + ".join(differing)) <= math.ceil(most_differing))
         .selectExpr("a.ticker AS ticker_a", "b.ticker AS ticker_b")
         .distinct()

@@ -8,6 +8,7 @@ from quotemill.functions.times import ms_to_date
 from quotemill.operators.indicators import by_date
 from quotemill.operators.ticks import complete_ticks, trade_order
 from quotemill.schemas import BAR_KEY
+from quotemill.storage.scratch import checkpoint
 
 
 def implausible_daily_bars(prices: DataFrame) -> DataFrame:
@@ -76,12 +77,13 @@ def reconcile_ticks_with_bars(
     ticks: DataFrame, prices: DataFrame, tolerance_pct: float = 0.5
 ) -> DataFrame:
     """Compare each day's last traded price with the provider's close, on all days with ticks."""
-    dated = complete_ticks(ticks).withColumn("trade_date", ms_to_date("ts"))
-    traded = dated.groupBy(*BAR_KEY).agg(
-        F.count("*").alias("tick_count"), F.max_by("price", trade_order()).alias("last_price")
+    traded = checkpoint(
+        complete_ticks(ticks)
+        .groupBy("ticker", ms_to_date("ts").alias("trade_date"))
+        .agg(F.count("*").alias("tick_count"), F.max_by("price", trade_order()).alias("last_price"))
     )
     # One row per calendar day.
-    covered_days = F.broadcast(dated.select("trade_date").distinct())
+    covered_days = F.broadcast(traded.select("trade_date").distinct())
     bars = prices.select(*BAR_KEY, "close").join(covered_days, "trade_date", "semi")
     difference = percent_change("last_price", "close")
     return traded.join(bars, list(BAR_KEY), "full").select(

@@ -57,8 +57,12 @@ def invalid_prices(checked: DataFrame) -> DataFrame:
 
 def keep_last(bars: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> DataFrame:
     """Return, per key, the bar fields of the row that is last by the ``arrival`` columns."""
-    order = F.struct(*arrival) if len(arrival) > 1 else F.col(arrival[0])
-    return bars.groupBy(*key).agg(*(F.max_by(name, order).alias(name) for name in BAR_FIELDS))
+    per_key = bars.groupBy(*key)
+    if len(arrival) == 1:
+        # Without structs, Spark aggregates in a hash table instead of sorting.
+        return per_key.agg(*(F.max_by(name, *arrival).alias(name) for name in BAR_FIELDS))
+    last = F.max_by(F.struct(*BAR_FIELDS), F.struct(*arrival))
+    return per_key.agg(last.alias("bar")).select(*key, "bar.*")
 
 
 def clean_prices(downloads: DataFrame) -> DataFrame:

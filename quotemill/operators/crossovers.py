@@ -10,6 +10,8 @@ from quotemill.functions.numbers import NEGLIGIBLE
 from quotemill.operators.indicators import AVERAGE_DAYS, by_date, last_bars
 from quotemill.schemas import BAR_KEY
 
+_BLOCK_DAYS = 5
+
 
 def crossover_signals(prices: DataFrame) -> DataFrame:
     """Return the days on which the 7-day average crosses the 30-day one, ``up`` or ``down``.
@@ -19,7 +21,7 @@ def crossover_signals(prices: DataFrame) -> DataFrame:
     lead = F.col("ma_7") - F.col("ma_30")
     return (
         _with_averages(prices, AVERAGE_DAYS.values())
-        .where((F.col("bar_no") >= AVERAGE_DAYS["ma_30"]) & (F.abs(lead) > NEGLIGIBLE))
+        .where(F.abs(lead) > NEGLIGIBLE)
         .withColumn("direction", F.when(lead > 0, "up").otherwise("down"))
         .withColumn("direction_before", F.lag("direction").over(by_date()))
         .where("direction <> direction_before")
@@ -40,7 +42,7 @@ def crossover_backtest(
     grid = list(product(short_days, long_days))
     positions = {}
     for short, long in grid:
-        signal = F.expr(f"bar_no >= {long} AND ma_{short} - ma_{long} > {NEGLIGIBLE}")
+        signal = F.expr(f"(ma_{short} - ma_{long} > {NEGLIGIBLE}) IS TRUE")
         positions[f"held_{short}_{long}"] = F.lag(signal, 1, False).over(by_date())
         positions[f"held_before_{short}_{long}"] = F.lag(signal, 2, False).over(by_date())
     return (
@@ -55,8 +57,24 @@ def crossover_backtest(
 
 
 def _with_averages(prices: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    averages = {f"ma_{days}": F.avg("close").over(last_bars(days)) for days in lengths}
-    return prices.withColumns(averages | {"bar_no": F.row_number().over(by_date())})
+    """Add ``bar_no`` and, for each length n, ``ma_n``, which is null until there are n bars.
+
+    Spark sums a sliding frame anew for every row. So only one short frame is summed, and the
+    averages are put together from its values at earlier bars, and from single closes.
+    """
+    parts, averages = {}, {}
+    for days in lengths:
+        in_blocks = days - days % _BLOCK_DAYS
+        terms = [("block", back) for back in range(0, in_blocks, _BLOCK_DAYS)]
+        terms += [("close", back) for back in range(in_blocks, days)]
+        own = {f"{name}_{back}": F.lag(name, back).over(by_date()) for name, back in terms}
+        averages[f"ma_{days}"] = F.when(F.col("bar_no") >= days, F.expr(" + ".join(own)) / days)
+        parts |= own
+    return (
+        prices.withColumn("block", F.sum("close").over(last_bars(_BLOCK_DAYS)))
+        .withColumns(parts | {"bar_no": F.row_number().over(by_date())})
+        .withColumns(averages)
+    )
 
 
 def _outcome(short: int, long: int) -> Column:

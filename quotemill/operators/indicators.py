@@ -110,11 +110,13 @@ def affected_indicators(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """Return the indicator rows that upserting ``staged`` into ``stored`` can change.
 
     A close enters the next bar's return, and that return the volatility of 29 more bars. So a new
-    or revised close reaches 30 bars ahead. Tickers without one are not computed at all.
+    or revised close reaches 30 bars ahead, and those look 30 bars back. Bars further from a change
+    than that are not computed at all.
     """
     closes = stored.select(*BAR_KEY, "close")
     changed = staged.where("trade_date IS NOT NULL").select(*BAR_KEY, "close")
     changed = changed.join(closes, [*BAR_KEY, "close"], "anti")
+    looking_ahead = by_date().rowsBetween(Window.unboundedPreceding, VOLATILITY_DAYS)
     history = (
         closes.join(changed, "ticker", "semi")
         .withColumn("changed", F.lit(False))
@@ -124,9 +126,10 @@ def affected_indicators(stored: DataFrame, staged: DataFrame) -> DataFrame:
         .agg(F.max_by("close", "changed").alias("close"), F.max("changed").alias("changed"))
         .withColumn("bar_no", F.row_number().over(by_date()))
         .withColumn("last_change", F.expr("max(if(changed, bar_no, NULL))").over(by_date()))
+        .withColumn("near_change", F.expr("max(if(changed, bar_no, NULL))").over(looking_ahead))
     )
     return (
-        with_indicators(history)
+        with_indicators(history.where(F.col("bar_no") - F.col("near_change") <= VOLATILITY_DAYS))
         .where(F.col("bar_no") - F.col("last_change") <= VOLATILITY_DAYS)
         .select(*BAR_KEY, "close", *INDICATORS)
     )

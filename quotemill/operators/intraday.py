@@ -18,6 +18,7 @@ from quotemill.operators.ticks import (
 )
 from quotemill.scaling.segments import SEGMENT, split_series
 from quotemill.schemas import BAR_KEY
+from quotemill.storage.scratch import checkpoint
 
 _SHARES = "greatest(volume, 0)"
 
@@ -190,7 +191,7 @@ def ticks_asof_benchmark(
         "ticker",
         "price",
     )
-    openers = (
+    openers = checkpoint(
         slotted.where(F.col("ticker") == benchmark)
         .groupBy((F.col("slot") + width).alias("slot"))
         .agg(F.max(F.struct(*slotted.columns[1:])).alias("tick"))

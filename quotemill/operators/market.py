@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import NEGLIGIBLE
 from quotemill.operators.indicators import exact_returns, with_return
 from quotemill.scaling.medians import exact_median
+from quotemill.storage.scratch import scratch_table
 
 
 def top_daily_movers(prices: DataFrame, count: int = 10) -> DataFrame:
@@ -27,7 +28,8 @@ def top_daily_movers(prices: DataFrame, count: int = 10) -> DataFrame:
 
 def market_index(prices: DataFrame) -> DataFrame:
     """Return an equal-weight index from 100, with each day's breadth and mean and median return."""
-    returns, change = with_return(prices), F.col("return_pct")
+    change = F.col("return_pct")
+    returns = scratch_table(with_return(prices).select("trade_date", change))
     days = returns.groupBy("trade_date").agg(
         F.count("*").alias("ticker_count"),
         F.count_if(change > 0).alias("advancers"),

@@ -49,9 +49,11 @@ def price_move_events(ticks: DataFrame, move: float = 0.005) -> DataFrame:
             f"{_SEGMENT_SCHEMA}, entry_anchor double, events_before bigint",
         )
     )
-    opens = F.col("place") == 1
+    opens = F.isnull("price_before")
     return (
-        days.rows.withColumn("place", F.row_number().over(days.within))
+        days.rows.withColumn("price_before", F.lag("price").over(days.within))
+        # A tick that repeats the price before it cannot be an event.
+        .where("price IS DISTINCT FROM price_before")
         .join(F.broadcast(entries), list(_SEGMENT_KEY), "left")
         .sortWithinPartitions(*_SEGMENT_KEY, *TRADE_ORDER)
         .select(

@@ -1,8 +1,11 @@
-"""Checks on the live path: the health of the feed, late ticks and misprinted prices."""
+"""Checks on the live path: the health of the feed, and late, resent and misprinted ticks."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotemill.functions.columns import with_columns_once
 from quotemill.functions.numbers import percent_change
 from quotemill.functions.times import (
     MINUTE_MS,
@@ -12,10 +15,11 @@ from quotemill.functions.times import (
     time_to_micros,
     time_to_ms,
 )
-from quotemill.operators.messages import decode_frames
-from quotemill.operators.ticks import TRADE_ORDER, complete_ticks, trading_days
+from quotemill.operators.messages import decode_frames, with_trigger
+from quotemill.operators.ticks import TRADE_ORDER, complete_ticks, trade_order, trading_days
 from quotemill.scaling.segments import SEGMENT, split_series
 from quotemill.schemas import BAR_KEY
+from quotemill.storage.scratch import checkpoint
 
 _FRAME_KINDS = ("trade", "ping", "other", "malformed")
 
@@ -98,21 +102,23 @@ def price_spikes(
     whole = days.within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     place = F.row_number().over(days.within)
     from_end = F.when(F.col(SEGMENT) > 0, F.least(place, F.count("*").over(whole) - place + 1))
-    placed = days.rows.withColumn("from_end", from_end)
+    near_end, at_end = F.col("from_end") <= 2 * reach, F.col("from_end") <= reach
+    median = F.col("median_price")
+    is_spike = (median > 0) & (F.abs(F.col("price") - median) > tolerance * median)
 
-    inner = _suspects(placed, days.within, reach, tolerance).where(
-        F.isnull("from_end") | (F.col("from_end") > reach)
-    )
-    near_ends = placed.where(F.col("from_end") <= 2 * reach)
-    day = Window.partitionBy(*BAR_KEY).orderBy(*TRADE_ORDER)
-    outer = _suspects(near_ends, day, reach, tolerance).where(F.col("from_end") <= reach)
+    # The median lies between the extreme neighbours, so a tick close to both needs no sorting.
+    around = _neighbour_prices(days.within, reach)
+    lowest, highest = F.least(*around), F.greatest(*around)
+    stands_out = F.greatest(F.col("price") - lowest, highest - F.col("price")) > tolerance * lowest
+    suspects = days.rows.withColumns(around | {"from_end": from_end}).where(stands_out | near_end)
+    kept = checkpoint(_with_median(suspects, around, min_neighbours).where(is_spike | near_end))
 
-    median = F.col("median_price")
+    day = Window.partitionBy(*BAR_KEY).orderBy(*TRADE_ORDER)
+    across_cuts = kept.where(near_end).withColumns(_neighbour_prices(day, reach)).where(at_end)
     return (
-        inner.unionByName(outer)
-        .where(F.size("neighbours") >= min_neighbours)
-        .withColumn("median_price", _median_of_sorted(F.col("neighbours")))
-        .where((median > 0) & (F.abs(F.col("price") - median) > tolerance * median))
+        kept.where(F.isnull("from_end") | ~at_end)
+        .unionByName(_with_median(across_cuts, around, min_neighbours))
+        .where(is_spike)
         .select(
             "tick_id",
             "ticker",
@@ -124,23 +130,55 @@ def price_spikes(
     )
 
 
-def _suspects(ticks: DataFrame, in_order: WindowSpec, reach: int, tolerance: float) -> DataFrame:
-    """Keep the ticks that stand out from some neighbour, with their sorted ``neighbours``.
+def resent_ticks(ticks: DataFrame) -> DataFrame:
+    """Return the trades that the archive holds more than once, with their first and last arrival.
 
-    The median lies between the extreme neighbours, so a tick close to both needs no sorting.
+    Ticks are the same trade if ticker, time, price and volume agree, a null volume counting as 0.
     """
-    shifts = [shift for shift in range(-reach, reach + 1) if shift]
-    around = {f"near_{n}": F.lag("price", shift).over(in_order) for n, shift in enumerate(shifts)}
-    lowest, highest = F.least(*around), F.greatest(*around)
-    distance = F.greatest(F.col("price") - lowest, highest - F.col("price"))
     return (
-        ticks.withColumns(around)
-        .where(distance > tolerance * lowest)
-        .withColumn("neighbours", F.sort_array(F.array_compact(F.array(*around))))
-        .drop(*around)
+        complete_ticks(ticks)
+        .groupBy("ticker", "ts", "price", F.zeroifnull("volume").alias("volume"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("tick_id").alias("first_tick_id"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .where("copies > 1")
     )
 
 
-def _median_of_sorted(values: Column) -> Column:
-    size = F.size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+def candle_corrections(ticks: DataFrame, trigger_ms: int = 5 * SECOND_MS) -> DataFrame:
+    """Return the minute candles whose open or close a backfill would change.
+
+    The live consumer takes ticks trigger by trigger, so a late tick can miss the open or take the
+    close. High, low and count do not depend on the order.
+    """
+    as_consumed = F.struct("trigger", *TRADE_ORDER)
+    return (
+        with_trigger(complete_ticks(ticks), trigger_ms)
+        .groupBy("ticker", floor_to("ts", MINUTE_MS).alias("minute_ts"))
+        .agg(
+            F.min_by("price", as_consumed).alias("live_open"),
+            F.min_by("price", trade_order()).alias("true_open"),
+            F.max_by("price", as_consumed).alias("live_close"),
+            F.max_by("price", trade_order()).alias("true_close"),
+        )
+        .where("live_open <> true_open OR live_close <> true_close")
+        .withColumn("minute_ts", ms_to_time("minute_ts"))
+    )
+
+
+def _neighbour_prices(in_order: WindowSpec, reach: int) -> dict[str, Column]:
+    shifts = [shift for shift in range(-reach, reach + 1) if shift]
+    return {f"near_{n}": F.lag("price", shift).over(in_order) for n, shift in enumerate(shifts)}
+
+
+def _with_median(ticks: DataFrame, neighbours: Iterable[str], fewest: int) -> DataFrame:
+    """Add ``median_price`` of the ``neighbours`` columns, if at least ``fewest`` are not null."""
+    ticks = with_columns_once(ticks, ascending=F.sort_array(F.array_compact(F.array(*neighbours))))
+    size = F.size("ascending")
+    lower, upper = (F.get("ascending", F.shiftright(place, 1)) for place in (size - 1, size))
+    return ticks.withColumn("median_price", F.when(size >= fewest, (lower + upper) / 2)).drop(
+        "ascending", *neighbours
+    )

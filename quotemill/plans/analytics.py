@@ -11,6 +11,11 @@ from quotemill.storage.scratch import checkpoint
 from quotemill.storage.table import TableSpec
 from quotemill.storage.warehouse import BY_MONTH, STOCK_PRICES, Warehouse
 
+INDICATOR_VIEWS = {
+    "daily_returns": indicators.daily_returns,
+    "moving_averages": indicators.moving_averages,
+    "volatility": indicators.rolling_volatility,
+}
 TICKER_SUMMARY = TableSpec(
     "analytics.ticker_summary",
     "ticker string, last_close double, period_return_pct double, last_daily_return_pct double, "
@@ -42,9 +47,8 @@ def rebuild_analytics(
 
 def create_indicator_views(prices: DataFrame) -> None:
     """Create or replace the session's ``daily_returns``, ``moving_averages`` and ``volatility``."""
-    indicators.daily_returns(prices).createOrReplaceTempView("daily_returns")
-    indicators.moving_averages(prices).createOrReplaceTempView("moving_averages")
-    indicators.rolling_volatility(prices).createOrReplaceTempView("volatility")
+    for name, indicator in INDICATOR_VIEWS.items():
+        indicator(prices).createOrReplaceTempView(name)
 
 
 def store_indicators(warehouse: Warehouse, prices: DataFrame) -> None:

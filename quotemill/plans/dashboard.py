@@ -1,5 +1,6 @@
 """The dashboard's data sets, precomputed for every ticker so that a page only has to look up."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,6 @@ from quotemill.operators import reports
 from quotemill.operators.indicators import latest_indicators
 from quotemill.schemas import BAR_KEY, CANDLE_KEY, OHLC
 from quotemill.session import run_together
-from quotemill.storage.scratch import checkpoint
 from quotemill.storage.table import TableSpec
 from quotemill.storage.warehouse import Warehouse
 
@@ -39,6 +39,13 @@ INTRADAY_CHARTS = TableSpec(
     f"ticker string, minute_ts timestamp_ntz, position int, {OHLC}, tick_count int",
     CANDLE_KEY,
 )
+LATEST_INDICATORS = TableSpec(
+    "analytics.latest_indicators",
+    "ticker string, last_date date, last_close double, ma_7 double, ma_30 double, "
+    "last_daily_return_pct double, period_return_pct double, volatility_30d double, "
+    "avg_volume double",
+    _BY_TICKER,
+)
 HEADLINES = TableSpec(
     "analytics.headlines",
     "ticker string, last_date date, last_close double, ma_7 double, ma_30 double, "
@@ -52,26 +59,50 @@ def refresh_dashboard(
     warehouse: Warehouse, prices: DataFrame, quotes: DataFrame, candles: DataFrame
 ) -> None:
     """Replace all dashboard data sets. The live inputs may be empty."""
+    run_together(
+        warehouse.spark,
+        _step(warehouse, DAILY_CHARTS, reports.ticker_charts, prices.repartitionByRange("ticker")),
+        partial(_store_rankings, warehouse, prices),
+        partial(_store_live, warehouse, quotes, candles),
+    )
+    _store_headlines(warehouse, quotes)
 
-    def store(spec: TableSpec, report, *inputs: DataFrame) -> None:
-        warehouse.table(spec).replace(report(*inputs))
 
-    latest, *_ = run_together(
+def refresh_live(warehouse: Warehouse, quotes: DataFrame, candles: DataFrame) -> None:
+    """Replace only what live prices change, between two full refreshes; no daily bar is read."""
+    _store_live(warehouse, quotes, candles)
+    _store_headlines(warehouse, quotes)
+
+
+def read_ticker(warehouse: Warehouse, spec: TableSpec, ticker: str) -> DataFrame:
+    """Return one ticker's rows of a data set. Files are sorted by ticker, so few are read."""
+    return warehouse.table(spec).read().where(F.col("ticker") == ticker)
+
+
+def _store_rankings(warehouse: Warehouse, prices: DataFrame) -> None:
+    latest = warehouse.table(LATEST_INDICATORS)
+    latest.replace(latest_indicators(prices))
+    run_together(
         warehouse.spark,
-        lambda: checkpoint(latest_indicators(prices)),
-        partial(store, DAILY_CHARTS, reports.ticker_charts, prices.repartitionByRange("ticker")),
-        partial(store, INTRADAY_CHARTS, reports.intraday_candles, candles),
-        partial(store, QUOTE_STRIP, reports.quote_strip, quotes),
+        _step(warehouse, TICKER_LIST, reports.ticker_list, latest.read()),
+        _step(warehouse, PERFORMANCE, reports.performance_ranking, latest.read()),
     )
-    intraday = warehouse.table(INTRADAY_CHARTS).read()
+
+
+def _store_live(warehouse: Warehouse, quotes: DataFrame, candles: DataFrame) -> None:
     run_together(
         warehouse.spark,
-        partial(store, TICKER_LIST, reports.ticker_list, latest),
-        partial(store, PERFORMANCE, reports.performance_ranking, latest),
-        partial(store, HEADLINES, reports.headlines, latest, quotes, intraday),
+        _step(warehouse, INTRADAY_CHARTS, reports.intraday_candles, candles),
+        _step(warehouse, QUOTE_STRIP, reports.quote_strip, quotes),
     )
 
 
-def read_ticker(warehouse: Warehouse, spec: TableSpec, ticker: str) -> DataFrame:
-    """Return one ticker's rows of a data set. Files are sorted by ticker, so few are read."""
-    return warehouse.table(spec).read().where(F.col("ticker") == ticker)
+def _store_headlines(warehouse: Warehouse, quotes: DataFrame) -> None:
+    latest, charts = (warehouse.table(spec).read() for spec in (LATEST_INDICATORS, INTRADAY_CHARTS))
+    warehouse.table(HEADLINES).replace(reports.headlines(latest, quotes, charts))
+
+
+def _step(
+    warehouse: Warehouse, spec: TableSpec, report: Callable[[DataFrame], DataFrame], rows: DataFrame
+) -> Callable[[], None]:
+    return lambda: warehouse.table(spec).replace(report(rows))

@@ -1,28 +1,39 @@
 """Plain SQL on the warehouse."""
 
+import re
+
 from pyspark.sql import DataFrame
 
-from quotemill.plans.analytics import TICKER_SUMMARY, create_indicator_views
+from quotemill.plans.analytics import INDICATOR_VIEWS, TICKER_SUMMARY, create_indicator_views
 from quotemill.plans.ingest import STAGED_PRICES
 from quotemill.storage.warehouse import KEYED_TABLES, STOCK_PRICES, Warehouse
 
+_TABLES = (*KEYED_TABLES, STAGED_PRICES, TICKER_SUMMARY)
+_FULL_NAMES = [spec.name for spec in _TABLES] + [f"analytics.{name}" for name in INDICATOR_VIEWS]
+_QUOTE_OR_COMMENT = r"""'(?:\\.|[^'])*'|"(?:\\.|[^"])*"|--[^\n]*|/\*.*?\*/"""
+_FULL_NAME = re.compile(
+    rf"{_QUOTE_OR_COMMENT}|\b({'|'.join(map(re.escape, _FULL_NAMES))})\b", re.IGNORECASE | re.DOTALL
+)
+
 
 def create_views(warehouse: Warehouse) -> None:
     """Show the main tables as they are now, and the indicators, as views of the session.
 
     A view has its table's name without the layer, such as ``stock_prices`` or ``ohlc_1min``.
     """
-    for spec in (*KEYED_TABLES, STAGED_PRICES, TICKER_SUMMARY):
+    for spec in _TABLES:
         table = warehouse.table(spec)
-        if table.exists():
+        if spec is STOCK_PRICES or table.exists():
             table.read().createOrReplaceTempView(spec.name.partition(".")[2])
-    create_indicator_views(warehouse.table(STOCK_PRICES).read())
+    create_indicator_views(warehouse.spark.table("stock_prices"))
 
 
 def run_script(warehouse: Warehouse, script: str) -> DataFrame:
     """Run statements, each ended by a semicolon, on those views and return the last result.
 
-    All statements see the same version of each table, whatever is loaded meanwhile.
+    A view may also be called by its full name, such as ``core.stock_prices``. All statements see
+    the same version of each table, whatever is loaded meanwhile.
     """
     create_views(warehouse)
+    script = _FULL_NAME.sub(lambda found: found[1].split(".")[1] if found[1] else found[0], script)
     return warehouse.spark.sql(f"BEGIN\n{script}\nEND")

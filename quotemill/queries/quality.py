@@ -78,6 +78,16 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_checks.price_spikes(read_data_set(spark, data_dir, "ticks"))
 
 
+def resent_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the trades that the tick archive holds more than once."""
+    return tick_checks.resent_ticks(read_data_set(spark, data_dir, "ticks"))
+
+
+def candle_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the live minute candles whose open or close late ticks have distorted."""
+    return tick_checks.candle_corrections(read_data_set(spark, data_dir, "ticks"))
+
+
 def reconcile_ticks_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each day's last traded price beside the provider's close."""
     ticks = read_data_set(spark, data_dir, "ticks")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.scaling.joins import look_up
-from quotemill.storage.scratch import checkpoint
+from quotemill.storage.scratch import scratch_table
 
 
 def exact_median(rows: DataFrame, key: str, value: str, accuracy: int = 10_000) -> DataFrame:
@@ -15,7 +15,7 @@ def exact_median(rows: DataFrame, key: str, value: str, accuracy: int = 10_000)
     """
     values = rows.select(key, F.col(value).alias("value")).where("value IS NOT NULL")
     margin = 3 / accuracy
-    brackets = checkpoint(
+    brackets = scratch_table(
         values.groupBy(key).agg(
             F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy).alias("bracket")
         )

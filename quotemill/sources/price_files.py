@@ -56,12 +56,22 @@ def with_run_defaults(landed: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def of_tickers(raw: DataFrame, followed: DataFrame) -> DataFrame:
+    """Keep the raw rows whose ticker is, exactly, one of the ``followed``."""
+    return look_up(raw, followed.select("ticker").distinct(), ["ticker"], "semi")
+
+
+def of_last_months(raw: DataFrame, as_of: date, months: int) -> DataFrame:
+    """Drop the raw rows from over ``months`` months ago; unreadable dates are left to cleaning."""
+    too_old = read_date("price_date") < F.add_months(F.lit(as_of), -months)
+    return raw.where(~too_old.eqNullSafe(True))
+
+
 def recent_prices(raw: DataFrame, followed: DataFrame, as_of: date, months: int = 6) -> DataFrame:
     """Type the raw rows of the ``followed`` tickers that date from the last ``months`` months."""
-    recent = with_columns_once(raw, trade_date=read_date("price_date")).where(
-        F.col("trade_date") >= F.add_months(F.lit(as_of), -months)
-    )
-    return look_up(recent, followed.select("ticker").distinct(), ["ticker"], "semi").select(
+    wanted = of_tickers(of_last_months(raw, as_of, months), followed)
+    dated = with_columns_once(wanted, trade_date=read_date("price_date"))
+    return dated.where("trade_date IS NOT NULL").select(
         "row_id",
         "run_date",
         "ticker",

@@ -20,7 +20,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: later reads skip columns and filtered ranges."""
+    """Like :func:`checkpoint`, but as Parquet.
+
+    That costs more to start, but many rows read back faster. Spark also learns their size, so it
+    can decide on a broadcast before it has shuffled the other side of a join.
+    """
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

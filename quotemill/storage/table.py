@@ -23,6 +23,8 @@ PIECE = "piece_no"
 _PARTITION = "part"
 _WHOLE = "all"
 _MANIFESTS = "manifests"
+# A data folder's name starts with its kind: a single append, or anything else.
+_FRESH, _SETTLED = "piece", "data"
 # A reader needs a manifest only between listing and opening it.
 _MANIFEST_SECONDS = 60
 
@@ -69,6 +71,9 @@ class _Manifest:
     def folders_of(self, partitions: Iterable[str]) -> list[str]:
         return [folder for name in partitions for folder in self.folders.get(name, [])]
 
+    def fresh_folders(self, partition: str) -> list[str]:
+        return [folder for folder in self.folders_of([partition]) if folder.startswith(_FRESH)]
+
     def file_name(self) -> str:
         return f"{_MANIFESTS}/{self.version:012d}.json"
 
@@ -81,7 +86,7 @@ class Table:
     """A table at ``path``.
 
     Args:
-        max_pieces: Appends that a partition takes before it is compacted into one folder.
+        max_pieces: The number of appends to a partition that are merged into one folder.
         retention_seconds: How long readers may go on using a superseded version. After that, this
             object removes what it wrote itself; see :meth:`unused_folders` for the rest.
     """
@@ -146,18 +151,32 @@ class Table:
         self._publish(manifest, kept | self._write(rows, manifest.version + 1), None)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows to a log, or one piece per key to a table that folds."""
+        """Add rows to a log, or one piece per key to a table that folds.
+
+        Runs of small appends are merged on the way, and then left alone. So a stream writes no
+        row more than twice, and no batch has to wait for a whole partition to be rewritten.
+        """
         manifest = self._latest()
         if manifest.holds(batch):
             return
-        added = self._write(rows, manifest.version + 1)
-        crowded = [name for name in added if len(manifest.folders_of([name])) >= self._max_pieces]
+        added = self._write(rows, manifest.version + 1, _FRESH)
+        runs = [run for run in map(manifest.fresh_folders, added) if len(run) >= self._max_pieces]
+        due = [folder for run in runs for folder in run]
+        merged = self._write(self._merged_rows(due), manifest.version) if due else {}
         folders = dict(manifest.folders)
-        if crowded:
-            folders |= self._write(self._current_rows(manifest, crowded), manifest.version)
-        folders |= {name: folders.get(name, []) + added[name] for name in added}
+        for name in added:
+            kept = [folder for folder in folders.get(name, []) if folder not in due]
+            folders[name] = kept + merged.get(name, []) + added[name]
         self._publish(manifest, folders, batch)
 
+    def compact(self) -> None:
+        """Rewrite every partition that lies in several folders as one, for faster reading."""
+        manifest = self._latest()
+        scattered = [name for name, folders in manifest.folders.items() if len(folders) > 1]
+        if scattered:
+            whole = self._write(self._current_rows(manifest, scattered), manifest.version)
+            self._publish(manifest, manifest.folders | whole, None)
+
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows with distinct keys, each wholly replacing the stored row of its key.
 
@@ -192,8 +211,11 @@ class Table:
         if not self.spec.fold or not in_pieces:
             return self._scan(manifest.folders_of(partitions)).drop(PIECE)
         whole = self._scan(manifest.folders_of(sorted(set(partitions) - set(in_pieces))))
-        folded = self.spec.fold(self._scan(manifest.folders_of(in_pieces)))
-        return whole.drop(PIECE).unionByName(folded)
+        return whole.drop(PIECE).unionByName(self._merged_rows(manifest.folders_of(in_pieces)))
+
+    def _merged_rows(self, folders: list[str]) -> DataFrame:
+        pieces = self._scan(folders)
+        return self.spec.fold(pieces) if self.spec.fold else pieces
 
     def _scan(self, folders: list[str]) -> DataFrame:
         paths = [f"{self._home.path}/{folder}" for folder in folders]
@@ -202,9 +224,9 @@ class Table:
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, piece_no: int) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, piece_no: int, kind: str = _SETTLED) -> dict[str, list[str]]:
         """Write rows to a new folder, in the declared types, and return it by partition."""
-        name = f"v{piece_no:09d}-{uuid.uuid4().hex[:12]}"
+        name = f"{kind}-{piece_no:09d}-{uuid.uuid4().hex[:12]}"
         if self.spec.fold:
             rows = rows.withColumn(PIECE, F.lit(piece_no))
         rows = rows.selectExpr(*(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in self._column_types()))
@@ -238,6 +260,8 @@ class Table:
         return _Manifest(**json.loads(self._home.read_text(f"{_MANIFESTS}/{names[-1]}")))
 
     def _publish(self, base: _Manifest, folders: dict[str, list[str]], batch: Batch | None) -> None:
+        if self._latest().version != base.version:
+            raise FileExistsError(f"{self.spec.name} was changed by another job meanwhile")
         last_batches = base.last_batches | ({batch.stream_id: batch.number} if batch else {})
         manifest = _Manifest(base.version + 1, folders, last_batches)
         self._home.publish_text(manifest.file_name(), json.dumps(asdict(manifest)))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.functions.numbers import percent_change
 from quotemill.functions.times import MINUTE_MS, SECOND_MS, floor_to
 from quotemill.operators.messages import accepted_ticks, arrived_within, decode_messages
+from quotemill.scaling.joins import look_up
 from quotemill.storage.table import Batch, TableSpec
 from quotemill.streaming.recent import by_hour_of_ms, read_between
 from quotemill.streaming.runner import StreamRunner
@@ -66,10 +67,12 @@ def measure_impact(blocks: DataFrame, moments: DataFrame, horizon_ms: int) -> Da
     Joining blocks to followers would grow with the square of a ticker's traffic. With time cut into
     slots as long as the horizon, the followers are the rest of the block's own slot and the start
     of the next. Both are running totals, read off by a probe placed at either end of the horizon.
+    Blocks of the same millisecond share their probes, so the clock bounds the size of a slot.
     """
-    probes = blocks.select(
+    block_times = blocks.select("ticker", "ts").distinct()
+    probes = block_times.select(
         "ticker",
-        F.struct(*blocks.columns).alias("block"),
+        F.col("ts").alias("block_ts"),
         F.expr(f"stack(2, ts, true, ts + {horizon_ms:d}, false)").alias("ts", "at_start"),
     )
     slot = Window.partitionBy("ticker", "slot")
@@ -79,15 +82,19 @@ def measure_impact(blocks: DataFrame, moments: DataFrame, horizon_ms: int) -> Da
         name: F.when(F.col("at_start"), F.sum(name).over(later)).otherwise(F.sum(name).over(up_to))
         for name in ("trades", "price_sum")
     }
-    return (
+    followers = (
         probes.unionByName(moments, allowMissingColumns=True)
         .withColumn("slot", floor_to("ts", horizon_ms))
         .withColumns(totals)
-        .where("block IS NOT NULL")
-        .groupBy(*(F.col(f"block.{name}").alias(name) for name in blocks.columns))
+        .where("block_ts IS NOT NULL")
+        .groupBy("ticker", F.col("block_ts").alias("ts"))
         .agg(
             F.zeroifnull(F.sum("trades")).alias("follower_count"),
-            (F.sum("price_sum") / F.sum("trades")).alias("impact_pct"),
+            (F.sum("price_sum") / F.sum("trades")).alias("mean_price"),
         )
-        .withColumn("impact_pct", percent_change("impact_pct", "price"))
+    )
+    return (
+        look_up(blocks, followers, ["ticker", "ts"])
+        .withColumn("impact_pct", percent_change("mean_price", "price"))
+        .drop("mean_price")
     )

@@ -89,9 +89,9 @@ def start_basket_moves(
         traded = _with_move(_latest_per_ticker(ticks), closes.of(ticks)).select(*stored.columns)
         tickers.replace(_latest_per_ticker(stored.union(traded)), batch)
 
-        affected = look_up(members, ticks.select("ticker").distinct(), ["ticker"], "semi")
-        moves = tickers.read().where("move_pct IS NOT NULL")
-        marked = look_up(members.join(affected, "list_id", "semi"), moves, ["ticker"])
+        touched = look_up(members, ticks.select("ticker").distinct(), ["ticker"], "semi")
+        affected = look_up(members, touched.select("list_id").distinct(), ["list_id"], "semi")
+        marked = look_up(affected, tickers.read().where("move_pct IS NOT NULL"), ["ticker"])
         rows = marked.groupBy("list_id").agg(
             F.count("move_pct").alias("members_quoted"),
             F.avg("move_pct").alias("move_pct"),

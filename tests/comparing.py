@@ -22,9 +22,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, statement: str, data_dir: str) -> None:
     """Check that a result has the columns, types and rows that the statement gives."""
-    _assert_same_table(result.toArrow(), run_sql(statement, data_dir))
+    _assert_same_table(result, run_sql(statement, data_dir))
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:

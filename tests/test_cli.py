@@ -19,19 +19,25 @@ def run(spark, monkeypatch):
 
 def test_a_day_from_downloads_and_feed_to_the_dashboard(run, warehouse, tmp_path, capsys):
     here, live = f"--warehouse {warehouse.root}", f"--topic {tmp_path}/topic --drain"
-    (tmp_path / "long.csv").write_text("Ticker,Date,Close,Volume\nAAA,2026-01-05,10,1\n")
+    (tmp_path / "long.csv").write_text(
+        "Ticker,Date,Close,Volume\nAAA,2026-01-05,10,1\nAAA,2025-01-06,5,1\nBBB,2026-01-05,7,1\n"
+    )
     (tmp_path / "report.sql").write_text("SELECT ticker, last_close FROM ticker_summary;")
     feed((0, trade_frame({"s": "AAA", "p": 11, "t": ms(0)}))).write.parquet(f"{tmp_path}/feed")
     frame(WATCHLISTS, [(1, "aaa")]).write.parquet(f"{tmp_path}/lists")
 
-    run(f"nightly {here} --input {tmp_path}/long.csv --format csv --retry-delay 0")
+    wanted = "--day 2026-01-06 --only aaa --months 6"
+    run(f"nightly {here} --input {tmp_path}/long.csv --format csv {wanted} --retry-delay 0")
+    run(f"dashboard {here}")
     run(f"produce {here} --source {tmp_path}/feed {live}")
     run(f"consume {here} {live}")
     run(f"mark-baskets {here} --input {tmp_path}/lists {live}")
-    run(f"dashboard {here}")
+    run(f"compact {here}")
+    run(f"dashboard {here} --live")
     run(f"peek --topic {tmp_path}/topic")
     run(f"sql {tmp_path}/report.sql {here}")
 
+    assert warehouse.table(STOCK_PRICES).read().count() == 1
     headlines = warehouse.table(dashboard.HEADLINES).read()
     assert_same_rows(headlines["last_close", "live_price", "intraday_closes"], [(10, 11, [11])])
     assert_same_rows(warehouse.table(marking.BASKET_MOVES).read().select("move_pct"), [(10,)])

@@ -97,6 +97,14 @@ def test_a_dashboard_refresh_replaces_all_and_bears_empty_live_tables(warehouse)
     assert dashboard.read_ticker(warehouse, dashboard.DAILY_CHARTS, "OLD").isEmpty()
 
 
+def test_a_live_refresh_brings_new_prices_to_the_stored_history(warehouse):
+    dashboard.refresh_dashboard(warehouse, bars(AAA=[1, 2]), frame(QUOTES), frame(CANDLES))
+    candles = frame(CANDLES, [("AAA", at(60), 3.0, 3.0, 3.0, 3.0, 1), ("AAA", at(0))])
+    dashboard.refresh_live(warehouse, frame(QUOTES, [("AAA", 3.0)]), candles)
+    headlines = warehouse.table(dashboard.HEADLINES).read()
+    assert_same_rows(headlines["last_close", "live_price", "intraday_closes"], [(2, 3, [None, 3])])
+
+
 def test_a_drawdown_runs_from_the_latest_peak_to_the_earliest_trough():
     assert_same_rows(
         risk.max_drawdown(bars(BACK=[10, 10, 5, 5, 10, 5], DOWN=[4, 0, 3], UP=[1, 1, 2])),
@@ -144,10 +152,11 @@ def test_the_index_compounds_each_days_mean_return():
     )
 
 
-def test_a_basket_holds_each_known_member_once():
+@pytest.mark.parametrize("members_per_task", [1_000, 1])
+def test_a_basket_holds_each_known_member_once(members_per_task):
     lists = frame(WATCHLISTS, [(1, "aaa, AAA,bbb,NONE"), (2, None), (3, "NONE")])
     assert_same_rows(
-        baskets.basket_performance(lists, bars(AAA=[1, 2, 1], BBB=[4, 4])),
+        baskets.basket_performance(lists, bars(AAA=[1, 2, 1], BBB=[4, 4]), members_per_task),
         [(1, day(1), 2, 50.0, 150.0), (1, day(2), 1, -50.0, 75.0)],
     )
 

@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what its SQL returns."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,17 +12,26 @@ from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_market(tmp_path_factory.mktemp("awkward"))
+def markets(data_dir, tmp_path_factory):
+    return {"ordinary": data_dir, "awkward": write_market(tmp_path_factory.mktemp("awkward"))}
 
 
-@pytest.mark.parametrize("name", defined_queries())
-def test_on_an_ordinary_market(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_definition(name), data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, markets):
+    """Runs the selected queries side by side, since each keeps only a core or two busy."""
+
+    def run(market, name):
+        query = QUERIES[name]
+        in_batches = market == "awkward" and "deliveries" in inspect.signature(query).parameters
+        return query(spark, markets[market], **({"deliveries": 3} if in_batches else {})).toArrow()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test: pool.submit(run, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("market", ["ordinary", "awkward"])
 @pytest.mark.parametrize("name", defined_queries())
-def test_on_an_awkward_market(spark, awkward_dir, name):
-    query = QUERIES[name]
-    in_batches = {"deliveries": 3} if "deliveries" in inspect.signature(query).parameters else {}
-    assert_matches_sql(query(spark, awkward_dir, **in_batches), sql_definition(name), awkward_dir)
+def test_query_matches_its_sql(request, results, markets, market, name):
+    assert_matches_sql(results[request.node].result(), sql_definition(name), markets[market])

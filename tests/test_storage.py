@@ -84,20 +84,37 @@ def test_pieces_fold_in_order_before_and_after_compaction(spark, tmp_path):
     for letter in "abcde":
         table.append(rows((1, letter)))
     assert_same_rows(table.read(), [(1, "abcde")])
-    assert len(table.read().inputFiles()) == 2
+    pieces = spark.read.parquet(*table.read().inputFiles())
+    assert_same_rows(pieces.select("value"), [("ab",), ("cd",), ("e",)])
+
+    table.compact()
+    assert len(table.read().inputFiles()) == 1
+    table.append(rows((1, "f")))
+    assert_same_rows(table.read(), [(1, "abcdef")])
 
 
 def test_expired_versions_are_removed_only_by_their_writer(spark, tmp_path):
     Table(spark, str(tmp_path), LOG).replace(rows((0, "from an earlier run")))
-    (foreign,) = tmp_path.glob("v*")
+    (foreign,) = tmp_path.glob("data-*")
     table = Table(spark, str(tmp_path), LOG, retention_seconds=0)
     for number in range(4):
         table.replace(rows((number, "own")))
     assert foreign.exists()
-    assert len(list(tmp_path.glob("v*"))) == 3
+    assert len(list(tmp_path.glob("data-*"))) == 3
     assert_same_rows(table.read(), [(3, "own")])
 
 
+def test_a_write_that_another_job_overtakes_is_refused(spark, table, tmp_path):
+    def overtaken(pieces):
+        table.upsert(rows((3, "d")))
+        return pieces.drop(PIECE)
+
+    table.upsert(rows((2, "B")))
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path), replace(KEYED, fold=overtaken)).compact()
+    assert_same_rows(table.read(), [(1, "a"), (2, "B"), (3, "d"), (11, "c")])
+
+
 def test_a_second_writer_cannot_replace_a_published_file(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("note", "first")
