@@ -83,7 +83,7 @@ _OPTIONS = {
     "--drain": {"action": "store_true", "help": "handle what has arrived, then stop"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to print"},
     "--output": {"help": "new folder for the whole result as Parquet, instead of printing"},
-    "script": {"type": Path, "help": "file of SQL statements, each ended by a semicolon"},
+    "script": {"type": Path, "help": "file of SQL statements, separated by semicolons"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
 }
 _DOWNLOAD_OPTIONS = ("--input", "--format", "--day", "--only", "--months")
@@ -91,13 +91,13 @@ _STREAM_OPTIONS = ("--warehouse", "--topic", "--trigger-seconds", "--drain")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Unfit data ends it with a message and a non-zero status."""
+    """Run one command. Unfit or missing data ends it with a message and a non-zero status."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except DataError as error:
+    except (DataError, FileNotFoundError) as error:
         sys.exit(f"quotemill: {error}")
 
 

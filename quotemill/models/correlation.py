@@ -19,7 +19,7 @@ from quotemill.scaling.joins import look_up, pairs_in_buckets
 from quotemill.storage.scratch import checkpoint
 
 _PAIR = ("ticker_a", "ticker_b")
-_PAIRS_PER_TASK = 25_000
+_PAIR_DAYS_PER_TASK = 8_000_000
 _PAIRS_AT_ONCE = 256
 _SKETCH_WORDS = 4
 _WORD_BITS = 63
@@ -132,7 +132,8 @@ def _measure_pairs(
     receives each series it needs once, rather than once per pair.
     """
     pairs = checkpoint(pairs)
-    groups = math.ceil(max(pairs.count(), 1) / _PAIRS_PER_TASK)
+    (most_days,) = series.selectExpr("zeroifnull(max(size(days)))").first()
+    groups = 1 + pairs.count() * most_days // _PAIR_DAYS_PER_TASK
     group = F.pmod(F.xxhash64(*_PAIR), F.lit(groups))
     either = F.explode(F.array(*_PAIR))
     needed = pairs.select(group.alias("group"), either.alias("ticker")).distinct()

@@ -1,5 +1,8 @@
 """The two wire formats of the live path: raw feed frames, and the flat tick messages."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,35 +85,22 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     ``kind`` is ``trade``, ``ping``, ``other`` or ``malformed``. ``position`` counts a frame's
     entries from 1. ``is_trade`` tells whether the entry has a usable ticker, price and time.
     """
-    parsed, payload, entry = F.col("parsed"), F.col("payload"), F.col("entry")
-    kind = (
-        F.when(~json.is_complete_object(payload, parsed), "malformed")
-        .when(parsed["type"].isin("trade", "ping"), parsed["type"])
-        .otherwise("other")
-    )
-    decoded = with_columns_once(frames, parsed=json.parse_object(payload, FRAME_PAYLOAD))
-    # A mistyped entry would take its neighbours with it, so such frames are read entry by entry.
-    entries = F.when(json.fits_schema(parsed), parsed["data"]).otherwise(
-        F.transform(_raw_entries(), _typed_entry)
-    )
-    exploded = with_columns_once(decoded, kind=kind, entries=entries).selectExpr(
-        *frames.columns, "kind", "posexplode_outer(if(kind = 'trade', entries, NULL)) AS (n, entry)"
-    )
+    entry = F.col("entry")
+    exploded = _with_entries(frames).selectExpr("*", "posexplode_outer(entries) AS (index, entry)")
     return exploded.select(
         *frames.columns,
         "kind",
-        (F.col("n") + 1).alias("position"),
-        json.as_string(entry["s"]).alias("ticker"),
-        finite(entry["p"]).alias("price"),
+        (F.col("index") + 1).alias("position"),
+        *(value.alias(name) for name, value in _trade_values(entry).items()),
         F.zeroifnull(entry["v"].try_cast("bigint")).alias("volume"),
-        _calendar_ms(entry["t"]).alias("ts"),
     ).selectExpr("*", "ticker IS NOT NULL AND price IS NOT NULL AND ts IS NOT NULL AS is_trade")
 
 
-def tick_messages(decoded_frames: DataFrame) -> DataFrame:
+def tick_messages(frames: DataFrame) -> DataFrame:
     """Encode each trade as a flat JSON message keyed by its ticker."""
     return (
-        decoded_frames.where("is_trade")
+        decode_frames(frames)
+        .where("is_trade")
         .withColumn("price", round_binary("price", PRICE_PLACES))
         .select(
             F.col("frame_id").alias("msg_id"),
@@ -122,17 +112,56 @@ def tick_messages(decoded_frames: DataFrame) -> DataFrame:
     )
 
 
-def refused_frames(decoded_frames: DataFrame) -> DataFrame:
+def refused_frames(frames: DataFrame) -> DataFrame:
     """Return malformed frames with their payload, and unusable trades with their own JSON."""
+
+    def unusable(entry: Column) -> Column:
+        return reduce(or_, map(F.isnull, _trade_values(entry).values()))
+
     malformed = F.col("kind") == "malformed"
-    entry = F.to_json(F.try_element_at(_raw_entries(), "position"))
-    return decoded_frames.where(malformed | F.expr("position IS NOT NULL AND NOT is_trade")).select(
-        "frame_id",
-        "position",
-        F.when(malformed, "malformed_frame").otherwise("bad_trade").alias("reason"),
-        F.when(malformed, F.col("payload")).otherwise(entry).alias("payload"),
-        "received_at",
+    texts = F.zip_with(
+        "entries", _raw_entries(), lambda entry, raw: F.when(unusable(entry), F.to_json(raw))
     )
+    return (
+        _with_entries(frames)
+        .where(malformed | F.exists("entries", unusable))
+        .select("*", F.posexplode_outer(texts).alias("index", "text"))
+        .where(malformed | unusable(F.get("entries", "index")))
+        .select(
+            "frame_id",
+            (F.col("index") + 1).alias("position"),
+            F.when(malformed, "malformed_frame").otherwise("bad_trade").alias("reason"),
+            F.when(malformed, F.col("payload")).otherwise(F.col("text")).alias("payload"),
+            "received_at",
+        )
+    )
+
+
+def _with_entries(frames: DataFrame) -> DataFrame:
+    """Add each frame's ``kind`` and, for a trade frame, its typed ``entries``."""
+    parsed, payload = F.col("parsed"), F.col("payload")
+    kind = (
+        F.when(~json.is_complete_object(payload, parsed), "malformed")
+        .when(parsed["type"].isin("trade", "ping"), parsed["type"])
+        .otherwise("other")
+    )
+    # A mistyped entry would take its neighbours with it, so such frames are read entry by entry.
+    entries = F.when(json.fits_schema(parsed), parsed["data"]).otherwise(
+        F.transform(_raw_entries(), _typed_entry)
+    )
+    decoded = with_columns_once(frames, parsed=json.parse_object(payload, FRAME_PAYLOAD))
+    return with_columns_once(decoded, kind=kind, entries=entries).selectExpr(
+        *frames.columns, "kind", "if(kind = 'trade', entries, NULL) AS entries"
+    )
+
+
+def _trade_values(entry: Column) -> dict[str, Column]:
+    """Return what an entry needs to be a trade, each null if unusable."""
+    return {
+        "ticker": json.as_string(entry["s"]),
+        "price": finite(entry["p"]),
+        "ts": _calendar_ms(entry["t"]),
+    }
 
 
 def _raw_entries() -> Column:

@@ -29,11 +29,12 @@ def create_views(warehouse: Warehouse) -> None:
 
 
 def run_script(warehouse: Warehouse, script: str) -> DataFrame:
-    """Run statements, each ended by a semicolon, on those views and return the last result.
+    """Run statements, separated by semicolons, on those views and return the last result.
 
     A view may also be called by its full name, such as ``core.stock_prices``. All statements see
     the same version of each table, whatever is loaded meanwhile.
     """
     create_views(warehouse)
     script = _FULL_NAME.sub(lambda found: found[1].split(".")[1] if found[1] else found[0], script)
-    return warehouse.spark.sql(f"BEGIN\n{script}\nEND")
+    ended = re.sub(_QUOTE_OR_COMMENT, "", script, flags=re.DOTALL).rstrip().endswith(";")
+    return warehouse.spark.sql(f"BEGIN\n{script}\n{'' if ended else ';'}END")

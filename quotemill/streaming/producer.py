@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.operators.messages import decode_frames, refused_frames, tick_messages
+from quotemill.operators.messages import refused_frames, tick_messages
 from quotemill.sources.topics import Topic
 from quotemill.streaming.runner import StreamRunner
 
@@ -12,8 +12,7 @@ REFUSED_FRAMES = "realtime.refused_frames"
 
 def start_producer(frames: DataFrame, runner: StreamRunner, topic: Topic) -> list[StreamingQuery]:
     """Publish one keyed message per trade, and set malformed frames and trades aside."""
-    decoded = decode_frames(frames)
     return [
-        runner.start(topic.writer(tick_messages(decoded)), "producer"),
-        runner.append_to_folder(refused_frames(decoded), REFUSED_FRAMES),
+        runner.start(topic.writer(tick_messages(frames)), "producer"),
+        runner.append_to_folder(refused_frames(frames), REFUSED_FRAMES),
     ]

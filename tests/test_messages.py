@@ -1,11 +1,6 @@
 """Decoding the two wire formats. All payloads, also the corrupted ones, are made up."""
 
-from quotemill.operators.messages import (
-    decode_frames,
-    decode_messages,
-    refused_frames,
-    tick_messages,
-)
+from quotemill.operators.messages import decode_messages, refused_frames, tick_messages
 from quotemill.plans import tick_archive
 from tests.building import feed, messages, tick_json, trade_frame
 from tests.comparing import assert_same_rows
@@ -60,16 +55,16 @@ def test_a_bad_trade_does_not_spoil_its_neighbours():
         {"s": "B", "p": 2, "t": 8, "v": "many", "c": ["x"]},
     )
     others = ['{"type": "ping"}', trade_frame(), mixed.replace('"trade"', '"Trade"'), "junk"]
-    decoded = decode_frames(feed((0, mixed), *((0, payload) for payload in others)))
+    frames = feed((0, mixed), *((0, payload) for payload in others))
     assert_same_rows(
-        tick_messages(decoded).select("position", "msg_key", "payload"),
+        tick_messages(frames).select("position", "msg_key", "payload"),
         [
             (1, "A", '{"ticker":"A","price":1.2346,"volume":1,"ts":7}'),
             (4, "B", '{"ticker":"B","price":2.0,"volume":0,"ts":8}'),
         ],
     )
     assert_same_rows(
-        refused_frames(decoded).drop("received_at"),
+        refused_frames(frames).drop("received_at"),
         [
             (0, 2, "bad_trade", '{"p":"high","s":"A","t":7}'),
             (0, 3, "bad_trade", "5"),

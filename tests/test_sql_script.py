@@ -15,7 +15,7 @@ def test_statements_run_in_order_and_may_name_the_layers(warehouse):
         CREATE OR REPLACE TEMP VIEW risers AS
         SELECT ticker FROM Analytics.Daily_Returns WHERE daily_return_pct > 0;
         SELECT 'core.stock_prices;' AS source, count(*) AS bars
-        FROM core.stock_prices JOIN risers USING (ticker);
+        FROM core.stock_prices JOIN risers USING (ticker) -- The last one needs no ;
     """
     assert_same_rows(run_script(warehouse, script), [("core.stock_prices;", 2)])
 
