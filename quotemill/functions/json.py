@@ -34,7 +34,8 @@ def is_complete_object(text: Column, parsed: Column) -> Column:
     valid_syntax = fits_schema(parsed) | (
         text.rlike(r"^\s*\{") & F.try_parse_json(text).isNotNull()
     )
-    nothing_after = (F.instr(text, "}") == F.length(text)) | (
+    first_brace_ends = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    nothing_after = first_brace_ends | (
         text.rlike(r"\}\s*\z") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
     )
     return F.coalesce(parsed.isNotNull() & valid_syntax & nothing_after, F.lit(False))

@@ -45,4 +45,7 @@ def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 def _spread_if_small(rows: DataFrame, whole: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if whole.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    if whole.rdd.getNumPartitions() > cores:
+        return rows
+    # The first column is a distinct id. Dealing rows out in turn would make Spark sort them first.
+    return rows.repartition(cores, rows.columns[0])

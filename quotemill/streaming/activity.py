@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.times import MINUTE_MS, SECOND_MS, floor_to, ms_to_time
 from quotemill.operators.messages import accepted_ticks, decode_messages
-from quotemill.storage.table import Batch, TableSpec
+from quotemill.storage.table import TableSpec
 from quotemill.storage.warehouse import Warehouse, by_hour
 from quotemill.streaming.recent import by_hour_of_ms
 from quotemill.streaming.runner import StreamRunner
@@ -62,13 +62,12 @@ def start_sliding_vwap(
     messages: DataFrame, runner: StreamRunner, minutes: int = 5
 ) -> list[StreamingQuery]:
     """Keep each ticker's totals for periods of ``minutes`` that start on every minute."""
-    totals = runner.warehouse.table(SLIDING_TOTALS).create()
 
-    def add(ticks: DataFrame, batch: Batch) -> None:
+    def per_period(ticks: DataFrame) -> DataFrame:
         # Reduced to minutes first, so that it is minutes and not ticks that are copied to periods.
         per_minute = _merge_totals(ticks).withColumn("period_start", ms_to_time("period_start"))
         period = F.window("period_start", f"{minutes} minutes", "1 minute")["start"]
-        totals.append(_merge_totals(per_minute.withColumn("period_start", period)), batch)
+        return _merge_totals(per_minute.withColumn("period_start", period))
 
     traded = (
         accepted_ticks(decode_messages(messages))
@@ -83,7 +82,7 @@ def start_sliding_vwap(
             F.col("price").alias("low"),
         )
     )
-    return [runner.for_each_batch(traded, SLIDING_TOTALS.name, add)]
+    return [runner.append_to_table(traded, SLIDING_TOTALS, per_period)]
 
 
 def read_sliding_vwap(warehouse: Warehouse) -> DataFrame:
@@ -145,17 +144,15 @@ def read_trading_bursts(warehouse: Warehouse) -> DataFrame:
 def _start_slots(
     messages: DataFrame, runner: StreamRunner, spec: TableSpec, slot_ms: int
 ) -> list[StreamingQuery]:
-    slots = runner.warehouse.table(spec).create()
     tick = F.struct("ts", "msg_id", "position", "price")
 
-    def add(ticks: DataFrame, batch: Batch) -> None:
-        pieces = ticks.groupBy("ticker", floor_to("ts", slot_ms).alias("slot")).agg(
+    def per_slot(ticks: DataFrame) -> DataFrame:
+        return ticks.groupBy("ticker", floor_to("ts", slot_ms).alias("slot")).agg(
             F.min(tick).alias("first_tick"),
             F.max(tick).alias("last_tick"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
             F.count("*").alias("tick_count"),
         )
-        slots.append(pieces, batch)
 
-    return [runner.for_each_batch(accepted_ticks(decode_messages(messages)), spec.name, add)]
+    return [runner.append_to_table(accepted_ticks(decode_messages(messages)), spec, per_slot)]

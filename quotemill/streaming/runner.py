@@ -9,11 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotemill.functions.times import SECOND_MS
 from quotemill.storage.files import Folder
-from quotemill.storage.table import Batch
+from quotemill.storage.table import Batch, TableSpec
 from quotemill.storage.warehouse import Warehouse
 
 DEFAULT_TRIGGER_SECONDS = 5
 
+BatchHandler = Callable[[DataFrame, Batch], None]
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -49,30 +51,47 @@ class StreamRunner:
         writer = rows.writeStream.format("parquet").option("path", self.warehouse.path_of(name))
         return self.start(writer, name)
 
-    def for_each_batch(
+    def append_to_table(
         self,
         rows: DataFrame,
-        name: str,
-        handle: Callable[[DataFrame, Batch], None],
+        spec: TableSpec,
+        reduce_batch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         output_mode: str = "append",
     ) -> StreamingQuery:
+        """Append what ``reduce_batch`` makes of every micro-batch, exactly once, to a table."""
+        table = self.warehouse.table(spec).create()
+
+        def append(batch_rows: DataFrame, batch: Batch) -> None:
+            table.append(reduce_batch(batch_rows), batch)
+
+        return self._start_batches(rows.writeStream.outputMode(output_mode), spec.name, append)
+
+    def for_each_batch(self, rows: DataFrame, name: str, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` with every non-empty micro-batch, which is computed only once.
 
         A batch may be handed over again after a failure. Tables recognise it by its ``Batch``.
         """
-        progress = Folder(self.warehouse.spark, self._progress_folder(name))
 
-        def run(batch_rows: DataFrame, number: int) -> None:
-            # Batch numbers start again when progress is discarded; the stream's id changes then.
-            stream_id = json.loads(progress.read_text("metadata"))["id"]
+        def handle_cached(batch_rows: DataFrame, batch: Batch) -> None:
             batch_rows.persist()
             try:
                 if batch_rows.count():
-                    handle(batch_rows, Batch(stream_id, number))
+                    handle(batch_rows, batch)
             finally:
                 batch_rows.unpersist()
 
-        return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(run), name)
+        return self._start_batches(rows.writeStream, name, handle_cached)
+
+    def _start_batches(
+        self, writer: DataStreamWriter, name: str, handle: BatchHandler
+    ) -> StreamingQuery:
+        progress = Folder(self.warehouse.spark, self._progress_folder(name))
+
+        def run(batch_rows: DataFrame, number: int) -> None:
+            # Batch numbers start again when progress is discarded; the stream's id changes then.
+            handle(batch_rows, Batch(json.loads(progress.read_text("metadata"))["id"], number))
+
+        return self.start(writer.foreachBatch(run), name)
 
     def _progress_folder(self, name: str) -> str:
         return f"{self.warehouse.path_of('progress')}/{name}"

@@ -57,7 +57,6 @@ def start_tick_dedup(
     ``dropDuplicates`` would keep an arbitrary copy within a batch. An aggregate finds the first,
     and is passed on only while all the copies it has seen came in one batch: the current one.
     """
-    distinct = runner.warehouse.table(DISTINCT_TICKS).create()
     ticks, timely = accepted_ticks(decode_messages(messages)), arrived_within(tolerance_ms)
     # A tick exactly on the watermark would count as late.
     first_arrivals = (
@@ -71,7 +70,7 @@ def start_tick_dedup(
         .where("is_new")
     )
     return [
-        runner.for_each_batch(first_arrivals, DISTINCT_TICKS.name, distinct.append, "update"),
+        runner.append_to_table(first_arrivals, DISTINCT_TICKS, output_mode="update"),
         runner.append_to_folder(ticks.where(~timely), UNCHECKED_TICKS),
     ]
 

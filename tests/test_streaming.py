@@ -6,7 +6,10 @@ from itertools import count
 
 import pytest
 
+from quotemill.queries import live
+from quotemill.queries.sql import sql_definition
 from quotemill.schemas import CANDLES, QUOTES
+from quotemill.sources import archive
 from quotemill.sources.topics import FolderTopic
 from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES
 from quotemill.streaming import activity, block_impact, marking, metrics, timely
@@ -14,8 +17,9 @@ from quotemill.streaming.consumer import REFUSED_MESSAGES, start_consumer
 from quotemill.streaming.producer import REFUSED_FRAMES, start_producer
 from quotemill.streaming.recovery import replay_with_restart
 from quotemill.streaming.runner import StreamRunner, wait_for
+from tests.awkward_market import write_empty_market
 from tests.building import at, bars, feed, frame, messages, ms, tick_json, trade_frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -124,6 +128,15 @@ def test_a_tick_is_kept_once_under_its_first_arrival_and_later_forgotten(warehou
     assert dedup.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+@pytest.mark.parametrize("query", [live.stream_sliding_vwap, live.stream_trigger_metrics])
+def test_a_log_of_many_files_is_streamed_in_place_in_any_order(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(archive, "_BATCH_BYTES_PER_CORE", 1)
+    folder = write_empty_market(tmp_path)
+    log = messages(*(on_time(7 * number, 1.0 + number) for number in range(30)))
+    log.repartition(3).write.parquet(f"{folder}/tick_messages.parquet", "overwrite")
+    assert_matches_sql(query(spark, folder).toArrow(), sql_definition(query.__name__), folder)
+
+
 def test_a_late_tick_unites_two_bursts(warehouse, deliver):
     deliver(activity.start_trading_bursts, on_time(0, 1.0), on_time(60, 2.0), on_time(90.001, 3.0))
     assert activity.read_trading_bursts(warehouse).count() == 3
