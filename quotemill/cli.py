@@ -75,6 +75,8 @@ _OPTIONS = {
     "--tickers": {"required": True, "help": "comma-separated tickers to load"},
     "--only": {"help": "comma-separated tickers to load; by default all"},
     "--months": {"type": int, "help": "how many months of history to load; by default all"},
+    "--history": {"action": "store_true", "help": "keep the closes that the run replaces"},
+    "--ticker": {"help": "the ticker to chart or to compare others with"},
     "--live": {"action": "store_true", "help": "refresh only what live prices change"},
     "--source": _TOPIC,
     "--topic": _TOPIC,
@@ -112,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
 
     add("init", _init, "--warehouse")
-    add("nightly", _nightly, "--warehouse", *_DOWNLOAD_OPTIONS, "--retry-delay")
+    add("nightly", _nightly, "--warehouse", *_DOWNLOAD_OPTIONS, "--history", "--retry-delay")
     add("ingest-wide", _ingest_wide, "--warehouse", "--input", "--tickers")
     add("resume", _resume, "--warehouse")
     add("analytics", _analytics, "--warehouse")
@@ -124,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     add("mark-baskets", _mark_baskets, "--input", *_STREAM_OPTIONS)
     add("peek", _peek, "--topic", "--rows")
     add("sql", _sql, "script", "--warehouse", "--rows", "--output")
-    add("query", _query, "name", "--input", "--rows", "--output")
+    add("query", _query, "name", "--input", "--ticker", "--rows", "--output")
     return parser
 
 
@@ -146,7 +148,8 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
     if args.only:
         followed = spark.tvf.explode(ticker_list(F.lit(args.only))).toDF("ticker")
         downloads = price_files.of_tickers(downloads, followed)
-    nightly.run_nightly(Warehouse(spark, args.warehouse), downloads, run_date, args.retry_delay)
+    warehouse = Warehouse(spark, args.warehouse)
+    nightly.run_nightly(warehouse, downloads, run_date, args.retry_delay, args.history)
 
 
 def _ingest_wide(spark: SparkSession, args: Namespace) -> None:
@@ -218,8 +221,11 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a folder of data sets."""
-    _deliver(QUERIES[args.name](spark, args.input), args)
+    """Run a ready-made query on a warehouse or a folder of data sets."""
+    query, chosen = QUERIES[args.name], {"ticker": args.ticker} if args.ticker else {}
+    if chosen and "ticker" not in inspect.signature(query).parameters:
+        sys.exit(f"quotemill: {args.name} takes no ticker")
+    _deliver(query(spark, args.input, **chosen), args)
 
 
 def _runner(spark: SparkSession, args: Namespace) -> StreamRunner:

@@ -1,5 +1,7 @@
 """Latest quotes, and the daily closes that they are set against."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,12 +72,17 @@ def advance_quotes(quotes: DataFrame, ticks: DataFrame, updated_at: Column) -> D
     )
 
 
-def close_spans(prices: DataFrame) -> DataFrame:
-    """Return each close with the days for which it is the latest earlier one.
+def close_spans(prices: DataFrame, first_day: date) -> DataFrame:
+    """Return the closes that are the latest earlier one on some day from ``first_day`` on.
 
     Those are the days after ``after_date`` up to ``until_date``, which is null for the last close.
+    Older history is reduced to a ticker's last close before anything is shuffled.
     """
-    return prices.select(
+    day = F.col("trade_date")
+    needed = prices.groupBy("ticker", F.when(day >= first_day, day).alias("recent_day")).agg(
+        F.max(day).alias("trade_date"), F.max_by("close", day).alias("close")
+    )
+    return needed.select(
         "ticker",
         F.col("trade_date").alias("after_date"),
         F.lead("trade_date").over(by_date()).alias("until_date"),

@@ -25,11 +25,10 @@ from quotemill.operators.cleaning import (
 from quotemill.session import run_together
 from quotemill.sources.wide_files import check_files, flatten_files, missing_tickers
 from quotemill.storage.table import TableSpec
-from quotemill.storage.warehouse import STOCK_PRICES, Warehouse
+from quotemill.storage.warehouse import STAGED_PRICES, STOCK_PRICES, Warehouse
 
 log = logging.getLogger(__name__)
 
-STAGED_PRICES = TableSpec("staging.stock_prices_raw", schemas.DAILY_BARS)
 CLEANED_RUNS = TableSpec(
     "staging.cleaned_runs", f"run_date date, ticker string, trade_date date, {schemas.BAR_VALUES}"
 )

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from quotemill.errors import DataError, EmptyInputError
 from quotemill.plans.analytics import rebuild_analytics
+from quotemill.plans.history import record_runs, start_history
 from quotemill.plans.ingest import LoadReport, ingest_run
-from quotemill.storage.warehouse import Warehouse
+from quotemill.storage.warehouse import STOCK_PRICES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -24,13 +25,17 @@ def run_nightly(
     downloads: DataFrame,
     run_date: date,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+    keep_history: bool = False,
 ) -> LoadReport:
     """Run the three stages for one run date. Running it again adds no rows.
 
-    A stage that fails is tried twice more, unless the data is at fault.
+    A stage that fails is tried twice more, unless the data is at fault. With ``keep_history``,
+    the closes that the run replaces stay on record.
     """
     attempt = partial(_attempt, delay_seconds=retry_delay_seconds)
     attempt("create", warehouse.create)
+    if keep_history:
+        attempt("history", lambda: _record_run(warehouse, downloads, run_date))
     report = attempt("ingest", lambda: ingest_run(warehouse, downloads, run_date))
     attempt("analytics", lambda: rebuild_analytics(warehouse))
     return report
@@ -50,6 +55,11 @@ def catch_up(
     return reports
 
 
+def _record_run(warehouse: Warehouse, downloads: DataFrame, run_date: date) -> None:
+    start_history(warehouse, warehouse.table(STOCK_PRICES).read())
+    record_runs(warehouse, downloads.where(downloads["run_date"] == run_date))
+
+
 def _attempt[T](stage: str, step: Callable[[], T], delay_seconds: float) -> T:
     for retries_left in range(RETRIES, 0, -1):
         try:

@@ -5,8 +5,7 @@ import re
 from pyspark.sql import DataFrame
 
 from quotemill.plans.analytics import INDICATOR_VIEWS, TICKER_SUMMARY, create_indicator_views
-from quotemill.plans.ingest import STAGED_PRICES
-from quotemill.storage.warehouse import KEYED_TABLES, STOCK_PRICES, Warehouse
+from quotemill.storage.warehouse import KEYED_TABLES, STAGED_PRICES, STOCK_PRICES, Warehouse
 
 _TABLES = (*KEYED_TABLES, STAGED_PRICES, TICKER_SUMMARY)
 _FULL_NAMES = [spec.name for spec in _TABLES] + [f"analytics.{name}" for name in INDICATOR_VIEWS]

@@ -58,10 +58,10 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticks_asof_benchmark(
-    spark: SparkSession, data_dir: str, benchmark: str = DEFAULT_TICKER
+    spark: SparkSession, data_dir: str, ticker: str = DEFAULT_TICKER
 ) -> DataFrame:
-    """Return every tick against the benchmark's price in force at that instant."""
-    return intraday.ticks_asof_benchmark(read_data_set(spark, data_dir, "ticks"), benchmark)
+    """Return every tick against the price of the benchmark ``ticker`` in force at that instant."""
+    return intraday.ticks_asof_benchmark(read_data_set(spark, data_dir, "ticks"), ticker)
 
 
 def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:

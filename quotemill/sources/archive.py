@@ -1,8 +1,12 @@
-"""A folder of market data sets, each a Parquet file or folder called ``<name>.parquet``."""
+"""A folder of market data sets, each a Parquet file or folder called ``<name>.parquet``.
+
+The folder may also be a warehouse. Its tables then serve as the data sets of the same content.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
+from quotemill.storage import warehouse
 
 DATA_SETS = {
     "watchlists": schemas.WATCHLISTS,
@@ -16,11 +20,21 @@ DATA_SETS = {
     "stored_candles": schemas.CANDLES,
     "stored_quotes": schemas.QUOTES,
 }
+_WAREHOUSE_TABLES = {
+    "staged_prices": warehouse.STAGED_PRICES,
+    "daily_prices": warehouse.STOCK_PRICES,
+    "stored_candles": warehouse.MINUTE_CANDLES,
+    "stored_quotes": warehouse.LIVE_QUOTES,
+}
 _BATCH_BYTES_PER_CORE = 64 << 20
 
 
 def read_data_set(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one data set with its declared schema."""
+    if name in _WAREHOUSE_TABLES:
+        table = warehouse.Warehouse(spark, data_dir).table(_WAREHOUSE_TABLES[name])
+        if table.exists():
+            return table.read()
     return spark.read.schema(DATA_SETS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -3,7 +3,8 @@
 Both are read as rows of ``msg_id``, ``position``, ``msg_key``, ``payload`` and ``received_at``.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,15 +47,19 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's Kafka connector, whose writes are at least once."""
+    """A Kafka topic. It needs Spark's Kafka connector, whose writes are at least once.
+
+    Attributes:
+        options: Further options of the connector, such as ``maxOffsetsPerTrigger``.
+    """
 
     servers: str
     name: str
-    starting_offsets: str = "latest"
+    options: dict[str, str] = field(default_factory=dict)
 
     def stream_messages(self, spark: SparkSession) -> DataFrame:
-        """Stream tick messages; a stream without saved progress starts at ``starting_offsets``."""
-        reader = spark.readStream.format("kafka").option("startingOffsets", self.starting_offsets)
+        """Stream tick messages; without saved progress, by default only new ones."""
+        reader = spark.readStream.format("kafka").option("startingOffsets", "latest")
         return from_kafka_records(reader.options(**self._options("subscribe")).load())
 
     def stream_frames(self, spark: SparkSession) -> DataFrame:
@@ -73,20 +78,21 @@ class KafkaTopic:
         return records.writeStream.format("kafka").options(**self._options("topic"))
 
     def _options(self, topic_option: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, topic_option: self.name}
+        return {"kafka.bootstrap.servers": self.servers, topic_option: self.name} | self.options
 
 
 Topic = FolderTopic | KafkaTopic
 
 
 def topic_at(address: str) -> Topic:
-    """Return the topic at ``kafka://host:port[,host:port]/name``, or else at a folder path."""
+    """Return the topic at ``kafka://host:port[,...]/name[?option=value&...]``, or at a folder."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    location, _, options = address.removeprefix(_KAFKA_SCHEME).partition("?")
+    servers, _, name = location.partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_KAFKA_SCHEME}host:port/topic, not {address!r}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, dict(parse_qsl(options)))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Closes and watchlists are taken as they are when a stream starts. Restart it aft
 load to pick up new ones; it resumes where it stopped.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,17 +40,23 @@ BASKET_MOVES = TableSpec(
 
 
 class PriorCloses:
-    """Positive daily closes, laid out once so that a batch reads only the recent ones it needs."""
+    """The positive daily closes that live ticks are measured from.
+
+    The price history is read for the first batch, and again only for a tick of an earlier day.
+    """
 
     def __init__(self, prices: DataFrame):
-        spans = close_spans(prices).where("prior_close > 0")
-        self._spans = scratch_table(spans.sortWithinPartitions("until_date"))
+        self._prices = prices
+        self._spans: DataFrame | None = None
+        self._first_day = date.max
 
     def of(self, ticks: DataFrame) -> DataFrame:
         """Return ``prior_close`` for each ``ticker`` and ``trade_date`` of the ticks."""
         (first_day,) = ticks.agg(F.min("trade_date")).first()
-        recent = self._spans.where(F.isnull("until_date") | (F.col("until_date") >= first_day))
-        return with_prior_close(ticks.select(*BAR_KEY).distinct(), recent)
+        if self._spans is None or first_day < self._first_day:
+            spans = close_spans(self._prices, first_day).where("prior_close > 0")
+            self._spans, self._first_day = scratch_table(spans), first_day
+        return with_prior_close(ticks.select(*BAR_KEY).distinct(), self._spans)
 
 
 def start_price_alerts(

@@ -3,11 +3,11 @@
 import pytest
 
 from quotemill import cli
-from quotemill.plans import dashboard, tick_archive
+from quotemill.plans import dashboard, history, tick_archive
 from quotemill.schemas import WATCHLISTS
 from quotemill.storage.warehouse import STOCK_PRICES
 from quotemill.streaming import marking
-from tests.building import feed, frame, ms, ticks, trade_frame
+from tests.building import bars, day, downloads, feed, frame, ms, ticks, trade_frame
 from tests.comparing import assert_same_rows
 
 
@@ -65,6 +65,22 @@ def test_a_query_can_be_saved(spark, run, data_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 5
 
 
+def test_a_query_runs_on_a_warehouse_and_for_a_chosen_ticker(spark, run, warehouse, tmp_path):
+    warehouse.table(STOCK_PRICES).replace(bars(AAA=[1, 2], BBB=[3]))
+    run(f"query report_ticker_chart --input {warehouse.root} --ticker BBB --output {tmp_path}/out")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("close"), [(3.0,)])
+    with pytest.raises(SystemExit, match="takes no ticker"):
+        run(f"query daily_returns --input {warehouse.root} --ticker BBB")
+
+
+def test_the_nightly_job_can_keep_the_history_of_closes(run, warehouse, tmp_path):
+    warehouse.table(STOCK_PRICES).replace(bars(AAA=[1]))
+    downloads((9, "AAA", str(day(0)), "2")).write.parquet(f"{tmp_path}/run")
+    run(f"nightly --warehouse {warehouse.root} --input {tmp_path}/run --day {day(9)} --history")
+    versions = warehouse.table(history.CLOSE_HISTORY).read()
+    assert_same_rows(versions["close", "valid_from"], [(1.0, None), (2.0, day(9))])
+
+
 def test_unfit_data_ends_a_command_with_a_message(run, warehouse, tmp_path):
     (tmp_path / "long.csv").write_text("Ticker,Date\nAAA,2026-01-05\n")
     with pytest.raises(SystemExit, match="lacks the columns close, volume"):

@@ -7,7 +7,7 @@ from quotemill.operators import cleaning, revisions
 from quotemill.plans import history, ingest, nightly
 from quotemill.plans.analytics import TICKER_SUMMARY
 from quotemill.schemas import DAILY_BARS, DOWNLOAD_FILES
-from quotemill.storage.warehouse import STOCK_PRICES
+from quotemill.storage.warehouse import STAGED_PRICES, STOCK_PRICES
 from tests.building import at, bars, day, downloads, frame
 from tests.comparing import assert_same_rows
 
@@ -58,16 +58,16 @@ def test_the_nightly_job_can_be_run_again(warehouse):
         assert nightly.run_nightly(warehouse, dirty_run(), day(9), 0) == (2, 2)
         assert_same_rows(stored_closes(warehouse), [("AAA", day(0), 2.5), ("BBB", day(0), 4.0)])
         assert warehouse.table(ingest.INVALID_ROWS).read().count() == 4
-    staged = warehouse.table(ingest.STAGED_PRICES).read()
+    staged = warehouse.table(STAGED_PRICES).read()
     assert staged.select("ingested_at").dropna().distinct().count() == 1
     assert warehouse.table(TICKER_SUMMARY).read().count() == 2
 
 
 def test_an_empty_run_leaves_staging_as_it_was(warehouse):
-    warehouse.table(ingest.STAGED_PRICES).replace(bars(OLD=[1]))
+    warehouse.table(STAGED_PRICES).replace(bars(OLD=[1]))
     with pytest.raises(EmptyInputError):
         ingest.ingest_run(warehouse, downloads((9, "AAA", MONDAY, "n/a")), day(9))
-    assert_same_rows(warehouse.table(ingest.STAGED_PRICES).read(), bars(OLD=[1]))
+    assert_same_rows(warehouse.table(STAGED_PRICES).read(), bars(OLD=[1]))
     assert warehouse.table(ingest.INVALID_ROWS).read().count() == 1
 
 
@@ -94,7 +94,7 @@ def test_a_stage_is_retried_twice_unless_the_data_is_at_fault(warehouse, monkeyp
 def test_a_stopped_load_is_finished_from_staging(warehouse):
     warehouse.table(STOCK_PRICES).replace(bars(AAA=[1, 2]))
     undated = frame(DAILY_BARS, [{"ticker": "AAA", "close": 9.0, "ingested_at": at(0)}])
-    warehouse.table(ingest.STAGED_PRICES).replace(bars(AAA=[None, 5, 6]).union(undated))
+    warehouse.table(STAGED_PRICES).replace(bars(AAA=[None, 5, 6]).union(undated))
     for _ in range(2):
         assert ingest.upsert_staged(warehouse) == (3, 2)
         assert_same_rows(warehouse.table(STOCK_PRICES).read(), bars(AAA=[1, 5, 6]))

@@ -100,6 +100,8 @@ def test_six_months_back_ends_on_the_last_day_of_a_shorter_month():
 
 def test_topic_addresses():
     assert topics.topic_at("kafka://a:1,b:2/ticks") == topics.KafkaTopic("a:1,b:2", "ticks")
+    limited = topics.topic_at("kafka://a:1/ticks?maxOffsetsPerTrigger=9")
+    assert limited == topics.KafkaTopic("a:1", "ticks", {"maxOffsetsPerTrigger": "9"})
     assert topics.topic_at("hdfs:///ticks") == topics.FolderTopic("hdfs:///ticks")
     with pytest.raises(ValueError):
         topics.topic_at("kafka://a:1")

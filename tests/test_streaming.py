@@ -18,7 +18,7 @@ from quotemill.streaming.producer import REFUSED_FRAMES, start_producer
 from quotemill.streaming.recovery import replay_with_restart
 from quotemill.streaming.runner import StreamRunner, wait_for
 from tests.awkward_market import write_empty_market
-from tests.building import at, bars, feed, frame, messages, ms, tick_json, trade_frame
+from tests.building import at, bars, day, feed, frame, messages, ms, tick_json, trade_frame
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -169,6 +169,14 @@ def test_an_alert_is_raised_once_a_day_in_each_direction(warehouse, deliver):
     assert_same_rows(alerts.select("direction", "price"), [("up", 103.0), ("down", 90.0)])
 
 
+def test_a_tick_of_an_earlier_day_is_measured_from_that_days_prior_close(warehouse, deliver):
+    job = partial(marking.start_price_alerts, closes=marking.PriorCloses(bars(AAA=[1, 2, 100])))
+    deliver(job, on_time(0, 50.0))
+    deliver(job, (1, tick_json("AAA", (day(2) - at(0).date()).total_seconds(), 50.0)))
+    alerts = warehouse.table(marking.PRICE_ALERTS).read()
+    assert_same_rows(alerts["trade_date", "prior_close"], [(at(0).date(), 100.0), (day(2), 2.0)])
+
+
 def test_baskets_follow_their_members_latest_trades(warehouse, deliver):
     members = frame("list_id bigint, ticker string", [(1, "AAA"), (1, "BBB"), (2, "AAA")])
     closes = marking.PriorCloses(bars(AAA=[100], BBB=[10]))
