@@ -1,11 +1,16 @@
 """NumPy views of the array columns that a task receives through Arrow."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Few enough for the work on them to stay in the processor's cache.
+_SERIES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -55,6 +60,31 @@ def by_day(
     return matrix
 
 
+def calendar_of(series: DataFrame) -> np.ndarray:
+    """Return the days on which any of the series has a value, in order."""
+    days = series.select(F.explode("days").alias("day")).distinct()
+    return np.sort(days.toArrow()["day"].to_numpy())
+
+
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of series into small ones."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, _SERIES_AT_ONCE):
+            yield batch.slice(first, _SERIES_AT_ONCE)
+
+
+def dense_chunks(
+    batches: Iterable[pa.RecordBatch], column: str, calendar: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Yield small batches, each with the places of its days in ``calendar`` and its matrix.
+
+    A matrix spans only its own days, so one long history does not widen all the others.
+    """
+    for chunk in chunks(batches):
+        days = np.unique(Ragged.of(chunk["days"]).values)
+        yield chunk, np.searchsorted(calendar, days), by_day(chunk, column, days)
+
+
 def daily_rows(series: pa.RecordBatch, **columns: np.ndarray) -> pa.RecordBatch:
     """Unpack series into a row per ticker and day, with further columns; NaN becomes null."""
     keys = {

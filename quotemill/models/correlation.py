@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.numbers import NEGLIGIBLE
-from quotemill.models.arrays import Ragged, by_day
+from quotemill.models.arrays import Ragged, by_day, dense_chunks
 from quotemill.operators.baskets import followed_pairs
 from quotemill.operators.series import return_profiles, return_series
 from quotemill.scaling.components import connected_components
@@ -106,16 +106,17 @@ def _hash_profiles(
     for batch in batches:
         calendar = np.unique(Ragged.of(batch["days"]).values)
         # A day's coordinates are seeded by the day, so all tasks draw the same planes.
-        days = calendar.astype(np.int64).astype(np.uint32)
-        planes = [np.random.default_rng([seed, day]).normal(size=plane_count) for day in days]
-        above = by_day(batch, "profile", calendar) @ np.array(planes) > 0
-        yield pa.record_batch(
-            {
-                "ticker": batch["ticker"],
-                "sketch": _pack_words(above[:, :sketch_bits], _WORD_BITS),
-                "buckets": _pack_words(above[:, sketch_bits:], bits),
-            }
-        )
+        seeds = [[seed, day] for day in calendar.astype(np.int64).astype(np.uint32)]
+        planes = np.array([np.random.default_rng(own).normal(size=plane_count) for own in seeds])
+        for chunk, places, matrix in dense_chunks([batch], "profile", calendar):
+            above = matrix @ planes[places] > 0
+            yield pa.record_batch(
+                {
+                    "ticker": chunk["ticker"],
+                    "sketch": _pack_words(above[:, :sketch_bits], _WORD_BITS),
+                    "buckets": _pack_words(above[:, sketch_bits:], bits),
+                }
+            )
 
 
 def _pack_words(flags: np.ndarray, bits: int) -> pa.Array:
@@ -141,6 +142,8 @@ def _measure_pairs(
 
     def measure_group(own_pairs: pa.Table, own_series: pa.Table) -> pa.Table:
         matrix = by_day(own_series, column, absent=np.nan)
+        # A day that only one series has counts for no pair.
+        matrix = matrix.compress(np.isfinite(matrix).sum(axis=0) > 1, axis=1)
         a, b = (pc.index_in(own_pairs[side], own_series["ticker"]).to_numpy() for side in _PAIR)
         chunks = (slice(n, n + _PAIRS_AT_ONCE) for n in range(0, len(a), _PAIRS_AT_ONCE))
         parts = [measure(matrix[a[chunk]], matrix[b[chunk]]) for chunk in chunks]

@@ -1,64 +1,84 @@
 """The common factors behind all tickers' returns."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.models.arrays import by_day
+from quotemill.models.arrays import calendar_of, dense_chunks
 from quotemill.operators.series import return_profiles
 from quotemill.storage.scratch import checkpoint
 
+_MIN_BLOCK = 16
+_TOLERANCE = 1e-12
 
-def market_factors(prices: DataFrame, count: int = 3) -> DataFrame:
+
+def market_factors(prices: DataFrame, count: int = 3, cells_per_pass: int = 250_000) -> DataFrame:
     """Return each ticker's loadings on the leading factors, and the share they explain of it.
 
     The factors are the right singular vectors of the matrix of return profiles. That matrix has a
-    row per ticker and never leaves the executors. Only its day-by-day Gram matrix is collected,
-    whose size depends on the calendar alone.
+    row per ticker and never leaves the executors, which multiply it with a block of vectors that
+    have one value per day. Blocks of about ``cells_per_pass`` values cover two years in one pass.
     """
     profiles = checkpoint(return_profiles(prices))
-    days = profiles.select(F.explode("days").alias("day")).distinct()
-    calendar = np.sort(days.toArrow()["day"].to_numpy())
-    factors = _leading_vectors(_gram_matrix(profiles, calendar), count)
+    calendar = calendar_of(profiles)
+    width = max(_MIN_BLOCK, count, cells_per_pass // max(len(calendar), 1))
+    multiply = partial(_gram_times, profiles, calendar)
+    factors = _leading_vectors(multiply, len(calendar), count, width)
     names = [f"loading_{number + 1}" for number in range(count)]
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            loadings = factors @ by_day(batch, "profile", calendar).T
-            yield pa.record_batch([batch["ticker"], *loadings], ["ticker", *names])
+        for chunk, places, matrix in dense_chunks(batches, "profile", calendar):
+            loadings = (matrix @ factors[places]).T
+            yield pa.record_batch([chunk["ticker"], *loadings], ["ticker", *names])
 
     schema = ", ".join(["ticker string", *(f"{name} double" for name in names)])
     explained = F.expr(" + ".join(f"{name} * {name}" for name in names))
     return profiles.mapInArrow(project, schema).withColumn("explained", explained)
 
 
-def _gram_matrix(profiles: DataFrame, calendar: np.ndarray) -> np.ndarray:
-    """Return the lower triangle of the profiles' summed outer products."""
-    size = len(calendar)
+def _gram_times(profiles: DataFrame, calendar: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """Return ``P' P block`` for the matrix ``P`` of profiles."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            matrix = by_day(batch, "profile", calendar)
-            total += matrix.T @ matrix
-        cells = np.flatnonzero(np.tril(total))
-        yield pa.record_batch({"cell": cells, "product": total.flat[cells]})
+        total = np.zeros(block.shape)
+        for _, places, matrix in dense_chunks(batches, "profile", calendar):
+            total[places] += matrix.T @ (matrix @ block[places])
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
 
     sums = (
-        profiles.mapInArrow(partial_sums, "cell bigint, product double")
+        profiles.mapInArrow(partial_sums, "cell bigint, value double")
         .groupBy("cell")
-        .agg(F.sum("product").alias("product"))
+        .agg(F.sum("value").alias("value"))
         .toArrow()
     )
-    gram = np.zeros((size, size))
-    gram.flat[sums["cell"].to_numpy()] = sums["product"].to_numpy()
-    return gram
+    product = np.zeros(block.shape)
+    product.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    return product
+
 
+def _leading_vectors(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int, width: int
+) -> np.ndarray:
+    """Return a symmetric matrix's leading eigenvectors, each with its largest entry positive.
 
-def _leading_vectors(gram: np.ndarray, count: int) -> np.ndarray:
-    """Return the leading eigenvectors as rows, each with its largest entry positive."""
-    vectors = np.linalg.eigh(gram, UPLO="L").eigenvectors.T[::-1][:count]
-    return np.array([vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors])
+    This is the block Lanczos method: every product widens the basis in which they are sought.
+    """
+    basis = images = vectors = np.empty((size, 0))
+    image = np.random.default_rng(0).normal(size=(size, min(width, size)))
+    while basis.shape[1] < size:
+        block = np.linalg.qr(np.c_[basis, image]).Q[:, basis.shape[1] :]
+        image = multiply(block)
+        basis, images = np.c_[basis, block], np.c_[images, image]
+        values, rotation = np.linalg.eigh(basis.T @ images)
+        values, rotation = values[::-1][:count], rotation[:, ::-1][:, :count]
+        vectors = basis @ rotation
+        error = np.abs(images @ rotation - vectors * values).max()
+        vectors *= np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(count)])
+        if error < _TOLERANCE * values[0]:
+            break
+    return vectors

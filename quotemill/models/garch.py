@@ -1,6 +1,5 @@
 """One GARCH(1,1) volatility model per ticker, with the long-run variance fixed at the observed."""
 
-from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -9,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import NEGLIGIBLE
-from quotemill.models.arrays import Ragged
+from quotemill.models.arrays import Ragged, chunks
 from quotemill.operators.series import return_series
 from quotemill.session import shuffle_partitions
 
 MAX_PERSISTENCE = 0.999
 _GRID_STEPS = 20
 _REFINEMENTS = 3
-# Few enough for all their candidates to stay in the processor's cache.
-_TICKERS_AT_ONCE = 128
 
 
 def forecast_volatility(prices: DataFrame, min_returns: int = 60) -> DataFrame:
@@ -38,16 +35,11 @@ def forecast_volatility(prices: DataFrame, min_returns: int = 60) -> DataFrame:
         "ticker string, return_days bigint, alpha double, beta double, loss double, "
         "next_volatility_pct double"
     )
-    return series.mapInArrow(_fit_batches, schema)
-
-
-def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, batch.num_rows, _TICKERS_AT_ONCE):
-            yield _fit(batch.slice(first, _TICKERS_AT_ONCE))
+    return series.mapInArrow(lambda batches: map(_fit, chunks(batches)), schema)
 
 
 def _fit(series: pa.RecordBatch) -> pa.RecordBatch:
+    series = series.take(np.argsort(-Ragged.of(series["returns"]).lengths))
     returns, variance = Ragged.of(series["returns"]), series["variance"].to_numpy()
     coarse = [(a, b) for a in range(_GRID_STEPS) for b in range(_GRID_STEPS - a)]
     nearby = np.array(list(product(range(-2, 3), repeat=2)))
@@ -77,13 +69,16 @@ def _fit(series: pa.RecordBatch) -> pa.RecordBatch:
 def _evaluate(
     returns: Ragged, long_run: np.ndarray, alphas: np.ndarray, betas: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Return the mean loss and the final variance of each ticker's (rows) candidates (columns)."""
+    """Return the mean loss and the final variance of each ticker's (rows) candidates (columns).
+
+    The longest history comes first, so the tickers that reach a place are the leading rows.
+    """
     base = long_run[:, None] * (1 - alphas - betas)
     variance = np.broadcast_to(long_run[:, None], alphas.shape).copy()
     loss, starts = np.zeros(alphas.shape), returns.starts
     for place in range(returns.lengths.max()):
-        running = (returns.lengths > place)[:, None]
-        square = returns.values.take(starts + place, mode="clip")[:, None] ** 2
-        np.add(loss, np.log(variance) + square / variance, out=loss, where=running)
-        np.copyto(variance, base + alphas * square + betas * variance, where=running)
+        rows = slice(np.count_nonzero(returns.lengths > place))
+        square = returns.values[starts[rows] + place, None] ** 2
+        loss[rows] += np.log(variance[rows]) + square / variance[rows]
+        variance[rows] = base[rows] + alphas[rows] * square + betas[rows] * variance[rows]
     return loss / returns.lengths[:, None], variance

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.models.arrays import Ragged, by_day
+from quotemill.models.arrays import Ragged, by_day, calendar_of
 from quotemill.operators.baskets import basket_members
 from quotemill.operators.series import return_profiles
 from quotemill.scaling.joins import fan_out, look_up
@@ -65,8 +65,7 @@ def _solve_in_shards(members: DataFrame) -> DataFrame:
     Given ``z``, each exposure follows from its member alone. So every shard reports its part of
     the dual objective, gradient and Hessian, and one small task per list takes the Newton step.
     """
-    days = members.select(F.explode("days").alias("day")).distinct()
-    calendar = np.sort(days.toArrow()["day"].to_numpy())
+    calendar = calendar_of(members)
     shards = checkpoint(members.select("list_id", "shard").distinct())
     state_schema = "list_id bigint, z array<double>, step array<double>, value double, done boolean"
 

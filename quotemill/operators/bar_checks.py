@@ -7,6 +7,7 @@ from quotemill.functions.numbers import percent_change
 from quotemill.functions.times import ms_to_date
 from quotemill.operators.indicators import by_date
 from quotemill.operators.ticks import complete_ticks, trade_order
+from quotemill.scaling.joins import on_days_of
 from quotemill.schemas import BAR_KEY
 from quotemill.storage.scratch import checkpoint
 
@@ -82,9 +83,7 @@ def reconcile_ticks_with_bars(
         .groupBy("ticker", ms_to_date("ts").alias("trade_date"))
         .agg(F.count("*").alias("tick_count"), F.max_by("price", trade_order()).alias("last_price"))
     )
-    # One row per calendar day.
-    covered_days = F.broadcast(traded.select("trade_date").distinct())
-    bars = prices.select(*BAR_KEY, "close").join(covered_days, "trade_date", "semi")
+    bars = on_days_of(prices.select(*BAR_KEY, "close"), traded)
     difference = percent_change("last_price", "close")
     return traded.join(bars, list(BAR_KEY), "full").select(
         *BAR_KEY,

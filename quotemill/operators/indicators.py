@@ -4,10 +4,11 @@ Frames count rows, that is trading days. A ticker has at most one bar per calend
 history stays small however large the market grows, and a window per ticker cannot be skewed.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import percent_change, round_decimal
+from quotemill.scaling.joins import on_days_of
 from quotemill.schemas import BAR_KEY
 
 AVERAGE_DAYS = {"ma_7": 7, "ma_30": 30}
@@ -78,7 +79,7 @@ def latest_indicators(prices: DataFrame) -> DataFrame:
         }
     )
 
-    def newest(column: str, count: int):
+    def newest(column: str, count: int) -> Column:
         return F.when(F.col("age") <= count, F.col(column))
 
     last_close = F.min_by("close", "age")
@@ -115,7 +116,8 @@ def affected_indicators(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """
     closes = stored.select(*BAR_KEY, "close")
     changed = staged.where("trade_date IS NOT NULL").select(*BAR_KEY, "close")
-    changed = changed.join(closes, [*BAR_KEY, "close"], "anti")
+    changed = changed.join(on_days_of(closes, staged), [*BAR_KEY, "close"], "anti")
+    latest_change = F.expr("max(if(changed, bar_no, NULL))")
     looking_ahead = by_date().rowsBetween(Window.unboundedPreceding, VOLATILITY_DAYS)
     history = (
         closes.join(changed, "ticker", "semi")
@@ -125,8 +127,8 @@ def affected_indicators(stored: DataFrame, staged: DataFrame) -> DataFrame:
         .groupBy(*BAR_KEY)
         .agg(F.max_by("close", "changed").alias("close"), F.max("changed").alias("changed"))
         .withColumn("bar_no", F.row_number().over(by_date()))
-        .withColumn("last_change", F.expr("max(if(changed, bar_no, NULL))").over(by_date()))
-        .withColumn("near_change", F.expr("max(if(changed, bar_no, NULL))").over(looking_ahead))
+        .withColumn("last_change", latest_change.over(by_date()))
+        .withColumn("near_change", latest_change.over(looking_ahead))
     )
     return (
         with_indicators(history.where(F.col("bar_no") - F.col("near_change") <= VOLATILITY_DAYS))

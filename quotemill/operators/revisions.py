@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.cleaning import check_prices
+from quotemill.scaling.joins import on_days_of
 from quotemill.schemas import BAR_FIELDS, BAR_KEY
 
 
@@ -14,7 +15,7 @@ def price_revisions(staged: DataFrame, stored: DataFrame) -> DataFrame:
     is_new = F.isnull("old_close")
     return (
         staged.where("trade_date IS NOT NULL")
-        .join(old, list(BAR_KEY), "left")
+        .join(on_days_of(old, staged), list(BAR_KEY), "left")
         .where(F.coalesce(*differing).isNotNull())
         .select(
             *BAR_KEY,

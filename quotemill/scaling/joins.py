@@ -20,6 +20,12 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(matched), condition, how).drop(*matched.values())
 
 
+def on_days_of(bars: DataFrame, others: DataFrame) -> DataFrame:
+    """Keep the bars of the days that ``others`` cover, so that a join need not shuffle the rest."""
+    # One row per calendar day.
+    return bars.join(F.broadcast(others.select("trade_date").distinct()), "trade_date", "semi")
+
+
 def pairs_in_buckets(
     rows: DataFrame, bucket: Sequence[str], key: str, side: int = 256
 ) -> DataFrame:

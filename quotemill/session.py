@@ -16,6 +16,7 @@ def build_session(app_name: str = "quotemill") -> SparkSession:
     """
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.storage.files import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -13,6 +17,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Lend a new path in the shared scratch folder, and afterwards remove what was put there."""
+    path = scratch_folder(spark, label)
+    try:
+        yield path
+    finally:
+        root, _, own_name = path.rpartition("/")
+        Folder(spark, root).remove(own_name)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared scratch folder, where they outlive any executor."""
     _scratch_root(rows.sparkSession)

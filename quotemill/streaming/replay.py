@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.times import time_to_ms
-from quotemill.storage.scratch import scratch_folder
+from quotemill.storage.scratch import temporary_folder
 from quotemill.streaming.runner import StreamRunner, wait_for
 
 StreamJob = Callable[[DataFrame, StreamRunner], Sequence[StreamingQuery]]
@@ -24,6 +24,7 @@ def delivered_streams(
 
     A file stream does not promise to read files in any useful order. Here the order is certain,
     because the next span only shows once a job has drained the last and is started again.
+    The spans are a copy of the log, which is removed after the last one.
 
     Args:
         deliveries: The number of spans; by default, enough for each to make a moderate batch.
@@ -38,12 +39,12 @@ def delivered_streams(
     start = first - first % trigger_ms
     span = math.ceil((last + 1 - start) / deliveries / trigger_ms) * trigger_ms
 
-    folder = scratch_folder(spark, "replay")
     delivery = F.expr(f"(arrival - {start}) div {span}").alias("delivery")
-    timed.select(*log.columns, delivery).write.partitionBy("delivery").parquet(folder)
-    for newest in range((last - start) // span + 1):
-        so_far = ",".join(map(str, range(newest + 1)))
-        yield spark.readStream.schema(log.schema).parquet(f"{folder}/delivery={{{so_far}}}")
+    with temporary_folder(spark, "replay") as folder:
+        timed.select(*log.columns, delivery).write.partitionBy("delivery").parquet(folder)
+        for newest in range((last - start) // span + 1):
+            so_far = ",".join(map(str, range(newest + 1)))
+            yield spark.readStream.schema(log.schema).parquet(f"{folder}/delivery={{{so_far}}}")
 
 
 def replay_through(

@@ -107,12 +107,13 @@ def test_the_pair_search_finds_a_whole_crowd_of_copies(closes):
     assert correlation.correlated_pairs(bars(**crowd)).count() == 300 * 299 // 2
 
 
-def test_factors_are_the_leading_singular_vectors(prices, profiles):
+@pytest.mark.parametrize("cells_per_pass", [250_000, 1])
+def test_factors_are_the_leading_singular_vectors(prices, profiles, cells_per_pass):
     vectors = np.linalg.svd(profiles.T)[2][:3]
     signed = np.array([vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors])
     loadings = {ticker: signed @ profiles[ticker].to_numpy() for ticker in profiles}
     expected = [(ticker, *own, own @ own) for ticker, own in loadings.items()]
-    assert_same_rows(factors.market_factors(prices), expected)
+    assert_same_rows(factors.market_factors(prices, 3, cells_per_pass), expected)
 
 
 @pytest.mark.parametrize("members_per_task", [1_000, 4])

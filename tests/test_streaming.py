@@ -11,11 +11,14 @@ from quotemill.queries.sql import sql_definition
 from quotemill.schemas import CANDLES, QUOTES
 from quotemill.sources import archive
 from quotemill.sources.topics import FolderTopic
+from quotemill.storage.files import Folder
+from quotemill.storage.scratch import scratch_folder
 from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES
 from quotemill.streaming import activity, block_impact, marking, metrics, timely
 from quotemill.streaming.consumer import REFUSED_MESSAGES, start_consumer
 from quotemill.streaming.producer import REFUSED_FRAMES, start_producer
 from quotemill.streaming.recovery import replay_with_restart
+from quotemill.streaming.replay import replay_through
 from quotemill.streaming.runner import StreamRunner, wait_for
 from tests.awkward_market import write_empty_market
 from tests.building import at, bars, day, feed, frame, messages, ms, tick_json, trade_frame
@@ -82,6 +85,21 @@ def test_a_replayed_batch_changes_nothing(warehouse, runner, stop_at_batch):
     assert warehouse.table(REFUSED_MESSAGES).read().count() == 2
 
 
+def test_a_replay_delivers_whole_triggers_in_order_and_leaves_no_copy(spark, runner):
+    batches = []
+
+    def note_ids(stream, runner):
+        def note(rows, _):
+            batches.append(sorted(row.msg_id for row in rows.collect()))
+
+        return [runner.for_each_batch(stream, "note", note)]
+
+    replay_through(note_ids, messages((14, ""), (4.999, ""), (10, ""), (1, "")), runner, 3)
+    assert batches == [[1, 3], [0, 2]]
+    scratch = Folder(spark, scratch_folder(spark, "any").rpartition("/")[0])
+    assert not [name for name in scratch.names() if name.startswith("replay")]
+
+
 def test_a_running_consumer_picks_up_what_a_later_producer_sends(spark, warehouse, topic, tmp_path):
     runner, source = StreamRunner(warehouse, trigger_seconds=1), FolderTopic(str(tmp_path / "feed"))
     reports = []
