@@ -12,7 +12,6 @@ from quotemill.schemas import CANDLES, QUOTES
 from quotemill.sources import archive
 from quotemill.sources.topics import FolderTopic
 from quotemill.storage.files import Folder
-from quotemill.storage.scratch import scratch_folder
 from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES
 from quotemill.streaming import activity, block_impact, marking, metrics, timely
 from quotemill.streaming.consumer import REFUSED_MESSAGES, start_consumer
@@ -86,18 +85,20 @@ def test_a_replayed_batch_changes_nothing(warehouse, runner, stop_at_batch):
 
 
 def test_a_replay_delivers_whole_triggers_in_order_and_leaves_no_copy(spark, runner):
-    batches = []
+    batches, files = [], set()
 
     def note_ids(stream, runner):
         def note(rows, _):
-            batches.append(sorted(row.msg_id for row in rows.collect()))
+            ids, paths = zip(*rows.collect())
+            batches.append(sorted(ids))
+            files.update(paths)
 
-        return [runner.for_each_batch(stream, "note", note)]
+        return [runner.for_each_batch(stream["msg_id", "_metadata.file_path"], "note", note)]
 
     replay_through(note_ids, messages((14, ""), (4.999, ""), (10, ""), (1, "")), runner, 3)
     assert batches == [[1, 3], [0, 2]]
-    scratch = Folder(spark, scratch_folder(spark, "any").rpartition("/")[0])
-    assert not [name for name in scratch.names() if name.startswith("replay")]
+    (copy,) = {path.partition("/delivery=")[0] for path in files}
+    assert Folder(spark, copy).names() == []
 
 
 def test_a_running_consumer_picks_up_what_a_later_producer_sends(spark, warehouse, topic, tmp_path):
