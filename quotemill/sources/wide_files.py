@@ -16,11 +16,15 @@ from quotemill.schemas import PROVIDER_FIELDS
 
 
 def read_wide_files(spark: SparkSession, folder: str, tickers: str) -> DataFrame:
-    """Read a folder of files that were fetched for a ticker list, numbered from the oldest."""
+    """Read a folder of files that were fetched for a ticker list.
+
+    Ids rise from the oldest file. They start from its time, so that one day's files do not take
+    the ids, and the places in the quarantine, of another's.
+    """
     files = spark.read.format("binaryFile").load(folder)
     numbered = with_position(files.select("path", "modificationTime"), "modificationTime", "path")
     return files.join(numbered.select("path", "position"), "path").select(
-        F.col("position").alias("file_id"),
+        (F.unix_micros("modificationTime") + F.col("position")).alias("file_id"),
         ms_to_time(F.unix_millis("modificationTime")).alias("fetched_at"),
         F.lit(tickers).alias("requested"),
         F.col("content").cast("string").alias("body"),

@@ -43,7 +43,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self._tables: dict[str, Table] = {}
 
     @classmethod

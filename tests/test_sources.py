@@ -51,11 +51,12 @@ def test_files_without_a_needed_field_are_refused():
 
 
 def test_a_folder_of_wide_files_is_numbered_from_the_oldest(spark, tmp_path):
-    for name, written in (("a.csv", 2_000), ("b.csv", 1_000)):
+    for name, written in (("a.csv", 2), ("b.csv", 1), ("c.csv", 2)):
         (tmp_path / name).write_text(name)
         os.utime(tmp_path / name, (written, written))
     files = wide_files.read_wide_files(spark, str(tmp_path), "AAA")
-    assert_same_rows(files.select("file_id", "body"), [(1, "b.csv"), (2, "a.csv")])
+    expected = [(1_000_001, "b.csv"), (2_000_002, "a.csv"), (2_000_003, "c.csv")]
+    assert_same_rows(files.select("file_id", "body"), expected)
 
 
 @pytest.mark.parametrize(

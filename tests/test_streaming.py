@@ -5,6 +5,7 @@ from functools import partial
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from quotemill.queries import live
 from quotemill.queries.sql import sql_definition
@@ -14,6 +15,7 @@ from quotemill.sources.topics import FolderTopic
 from quotemill.storage.files import Folder
 from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES
 from quotemill.streaming import activity, block_impact, marking, metrics, timely
+from quotemill.streaming.block_impact import BLOCK_IMPACT
 from quotemill.streaming.consumer import REFUSED_MESSAGES, start_consumer
 from quotemill.streaming.producer import REFUSED_FRAMES, start_producer
 from quotemill.streaming.recovery import replay_with_restart
@@ -84,6 +86,28 @@ def test_a_replayed_batch_changes_nothing(warehouse, runner, stop_at_batch):
     assert warehouse.table(REFUSED_MESSAGES).read().count() == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "failing", "checked", "column", "expected"),
+    [
+        (start_consumer, LIVE_QUOTES, MINUTE_CANDLES, "tick_count", 2),
+        (start_consumer, MINUTE_CANDLES, LIVE_QUOTES, "prev_price", 1.0),
+        (block_impact.start_block_impact, BLOCK_IMPACT, BLOCK_IMPACT, "follower_count", 1),
+    ],
+)
+def test_a_failure_between_two_tables_counts_nothing_twice(
+    warehouse, deliver, monkeypatch, job, failing, checked, column, expected
+):
+    def crash(*_):
+        raise OSError("made to fail")
+
+    deliver(job, on_time(0, 1.0, 10_000))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(warehouse.table(failing), "_publish", crash)
+        deliver(job, on_time(5, 2.0))
+    deliver(job)
+    assert_same_rows(warehouse.table(checked).read().select(column), [(expected,)])
+
+
 def test_a_replay_delivers_whole_triggers_in_order_and_leaves_no_copy(spark, runner):
     batches, files = [], set()
 
