@@ -24,6 +24,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(location))
 
+    def size(self) -> int:
+        """Return the bytes of all files in the folder, or of the file that stands in its place."""
+        return self._fs.getContentSummary(self._locate("")).getLength()
+
     def read_text(self, name: str) -> str:
         """Return the content of a small text file."""
         stream = self._fs.open(self._locate(name))
