@@ -5,11 +5,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm import lines, packing, quality, simhash, substrings
+from quotemill.llm import (
+    licenses,
+    lines,
+    main_text,
+    neighbours,
+    packing,
+    quality,
+    sentence_pieces,
+    simhash,
+    substrings,
+    toxicity,
+)
 from quotemill.llm.columns import words_of
 from quotemill.storage.files import Folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 _BYTES_PER_TASK = 2 << 20
 
@@ -43,6 +55,24 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", removed, "removed_lines")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. A fifth is ``held_out``: its labels play no part in the model."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "clauses"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, and the path at which it was found."""
+    pages = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return pages.select("page_id", "url", "text", n_chars, "path")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 35-word passages, and a digest of the rest."""
     cleaned = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"))
@@ -50,6 +80,24 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, to each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search_index(neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0"))
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives the text back."""
+    model = tokenizer_file(PIECE_MODEL)
+    encoded = sentence_pieces.encode_pieces(read_table(spark, data_dir, "documents"), model)
+    return sentence_pieces.decode_pieces(encoded, model).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.expr("decoded = coalesce(text, '') AS round_trip"),
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and verdict. ``base_failed`` marks the short and the repetitive."""
     judged = quality.apply_quality_rules(read_table(spark, data_dir, "documents"))
@@ -65,3 +113,10 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.simhash_groups(read_table(spark, data_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document declares, and the paragraphs that do so."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = licenses.scan_licenses(docs, licenses.train_license_model(docs))
+    return scanned.select("doc_id", "licenses", "findings")
