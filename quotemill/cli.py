@@ -17,6 +17,7 @@ from quotemill import schemas
 from quotemill.errors import DataError
 from quotemill.functions.text import ticker_list
 from quotemill.operators.baskets import basket_members
+from quotemill.operators.quotes import PriorCloses
 from quotemill.operators.reports import peek_messages
 from quotemill.plans import analytics, dashboard, ingest, nightly, sql_script, tick_archive
 from quotemill.queries import daily, intraday, live, loading, models, quality, reports
@@ -24,11 +25,12 @@ from quotemill.session import build_session
 from quotemill.sources import price_files, wide_files
 from quotemill.sources.topics import topic_at
 from quotemill.storage.scratch import scratch_table
-from quotemill.storage.warehouse import KEYED_TABLES, MINUTE_CANDLES, STOCK_PRICES, Warehouse
+from quotemill.storage.warehouse import MINUTE_CANDLES, STOCK_PRICES, Warehouse
 from quotemill.streaming import activity, block_impact, marking, metrics, timely
 from quotemill.streaming.consumer import REFUSED_MESSAGES, start_consumer
 from quotemill.streaming.producer import start_producer
 from quotemill.streaming.runner import DEFAULT_TRIGGER_SECONDS, StreamRunner, wait_for
+from quotemill.streaming.upkeep import compacting
 
 QUERIES = {
     name: function
@@ -59,10 +61,16 @@ _APPENDED_TABLES = (
     activity.MINUTE_SLOTS,
     activity.BURST_SLOTS,
     activity.SLIDING_TOTALS,
-    block_impact.TRADED_MOMENTS,
+    block_impact.BLOCK_IMPACT,
+    block_impact.UNMATCHED_TICKS,
+    marking.BASKET_MOVES,
     marking.PRICE_ALERTS,
     metrics.TRIGGER_ACTIVITY,
+    tick_archive.TICK_ARCHIVE,
+    timely.CLOSED_CANDLES,
     timely.DISTINCT_TICKS,
+    timely.UNCHECKED_TICKS,
+    timely.UNTIMELY_TICKS,
 )
 
 _TOPIC = {"type": topic_at, "required": True, "help": "kafka://host:port/name, or a folder"}
@@ -73,7 +81,11 @@ _OPTIONS = {
     "--day": {"type": date.fromisoformat, "help": "yyyy-mm-dd"},
     "--retry-delay": {"type": float, "default": nightly.RETRY_DELAY_SECONDS, "help": "seconds"},
     "--tickers": {"required": True, "help": "comma-separated tickers to load"},
-    "--only": {"help": "comma-separated tickers to load; by default all"},
+    "--only": {"help": "comma-separated tickers to take; by default all"},
+    "--ticks": {"help": "Parquet ticks to use instead of the warehouse's archive"},
+    "--store-indicators": {"action": "store_true", "help": "also store every bar's indicators"},
+    "--compact-seconds": {"type": float, "default": 600.0, "help": "pause between compactions"},
+    "ticker": {"help": "the ticker, exactly as the feed spells it"},
     "--months": {"type": int, "help": "how many months of history to load; by default all"},
     "--history": {"action": "store_true", "help": "keep the closes that the run replaces"},
     "--ticker": {"help": "the ticker to chart or to compare others with"},
@@ -90,6 +102,7 @@ _OPTIONS = {
 }
 _DOWNLOAD_OPTIONS = ("--input", "--format", "--day", "--only", "--months")
 _STREAM_OPTIONS = ("--warehouse", "--topic", "--trigger-seconds", "--drain")
+_CONSUMER_OPTIONS = (*_STREAM_OPTIONS, "--compact-seconds")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -117,13 +130,17 @@ def _parser() -> argparse.ArgumentParser:
     add("nightly", _nightly, "--warehouse", *_DOWNLOAD_OPTIONS, "--history", "--retry-delay")
     add("ingest-wide", _ingest_wide, "--warehouse", "--input", "--tickers")
     add("resume", _resume, "--warehouse")
-    add("analytics", _analytics, "--warehouse")
+    add("analytics", _analytics, "--warehouse", "--store-indicators")
     add("dashboard", _dashboard, "--warehouse", "--live")
+    add("chart", _chart, "ticker", "--warehouse")
     add("compact", _compact, "--warehouse")
-    add("backfill", _backfill, "--warehouse", "--input", "--day")
-    add("produce", _produce, "--source", *_STREAM_OPTIONS)
-    add("consume", _consume, "--job", *_STREAM_OPTIONS)
-    add("mark-baskets", _mark_baskets, "--input", *_STREAM_OPTIONS)
+    add("unused", _unused, "--warehouse")
+    add("import-ticks", _import_ticks, "--warehouse", "--input")
+    add("archive", _archive, "--warehouse", "--topic")
+    add("backfill", _backfill, "--warehouse", "--ticks", "--day")
+    add("produce", _produce, "--source", "--only", *_STREAM_OPTIONS)
+    add("consume", _consume, "--job", *_CONSUMER_OPTIONS)
+    add("mark-baskets", _mark_baskets, "--input", *_CONSUMER_OPTIONS)
     add("peek", _peek, "--topic", "--rows")
     add("sql", _sql, "script", "--warehouse", "--rows", "--output")
     add("query", _query, "name", "--input", "--ticker", "--rows", "--output")
@@ -141,13 +158,11 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
     if args.format == "parquet":
         downloads = spark.read.schema(schemas.PRICE_DOWNLOADS).parquet(args.input)
     else:
-        landed = price_files.read_price_files(spark, args.input, args.format)
-        downloads = price_files.with_run_defaults(landed, run_date)
+        downloads = price_files.read_price_files(spark, args.input, args.format, run_date)
     if args.months:
         downloads = price_files.of_last_months(downloads, run_date, args.months)
     if args.only:
-        followed = spark.tvf.explode(ticker_list(F.lit(args.only))).toDF("ticker")
-        downloads = price_files.of_tickers(downloads, followed)
+        downloads = price_files.of_tickers(downloads, _tickers(spark, args.only))
     warehouse = Warehouse(spark, args.warehouse)
     nightly.run_nightly(warehouse, downloads, run_date, args.retry_delay, args.history)
 
@@ -164,41 +179,65 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
 
 
 def _analytics(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the ticker summary from the core prices."""
-    analytics.rebuild_analytics(Warehouse(spark, args.warehouse))
+    """Define the indicator views and rebuild the ticker summary from the core prices."""
+    warehouse = Warehouse(spark, args.warehouse)
+    analytics.rebuild_analytics(warehouse)
+    if args.store_indicators:
+        analytics.store_indicators(warehouse, warehouse.table(STOCK_PRICES).read())
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the dashboard's data sets."""
-    warehouse = Warehouse(spark, args.warehouse)
-    prices, quotes, candles = (warehouse.table(spec).read() for spec in KEYED_TABLES)
-    if args.live:
-        dashboard.refresh_live(warehouse, quotes, candles)
-    else:
-        dashboard.refresh_dashboard(warehouse, prices, quotes, candles)
+    refresh = dashboard.refresh_live if args.live else dashboard.refresh_dashboard
+    refresh(Warehouse(spark, args.warehouse))
+
+
+def _chart(spark: SparkSession, args: Namespace) -> None:
+    """Print one ticker's latest sixty closes from the live candles."""
+    dashboard.poll_chart(Warehouse(spark, args.warehouse), args.ticker).show(60)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the pieces that the streams have left in their tables. Stop the streams first."""
+    """Merge the pieces that the streams have left in their tables."""
     warehouse = Warehouse(spark, args.warehouse)
     for spec in _APPENDED_TABLES:
         warehouse.table(spec).compact()
 
 
-def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the minute candles of one day, or of all, from a Parquet tick archive."""
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the data folders that no table has needed for an hour, and that are safe to delete."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
+        print(folder)
+
+
+def _import_ticks(spark: SparkSession, args: Namespace) -> None:
+    """Add decoded ticks from Parquet files to the lasting archive."""
     ticks = spark.read.schema(schemas.TICKS).parquet(args.input)
+    tick_archive.import_ticks(Warehouse(spark, args.warehouse), ticks)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Add the topic's new ticks to the lasting archive."""
+    tick_archive.archive_messages(Warehouse(spark, args.warehouse), args.topic.read_messages(spark))
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the minute candles of one day, or of all, from the tick archive."""
+    ticks = spark.read.schema(schemas.TICKS).parquet(args.ticks) if args.ticks else None
     tick_archive.backfill_candles(Warehouse(spark, args.warehouse), ticks, args.day)
 
 
 def _produce(spark: SparkSession, args: Namespace) -> None:
     """Publish the trades in a stream of raw feed frames as tick messages."""
-    wait_for(start_producer(args.source.stream_frames(spark), _runner(spark, args), args.topic))
+    frames = args.source.stream_frames(spark)
+    subscriptions = None if args.only is None else _tickers(spark, args.only)
+    wait_for(start_producer(frames, _runner(spark, args), args.topic, subscriptions))
 
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Run a job on the tick topic; by default, keep the minute candles and live quotes."""
-    wait_for(STREAM_JOBS[args.job](args.topic.stream_messages(spark), _runner(spark, args)))
+    runner = _runner(spark, args)
+    _keep_running(STREAM_JOBS[args.job](args.topic.stream_messages(spark), runner), runner, args)
 
 
 def _mark_baskets(spark: SparkSession, args: Namespace) -> None:
@@ -206,7 +245,8 @@ def _mark_baskets(spark: SparkSession, args: Namespace) -> None:
     runner, messages = _runner(spark, args), args.topic.stream_messages(spark)
     watchlists = spark.read.schema(schemas.WATCHLISTS).parquet(args.input)
     members = scratch_table(basket_members(watchlists))
-    wait_for(marking.start_basket_moves(messages, runner, _prior_closes(runner.warehouse), members))
+    closes = _prior_closes(runner.warehouse)
+    _keep_running(marking.start_basket_moves(messages, runner, closes, members), runner, args)
 
 
 def _peek(spark: SparkSession, args: Namespace) -> None:
@@ -215,9 +255,10 @@ def _peek(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a SQL script on the warehouse and deliver its last result."""
-    script = args.script.read_text(encoding="utf-8")
-    _deliver(sql_script.run_script(Warehouse(spark, args.warehouse), script), args)
+    """Run a SQL script on the warehouse, all or nothing, and deliver its last query's result."""
+    result = sql_script.run_script_file(Warehouse(spark, args.warehouse), args.script)
+    if result is not None:
+        _deliver(result, args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -232,8 +273,20 @@ def _runner(spark: SparkSession, args: Namespace) -> StreamRunner:
     return StreamRunner(Warehouse(spark, args.warehouse), args.trigger_seconds, args.drain)
 
 
-def _prior_closes(warehouse: Warehouse) -> marking.PriorCloses:
-    return marking.PriorCloses(warehouse.table(STOCK_PRICES).read())
+def _keep_running(streams: list[StreamingQuery], runner: StreamRunner, args: Namespace) -> None:
+    written = [
+        table for table in runner.warehouse.opened_tables() if table.spec in _APPENDED_TABLES
+    ]
+    with compacting(written, args.compact_seconds):
+        wait_for(streams)
+
+
+def _tickers(spark: SparkSession, listed: str) -> DataFrame:
+    return spark.tvf.explode(ticker_list(F.lit(listed))).toDF("ticker")
+
+
+def _prior_closes(warehouse: Warehouse) -> PriorCloses:
+    return PriorCloses(warehouse.table(STOCK_PRICES).read())
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

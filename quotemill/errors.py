@@ -15,3 +15,7 @@ class MissingColumnError(DataError):
 
 class ConstraintError(DataError):
     """Rows repeat a key or leave a required column null."""
+
+
+class ScriptError(DataError):
+    """A statement of a SQL script failed or was refused."""

@@ -1,28 +1,28 @@
 """Strict JSON reading: only complete objects count, and no value changes its type.
 
 Spark's JSON reader turns any value into a string on request. Fields whose JSON type matters are
-therefore declared as ``variant`` and read with the accessors below.
+therefore declared as ``variant`` and read with :func:`as_string`.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNREAD = "unread_text"
+UNREAD = "unread_text"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _UNREAD,
+    "columnNameOfCorruptRecord": UNREAD,
 }
 
 
 def parse_object(text: Column | str, schema: str) -> Column:
     """Parse JSON text by a declared schema. A field of the wrong type reads as null."""
-    return F.from_json(text, f"{schema}, {_UNREAD} string", _STRICT)
+    return F.from_json(text, f"{schema}, {UNREAD} string", _STRICT)
 
 
 def fits_schema(parsed: Column) -> Column:
     """Tell whether :func:`parse_object` met neither broken syntax nor a mistyped field."""
-    return parsed[_UNREAD].isNull()
+    return parsed[UNREAD].isNull()
 
 
 def is_complete_object(text: Column, parsed: Column) -> Column:
@@ -31,9 +31,8 @@ def is_complete_object(text: Column, parsed: Column) -> Column:
     The parser flags broken syntax and mistyped fields alike, and overlooks anything after the
     closing brace. Only texts that leave one of these in doubt are read a second time.
     """
-    valid_syntax = fits_schema(parsed) | (
-        text.rlike(r"^\s*\{") & F.try_parse_json(text).isNotNull()
-    )
+    # Any value reads as a string, so this parse can fail on syntax alone. Keys may repeat.
+    valid_syntax = fits_schema(parsed) | fits_schema(parse_object(text, "any_value string"))
     first_brace_ends = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     nothing_after = first_brace_ends | (
         text.rlike(r"\}\s*\z") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
@@ -41,22 +40,23 @@ def is_complete_object(text: Column, parsed: Column) -> Column:
     return F.coalesce(parsed.isNotNull() & valid_syntax & nothing_after, F.lit(False))
 
 
-def member(value: Column | str, name: str) -> Column:
-    """Return a field of a variant object; null if it is absent or the value is no object."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
-
-
 def as_string(value: Column) -> Column:
     """Return a variant's value if it is a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def as_integer(value: Column) -> Column:
-    """Return a variant's value if it is a JSON integer of at most 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+def array_items(text: Column, field: str) -> Column:
+    """Return the ``text`` of each item in an object's array, and whether it ``has_fields``.
+
+    A string item reads as its content, which may look like an object. But once escaped quotes are
+    blanked, only a true object with fields still starts with a brace and a quote.
+    """
+
+    def items(source: Column) -> Column:
+        return parse_object(source, f"{field} array<string>")[field]
 
+    def described(item: Column, blanked: Column) -> Column:
+        return F.struct(item.alias("text"), blanked.rlike(r'^\{\s*"').alias("has_fields"))
 
-def as_number(value: Column) -> Column:
-    """Return a variant's value if it is a JSON number."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.cast("double"))
+    blanked = F.regexp_replace(text, r'\\(\\|"|u0022)', "_")
+    return F.zip_with(items(text), items(blanked), described)

@@ -13,22 +13,27 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-# Epoch milliseconds of the first and last instant of the years 1 to 9999.
-EARLIEST_MS = -62_135_596_800_000
-LATEST_MS = 253_402_300_799_999
+# The epoch milliseconds that a timestamp of 64-bit microseconds holds, from its first whole minute.
+LATEST_MS = (2**63 - 1) // 1_000
+EARLIEST_MS = -(LATEST_MS - LATEST_MS % MINUTE_MS)
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def floor_to(value: Column | str, width: Column | int) -> Column:
-    """Round an integer down to a multiple of ``width``, also below zero."""
+    """Round an integer down to a multiple of ``width``, also below zero; null on overflow."""
     value = F.col(value) if isinstance(value, str) else value
-    return value - F.pmod(value, F.lit(width))
+    return F.try_subtract(value, F.pmod(value, F.lit(width)))
+
+
+def fits_timestamp(ms: Column | str) -> Column:
+    """Tell whether a timestamp can hold these epoch milliseconds; nanoseconds are too large."""
+    return (F.col(ms) if isinstance(ms, str) else ms).between(EARLIEST_MS, LATEST_MS)
 
 
 def ms_to_time(ms: Column | str) -> Column:
-    """Read epoch milliseconds as a timestamp."""
-    return F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH))
+    """Read epoch milliseconds as a timestamp; null if none can hold them."""
+    return F.when(fits_timestamp(ms), F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH)))
 
 
 def ms_to_date(ms: str) -> Column:

@@ -11,6 +11,7 @@ from quotemill.storage.scratch import checkpoint
 
 FEATURES = ("mean_return", "volatility", "log_volume")
 _STARTS = 5
+_NOISE = 1e-10
 
 
 def cluster_tickers(
@@ -30,24 +31,24 @@ def cluster_tickers(
         .where((F.col("return_days") >= min_returns) & F.isnotnull("log_volume"))
         .drop("return_days")
     )
-    distinct_points, means, deviations = tickers.agg(
-        F.count_distinct(*FEATURES),
-        F.array(*map(F.avg, FEATURES)),
-        F.array(*map(F.stddev_pop, FEATURES)),
+    means, deviations = tickers.agg(
+        F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
     ).first()
-    clusters = min(clusters, distinct_points)
-    if clusters < 2:
-        return tickers.withColumn("cluster", F.lit(0))
-
+    # A feature that varies only by rounding noise is constant, and must not be scaled up.
     standardised = [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        (F.col(name) - mean) / deviation
         for name, mean, deviation in zip(FEATURES, means, deviations, strict=True)
+        if deviation and deviation > _NOISE * max(abs(mean), 1)
     ]
+    distinct_points = tickers.select(*standardised).distinct().limit(clusters).count()
+    if distinct_points < 2:
+        return tickers.withColumn("cluster", F.lit(0))
+
     points = tickers.withColumn("features", array_to_vector(F.array(*standardised)))
     # An unlucky start can leave a cluster empty; another one is tried then.
     for start in range(_STARTS):
         model = KMeans(
-            k=clusters, seed=seed + start, maxIter=200, tol=1e-4, predictionCol="cluster"
+            k=distinct_points, seed=seed + start, maxIter=200, tol=1e-4, predictionCol="cluster"
         ).fit(points)
         if all(model.summary.clusterSizes):
             break

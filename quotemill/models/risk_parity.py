@@ -3,24 +3,40 @@
 Correlations are the dot products of return profiles ``P``, shrunk towards none, which makes the
 solution unique: ``C = (1 - s) P P' + s I``. In units of its own volatility, each member's
 exposure ``y`` must satisfy ``y * (C y) = 1``, the minimum of a convex function (Spinu, 2013).
+
+Given the basket's own profile ``z = P' y``, which has one value per day, each exposure follows from
+its member alone. So the search runs over ``z`` by L-BFGS, and a list's shards exchange nothing but
+such vectors. No matrix of members by members or of days by days is ever formed.
 """
 
+from dataclasses import dataclass, field
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.models.arrays import Ragged, by_day, calendar_of
 from quotemill.operators.baskets import basket_members
 from quotemill.operators.series import return_profiles
-from quotemill.scaling.joins import fan_out, look_up
+from quotemill.scaling.joins import fan_out
 from quotemill.storage.scratch import checkpoint
 
 SHRINKAGE = 0.1
-_MAX_STEPS = 200
-# Convergence is quadratic: one more full step from here reaches the precision of a double.
-_LAST_DECREMENT = 1e-7
-_WEIGHTS = "list_id bigint, ticker string, weight double"
+_MAX_STEPS = 500
+_REMEMBERED_STEPS = 20
+_TOLERANCE = 1e-10
+_SHARD = ("list_id", "shard")
+_VECTOR = pa.list_(pa.float64())
+_STATE = pa.schema(
+    dict.fromkeys(["list_id", "shards"], pa.int64())
+    | dict.fromkeys(["z", "last_z", "last_gradient"], _VECTOR)
+    | dict.fromkeys(["moves", "turns"], pa.list_(_VECTOR))
+    | dict.fromkeys(["last_value", "total"], pa.float64())
+)
+_TERMS = "list_id bigint, terms array<double>, tickers array<string>, weights array<double>"
 
 
 def risk_parity_weights(
@@ -28,118 +44,139 @@ def risk_parity_weights(
 ) -> DataFrame:
     """Return the weight of each list's members that have a return profile; a list's sum to 1.
 
-    A list of up to ``members_per_task`` members is solved inside one task. Longer ones get the
-    same solution from shards of that size.
+    A list is divided into shards of about ``members_per_task``. Each first solves it as if the
+    others were like itself, and all then go on together from the mean, until that is the solution.
     """
     profiles = checkpoint(return_profiles(prices))
-    members = basket_members(watchlists)
-    is_long = F.col("list_size") > members_per_task
-    short = fan_out(members.where(~is_long), profiles, "ticker", "list_id")
-    weights = short.groupBy("list_id").applyInArrow(_solve_basket, _WEIGHTS)
-    if members.where(is_long).isEmpty():
-        return weights
-    shard = F.pmod(F.xxhash64("ticker"), F.ceil(F.col("list_size") / members_per_task))
-    long = fan_out(members.where(is_long), profiles, "ticker", "list_id").withColumn("shard", shard)
-    return weights.unionByName(_solve_in_shards(checkpoint(long)))
-
-
-def _solve_basket(members: pa.Table) -> pa.Table:
-    """Solve for the exposures by damped Newton steps, which keep them positive."""
-    profiles, size = by_day(members, "profile"), members.num_rows
-    correlation = (1 - SHRINKAGE) * profiles @ profiles.T + SHRINKAGE * np.eye(size)
-    exposure = np.full(size, np.sqrt(size / correlation.sum()))
+    calendar, state_schema = calendar_of(profiles), from_arrow_schema(_STATE)
+    members = checkpoint(
+        fan_out(basket_members(watchlists), profiles, "ticker", "list_id")
+        .withColumn("shards", F.ceil(F.col("list_size") / members_per_task))
+        .withColumn("shard", F.pmod(F.xxhash64("ticker"), "shards"))
+    )
+    starts = members.groupBy(*_SHARD).applyInArrow(lambda own: _start(own, calendar), state_schema)
+    states = checkpoint(starts.groupBy("list_id").applyInArrow(_mean_start, state_schema))
+    solved = []
     for _ in range(_MAX_STEPS):
-        gradient = correlation @ exposure - 1 / exposure
-        step = np.linalg.solve(correlation + np.diag(exposure**-2), gradient)
-        relative = np.abs(step / exposure).max()
-        exposure -= step / (1 + relative)
-        if relative < _LAST_DECREMENT:
-            weight = exposure / members["std"].to_numpy()
-            return _with_weight(members, weight / weight.sum())
-    raise ArithmeticError(f"risk parity did not converge in {_MAX_STEPS} steps")
-
-
-def _solve_in_shards(members: DataFrame) -> DataFrame:
-    """Solve long lists through the basket's own profile ``z = P' y``, which has one value per day.
-
-    Given ``z``, each exposure follows from its member alone. So every shard reports its part of
-    the dual objective, gradient and Hessian, and one small task per list takes the Newton step.
-    """
-    calendar = calendar_of(members)
-    shards = checkpoint(members.select("list_id", "shard").distinct())
-    state_schema = "list_id bigint, z array<double>, step array<double>, value double, done boolean"
-
-    def per_shard(states: DataFrame, function, schema: str) -> DataFrame:
-        at = look_up(shards, states.select("list_id", "z"), ["list_id"], "inner")
-        return (
-            members.join(states.select("list_id"), "list_id", "semi")
-            .groupBy("list_id", "shard")
-            .cogroup(at.toDF("of_list", "of_shard", "z").groupBy("of_list", "of_shard"))
-            .applyInArrow(
-                lambda rows, at: function(rows, Ragged.of(at["z"]).values, calendar), schema
-            )
+        asked = states.selectExpr("list_id AS of_list", "explode(sequence(0, shards - 1))", "z")
+        reports = checkpoint(
+            members.groupBy(*_SHARD)
+            .cogroup(asked.groupBy("of_list", "col"))
+            .applyInArrow(lambda own, at: _report(own, at, calendar), _TERMS)
         )
-
-    zeros = F.array_repeat(F.lit(0.0), len(calendar))
-    start = {"z": zeros, "step": zeros, "value": F.lit(np.inf), "done": F.lit(False)}
-    states = shards.select("list_id").distinct().withColumns(start)
-    for _ in range(_MAX_STEPS):
-        pending = states.where("NOT done")
-        if pending.isEmpty():
-            raw = checkpoint(per_shard(states, _raw_weights, _WEIGHTS))
-            totals = raw.groupBy("list_id").agg(F.sum("weight").alias("total"))
-            return look_up(raw, totals, ["list_id"]).selectExpr(
-                "list_id", "ticker", "weight / total AS weight"
-            )
-        sums = (
-            per_shard(pending, _dual_terms, "list_id bigint, index bigint, term double")
-            .groupBy("list_id", "index")
-            .agg(F.sum("term").alias("term"))
+        terms = reports.selectExpr("list_id AS of_list", "terms").groupBy("of_list")
+        states = checkpoint(
+            states.groupBy("list_id").cogroup(terms).applyInArrow(_step, state_schema)
         )
-        per_list = sums.groupBy("list_id").cogroup(pending.groupBy("list_id"))
-        stepped = per_list.applyInArrow(_dual_step, state_schema)
-        states = checkpoint(states.where("done").union(stepped))
+        done, pending = states.selectExpr("count(total)", "count_if(total IS NULL)").first()
+        if done or not pending:
+            solved.append(reports.join(states.select("list_id", "total").dropna(), "list_id"))
+        if not pending:
+            pairs = F.inline(F.arrays_zip("tickers", "weights")).alias("ticker", "weight")
+            weights = reduce(DataFrame.union, solved).select("list_id", "total", pairs)
+            return weights.selectExpr("list_id", "ticker", "weight / total AS weight")
+        if done:
+            states = states.where("total IS NULL")
+            members = checkpoint(members.join(states.select("list_id"), "list_id", "semi"))
     raise ArithmeticError(f"risk parity did not converge in {_MAX_STEPS} steps")
 
 
+@dataclass
+class _Search:
+    """An L-BFGS search that is told the objective at ``z`` and then moves ``z``."""
+
+    z: np.ndarray
+    last_z: np.ndarray | None = None
+    last_gradient: np.ndarray | None = None
+    last_value: float = np.inf
+    moves: list[np.ndarray] = field(default_factory=list)
+    turns: list[np.ndarray] = field(default_factory=list)
+
+    def advance(self, terms: np.ndarray) -> bool:
+        """Take the summed :func:`_terms` at ``z``, and move on unless that is the solution."""
+        value, gradient = terms[0] + self.z @ self.z / 2, self.z - terms[1:]
+        if np.linalg.norm(gradient) <= _TOLERANCE * (1 + np.linalg.norm(self.z)):
+            return True
+        # Close to the solution the objective is too flat to compare.
+        if value > self.last_value + 1e-12 * (1 + abs(value)):
+            self.z = self.last_z + (self.z - self.last_z) / 4
+            return False
+        if self.last_z is not None:
+            self.moves = [*self.moves, self.z - self.last_z][-_REMEMBERED_STEPS:]
+            self.turns = [*self.turns, gradient - self.last_gradient][-_REMEMBERED_STEPS:]
+        self.last_z, self.last_gradient, self.last_value = self.z, gradient, value
+        self.z = self.z - self._newton_like(gradient)
+        return False
+
+    def _newton_like(self, step: np.ndarray) -> np.ndarray:
+        history, shares = list(zip(self.moves, self.turns)), []
+        for move, turn in reversed(history):
+            shares.append(move @ step / (move @ turn))
+            step = step - shares[-1] * turn
+        if history:
+            step = step * (self.moves[-1] @ self.turns[-1]) / (self.turns[-1] @ self.turns[-1])
+        for move, turn in history:
+            step = step + (shares.pop() - turn @ step / (move @ turn)) * move
+        return step
+
+
 def _exposures(profiles: np.ndarray, z: np.ndarray) -> np.ndarray:
     """Return the positive root of ``s y^2 + b y = 1`` in the form that does not cancel."""
-    b = (1 - SHRINKAGE) * profiles @ z
+    b = (1 - SHRINKAGE) * (profiles @ z)
     root = np.sqrt(b * b + 4 * SHRINKAGE) + np.abs(b)
     return np.where(b > 0, 2 / root, root / (2 * SHRINKAGE))
 
 
-def _dual_terms(members: pa.Table, z: np.ndarray, calendar: np.ndarray) -> pa.Table:
-    profiles = by_day(members, "profile", calendar)
+def _terms(profiles: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """Return some members' part of the objective, followed by their part of ``P' y``."""
     y = _exposures(profiles, z)
-    value = (np.log(y) + SHRINKAGE * y * y / 2).sum() / (1 - SHRINKAGE)
-    hessian = (1 - SHRINKAGE) * (profiles.T / (SHRINKAGE + y**-2)) @ profiles
-    terms = np.r_[value, -y @ profiles, hessian.ravel()]
-    list_ids = np.full(len(terms), members["list_id"][0].as_py())
-    return pa.table({"list_id": list_ids, "index": np.arange(len(terms)), "term": terms})
-
-
-def _dual_step(sums: pa.Table, states: pa.Table) -> pa.Table:
-    """Take a Newton step, or take back half of the last one if it made the objective worse."""
-    (state,) = states.to_pylist()
-    z, last_step = np.array(state["z"]), np.array(state["step"])
-    terms = sums.sort_by("index")["term"].to_numpy()
-    (value,), gradient, hessian = np.split(terms, [1, 1 + len(z)])
-    value, gradient = value + z @ z / 2, gradient + z
-    step = np.linalg.solve(hessian.reshape(len(z), -1) + np.eye(len(z)), gradient)
-    decrement = np.sqrt(gradient @ step)
-    # Close to the solution a full step is always safe, and the objective too flat to compare.
-    if value > state["value"] and decrement > 0.25:
-        state |= {"z": z + last_step / 2, "step": last_step / 2}
-    else:
-        state |= {"z": z - step, "step": step, "value": value, "done": decrement < _LAST_DECREMENT}
-    return pa.Table.from_pylist([state])
-
-
-def _raw_weights(members: pa.Table, z: np.ndarray, calendar: np.ndarray) -> pa.Table:
-    weight = _exposures(by_day(members, "profile", calendar), z) / members["std"].to_numpy()
-    return _with_weight(members, weight)
-
-
-def _with_weight(members: pa.Table, weight: np.ndarray) -> pa.Table:
-    return members.select(["list_id", "ticker"]).append_column("weight", [weight])
+    return np.append((np.log(y) + SHRINKAGE * y * y / 2).sum() / (1 - SHRINKAGE), y @ profiles)
+
+
+def _start(members: pa.Table, calendar: np.ndarray) -> pa.Table:
+    profiles, shards = by_day(members, "profile", calendar), members["shards"][0].as_py()
+    # Equal exposures, scaled so that the basket's variance is its number of members.
+    count, summed = shards * len(profiles), shards * profiles.sum(axis=0)
+    variance = (1 - SHRINKAGE) * summed @ summed + SHRINKAGE * count
+    search = _Search(summed * np.sqrt(count / variance))
+    for _ in range(_MAX_STEPS):
+        if search.advance(shards * _terms(profiles, search.z)):
+            break
+    return _state(members, _Search(search.z))
+
+
+def _mean_start(starts: pa.Table) -> pa.Table:
+    return _state(starts, _Search(_rows(starts["z"]).mean(axis=0)))
+
+
+def _report(members: pa.Table, at: pa.Table, calendar: np.ndarray) -> pa.Table:
+    """Return a shard's terms and raw weights; the terms end with the sum of those weights."""
+    profiles, z = by_day(members, "profile", calendar), _rows(at["z"])[0]
+    weights = _exposures(profiles, z) / members["std"].to_numpy()
+    return pa.table(
+        {
+            "list_id": at["of_list"],
+            "terms": [np.append(_terms(profiles, z), weights.sum())],
+            "tickers": pa.array([members["ticker"].to_pylist()], pa.list_(pa.string())),
+            "weights": pa.array([weights], _VECTOR),
+        }
+    )
+
+
+def _step(states: pa.Table, reports: pa.Table) -> pa.Table:
+    (saved,) = states.drop_columns(["list_id", "shards", "total"]).to_pylist()
+    search = _Search(
+        **{name: np.array(value) for name, value in saved.items() if value is not None}
+    )
+    *terms, total = _rows(reports["terms"]).sum(axis=0)
+    return _state(states, search, total if search.advance(np.array(terms)) else None)
+
+
+def _state(of_list: pa.Table, search: _Search, total: float | None = None) -> pa.Table:
+    saved = {name: np.asarray(value).tolist() for name, value in vars(search).items()}
+    (names,) = of_list.select(["list_id", "shards"]).slice(0, 1).to_pylist()
+    return pa.Table.from_pylist([names | saved | {"total": total}], _STATE)
+
+
+def _rows(vectors: pa.ChunkedArray) -> np.ndarray:
+    return Ragged.of(vectors).values.reshape(len(vectors), -1)

@@ -34,20 +34,16 @@ def basket_performance(
 ) -> DataFrame:
     """Return each list's daily return when held in equal weights, and its growth from 100.
 
-    A member's history crosses the shuffle as two arrays and is unpacked beside its basket. A list
-    of over ``members_per_task`` members is instead summed in parts, wherever its members lie.
+    A member's history crosses the shuffle as two arrays and is unpacked beside the rest of its
+    basket, or of a part of about ``members_per_task`` members, so only sums are shuffled by day.
     """
+    part = F.pmod(F.xxhash64("ticker"), F.ceil(F.col("list_size") / members_per_task))
     held = fan_out(basket_members(watchlists), return_series(prices), "ticker", "list_id")
-    is_long = F.col("list_size") > members_per_task
-    gathered = held.where(~is_long).repartition("list_id")
-    return _daily_levels(gathered).union(_daily_levels(held.where(is_long)))
-
-
-def _daily_levels(held: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("list_id").orderBy("trade_date")
     daily = F.inline(F.arrays_zip("days", "returns")).alias("trade_date", "change")
     return (
-        held.select("list_id", daily)
+        held.repartition("list_id", part)
+        .select("list_id", daily)
         .groupBy("list_id", "trade_date")
         .agg(F.count("*").alias("members_priced"), F.avg("change").alias("return_pct"))
         .withColumn("level", 100 * F.product(1 + F.col("return_pct") / 100).over(so_far))

@@ -53,19 +53,33 @@ def merge_candle_pieces(pieces: DataFrame, arrival: str) -> DataFrame:
     return pieces.groupBy(*CANDLE_KEY).agg(*_merged_values(arrival))
 
 
-def compact_candle_log(log: DataFrame, keep_minutes: int = 10) -> DataFrame:
-    """Merge, per candle, the pieces from over ``keep_minutes`` before the latest trigger."""
-    latest = log.agg(F.max("trigger_start")).scalar()
-    horizon = F.timestamp_add("MINUTE", F.lit(-keep_minutes), latest)
+def fold_pieces_before(log: DataFrame, horizon_ms: int) -> DataFrame:
+    """Merge, per candle, the pieces of triggers before the horizon into one that is ``folded``."""
+    recent = F.when(time_to_ms("trigger_start") >= horizon_ms, F.col("trigger_start"))
     return (
-        log.withColumn("recent", F.when(F.col("trigger_start") >= horizon, F.col("trigger_start")))
-        .groupBy(*CANDLE_KEY, "recent")
+        log.groupBy(*CANDLE_KEY, recent.alias("recent"))
         .agg(F.max("trigger_start").alias("last_trigger"), *_merged_values("trigger_start"))
         .withColumnRenamed("last_trigger", "trigger_start")
+        .withColumn("folded", F.isnull("recent"))
         .drop("recent")
     )
 
 
+def with_live_candles(settled: DataFrame, live: DataFrame) -> DataFrame:
+    """Unite two sets of candles. Where both have one, the live one wins if it saw more ticks.
+
+    An unknown count is taken to be more.
+    """
+    candle = F.struct(*CANDLE_PRICES, "tick_count").alias("candle")
+    both = settled.select(*CANDLE_KEY, candle, F.lit(False).alias("live")).union(
+        live.select(*CANDLE_KEY, candle, F.lit(True))
+    )
+    count = F.col("candle.tick_count")
+    rank = F.struct(F.col("live") & count.isNull(), count, ~F.col("live"))
+    best = both.groupBy(*CANDLE_KEY).agg(F.max_by("candle", rank).alias("candle"))
+    return best.select(*CANDLE_KEY, "candle.*")
+
+
 def _merged_values(arrival: str) -> list[Column]:
     count = F.when(F.count("tick_count") == F.count("*"), F.sum("tick_count"))
     return [

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotemill.errors import ConstraintError
@@ -15,31 +15,48 @@ def constraint_report(
 
     Returns one row, even for an empty table. Keys with a null in them never count as repeated.
     """
+    return _report(rows, table_name, key, required, F.lit(False)).drop("exempt_rows")
+
+
+def require_constraints(
+    rows: DataFrame,
+    table_name: str,
+    key: Sequence[str],
+    required: Sequence[str] = (),
+    exempt: Column | None = None,
+) -> Row:
+    """Return ``row_count`` and ``exempt_rows``, or raise :class:`ConstraintError`.
+
+    Rows for which ``exempt`` holds are only counted, in the same pass, and not checked.
+    """
+    report = _report(rows, table_name, key, required, F.lit(False) if exempt is None else exempt)
+    report = report.first()
+    if not report.passed:
+        raise ConstraintError(
+            f"rows for {table_name} are refused: {report.null_rows} with a null in "
+            f"{', '.join([*key, *required])}; {report.repeated_keys} repeated keys"
+        )
+    return report
+
+
+def _report(
+    rows: DataFrame, table_name: str, key: Sequence[str], required: Sequence[str], exempt: Column
+) -> DataFrame:
     per_key = rows.groupBy(*key).agg(
-        F.count("*").alias("copies"), F.count_if(_any_null([*key, *required])).alias("with_null")
+        F.count_if(~exempt).alias("copies"),
+        F.count_if(~exempt & _any_null([*key, *required])).alias("with_null"),
+        F.count_if(exempt).alias("exempt"),
     )
-    surplus = F.when(~_any_null(key), F.col("copies") - 1)
+    surplus = F.when(~_any_null(key) & (F.col("copies") > 0), F.col("copies") - 1)
     return per_key.agg(
         F.lit(table_name).alias("table_name"),
         F.zeroifnull(F.sum("copies")).alias("row_count"),
         F.zeroifnull(F.sum("with_null")).alias("null_rows"),
         F.count_if(surplus > 0).alias("repeated_keys"),
         F.zeroifnull(F.sum(surplus)).alias("surplus_rows"),
+        F.zeroifnull(F.sum("exempt")).alias("exempt_rows"),
     ).withColumn("passed", F.expr("null_rows = 0 AND repeated_keys = 0"))
 
 
-def require_constraints(
-    rows: DataFrame, table_name: str, key: Sequence[str], required: Sequence[str] = ()
-) -> int:
-    """Return the number of rows, or raise :class:`ConstraintError` if they break a constraint."""
-    report = constraint_report(rows, table_name, key, required).first()
-    if not report.passed:
-        raise ConstraintError(
-            f"rows for {table_name} are refused: {report.null_rows} with a null in "
-            f"{', '.join([*key, *required])}; {report.repeated_keys} repeated keys"
-        )
-    return report.row_count
-
-
 def _any_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))

@@ -10,12 +10,13 @@ from quotemill.functions import json
 from quotemill.functions.columns import with_columns_once
 from quotemill.functions.numbers import round_binary
 from quotemill.functions.text import finite
-from quotemill.functions.times import EARLIEST_MS, LATEST_MS, floor_to, time_to_micros, time_to_ms
+from quotemill.functions.times import fits_timestamp, floor_to, time_to_micros, time_to_ms
 
 # A tick message is {"ticker": "ABC", "price": 41.07, "volume": 300, "ts": <epoch ms>}.
 TICK_PAYLOAD = "ticker variant, price double, volume bigint, ts bigint"
 # A trade frame is {"type": "trade", "data": [{"s": ticker, "p": price, "v": volume, "t": ts}]}.
-FRAME_PAYLOAD = "type string, data array<struct<s: variant, p: double, v: double, t: bigint>>"
+TRADE_ENTRY = "s variant, p double, v double, t bigint"
+FRAME_PAYLOAD = f"type string, data array<struct<{TRADE_ENTRY}>>"
 
 TICK_FIELDS = ("ticker", "price", "volume", "ts")
 PRICE_PLACES = 4
@@ -25,14 +26,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``status`` and the tick fields, which are null unless the status is ``ok``.
 
     Otherwise it names the first fault: ``malformed``, ``bad_ticker``, ``bad_price`` or ``bad_ts``.
-    A time that no timestamp can hold is bad, as it would stop a stream further on.
+    Any integer of up to 64 bits is a good ``ts``; see :func:`refusing_undatable`.
     """
     parsed, payload = F.col("parsed"), F.col("payload")
     status = (
         F.when(~json.is_complete_object(payload, parsed), "malformed")
         .when(F.isnull("ticker"), "bad_ticker")
         .when(finite(parsed["price"]).isNull(), "bad_price")
-        .when(_calendar_ms(parsed["ts"]).isNull(), "bad_ts")
+        .when(parsed["ts"].isNull(), "bad_ts")
         .otherwise("ok")
     )
     fields = {name: parsed[name] for name in TICK_FIELDS}
@@ -45,6 +46,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def refusing_undatable(decoded: DataFrame) -> DataFrame:
+    """For jobs that store ``ts`` as a timestamp: refuse as ``undatable`` what none can hold."""
+    status = F.when(~fits_timestamp("ts"), "undatable").otherwise(F.col("status"))
+    return decoded.withColumn("status", status)
+
+
+def dated_ticks(messages: DataFrame) -> DataFrame:
+    """Decode messages and return the ticks whose time a timestamp can hold."""
+    return accepted_ticks(refusing_undatable(decode_messages(messages)))
+
+
 def without_accepted_payloads(decoded: DataFrame) -> DataFrame:
     """Blank the payload where the tick fields say it all; only refused messages need theirs."""
     return decoded.withColumn("payload", F.expr("if(status = 'ok', NULL, payload)"))
@@ -76,7 +88,8 @@ def message_order(*first: str) -> Column:
 
 def arrived_within(tolerance_ms: int) -> Column:
     """Tell whether a tick's trade time is within the tolerance of its arrival, either way."""
-    return F.abs(time_to_micros("received_at") - F.col("ts") * 1_000) <= tolerance_ms * 1_000
+    delay = F.try_subtract(time_to_micros("received_at"), F.try_multiply("ts", F.lit(1_000)))
+    return delay.between(-tolerance_ms * 1_000, tolerance_ms * 1_000).eqNullSafe(True)
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
@@ -119,13 +132,11 @@ def refused_frames(frames: DataFrame) -> DataFrame:
         return reduce(or_, map(F.isnull, _trade_values(entry).values()))
 
     malformed = F.col("kind") == "malformed"
-    texts = F.zip_with(
-        "entries", _raw_entries(), lambda entry, raw: F.when(unusable(entry), F.to_json(raw))
-    )
+    texts = json.array_items(F.col("payload"), "data")["text"]
     return (
         _with_entries(frames)
         .where(malformed | F.exists("entries", unusable))
-        .select("*", F.posexplode_outer(texts).alias("index", "text"))
+        .select("*", F.posexplode_outer(F.when(~malformed, texts)).alias("index", "text"))
         .where(malformed | unusable(F.get("entries", "index")))
         .select(
             "frame_id",
@@ -147,7 +158,7 @@ def _with_entries(frames: DataFrame) -> DataFrame:
     )
     # A mistyped entry would take its neighbours with it, so such frames are read entry by entry.
     entries = F.when(json.fits_schema(parsed), parsed["data"]).otherwise(
-        F.transform(_raw_entries(), _typed_entry)
+        F.transform(json.array_items(payload, "data"), _typed_entry)
     )
     decoded = with_columns_once(frames, parsed=json.parse_object(payload, FRAME_PAYLOAD))
     return with_columns_once(decoded, kind=kind, entries=entries).selectExpr(
@@ -160,22 +171,10 @@ def _trade_values(entry: Column) -> dict[str, Column]:
     return {
         "ticker": json.as_string(entry["s"]),
         "price": finite(entry["p"]),
-        "ts": _calendar_ms(entry["t"]),
+        "ts": entry["t"],
     }
 
 
-def _raw_entries() -> Column:
-    return json.parse_object("payload", "data variant")["data"].try_cast("array<variant>")
-
-
-def _typed_entry(entry: Column) -> Column:
-    return F.struct(
-        json.member(entry, "s").alias("s"),
-        json.as_number(json.member(entry, "p")).alias("p"),
-        json.as_number(json.member(entry, "v")).alias("v"),
-        json.as_integer(json.member(entry, "t")).alias("t"),
-    )
-
-
-def _calendar_ms(ms: Column) -> Column:
-    return F.when(ms.between(EARLIEST_MS, LATEST_MS), ms)
+def _typed_entry(item: Column) -> Column:
+    entry = json.parse_object(F.when(item["has_fields"], item["text"]), TRADE_ENTRY)
+    return entry.dropFields(json.UNREAD)

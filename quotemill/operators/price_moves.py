@@ -72,33 +72,63 @@ def price_move_events(ticks: DataFrame, move: float = 0.005) -> DataFrame:
     )
 
 
-def _moved(price: np.ndarray | float, anchor: float, threshold: float) -> np.ndarray | bool:
+def _moved(price: np.ndarray, anchor: np.ndarray | float, threshold: float) -> np.ndarray:
     return abs(price / anchor - 1) >= threshold
 
 
 def _scan(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Walk sorted segments; a non-zero ``entry_anchor`` marks the first tick of each."""
+    """Find the events in sorted segments; a non-zero ``entry_anchor`` marks each one's start."""
     anchor, number = math.nan, 0
     for batch in batches:
-        events, anchors, numbers = [], [], []
-        columns = (batch[n].to_numpy().tolist() for n in ("price", "entry_anchor", "events_before"))
-        for index, (price, entry_anchor, events_before) in enumerate(zip(*columns, strict=True)):
-            if entry_anchor:
-                anchor, number = entry_anchor, events_before
-            if _moved(price, anchor, threshold):
-                number += 1
-                events.append(index)
-                anchors.append(anchor)
-                numbers.append(number)
-                anchor = price
+        prices, entry_anchors, before = (
+            batch[name].to_numpy() for name in ("price", "entry_anchor", "events_before")
+        )
+        # Each segment's anchor, and the one left by the batch before, joins the prices as a head.
+        firsts = np.r_[0, np.flatnonzero(entry_anchors)]
+        prices = np.insert(prices, firsts, np.r_[anchor, entry_anchors[firsts[1:]]])
+        heads, before = firsts + np.arange(len(firsts)), np.r_[number, before[firsts[1:]]]
+        ends = np.r_[heads[1:], len(prices)]
+        following = np.minimum(_next_moves(prices, threshold), np.repeat(ends, ends - heads))
+        chain = _chain_from_start(following)
+
+        segments = np.searchsorted(heads, chain, "right") - 1
+        numbers = before[segments] + np.arange(len(chain)) - np.searchsorted(chain, heads)[segments]
+        events = np.flatnonzero(chain != heads[segments])
+        anchor, number = prices[chain[-1]], numbers[-1]
         yield (
             batch.select(["tick_id", "ticker", "ts", "price"])
-            .take(pa.array(events, pa.int64()))
-            .append_column("anchor_price", pa.array(anchors, pa.float64()))
-            .append_column("event_no", pa.array(numbers, pa.int64()))
+            .take(chain[events] - segments[events] - 1)
+            .append_column("anchor_price", pa.array(prices[chain[events - 1]]))
+            .append_column("event_no", pa.array(numbers[events]))
         )
 
 
+def _next_moves(prices: np.ndarray, threshold: float) -> np.ndarray:
+    """Return for each price the place of the first later one that has moved from it.
+
+    All prices search together, skipping ever shorter stretches whose extremes have not moved.
+    """
+    last, places = len(prices) - 1, np.arange(len(prices))
+    extremes = [(prices, prices)]
+    for level in range(last.bit_length() - 1):
+        (lows, highs), ahead = extremes[-1], np.minimum(places + (1 << level), last)
+        extremes.append((np.minimum(lows, lows[ahead]), np.maximum(highs, highs[ahead])))
+    places += 1
+    for level, (lows, highs) in reversed(list(enumerate(extremes))):
+        at = np.minimum(places, last)
+        moved = _moved(lows[at], prices, threshold) | _moved(highs[at], prices, threshold)
+        places += np.where(moved, 0, 1 << level)
+    return places
+
+
+def _chain_from_start(following: np.ndarray) -> np.ndarray:
+    """Return 0, ``following[0]`` and so on to the end, doubling the stride at each step."""
+    stride, chain = np.r_[following, len(following)], np.array([0])
+    while chain[-1] < len(following):
+        chain, stride = np.r_[chain, stride[chain]], stride[stride]
+    return chain[chain < len(following)]
+
+
 def _entrances(segment: pa.Table, threshold: float) -> pa.Table:
     """List the ticks that can be a segment's first event, with the outcome of each."""
     segment = segment.sort_by([(name, "ascending") for name in TRADE_ORDER])

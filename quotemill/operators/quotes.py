@@ -1,16 +1,16 @@
 """Latest quotes, and the daily closes that they are set against."""
 
-from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import percent_change, round_binary
 from quotemill.functions.times import ms_to_time
-from quotemill.operators.indicators import by_date
 from quotemill.operators.messages import message_order
 from quotemill.operators.ticks import TRADE_ORDER, complete_ticks
 from quotemill.schemas import BAR_KEY
+from quotemill.storage.scratch import scratch_table
 
 
 def latest_ticks(ticks: DataFrame) -> DataFrame:
@@ -72,29 +72,35 @@ def advance_quotes(quotes: DataFrame, ticks: DataFrame, updated_at: Column) -> D
     )
 
 
-def close_spans(prices: DataFrame, first_day: date) -> DataFrame:
-    """Return the closes that are the latest earlier one on some day from ``first_day`` on.
+class PriorCloses:
+    """Finds the close of a ticker's latest bar before a given day.
 
-    Those are the days after ``after_date`` up to ``until_date``, which is null for the last close.
-    Older history is reduced to a ticker's last close before anything is shuffled.
+    For nearly every live price that is the ticker's last close, and those are worked out once. The
+    history is read again only for earlier days, and only the bars of their tickers are kept.
     """
-    day = F.col("trade_date")
-    needed = prices.groupBy("ticker", F.when(day >= first_day, day).alias("recent_day")).agg(
-        F.max(day).alias("trade_date"), F.max_by("close", day).alias("close")
-    )
-    return needed.select(
-        "ticker",
-        F.col("trade_date").alias("after_date"),
-        F.lead("trade_date").over(by_date()).alias("until_date"),
-        F.col("close").alias("prior_close"),
-    )
 
+    def __init__(self, prices: DataFrame):
+        self._history = prices.selectExpr("ticker", "trade_date AS close_date", "close")
 
-def with_prior_close(days: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add ``prior_close`` to rows with distinct ``ticker`` and ``trade_date``; null if none."""
-    spans = spans.withColumnRenamed("ticker", "closed_ticker")
-    ticker, day = BAR_KEY
-    covers = F.expr(
-        f"{ticker} = closed_ticker AND {day} > after_date AND {day} <= coalesce(until_date, {day})"
-    )
-    return days.join(spans, covers, "left").select(*days.columns, "prior_close")
+    @cached_property
+    def _last(self) -> DataFrame:
+        last = self._history.groupBy("ticker").agg(
+            F.max("close_date").alias("close_date"),
+            F.max_by("close", "close_date").alias("prior_close"),
+        )
+        return scratch_table(last)
+
+    def add_to(self, days: DataFrame) -> DataFrame:
+        """Add ``prior_close`` to rows with distinct ``ticker`` and ``trade_date``; null if none."""
+        marked = days.join(self._last, "ticker", "left")
+        is_current = F.col("trade_date") > F.col("close_date")
+        past = marked.where(~is_current).select(*BAR_KEY)
+        prior_close = F.when(is_current, F.col("prior_close"))
+        if not past.isEmpty():
+            # Stored, its size is known, so Spark need not shuffle the history to find it small.
+            past = scratch_table(past)
+            bars = past.join(self._history, "ticker").where("close_date < trade_date")
+            earlier = bars.groupBy(*BAR_KEY).agg(F.max_by("close", "close_date").alias("earlier"))
+            marked = marked.join(earlier, list(BAR_KEY), "left")
+            prior_close = prior_close.otherwise(F.col("earlier"))
+        return marked.select(*days.columns, prior_close.alias("prior_close"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.text import read_date
 from quotemill.operators.cleaning import check_prices
 from quotemill.scaling.joins import on_days_of
 from quotemill.schemas import BAR_FIELDS, BAR_KEY
@@ -63,6 +64,7 @@ def load_run_report(downloads: DataFrame, stored: DataFrame) -> DataFrame:
     ``stored`` is the core table before the first run. A run without a valid row is ``aborted``.
     """
     valid = F.isnull("reason")
+    stored = on_days_of(stored, downloads.select(read_date("price_date").alias("trade_date")))
     per_key = (
         check_prices(downloads)
         .groupBy("run_date", *(F.when(valid, F.col(name)).alias(name) for name in BAR_KEY))

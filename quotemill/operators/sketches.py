@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import HOUR_MS, MINUTE_MS, floor_to, ms_to_time, time_to_ms
+from quotemill.functions.times import (
+    HOUR_MS,
+    MINUTE_MS,
+    fits_timestamp,
+    floor_to,
+    ms_to_time,
+    time_to_ms,
+)
 
 SKETCH_MINUTES = 5
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -75,4 +82,4 @@ def busiest_tickers(ticks: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def _timed(ticks: DataFrame) -> DataFrame:
-    return ticks.where("ticker IS NOT NULL AND ts IS NOT NULL")
+    return ticks.where(F.isnotnull("ticker") & fits_timestamp("ts"))

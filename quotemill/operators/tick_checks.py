@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.columns import with_columns_once
 from quotemill.functions.numbers import percent_change
 from quotemill.functions.times import (
+    DAY_MS,
     MINUTE_MS,
     SECOND_MS,
     floor_to,
@@ -15,8 +16,14 @@ from quotemill.functions.times import (
     time_to_micros,
     time_to_ms,
 )
-from quotemill.operators.messages import decode_frames, with_trigger
-from quotemill.operators.ticks import TRADE_ORDER, complete_ticks, trade_order, trading_days
+from quotemill.operators.messages import decode_frames, decode_messages, with_trigger
+from quotemill.operators.ticks import (
+    TRADE_ORDER,
+    complete_ticks,
+    is_complete,
+    trade_order,
+    trading_days,
+)
 from quotemill.scaling.segments import SEGMENT, split_series
 from quotemill.schemas import BAR_KEY
 from quotemill.storage.scratch import checkpoint
@@ -27,8 +34,8 @@ _FRAME_KINDS = ("trade", "ping", "other", "malformed")
 def feed_health(frames: DataFrame) -> DataFrame:
     """Count frames by kind and trades by usability per minute, with the longest silence.
 
-    Silences are measured in two steps that the clock bounds, whatever the traffic: between the
-    milliseconds of a minute, and then between minutes.
+    Silences are measured in steps that the clock bounds, whatever the traffic: between the
+    milliseconds of a minute, between the minutes of a day, and then between days.
     """
     counts = {
         f"{kind}_frames": F.expr(f"count_if(kind = '{kind}' AND coalesce(position, 1) = 1)")
@@ -58,7 +65,14 @@ def feed_health(frames: DataFrame) -> DataFrame:
             F.min("first_us").alias("first_us"),
             F.max("last_us").alias("last_us"),
         )
-        .withColumn("previous_us", F.lag("last_us").over(Window.orderBy("minute")))
+        .withColumn("day", floor_to("minute", DAY_MS))
+    )
+    minutes = checkpoint(minutes)
+    eve = F.lag(F.max("last_us")).over(Window.orderBy("day"))
+    days = minutes.groupBy("day").agg(eve.alias("eve"))
+    minutes = minutes.join(days, "day").withColumn(
+        "previous_us",
+        F.coalesce(F.lag("last_us").over(Window.partitionBy("day").orderBy("minute")), "eve"),
     )
     longest_ms = F.floor(F.greatest("longest_us", silence, F.lit(0)) / 1_000)
     return minutes.select(
@@ -66,17 +80,40 @@ def feed_health(frames: DataFrame) -> DataFrame:
     )
 
 
+def subscription_report(frames: DataFrame, topic: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Set each symbol's trades in the feed against its messages in the topic.
+
+    A subscription without messages is silent, and a symbol with ``withheld`` trades was held back.
+    """
+    traded = decode_frames(frames).where("is_trade").selectExpr("ticker", "'feed' AS seen_in")
+    published = decode_messages(topic).selectExpr("ticker", "'topic' AS seen_in", "ts")
+    return (
+        traded.union(subscriptions.selectExpr("ticker", "'subscriptions'"))
+        .unionByName(published, allowMissingColumns=True)
+        .groupBy("ticker")
+        .agg(
+            F.expr("bool_or(seen_in = 'subscriptions')").alias("subscribed"),
+            F.count("ts").alias("published"),
+            F.expr("count_if(seen_in = 'feed') - count(ts)").alias("withheld"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+
+
 def late_tick_report(ticks: DataFrame, trigger_ms: int = 5 * SECOND_MS) -> DataFrame:
     """Measure per ticker how late its ticks arrive and how often they are out of order.
 
     A tick is out of order if a later trade arrived before it. It reaches into a past minute, and
     so reopens a candle, if that trade belongs to a later minute.
     """
-    arrivals = split_series(complete_ticks(ticks), ["ticker"], ["received_at", "tick_id"])
+    # No timestamp is built here, so even an absurd ``ts`` counts.
+    ticks = ticks.where("ticker IS NOT NULL AND price IS NOT NULL AND ts IS NOT NULL")
+    arrivals = split_series(ticks, ["ticker"], ["received_at", "tick_id"])
     delay = F.col("delay")
     return (
         arrivals.with_max_before("frontier", "ts")
-        .withColumn("delay", time_to_ms("received_at") - F.col("ts"))
+        .withColumn("delay", F.try_subtract(time_to_ms("received_at"), "ts"))
         .groupBy("ticker")
         .agg(
             F.count("*").alias("tick_count"),
@@ -89,6 +126,17 @@ def late_tick_report(ticks: DataFrame, trigger_ms: int = 5 * SECOND_MS) -> DataF
     )
 
 
+def unusable_ticks(ticks: DataFrame) -> DataFrame:
+    """Return the archived ticks that the intraday figures leave out, with the ``reason``."""
+    reason = (
+        F.when(F.isnull("ticker"), "no_ticker")
+        .when(F.isnull("price"), "no_price")
+        .when(F.isnull("ts"), "no_ts")
+        .otherwise("undatable")
+    )
+    return ticks.where(~is_complete()).withColumn("reason", reason)
+
+
 def price_spikes(
     ticks: DataFrame, reach: int = 10, min_neighbours: int = 5, tolerance: float = 0.1
 ) -> DataFrame:

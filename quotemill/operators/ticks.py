@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import ms_to_date
+from quotemill.functions.times import fits_timestamp, ms_to_date
 from quotemill.scaling.segments import Segmented, split_series
 from quotemill.schemas import BAR_KEY
 
@@ -15,9 +15,14 @@ def trade_order() -> Column:
     return F.struct(*TRADE_ORDER)
 
 
+def is_complete() -> Column:
+    """Tell whether a tick has a ticker, a price and a trade time that a timestamp can hold."""
+    return F.isnotnull("ticker") & F.isnotnull("price") & F.isnotnull("ts") & fits_timestamp("ts")
+
+
 def complete_ticks(ticks: DataFrame) -> DataFrame:
-    """Keep the ticks that have a ticker, a price and a trade time."""
-    return ticks.where("ticker IS NOT NULL AND price IS NOT NULL AND ts IS NOT NULL")
+    """Keep the ticks that :func:`is_complete` accepts."""
+    return ticks.where(is_complete())
 
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:

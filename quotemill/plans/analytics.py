@@ -6,29 +6,19 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.times import run_stamp
 from quotemill.operators import indicators
+from quotemill.plans.catalog import Catalog, define_indicator_views, show_indicator_views
 from quotemill.schemas import BAR_KEY
 from quotemill.storage.scratch import checkpoint
-from quotemill.storage.table import TableSpec
-from quotemill.storage.warehouse import BY_MONTH, STOCK_PRICES, Warehouse
+from quotemill.storage.table import NewestPiece, TableSpec
+from quotemill.storage.warehouse import BY_MONTH, STOCK_PRICES, TICKER_SUMMARY, Warehouse
 
-INDICATOR_VIEWS = {
-    "daily_returns": indicators.daily_returns,
-    "moving_averages": indicators.moving_averages,
-    "volatility": indicators.rolling_volatility,
-}
-TICKER_SUMMARY = TableSpec(
-    "analytics.ticker_summary",
-    "ticker string, last_close double, period_return_pct double, last_daily_return_pct double, "
-    "volatility_30d double, period_high double, period_low double, avg_volume double, "
-    "last_date date, refreshed_at timestamp_ntz",
-    key=("ticker",),
-)
 DAILY_INDICATORS = TableSpec(
     "analytics.daily_indicators",
     "ticker string, trade_date date, close double, daily_return_pct double, ma_7 double, "
     "ma_30 double, volatility_30d double",
     key=BAR_KEY,
     partition_by=BY_MONTH,
+    fold=NewestPiece(BAR_KEY),
 )
 
 
@@ -40,17 +30,12 @@ def rebuild_analytics(
     ``prices`` is the core table, by default the warehouse's own.
     """
     prices = warehouse.table(STOCK_PRICES).read() if prices is None else prices
-    create_indicator_views(prices)
+    define_indicator_views(warehouse)
+    show_indicator_views(Catalog(warehouse, {STOCK_PRICES.name: prices}))
     summary = indicators.ticker_summary(prices).withColumn("refreshed_at", run_stamp(now))
     warehouse.table(TICKER_SUMMARY).replace(summary)
 
 
-def create_indicator_views(prices: DataFrame) -> None:
-    """Create or replace the session's ``daily_returns``, ``moving_averages`` and ``volatility``."""
-    for name, indicator in INDICATOR_VIEWS.items():
-        indicator(prices).createOrReplaceTempView(name)
-
-
 def store_indicators(warehouse: Warehouse, prices: DataFrame) -> None:
     """Store every bar's indicators, for readers who cannot wait for the views."""
     warehouse.table(DAILY_INDICATORS).replace(indicators.with_indicators(prices))

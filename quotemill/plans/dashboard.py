@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators import reports
+from quotemill.operators.candles import with_live_candles
 from quotemill.operators.indicators import latest_indicators
+from quotemill.plans.tick_archive import BACKFILLED_CANDLES
 from quotemill.schemas import BAR_KEY, CANDLE_KEY, OHLC
 from quotemill.session import run_together
-from quotemill.storage.table import TableSpec
-from quotemill.storage.warehouse import Warehouse
+from quotemill.storage.table import Batch, TableSpec
+from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES, STOCK_PRICES, Warehouse
 
 _BY_TICKER = ("ticker",)
 
@@ -56,24 +58,68 @@ HEADLINES = TableSpec(
 
 
 def refresh_dashboard(
-    warehouse: Warehouse, prices: DataFrame, quotes: DataFrame, candles: DataFrame
+    warehouse: Warehouse,
+    prices: DataFrame | None = None,
+    quotes: DataFrame | None = None,
+    candles: DataFrame | None = None,
 ) -> None:
-    """Replace all dashboard data sets. The live inputs may be empty."""
+    """Replace all dashboard data sets, by default from the warehouse's tables, even empty ones."""
+    prices = warehouse.table(STOCK_PRICES).read() if prices is None else prices
+    quotes = warehouse.table(LIVE_QUOTES).read() if quotes is None else quotes
     run_together(
         warehouse.spark,
         _step(warehouse, DAILY_CHARTS, reports.ticker_charts, prices.repartitionByRange("ticker")),
         partial(_store_rankings, warehouse, prices),
-        partial(_store_live, warehouse, quotes, candles),
+        _step(warehouse, QUOTE_STRIP, reports.quote_strip, quotes),
+        partial(rebuild_intraday_charts, warehouse)
+        if candles is None
+        else _step(warehouse, INTRADAY_CHARTS, reports.intraday_candles, candles),
     )
     _store_headlines(warehouse, quotes)
 
 
-def refresh_live(warehouse: Warehouse, quotes: DataFrame, candles: DataFrame) -> None:
-    """Replace only what live prices change, between two full refreshes; no daily bar is read."""
-    _store_live(warehouse, quotes, candles)
+def refresh_live(warehouse: Warehouse) -> None:
+    """Update what live prices change, between two full refreshes.
+
+    No daily bar is read, and of the live candles only the hours written since the last refresh.
+    They are merged into the stored charts, so a quiet ticker keeps its sixty candles.
+    """
+    quotes, live = warehouse.table(LIVE_QUOTES).read(), warehouse.table(MINUTE_CANDLES)
+    charts, revision = warehouse.table(INTRADAY_CHARTS), live.revision()
+    changed = live.read(live.partitions_since(charts.last_batch(MINUTE_CANDLES.name)))
+    merged = _merged_charts(charts.read(), changed)
+    run_together(
+        warehouse.spark,
+        lambda: charts.replace(merged, Batch(MINUTE_CANDLES.name, revision)),
+        _step(warehouse, QUOTE_STRIP, reports.quote_strip, quotes),
+    )
     _store_headlines(warehouse, quotes)
 
 
+def rebuild_intraday_charts(warehouse: Warehouse) -> None:
+    """Replace every ticker's latest sixty candles from the backfilled and the live ones."""
+    backfilled, live = (
+        warehouse.table(spec).create() for spec in (BACKFILLED_CANDLES, MINUTE_CANDLES)
+    )
+    charts, revision = warehouse.table(INTRADAY_CHARTS), live.revision()
+    charts.replace(_merged_charts(reports.intraday_candles(backfilled.read()), live.read()))
+    charts.note_batch(Batch(MINUTE_CANDLES.name, revision))
+
+
+def poll_chart(warehouse: Warehouse, ticker: str, count: int = 60) -> DataFrame:
+    """Return one ticker's latest closes straight from the live table, also while it is written.
+
+    The ticker filters the scan, which takes the newest hours first and more only if it must.
+    """
+    live = warehouse.table(MINUTE_CANDLES)
+    hours, reach = sorted(live.partitions(), key=int), count // 60 + 1
+    while True:
+        chart = reports.ticker_closes(live.read(hours[-reach:]), ticker, count)
+        if reach >= len(hours) or chart.count() == count:
+            return chart
+        reach *= 8
+
+
 def read_ticker(warehouse: Warehouse, spec: TableSpec, ticker: str) -> DataFrame:
     """Return one ticker's rows of a data set. Files are sorted by ticker, so few are read."""
     return warehouse.table(spec).read().where(F.col("ticker") == ticker)
@@ -89,12 +135,8 @@ def _store_rankings(warehouse: Warehouse, prices: DataFrame) -> None:
     )
 
 
-def _store_live(warehouse: Warehouse, quotes: DataFrame, candles: DataFrame) -> None:
-    run_together(
-        warehouse.spark,
-        _step(warehouse, INTRADAY_CHARTS, reports.intraday_candles, candles),
-        _step(warehouse, QUOTE_STRIP, reports.quote_strip, quotes),
-    )
+def _merged_charts(charts: DataFrame, live: DataFrame) -> DataFrame:
+    return reports.intraday_candles(with_live_candles(charts, reports.intraday_candles(live)))
 
 
 def _store_headlines(warehouse: Warehouse, quotes: DataFrame) -> None:

@@ -22,7 +22,9 @@ from quotemill.operators.cleaning import (
     rejected_prices,
     valid_prices,
 )
-from quotemill.session import run_together
+from quotemill.operators.constraints import require_constraints
+from quotemill.plans.catalog import Catalog, show_indicator_views
+from quotemill.session import cached, run_together
 from quotemill.sources.wide_files import check_files, flatten_files, missing_tickers
 from quotemill.storage.table import TableSpec
 from quotemill.storage.warehouse import STAGED_PRICES, STOCK_PRICES, Warehouse
@@ -46,18 +48,24 @@ UNDATED_ROWS = TableSpec(
     schemas.DAILY_BARS,
     partition_by="translate(string(ingested_at), ' :', 'T')",
 )
+_BY_FETCH_DAY = "date(fetched_at)"
 REFUSED_FILES = TableSpec(
-    "staging.refused_files", f"{schemas.DOWNLOAD_FILES}, reason string", key=("file_id",)
+    "staging.refused_files",
+    f"{schemas.DOWNLOAD_FILES}, reason string",
+    key=("file_id",),
+    partition_by=_BY_FETCH_DAY,
 )
 INVALID_LINES = TableSpec(
     "staging.invalid_lines",
-    f"file_id bigint, line_no int, {schemas.RAW_BAR}, reason string",
+    f"file_id bigint, line_no int, {schemas.RAW_BAR}, reason string, fetched_at timestamp_ntz",
     key=("file_id", "line_no", "ticker"),
+    partition_by=_BY_FETCH_DAY,
 )
 MISSING_TICKERS = TableSpec(
     "staging.missing_tickers",
-    "file_id bigint, ticker string, nothing_delivered boolean",
+    "file_id bigint, ticker string, nothing_delivered boolean, fetched_at timestamp_ntz",
     key=("file_id", "ticker"),
+    partition_by=_BY_FETCH_DAY,
 )
 
 
@@ -76,14 +84,14 @@ def ingest_run(
     Raises:
         EmptyInputError: The run has no valid row. Staging and core are left as they were.
     """
-    checked = check_prices(downloads.where(F.col("run_date") == run_date))
-    _, report = run_together(
-        warehouse.spark,
-        lambda: warehouse.table(INVALID_ROWS).replace_partitions(
-            invalid_prices(checked), [run_date.isoformat()]
-        ),
-        lambda: _stage_and_upsert(warehouse, _require_valid_rows(checked), ["row_id"], now),
-    )
+    with cached(check_prices(downloads.where(F.col("run_date") == run_date))) as checked:
+        _, report = run_together(
+            warehouse.spark,
+            lambda: warehouse.table(INVALID_ROWS).replace_partitions(
+                invalid_prices(checked), [run_date.isoformat()]
+            ),
+            lambda: _stage_and_upsert(warehouse, _require_valid_rows(checked), ["row_id"], now),
+        )
     return report
 
 
@@ -97,23 +105,19 @@ def ingest_wide_files(
     Raises:
         EmptyInputError: No file is usable or no row is valid. Nothing has been written.
     """
-    files = check_files(files)
-    usable = files.where("reason IS NULL")
-    if usable.isEmpty():
-        raise EmptyInputError("no file holds prices of a requested ticker")
-    checked = check_prices(flatten_files(usable))
-    valid = _require_valid_rows(checked)
-
-    warehouse.create()
-    missing = warehouse.table(MISSING_TICKERS)
-    report, *_ = run_together(
-        warehouse.spark,
-        lambda: _stage_and_upsert(warehouse, valid, ["file_id", "line_no"], now),
-        lambda: warehouse.table(INVALID_LINES).upsert(invalid_prices(checked)),
-        lambda: warehouse.table(REFUSED_FILES).upsert(files.where("reason IS NOT NULL")),
-        lambda: missing.upsert(missing_tickers(files)),
-    )
-    log.info("%d requested tickers without data are on record", missing.read().count())
+    files, fetched = check_files(files), ["fetched_at"]
+    with cached(check_prices(flatten_files(files.where("reason IS NULL"), fetched))) as checked:
+        valid, missing = _require_valid_rows(checked), missing_tickers(files, fetched)
+        warehouse.create()
+        report, missing_count, *_ = run_together(
+            warehouse.spark,
+            lambda: _stage_and_upsert(warehouse, valid, ["file_id", "line_no"], now),
+            missing.count,
+            lambda: warehouse.table(INVALID_LINES).upsert(invalid_prices(checked)),
+            lambda: warehouse.table(REFUSED_FILES).upsert(files.where("reason IS NOT NULL")),
+            lambda: warehouse.table(MISSING_TICKERS).upsert(missing),
+        )
+    log.info("%d requested tickers came without data", missing_count)
     return report
 
 
@@ -126,11 +130,13 @@ def upsert_staged(warehouse: Warehouse, staged: DataFrame | None = None) -> Load
         ConstraintError: A key comes twice, or a ticker or close is null. Core is left as it was.
     """
     staged = warehouse.table(STAGED_PRICES).read() if staged is None else staged
-    undated = staged.where("trade_date IS NULL")
-    set_aside = undated.count()
+    undated, core = F.isnull("trade_date"), STOCK_PRICES
+    checked = require_constraints(staged, core.name, core.key, core.required, exempt=undated)
+    upserted, set_aside = checked.row_count, checked.exempt_rows
     if set_aside:
-        warehouse.table(UNDATED_ROWS).replace_partitions(undated)
-    upserted = warehouse.table(STOCK_PRICES).load(staged.where("trade_date IS NOT NULL"))
+        warehouse.table(UNDATED_ROWS).replace_partitions(staged.where(undated))
+    warehouse.table(core).upsert(staged.where(~undated))
+    show_indicator_views(Catalog(warehouse))
     log.info("%d rows after cleaning, %d upserted", upserted + set_aside, upserted)
     return LoadReport(upserted + set_aside, upserted)
 

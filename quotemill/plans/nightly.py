@@ -9,15 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from quotemill.errors import DataError, EmptyInputError
-from quotemill.plans.analytics import rebuild_analytics
+from quotemill.plans.analytics import DAILY_INDICATORS, rebuild_analytics, refresh_indicators
 from quotemill.plans.history import record_runs, start_history
 from quotemill.plans.ingest import LoadReport, ingest_run
-from quotemill.storage.warehouse import STOCK_PRICES, Warehouse
+from quotemill.storage.warehouse import STAGED_PRICES, STOCK_PRICES, Warehouse
 
 log = logging.getLogger(__name__)
 
 RETRIES = 2
 RETRY_DELAY_SECONDS = 300.0
+# A month is rewritten once it has this many loads, so readers never merge more.
+_LOADS_TO_COMPACT = 7
 
 
 def run_nightly(
@@ -30,31 +32,59 @@ def run_nightly(
     """Run the three stages for one run date. Running it again adds no rows.
 
     A stage that fails is tried twice more, unless the data is at fault. With ``keep_history``,
-    the closes that the run replaces stay on record.
+    the closes that the run replaces stay on record. If the warehouse stores every bar's indicators,
+    those that the run affects are refreshed.
     """
-    attempt = partial(_attempt, delay_seconds=retry_delay_seconds)
-    attempt("create", warehouse.create)
-    if keep_history:
-        attempt("history", lambda: _record_run(warehouse, downloads, run_date))
-    report = attempt("ingest", lambda: ingest_run(warehouse, downloads, run_date))
-    attempt("analytics", lambda: rebuild_analytics(warehouse))
+    report = _load_run(warehouse, downloads, run_date, retry_delay_seconds, keep_history)
+    _finish(warehouse, retry_delay_seconds)
     return report
 
 
 def catch_up(
     warehouse: Warehouse, downloads: DataFrame, retry_delay_seconds: float = RETRY_DELAY_SECONDS
 ) -> dict[date, LoadReport | None]:
-    """Run the job for every run date in order. An empty run gives None and stops no later one."""
+    """Load every run date in order, and then rebuild the analytics once.
+
+    An empty run gives None and stops no later one.
+    """
     reports = {}
     for (run_date,) in sorted(downloads.select("run_date").distinct().collect()):
         try:
-            reports[run_date] = run_nightly(warehouse, downloads, run_date, retry_delay_seconds)
+            reports[run_date] = _load_run(warehouse, downloads, run_date, retry_delay_seconds)
         except EmptyInputError as error:
             log.warning("run of %s aborted: %s", run_date, error)
             reports[run_date] = None
+    _finish(warehouse, retry_delay_seconds)
     return reports
 
 
+def _load_run(
+    warehouse: Warehouse,
+    downloads: DataFrame,
+    run_date: date,
+    delay_seconds: float,
+    keep_history: bool = False,
+) -> LoadReport:
+    attempt = partial(_attempt, delay_seconds=delay_seconds)
+    attempt("create", warehouse.create)
+    if keep_history:
+        attempt("history", lambda: _record_run(warehouse, downloads, run_date))
+    has_indicators = warehouse.table(DAILY_INDICATORS).exists()
+    before = warehouse.table(STOCK_PRICES).read() if has_indicators else None
+    report = attempt("ingest", lambda: ingest_run(warehouse, downloads, run_date))
+    if has_indicators:
+        staged = warehouse.table(STAGED_PRICES).read()
+        attempt("indicators", lambda: refresh_indicators(warehouse, before, staged))
+    return report
+
+
+def _finish(warehouse: Warehouse, delay_seconds: float) -> None:
+    for spec in (STOCK_PRICES, DAILY_INDICATORS):
+        compact = partial(warehouse.table(spec).compact, _LOADS_TO_COMPACT)
+        _attempt("compact", compact, delay_seconds)
+    _attempt("analytics", lambda: rebuild_analytics(warehouse), delay_seconds)
+
+
 def _record_run(warehouse: Warehouse, downloads: DataFrame, run_date: date) -> None:
     start_history(warehouse, warehouse.table(STOCK_PRICES).read())
     record_runs(warehouse, downloads.where(downloads["run_date"] == run_date))

@@ -1,39 +1,185 @@
-"""Plain SQL on the warehouse."""
+"""SQL scripts on the warehouse, all or nothing.
+
+Spark runs every query. This module only tells from a statement's first words where its result is to
+go, and holds all results back until the last statement has succeeded.
+"""
 
 import re
+import uuid
+from pathlib import Path
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quotemill.plans.analytics import INDICATOR_VIEWS, TICKER_SUMMARY, create_indicator_views
-from quotemill.storage.warehouse import KEYED_TABLES, STAGED_PRICES, STOCK_PRICES, Warehouse
+from quotemill.errors import DataError, ScriptError
+from quotemill.operators.constraints import require_constraints
+from quotemill.plans.catalog import JOB_TABLES, STRING, Catalog, short_name, show_indicator_views
+from quotemill.scaling.joins import on_days_of
+from quotemill.storage.scratch import checkpoint
+from quotemill.storage.warehouse import LAYERS, STOCK_PRICES, TICKER_SUMMARY, Warehouse
 
-_TABLES = (*KEYED_TABLES, STAGED_PRICES, TICKER_SUMMARY)
-_FULL_NAMES = [spec.name for spec in _TABLES] + [f"analytics.{name}" for name in INDICATOR_VIEWS]
-_QUOTE_OR_COMMENT = r"""'(?:\\.|[^'])*'|"(?:\\.|[^"])*"|--[^\n]*|/\*.*?\*/"""
-_FULL_NAME = re.compile(
-    rf"{_QUOTE_OR_COMMENT}|\b({'|'.join(map(re.escape, _FULL_NAMES))})\b", re.IGNORECASE | re.DOTALL
+_QUOTED_OR_GAP = re.compile(rf"({STRING}|`[^`]*`)|--[^\n]*|/\*(?!\+).*?\*/|(;)", re.DOTALL)
+_WRITE = re.compile(
+    r"""(?P<verb> CREATE (?P<replace>\s+OR\s+REPLACE)? (?P<temporary>\s+TEMP(?:ORARY)?)?
+               | DROP | INSERT )
+        \s+ (?P<kind> TABLE | VIEW | SCHEMA | INTO (?:\s+TABLE)? )
+        \s+ (?P<optional> IF \s+ (?:NOT\s+)? EXISTS \s+ )?
+        (?P<name> \w+ (?:\.\w+)? ) \s* (?P<is_query> AS\b )? (?P<rest> .* )""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 
 
-def create_views(warehouse: Warehouse) -> None:
-    """Show the main tables as they are now, and the indicators, as views of the session.
+def run_script_file(warehouse: Warehouse, path: Path) -> DataFrame | None:
+    """Run the script in a file; see :func:`run_script`."""
+    return run_script(warehouse, path.read_text(encoding="utf-8"))
 
-    A view has its table's name without the layer, such as ``stock_prices`` or ``ohlc_1min``.
-    """
-    for spec in _TABLES:
-        table = warehouse.table(spec)
-        if spec is STOCK_PRICES or table.exists():
-            table.read().createOrReplaceTempView(spec.name.partition(".")[2])
-    create_indicator_views(warehouse.spark.table("stock_prices"))
 
+def run_script(warehouse: Warehouse, script: str) -> DataFrame | None:
+    """Run statements, separated by semicolons, and return the result of the last query, if any.
 
-def run_script(warehouse: Warehouse, script: str) -> DataFrame:
-    """Run statements, separated by semicolons, on those views and return the last result.
+    Besides queries, a script may ``CREATE`` and ``DROP`` views and tables and ``INSERT INTO``
+    tables. A name without a layer means ``analytics``. Of the jobs' own tables, it may rebuild the
+    ticker summary and insert new bars into the core prices, both under their key checks. Later
+    statements see the work of earlier ones, but no load that happens meanwhile.
 
-    A view may also be called by its full name, such as ``core.stock_prices``. All statements see
-    the same version of each table, whatever is loaded meanwhile.
+    Raises:
+        ScriptError: A statement failed or was refused. The warehouse is as it was.
     """
-    create_views(warehouse)
-    script = _FULL_NAME.sub(lambda found: found[1].split(".")[1] if found[1] else found[0], script)
-    ended = re.sub(_QUOTE_OR_COMMENT, "", script, flags=re.DOTALL).rstrip().endswith(";")
-    return warehouse.spark.sql(f"BEGIN\n{script}\n{'' if ended else ';'}END")
+    draft, result = _Draft(warehouse), None
+    for number, statement in enumerate(_statements(script), start=1):
+        try:
+            if write := _WRITE.fullmatch(statement):
+                draft.apply(write)
+            else:
+                # Computed now, since a query that fails on the data must stop the script too.
+                result = checkpoint(draft.catalog.query(statement))
+        except Exception as error:
+            draft.discard()
+            if isinstance(error, DataError | PySparkException):
+                raise ScriptError(f"statement {number} failed: {error}") from error
+            raise
+    draft.publish()
+    return result
+
+
+def _statements(script: str) -> list[str]:
+    marked = _QUOTED_OR_GAP.sub(lambda found: found[1] or ("\0" if found[2] else " "), script)
+    return [statement.strip() for statement in marked.split("\0") if statement.strip()]
+
+
+class _Draft:
+    """A script's changes, visible only to its own statements."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.catalog = Catalog(warehouse)
+        self.catalog.read(STOCK_PRICES.name)
+        self._entries_before = dict(self.catalog.entries)
+        self._folder = f"tables-{uuid.uuid4().hex}"
+        self._temporary: set[str] = set()
+        self._new_bars: DataFrame | None = None
+        self._summary_changed = self._summary_dropped = False
+
+    def apply(self, write: re.Match) -> None:
+        verb, kind, name = (write[part].lower().split()[0] for part in ("verb", "kind", "name"))
+        if kind == "schema":
+            if verb != "create" or name not in LAYERS:
+                raise ScriptError(f"the layers are fixed: {', '.join(LAYERS)}")
+            return
+        name = self._full_name(name)
+        exists = self._exists(name)
+        if verb == "create" and exists and not write["replace"] or verb != "create" and not exists:
+            if not write["optional"]:
+                raise ScriptError(f"{name} {'exists already' if exists else 'does not exist'}")
+        elif exists and (kind == "view") != ("view" in self.catalog.entries.get(name, {})):
+            raise ScriptError(f"{name} is no {'view' if kind == 'view' else 'table'}")
+        elif verb == "insert":
+            self._insert(name, self.catalog.query(write["rest"]))
+        elif name in JOB_TABLES and (name != TICKER_SUMMARY.name or kind != "table"):
+            raise ScriptError(f"{name} belongs to the loading and streaming jobs")
+        elif verb == "drop":
+            self._drop(name)
+        elif write["temporary"] and (name in JOB_TABLES or name in self._entries_before):
+            raise ScriptError(f"a temporary {kind} cannot take the name of {name}")
+        else:
+            self._create(name, kind, write)
+
+    def publish(self) -> None:
+        catalog, warehouse = self.catalog, self.catalog.warehouse
+        catalog.entries = {k: v for k, v in catalog.entries.items() if k not in self._temporary}
+        if catalog.entries != self._entries_before:
+            catalog.publish()
+        if self._summary_changed:
+            warehouse.table(TICKER_SUMMARY).replace(catalog.read(TICKER_SUMMARY.name))
+        if self._new_bars is not None:
+            warehouse.table(STOCK_PRICES).upsert(self._new_bars)
+            show_indicator_views(Catalog(warehouse))
+
+    def discard(self) -> None:
+        self.catalog.home.remove(self._folder)
+
+    def _full_name(self, name: str) -> str:
+        known = {short_name(full): full for full in (*JOB_TABLES, *self.catalog.entries)}
+        name = name if "." in name else known.get(name, f"analytics.{name}")
+        if name.partition(".")[0] not in LAYERS or known.get(short_name(name), name) != name:
+            raise ScriptError(f"{name} is in no layer, or another layer has that name")
+        return name
+
+    def _exists(self, name: str) -> bool:
+        if name == TICKER_SUMMARY.name and self._summary_changed:
+            return not self._summary_dropped
+        if name in JOB_TABLES:
+            return self.catalog.warehouse.table(JOB_TABLES[name]).exists()
+        return name in self.catalog.entries
+
+    def _create(self, name: str, kind: str, write: re.Match) -> None:
+        text = write["rest"].strip()
+        if write["is_query"]:
+            rows = self.catalog.query(text, (name,) if kind == "view" else ())
+        elif kind == "table" and text.startswith("(") and text.endswith(")"):
+            rows = self.catalog.warehouse.spark.createDataFrame([], text[1:-1])
+        else:
+            raise ScriptError(f"expected AS and a query after {name}")
+        if kind == "view":
+            self.catalog.entries[name] = {"view": text}
+        else:
+            self._set_table(name, rows)
+        (self._temporary.add if write["temporary"] else self._temporary.discard)(name)
+
+    def _drop(self, name: str) -> None:
+        """The summary has readers that count on it, so dropping it only empties it."""
+        if name == TICKER_SUMMARY.name:
+            self._set_table(name, self.catalog.read(name).limit(0))
+            self._summary_dropped = True
+        else:
+            del self.catalog.entries[name]
+
+    def _insert(self, name: str, rows: DataFrame) -> None:
+        stored = self.catalog.read(name)
+        rows = _cast(rows.toDF(*stored.columns), stored.schema)
+        if name == STOCK_PRICES.name:
+            rows = checkpoint(rows)
+            affected = on_days_of(stored, rows).unionByName(rows)
+            require_constraints(affected, name, STOCK_PRICES.key, STOCK_PRICES.required)
+            self._new_bars = rows if self._new_bars is None else self._new_bars.union(rows)
+            self.catalog.contents[name] = stored.union(rows)
+        elif name in JOB_TABLES and name != TICKER_SUMMARY.name:
+            raise ScriptError(f"{name} belongs to the loading and streaming jobs")
+        else:
+            self._set_table(name, stored.union(rows))
+
+    def _set_table(self, name: str, rows: DataFrame) -> None:
+        if name == TICKER_SUMMARY.name:
+            rows = checkpoint(_cast(rows, StructType.fromDDL(TICKER_SUMMARY.schema)))
+            require_constraints(rows, name, TICKER_SUMMARY.key)
+            self.catalog.contents[name] = rows
+            self._summary_changed, self._summary_dropped = True, False
+        else:
+            folder = f"{self._folder}/{name}-{uuid.uuid4().hex[:8]}"
+            rows.write.parquet(f"{self.catalog.home.path}/{folder}")
+            self.catalog.entries[name] = {"table": folder}
+
+
+def _cast(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select(*(F.col(f"`{column.name}`").cast(column.dataType) for column in schema))

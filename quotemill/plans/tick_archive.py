@@ -6,26 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.functions.times import DAY_MS, ms_to_time
+from quotemill.functions.times import DAY_MS, MINUTE_MS, ms_to_time, time_to_ms
 from quotemill.operators import candles, messages, sketches
-from quotemill.operators.ticks import complete_ticks, trade_order
+from quotemill.operators.ticks import complete_ticks
+from quotemill.session import cached
 from quotemill.storage.table import TableSpec
-from quotemill.storage.warehouse import Warehouse
+from quotemill.storage.warehouse import Warehouse, by_hour
 
-# Split by status: the partition "ok" is the typed archive, and the others are the quarantine.
+# Split by status: the partition "ok" holds the typed ticks, and the others are the quarantine.
 DECODED_MESSAGES = TableSpec(
     "realtime.decoded_messages",
-    "msg_id bigint, status string, ticker string, price double, volume bigint, "
+    "msg_id bigint, status string, ticker string, price double, volume bigint, ts bigint, "
     "event_time timestamp_ntz, received_at timestamp_ntz, payload string",
     partition_by="status",
 )
+# A tick from the topic has its message's id and position, which an imported one may share.
+TICK_ARCHIVE = TableSpec(
+    "core.ticks", f"{schemas.TICKS}, from_topic boolean, position int", partition_by="date(received_at)"
+)
+_ARCHIVE_ID = ["from_topic", "tick_id", "position"]
 BACKFILLED_CANDLES = TableSpec(
     "core.minute_candles", schemas.CANDLES, key=schemas.CANDLE_KEY, partition_by="date(minute_ts)"
 )
 CANDLE_LOG = TableSpec(
     "realtime.candle_log",
     "ticker string, minute_ts timestamp_ntz, trigger_start timestamp_ntz, "
-    f"{schemas.OHLC}, tick_count int",
+    f"{schemas.OHLC}, tick_count int, folded boolean",
+    partition_by=by_hour("minute_ts"),
 )
 ACTIVITY_SKETCHES = TableSpec(
     "analytics.activity_sketches",
@@ -35,36 +42,75 @@ ACTIVITY_SKETCHES = TableSpec(
 )
 
 
-def archive_messages(warehouse: Warehouse, topic: DataFrame) -> None:
-    """Decode a whole topic in one pass; only refused messages keep their payload."""
+def store_decoded(warehouse: Warehouse, topic: DataFrame) -> None:
+    """Decode all that a topic holds now, in one pass; only refused messages keep their payload."""
     decoded = messages.without_accepted_payloads(messages.decode_messages(topic))
     warehouse.table(DECODED_MESSAGES).replace(decoded.withColumn("event_time", ms_to_time("ts")))
 
 
-def backfill_candles(warehouse: Warehouse, ticks: DataFrame, day: date | None = None) -> None:
-    """Rebuild the candles of ``day``, or of every day with ticks, in trade order; others stay."""
+def import_ticks(warehouse: Warehouse, ticks: DataFrame) -> None:
+    """Add decoded ticks from elsewhere to the lasting archive, unless it has them already."""
+    _append_new(warehouse, _as_imported(ticks))
+
+
+def archive_messages(warehouse: Warehouse, topic: DataFrame) -> None:
+    """Add the topic's ticks to the lasting archive. Runs may overlap, and the topic may forget."""
+    ticks = messages.dated_ticks(topic).withColumnRenamed("msg_id", "tick_id")
+    origin = {"from_topic": F.lit(True), "position": F.zeroifnull("position")}
+    _append_new(warehouse, ticks.withColumns(origin))
+
+
+def backfill_candles(
+    warehouse: Warehouse, ticks: DataFrame | None = None, day: date | None = None
+) -> None:
+    """Rebuild the candles of ``day``, or of every day with ticks, in trade order; others stay.
+
+    ``ticks`` are by default the archive's. Among equal times, imported ticks come first.
+    """
+    ticks = warehouse.table(TICK_ARCHIVE).read() if ticks is None else _as_imported(ticks)
     if day:
         start = (day - date(1970, 1, 1)).days * DAY_MS
         ticks = ticks.where(F.col("ts").between(start, start + DAY_MS - 1))
-    rebuilt = candles.minute_candles(complete_ticks(ticks), trade_order())
+    rebuilt = candles.minute_candles(complete_ticks(ticks), F.struct("ts", *_ARCHIVE_ID))
     asked_for = [day.isoformat()] if day else []
     warehouse.table(BACKFILLED_CANDLES).replace_partitions(rebuilt, asked_for)
 
 
 def rebuild_candle_log(warehouse: Warehouse, topic: DataFrame, trigger_ms: int) -> None:
     """Store the piece that each trigger of the topic contributed to each candle."""
-    accepted = messages.accepted_ticks(messages.decode_messages(topic))
-    ticks = messages.with_trigger(accepted, trigger_ms)
+    ticks = messages.with_trigger(messages.dated_ticks(topic), trigger_ms)
     pieces = candles.minute_candles(ticks, messages.message_order("ts"), also_by=["trigger"])
-    warehouse.table(CANDLE_LOG).replace(pieces.withColumn("trigger_start", ms_to_time("trigger")))
+    added = {"trigger_start": ms_to_time("trigger"), "folded": F.lit(False)}
+    warehouse.table(CANDLE_LOG).replace(pieces.withColumns(added))
 
 
 def compact_candle_log(warehouse: Warehouse, keep_minutes: int = 10) -> None:
-    """Fold the log's older pieces. The log is swapped whole, so an interruption changes nothing."""
+    """Fold the pieces from over ``keep_minutes`` before the latest trigger.
+
+    Only the hours that have such pieces are rewritten. They are swapped together, so an
+    interruption changes nothing.
+    """
     table = warehouse.table(CANDLE_LOG)
-    table.replace(candles.compact_candle_log(table.read(), keep_minutes))
+    # Parquet's statistics let this skip the hours that are folded throughout.
+    unfolded, trigger = table.read().where("NOT folded"), time_to_ms("trigger_start")
+    (horizon_ms,) = unfolded.agg(F.max(trigger) - keep_minutes * MINUTE_MS).first()
+    if hours := table.partitions_of(unfolded.where(trigger < horizon_ms)):
+        table.replace_partitions(candles.fold_pieces_before(table.read(hours), horizon_ms))
 
 
 def store_activity_sketches(warehouse: Warehouse, ticks: DataFrame) -> None:
     """Replace the five-minute summaries of every day that the ticks cover."""
     warehouse.table(ACTIVITY_SKETCHES).replace_partitions(sketches.activity_sketches(ticks))
+
+
+def _as_imported(ticks: DataFrame) -> DataFrame:
+    return ticks.withColumns({"from_topic": F.lit(False), "position": F.lit(0)})
+
+
+def _append_new(warehouse: Warehouse, ticks: DataFrame) -> None:
+    """Append the ticks whose id the archive lacks. Only their own days of arrival are looked at."""
+    archive = warehouse.table(TICK_ARCHIVE).create()
+    if not archive.partitions():
+        return archive.append(ticks)
+    with cached(ticks):
+        archive.append(ticks.join(archive.read(archive.partitions_of(ticks)), _ARCHIVE_ID, "anti"))

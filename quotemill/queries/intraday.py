@@ -24,7 +24,7 @@ def compact_candle_log(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = read_for_parsing(spark, data_dir, "tick_messages")
     tick_archive.rebuild_candle_log(warehouse, topic, DEFAULT_TRIGGER_SECONDS * SECOND_MS)
     tick_archive.compact_candle_log(warehouse)
-    return warehouse.table(tick_archive.CANDLE_LOG).read()
+    return warehouse.table(tick_archive.CANDLE_LOG).read().drop("folded")
 
 
 def latest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.baskets import basket_members
 from quotemill.operators.messages import TICK_FIELDS, decode_messages
-from quotemill.schemas import CANDLES
+from quotemill.operators.quotes import PriorCloses
+from quotemill.operators.tick_checks import subscription_report
+from quotemill.plans.dashboard import poll_chart
+from quotemill.queries import DEFAULT_TICKER
 from quotemill.sources.archive import read_data_set, read_for_parsing, stream_for_parsing
 from quotemill.sources.topics import FolderTopic
-from quotemill.storage.scratch import scratch_folder, scratch_table
+from quotemill.storage.scratch import checkpoint, scratch_folder, scratch_table
 from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES, Warehouse
 from quotemill.streaming import activity, block_impact, marking, metrics, timely
 from quotemill.streaming.consumer import start_consumer
 from quotemill.streaming.producer import start_producer
 from quotemill.streaming.recovery import replay_with_restart
-from quotemill.streaming.replay import StreamJob, delivered_streams, replay_through
+from quotemill.streaming.replay import StreamJob, delivered_streams, replay_nonstop, replay_through
 from quotemill.streaming.runner import StreamRunner, wait_for
 
 
@@ -35,6 +38,17 @@ def publish_ticks(spark: SparkSession, data_dir: str, deliveries: int | None = N
     )
 
 
+def subscribe_feed(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+    """Run the producer for the tickers on any watchlist, and count what it sent and held back."""
+    topic = FolderTopic(scratch_folder(spark, "topic"))
+    members = basket_members(read_data_set(spark, data_dir, "watchlists"))
+    subscriptions = scratch_table(members.select("ticker").distinct())
+    job = partial(start_producer, topic=topic, subscriptions=subscriptions)
+    _run_in_any_order(job, Warehouse.in_scratch(spark), data_dir, deliveries, "feed_frames")
+    frames = read_for_parsing(spark, data_dir, "feed_frames")
+    return subscription_report(frames, topic.read_messages(spark), subscriptions)
+
+
 def feed_to_candles(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
     """Run producer and consumer, joined by a topic, on the feed frames and return the candles."""
     runner = StreamRunner(Warehouse.in_scratch(spark), drain=True)
@@ -88,6 +102,41 @@ def restart_tick_stream(
     return totals.join(quotes.select("ticker", "price", "prev_price", "quote_ts"), "ticker", "full")
 
 
+def nonstop_tick_consumer(
+    spark: SparkSession, data_dir: str, deliveries: int | None = None
+) -> DataFrame:
+    """Run the consumer without a stop while its tables are compacted, and return the final candles.
+
+    Each candle carries its ticker's final ``quote_price``.
+    """
+    warehouse = Warehouse.in_scratch(spark)
+    candles, quotes = warehouse.table(MINUTE_CANDLES), warehouse.table(LIVE_QUOTES)
+    candles.replace(read_data_set(spark, data_dir, "stored_candles"))
+    quotes.replace(read_data_set(spark, data_dir, "stored_quotes"))
+
+    def compact() -> None:
+        candles.compact()
+        quotes.compact()
+
+    messages = read_for_parsing(spark, data_dir, "tick_messages")
+    runner = StreamRunner(warehouse, paced=False)
+    replay_nonstop(start_consumer, messages, runner, compact, deliveries)
+    prices = quotes.read().selectExpr("ticker", "price AS quote_price")
+    return candles.read().join(prices, "ticker", "left")
+
+
+def poll_live_chart(
+    spark: SparkSession, data_dir: str, deliveries: int | None = None, ticker: str = DEFAULT_TICKER
+) -> DataFrame:
+    """Read one ticker's latest sixty closes from the live table, before and after the consumer."""
+    warehouse = Warehouse.in_scratch(spark)
+    warehouse.table(MINUTE_CANDLES).replace(read_data_set(spark, data_dir, "stored_candles"))
+    before = checkpoint(poll_chart(warehouse, ticker).select(F.lit("before").alias("poll"), "*"))
+    job = partial(start_consumer, outputs=[MINUTE_CANDLES])
+    _run_in_arrival_order(job, warehouse, data_dir, deliveries)
+    return before.union(poll_chart(warehouse, ticker).select(F.lit("after"), "*"))
+
+
 def stream_trigger_metrics(
     spark: SparkSession, data_dir: str, deliveries: int | None = None
 ) -> DataFrame:
@@ -103,7 +152,7 @@ def stream_closed_candles(
     """Return the minute candles that had become final when the log ended."""
     warehouse = Warehouse.in_scratch(spark)
     _run_in_arrival_order(timely.start_closed_candles, warehouse, data_dir, deliveries)
-    return spark.read.schema(CANDLES).parquet(warehouse.path_of(timely.CLOSED_CANDLES))
+    return warehouse.table(timely.CLOSED_CANDLES).read()
 
 
 def stream_trade_order_candles(
@@ -147,7 +196,7 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Return each day's first tick over two percent above, and below, the last daily close."""
     warehouse = Warehouse.in_scratch(spark)
-    closes = marking.PriorCloses(read_data_set(spark, data_dir, "daily_prices"))
+    closes = PriorCloses(read_data_set(spark, data_dir, "daily_prices"))
     job = partial(marking.start_price_alerts, closes=closes)
     _run_in_arrival_order(job, warehouse, data_dir, deliveries)
     return warehouse.table(marking.PRICE_ALERTS).read()
@@ -158,7 +207,7 @@ def stream_basket_moves(
 ) -> DataFrame:
     """Return every watchlist's mean live move from the last daily closes."""
     warehouse = Warehouse.in_scratch(spark)
-    closes = marking.PriorCloses(read_data_set(spark, data_dir, "daily_prices"))
+    closes = PriorCloses(read_data_set(spark, data_dir, "daily_prices"))
     members = scratch_table(basket_members(read_data_set(spark, data_dir, "watchlists")))
     job = partial(marking.start_basket_moves, closes=closes, members=members)
     _run_in_any_order(job, warehouse, data_dir, deliveries)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import run_stamp
 from quotemill.operators import baskets, revisions
-from quotemill.plans import analytics, history, ingest, nightly, tick_archive
+from quotemill.plans import analytics, catalog, history, ingest, nightly, tick_archive
+from quotemill.schemas import BAR_KEY
 from quotemill.session import run_together
 from quotemill.sources import wide_files
 from quotemill.sources.archive import read_data_set, read_for_parsing
@@ -23,8 +24,7 @@ def daily_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly job for every downloaded run and return the final ticker summary."""
     warehouse = _warehouse_with_prices(spark, data_dir)
     downloads = read_for_parsing(spark, data_dir, "price_downloads")
-    if not any(nightly.catch_up(warehouse, downloads, _RETRY_DELAY_SECONDS).values()):
-        analytics.rebuild_analytics(warehouse)
+    nightly.catch_up(warehouse, downloads, _RETRY_DELAY_SECONDS)
     return warehouse.table(analytics.TICKER_SUMMARY).read().drop("refreshed_at")
 
 
@@ -52,6 +52,21 @@ def build_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(analytics.TICKER_SUMMARY).read().drop("refreshed_at")
 
 
+def live_analytics_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the indicator views, load the staged prices, and return what a new reader sees."""
+    warehouse = _warehouse_with_prices(spark, data_dir)
+    catalog.define_indicator_views(warehouse)
+    for name in catalog.INDICATOR_VIEWS:
+        catalog.read_named(warehouse, name).isEmpty()
+    ingest.upsert_staged(warehouse, read_data_set(spark, data_dir, "staged_prices"))
+
+    reader = catalog.Catalog(Warehouse(spark, warehouse.root))
+    returns, averages, volatility = map(reader.read, catalog.INDICATOR_VIEWS)
+    return returns.join(averages.drop("close"), list(BAR_KEY)).join(
+        volatility.drop("daily_return_pct"), list(BAR_KEY)
+    )
+
+
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse, load it, create it again, and describe the tables it then holds."""
     warehouse = Warehouse.in_scratch(spark)
@@ -90,10 +105,11 @@ def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the tick topic and return each message's typed values or its fault."""
+    """Store the decoded tick topic and return each message's typed values or its fault."""
     warehouse = Warehouse.in_scratch(spark)
-    tick_archive.archive_messages(warehouse, read_for_parsing(spark, data_dir, "tick_messages"))
-    return warehouse.table(tick_archive.DECODED_MESSAGES).read().drop("received_at", "payload")
+    tick_archive.store_decoded(warehouse, read_for_parsing(spark, data_dir, "tick_messages"))
+    decoded = warehouse.table(tick_archive.DECODED_MESSAGES).read()
+    return decoded.drop("ts", "received_at", "payload")
 
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,11 @@ def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_checks.late_tick_report(read_data_set(spark, data_dir, "ticks"))
 
 
+def unusable_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the archived ticks that the intraday queries leave out, with the reason for each."""
+    return tick_checks.unusable_ticks(read_data_set(spark, data_dir, "ticks"))
+
+
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the ticks that lie over ten percent from the median of their neighbours."""
     return tick_checks.price_spikes(read_data_set(spark, data_dir, "ticks"))

@@ -1 +1 @@
-SELECT * FROM ({{messages}}) WHERE status = 'ok'
+SELECT * FROM ({{messages}}) WHERE event_time IS NOT NULL

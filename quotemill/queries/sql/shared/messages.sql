@@ -18,6 +18,6 @@ SELECT msg_id, received_at, time_bucket(INTERVAL 5 SECOND, received_at) AS trigg
        CASE WHEN json_type(tick, '$.volume') LIKE '%BIGINT'
             THEN try_cast(tick ->> '$.volume' AS BIGINT) END AS volume,
        (tick ->> '$.ts')::BIGINT AS ts,
-       epoch_ms(ts) AS event_time,
+       try(epoch_ms(ts)) AS event_time,
        date_trunc('minute', event_time) AS minute_ts
 FROM judged

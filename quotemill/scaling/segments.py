@@ -17,6 +17,9 @@ from quotemill.session import shuffle_partitions
 SEGMENT = "segment"
 _SEGMENTS_PER_PARTITION = 4
 _DRAWS_PER_SEGMENT = 16
+# No stored key takes more bytes than this, so a size gives a least number of rows.
+_MOST_BYTES_PER_KEY = 128
+_UNKNOWN_BYTES = 1 << 55
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ def split_series(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -
     spark, position = rows.sparkSession, F.struct(*order)
     segments = _SEGMENTS_PER_PARTITION * shuffle_partitions(spark)
     draws = segments * _DRAWS_PER_SEGMENT
-    drawn = rows.select(*series, *order).sample(min(1.0, draws / max(rows.count(), 1)), seed=0)
+    drawn = _draw(rows.select(*series, *order), draws)
     in_order = F.sort_array(F.collect_list(position))
     ends_segment = F.filter(in_order, lambda _, n: F.pmod(n + 1, _DRAWS_PER_SEGMENT) == 0)
     # About ``segments`` cuts in all. Fetching them fixes them for every use of the result.
@@ -102,3 +105,11 @@ def split_series(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -
     segment = F.when(F.col("cuts").isNull(), 0).otherwise(F.col("passed") + 1)
     placed = with_columns_once(placed, **{SEGMENT: segment})
     return Segmented(placed.drop("cuts", "passed"), tuple(series), tuple(order))
+
+
+def _draw(keys: DataFrame, count: int) -> DataFrame:
+    """Draw ``count`` random rows in one pass: generously by the size on disk, and then trimmed."""
+    size = int(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    least_rows = size // _MOST_BYTES_PER_KEY if size < _UNKNOWN_BYTES else keys.count()
+    generous = keys.sample(min(1.0, count / max(least_rows, 1)), seed=0)
+    return generous.orderBy(F.xxhash64(*keys.columns)).limit(count)

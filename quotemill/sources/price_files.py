@@ -1,15 +1,18 @@
 """Landing folders of long price histories, as CSV with a header or as JSON lines."""
 
+import csv
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quotemill.errors import EmptyInputError, MissingColumnError
 from quotemill.functions.columns import with_columns_once
 from quotemill.functions.text import read_date, read_number
 from quotemill.scaling.joins import look_up
+from quotemill.scaling.ranking import with_position
 from quotemill.schemas import BAR_FIELDS, PRICE_DOWNLOADS, PROVIDER_FIELDS
 
 FILE_FORMATS = ("csv", "json")
@@ -25,9 +28,15 @@ CSV_OPTIONS = {
 }
 
 
-def read_price_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+def read_price_files(
+    spark: SparkSession, folder: str, file_format: str, run_date: date | None = None
+) -> DataFrame:
     """Read a landing folder as raw price downloads; absent optional columns are null.
 
+    Args:
+        run_date: Fill in what provider files lack: this run, and ids that rise from the oldest
+            file's first row to the newest file's last. Files of equal age go by their path.
+
     Raises:
         EmptyInputError: The folder holds no rows.
         MissingColumnError: The ticker, date, close or volume column is absent.
@@ -36,24 +45,21 @@ def read_price_files(spark: SparkSession, folder: str, file_format: str) -> Data
         raise ValueError(f"file format must be one of {FILE_FORMATS}, not {file_format!r}")
     declared = StructType.fromDDL(PRICE_DOWNLOADS)
     read = _read_csv if file_format == "csv" else _read_json
-    if spark.read.text(folder).isEmpty():
+    if _lines(spark, folder).isEmpty():
         raise EmptyInputError(f"{folder} holds no price rows")
     rows, absent = read(spark, folder, declared)
     if absent:
         raise MissingColumnError(f"{folder} lacks the columns {', '.join(absent)}")
     if not rows.head(1):
         raise EmptyInputError(f"{folder} holds no price rows")
-    return rows
-
-
-def with_run_defaults(landed: DataFrame, run_date: date) -> DataFrame:
-    """Fill in what provider files lack: the run, and ids that rise within each file."""
-    return landed.withColumns(
-        {
-            "run_date": F.coalesce("run_date", F.lit(run_date)),
-            "row_id": F.coalesce("row_id", F.monotonically_increasing_id()),
-        }
-    )
+    if run_date:
+        rows = with_position(rows, "arrival").withColumns(
+            {
+                "run_date": F.coalesce("run_date", F.lit(run_date)),
+                "row_id": F.coalesce("row_id", "position"),
+            }
+        )
+    return rows.select(*declared.names)
 
 
 def of_tickers(raw: DataFrame, followed: DataFrame) -> DataFrame:
@@ -83,17 +89,31 @@ def recent_prices(raw: DataFrame, followed: DataFrame, as_of: date, months: int
 def _read_csv(
     spark: SparkSession, folder: str, declared: StructType
 ) -> tuple[DataFrame, list[str]]:
-    """Match columns by their heading, ours or the provider's. All files must share one header."""
+    """Match columns by their heading, ours or the provider's. Files may differ in their layout."""
+    path = F.col("_metadata.file_path")
     types = {column.name: column.dataType for column in declared}
-    in_file_order = StructType()
-    for heading in spark.read.options(**CSV_OPTIONS).csv(folder).columns:
-        in_file_order.add(heading, types.get(heading, StringType()))
-    rows = (
-        spark.read.options(**CSV_OPTIONS, enforceSchema=False)
-        .csv(folder, schema=in_file_order)
-        .withColumnsRenamed(_CSV_HEADINGS)
+    # Spark has listed the paths on the submitting machine already.
+    layouts = (
+        _lines(spark, folder)
+        .where("_metadata.file_block_start = 0")
+        .select(path, "value", F.monotonically_increasing_id().alias("line_no"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "line_no").alias("header"))
+        .groupBy("header")
+        .agg(F.collect_list("file_path"))
     )
-    return rows.to(declared), [name for name in REQUIRED_COLUMNS if name not in rows.columns]
+    parts, absent = [], set()
+    for header, paths in layouts.collect():
+        names = [_CSV_HEADINGS.get(heading, heading) for heading in next(csv.reader([header]))]
+        absent |= set(REQUIRED_COLUMNS) - set(names)
+        by_place = [
+            StructField(f"c{n}", types.get(name, StringType())) for n, name in enumerate(names)
+        ]
+        rows = spark.read.options(**CSV_OPTIONS).csv(folder, StructType(by_place))
+        found = {name: F.col(f"c{names.index(name)}") for name in names}
+        columns = (F.lit(found.get(name)).cast(kind).alias(name) for name, kind in types.items())
+        parts.append(rows.where(path.isin(paths)).select(*columns, _arrival()))
+    return reduce(DataFrame.union, parts), [name for name in REQUIRED_COLUMNS if name in absent]
 
 
 def _read_json(
@@ -104,4 +124,14 @@ def _read_json(
     absent = list(REQUIRED_COLUMNS)
     while absent and (line := keys.where(F.arrays_overlap("keys", F.lit(absent))).first()):
         absent = [name for name in absent if name not in line["keys"]]
-    return spark.read.json(folder, schema=declared), absent
+    return spark.read.json(folder, schema=declared).select("*", _arrival()), absent
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder).where("trim(value) <> ''")
+
+
+def _arrival() -> Column:
+    """Order rows by file and place. Spark's own numbering takes the largest file first."""
+    file = (f"_metadata.file_{name}" for name in ("modification_time", "path", "block_start"))
+    return F.struct(*file, F.monotonically_increasing_id().alias("place")).alias("arrival")

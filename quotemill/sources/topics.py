@@ -15,6 +15,11 @@ from quotemill.schemas import FEED_FRAMES, TICK_MESSAGES
 from quotemill.storage.files import Folder
 
 _KAFKA_SCHEME = "kafka://"
+# A Kafka message's id is its offset, followed by this many bits for its partition.
+_PARTITION_BITS = 16
+# By default a backlog is worked off in batches of this size. The rest waits, and nothing is lost.
+_BATCH_BYTES_PER_CORE = 64 << 20
+_BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,9 @@ class FolderTopic:
     def _stream(self, spark: SparkSession, schema: str) -> DataFrame:
         # A reader may start before the first writer.
         Folder(spark, self.path).create()
-        return spark.readStream.schema(schema).parquet(self.path)
+        limit = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
+        return reader.parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -59,7 +66,9 @@ class KafkaTopic:
 
     def stream_messages(self, spark: SparkSession) -> DataFrame:
         """Stream tick messages; without saved progress, by default only new ones."""
-        reader = spark.readStream.format("kafka").option("startingOffsets", "latest")
+        limit = spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
+        reader = spark.readStream.format("kafka")
+        reader = reader.options(startingOffsets="latest", maxOffsetsPerTrigger=limit)
         return from_kafka_records(reader.options(**self._options("subscribe")).load())
 
     def stream_frames(self, spark: SparkSession) -> DataFrame:
@@ -98,8 +107,8 @@ def topic_at(address: str) -> Topic:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Map Kafka's columns to messages. A ticker keeps to one partition, so offsets order it."""
     return records.select(
-        F.col("offset").alias("msg_id"),
-        F.col("partition").alias("position"),
+        (F.col("offset") * (1 << _PARTITION_BITS) + F.col("partition")).alias("msg_id"),
+        F.lit(None).cast("int").alias("position"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
         ms_to_time(F.unix_millis("timestamp")).alias("received_at"),

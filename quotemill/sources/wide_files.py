@@ -5,6 +5,8 @@ file's layout is worked out from its own header. Files are rows of a DataFrame (
 ``requested``, ``body``) and are reshaped where they lie, without a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,11 @@ def read_wide_files(spark: SparkSession, folder: str, tickers: str) -> DataFrame
     )
 
 
-def flatten_files(files: DataFrame) -> DataFrame:
-    """Return one row of raw text per date line and requested ticker; blank cells are null."""
+def flatten_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Return one row of raw text per date line and requested ticker; blank cells are null.
+
+    ``keep`` names further columns of the files that their rows carry along.
+    """
 
     def columns_of(ticker: Column) -> Column:
         places = [
@@ -46,7 +51,7 @@ def flatten_files(files: DataFrame) -> DataFrame:
     laid_out = with_columns_once(_with_header(files), headings=headings)
     lines = (
         with_columns_once(laid_out, layout=layout)
-        .select("file_id", "layout", F.posexplode(_lines("body")).alias("index", "line"))
+        .select("file_id", *keep, "layout", F.posexplode(_lines("body")).alias("index", "line"))
         .where("index >= 2 AND line <> ''")
     )
     # Headings start at the second cell and count from 1, so a heading's place is its cell's index.
@@ -55,22 +60,24 @@ def flatten_files(files: DataFrame) -> DataFrame:
     }
     return (
         with_columns_once(lines, cells=F.split("line", ","))
-        .select("file_id", "index", "cells", F.explode("layout").alias("place"))
+        .select("file_id", *keep, "index", "cells", F.explode("layout").alias("place"))
         .selectExpr(
             "file_id",
             "index + 1 AS line_no",
             "place.ticker",
             *(f"nullif(get(cells, {index}), '') AS {name}" for name, index in cells.items()),
+            *keep,
         )
     )
 
 
-def missing_tickers(files: DataFrame) -> DataFrame:
+def missing_tickers(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Return the requested tickers absent from a file's header, flagging files that have none."""
     return _with_header(files).select(
         "file_id",
         F.explode(F.array_except("wanted", "delivered")).alias("ticker"),
         (~F.arrays_overlap("wanted", "delivered")).alias("nothing_delivered"),
+        *keep,
     )
 
 

@@ -17,12 +17,23 @@ class Folder:
         """Create the folder and its parents where absent."""
         self._fs.mkdirs(self._locate(""))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """List a subfolder in name order; one that does not exist is empty."""
+    def names(self, subfolder: str = "", before: float | None = None) -> list[str]:
+        """List a subfolder in name order; one that does not exist is empty.
+
+        Args:
+            before: Leave out what was changed after this time, in epoch seconds.
+        """
         location = self._locate(subfolder)
         if not self._fs.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(location))
+        entries = self._fs.listStatus(location)
+        if before is not None:
+            entries = [entry for entry in entries if entry.getModificationTime() <= 1_000 * before]
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def holds(self, name: str) -> bool:
+        """Tell whether a file or subfolder exists."""
+        return self._fs.exists(self._locate(name))
 
     def size(self) -> int:
         """Return the bytes of all files in the folder, or of the file that stands in its place."""
@@ -45,7 +56,13 @@ class Folder:
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+            error = FileExistsError if self._fs.exists(target) else OSError
+            raise error(f"{self.path}/{name} could not be published")
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another name."""
+        if not self._fs.rename(self._locate(name), self._locate(new_name)):
+            raise OSError(f"{self.path}/{name} could not be moved")
 
     def remove(self, name: str) -> None:
         """Remove a file or subfolder."""

@@ -2,14 +2,18 @@
 
 Parquet has no ``MERGE``, and overwriting a folder in place loses rows if the job dies half-way.
 So every write goes to a new folder, and a small manifest that lists the table's current folders
-is published last. Readers see the old table or the new one. A table has one writer at a time.
+is published last. Readers see the old table or the new one. A table has one writer at a time,
+but may be compacted while that writer is at work.
 """
 
 import json
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +29,6 @@ _WHOLE = "all"
 _MANIFESTS = "manifests"
 # A data folder's name starts with its kind: a single append, or anything else.
 _FRESH, _SETTLED = "piece", "data"
-# A reader needs a manifest only between listing and opening it.
-_MANIFEST_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,18 @@ class TableSpec:
     fold: Callable[[DataFrame], DataFrame] | None = None
 
 
+@dataclass(frozen=True)
+class NewestPiece:
+    """The fold of a table in which a key's newest piece replaces the others."""
+
+    key: tuple[str, ...]
+
+    def __call__(self, pieces: DataFrame) -> DataFrame:
+        columns = [name for name in pieces.columns if name != PIECE]
+        values = [F.max_by(name, PIECE).alias(name) for name in columns if name not in self.key]
+        return pieces.groupBy(*self.key).agg(*values).select(*columns)
+
+
 class Batch(NamedTuple):
     """One micro-batch of one stream. A table takes each batch at most once."""
 
@@ -59,11 +73,19 @@ class Batch(NamedTuple):
     number: int
 
 
+_Folders = dict[str, list[str]]
+
+
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: _Folders = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
+    compactions: int = 0
+
+    @property
+    def revision(self) -> int:
+        return self.version - self.compactions
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.stream_id, -1) >= batch.number
@@ -105,13 +127,15 @@ class Table:
         self._max_pieces = max_pieces
         self._retention_seconds = retention_seconds
         self._own_last_used: dict[str, float] = {}
+        self._seen = _Manifest()
+        self._publishing = threading.Lock()
         self._stored_schema = f"{spec.schema}, {PIECE} bigint" if spec.fold else spec.schema
 
     def create(self) -> "Table":
         """Create the table, empty, unless it exists, and return it."""
         manifest = self._latest()
         if not manifest.version:
-            self._publish(manifest, {}, None)
+            self._publish(manifest, lambda _: {})
         return self
 
     def exists(self) -> bool:
@@ -122,6 +146,23 @@ class Table:
         """Return the partitions that the table holds."""
         return sorted(self._latest().folders)
 
+    def revision(self) -> int:
+        """Return a number that rises with every change of the table's content."""
+        return self._latest().revision
+
+    def partitions_since(self, revision: int) -> list[str]:
+        """Return the partitions that were written after a :meth:`revision`."""
+        folders = self._latest().folders.items()
+        return sorted(name for name, own in folders if int(own[-1].split("-")[1]) > revision)
+
+    def last_batch(self, stream_id: str) -> int:
+        """Return the number of the last batch taken from a stream, or -1."""
+        return self._latest().last_batches.get(stream_id, -1)
+
+    def note_batch(self, batch: Batch) -> None:
+        """Record that the table's content already covers a batch."""
+        self._publish(self._latest(), lambda folders: folders, batch)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Return the stored partitions that ``rows`` fall into."""
         stored = self.partitions()
@@ -142,68 +183,88 @@ class Table:
         """Make ``rows`` the whole table."""
         manifest = self._latest()
         if not manifest.holds(batch):
-            self._publish(manifest, self._write(rows, manifest.version + 1), batch)
+            written = self._write(rows, manifest.revision + 1)
+            self._publish(manifest, lambda _: written, batch)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty the other named ones."""
         manifest, emptied = self._latest(), set(partitions)
-        kept = {name: folders for name, folders in manifest.folders.items() if name not in emptied}
-        self._publish(manifest, kept | self._write(rows, manifest.version + 1), None)
+        written = self._write(rows, manifest.revision + 1)
+        self._publish(manifest, lambda folders: _without(folders, emptied) | written)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, expired: Iterable[str] = ()
+    ) -> None:
         """Add rows to a log, or one piece per key to a table that folds.
 
         Runs of small appends are merged on the way, and then left alone. So a stream writes no
         row more than twice, and no batch has to wait for a whole partition to be rewritten.
+        The ``expired`` partitions are dropped in the same step.
         """
-        manifest = self._latest()
+        manifest, expired = self._latest(), set(expired)
         if manifest.holds(batch):
             return
-        added = self._write(rows, manifest.version + 1, _FRESH)
-        runs = [run for run in map(manifest.fresh_folders, added) if len(run) >= self._max_pieces]
-        due = [folder for run in runs for folder in run]
-        merged = self._write(self._merged_rows(due), manifest.version) if due else {}
-        folders = dict(manifest.folders)
-        for name in added:
-            kept = [folder for folder in folders.get(name, []) if folder not in due]
-            folders[name] = kept + merged.get(name, []) + added[name]
-        self._publish(manifest, folders, batch)
-
-    def compact(self) -> None:
-        """Rewrite every partition that lies in several folders as one, for faster reading."""
+        added = self._write(rows, manifest.revision + 1, _FRESH)
+        runs = {name: manifest.fresh_folders(name) for name in added}
+        due = [folder for run in runs.values() if len(run) >= self._max_pieces for folder in run]
+        merged = self._write(self._merged_rows(due), manifest.revision) if due else {}
+
+        def extend(folders: _Folders) -> _Folders:
+            folders = _without(_swapped(folders, runs, merged), expired)
+            return folders | {name: folders.get(name, []) + own for name, own in added.items()}
+
+        self._publish(manifest, extend, batch)
+
+    def compact(self, min_folders: int = 2) -> None:
+        """Rewrite as one every partition that lies in ``min_folders`` or more, for faster reading.
+
+        What is appended meanwhile stays, behind the compacted rows.
+        """
         manifest = self._latest()
-        scattered = [name for name, folders in manifest.folders.items() if len(folders) > 1]
+        scattered = [name for name, own in manifest.folders.items() if len(own) >= min_folders]
         if scattered:
-            whole = self._write(self._current_rows(manifest, scattered), manifest.version)
-            self._publish(manifest, manifest.folders | whole, None)
+            whole = self._write(self._current_rows(manifest, scattered), manifest.revision)
+            self._publish(None, lambda folders: _swapped(folders, manifest.folders, whole))
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows with distinct keys, each wholly replacing the stored row of its key.
 
-        Only the partitions that the rows fall into are read and rewritten.
+        A table that folds to its :class:`NewestPiece` writes just these rows. Any other rewrites
+        the partitions that they fall into.
         """
+        if isinstance(self.spec.fold, NewestPiece):
+            return self.append(rows, batch)
         manifest = self._latest()
         if manifest.holds(batch):
             return
-        added = self._write(rows, manifest.version + 1)
+        added = self._write(rows, manifest.revision + 1)
         kept = {}
         if manifest.folders_of(added):
             incoming = self._scan([folder for (folder,) in added.values()])
             stored = self._current_rows(manifest, added)
-            kept = self._write(stored.join(incoming, list(self.spec.key), "anti"), manifest.version)
+            untouched = stored.join(incoming, list(self.spec.key), "anti")
+            kept = self._write(untouched, manifest.revision)
         merged = {name: kept.get(name, []) + added[name] for name in added}
-        self._publish(manifest, manifest.folders | merged, batch)
+        self._publish(manifest, lambda folders: folders | merged, batch)
 
     def load(self, rows: DataFrame) -> int:
         """Upsert rows from outside, refusing null and repeated keys, and return their number."""
-        count = require_constraints(rows, self.spec.name, self.spec.key, self.spec.required)
+        report = require_constraints(rows, self.spec.name, self.spec.key, self.spec.required)
         self.upsert(rows)
-        return count
+        return report.row_count
 
     def unused_folders(self) -> list[str]:
-        """List the data folders that the current table no longer needs, for housekeeping."""
-        used = self._latest().needs() | {_MANIFESTS}
-        return [f"{self._home.path}/{name}" for name in self._home.names() if name not in used]
+        """List the data folders that no version within the retention needs, for housekeeping.
+
+        Younger folders are left out too, since a running job may be about to publish them.
+        """
+        limit = time.time() - self._retention_seconds
+        names, old = self._manifest_names(), set(self._home.names(_MANIFESTS, before=limit))
+        # A version is in use until the next one is published.
+        recent = [name for name, after in zip_longest(names, names[1:]) if after not in old]
+        used = set().union(*(self._manifest(name).needs() for name in recent))
+        data = (n for n in self._home.names(before=limit) if n.startswith((_FRESH, _SETTLED)))
+        return [f"{self._home.path}/{name}" for name in data if name not in used]
 
     def _current_rows(self, manifest: _Manifest, partitions: Iterable[str]) -> DataFrame:
         partitions = list(partitions)
@@ -224,7 +285,7 @@ class Table:
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, piece_no: int, kind: str = _SETTLED) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, piece_no: int, kind: str = _SETTLED) -> _Folders:
         """Write rows to a new folder, in the declared types, and return it by partition."""
         name = f"{kind}-{piece_no:09d}-{uuid.uuid4().hex[:12]}"
         if self.spec.fold:
@@ -242,7 +303,7 @@ class Table:
         self._own_last_used[name] = time.monotonic()
         return self._folders_in(name)
 
-    def _folders_in(self, write: str) -> dict[str, list[str]]:
+    def _folders_in(self, write: str) -> _Folders:
         if not self.spec.partition_by:
             return {_WHOLE: [write]}
         prefix = f"{_PARTITION}="
@@ -254,26 +315,64 @@ class Table:
         return [(column.name, column.dataType.simpleString()) for column in columns]
 
     def _latest(self) -> _Manifest:
-        names = [name for name in self._home.names(_MANIFESTS) if name.endswith(".json")]
-        if not names:
-            return _Manifest()
-        return _Manifest(**json.loads(self._home.read_text(f"{_MANIFESTS}/{names[-1]}")))
-
-    def _publish(self, base: _Manifest, folders: dict[str, list[str]], batch: Batch | None) -> None:
-        if self._latest().version != base.version:
-            raise FileExistsError(f"{self.spec.name} was changed by another job meanwhile")
-        last_batches = base.last_batches | ({batch.stream_id: batch.number} if batch else {})
-        manifest = _Manifest(base.version + 1, folders, last_batches)
-        self._home.publish_text(manifest.file_name(), json.dumps(asdict(manifest)))
-        self._own_last_used[manifest.file_name()] = time.monotonic()
-        self._remove_own_expired(in_use=base.needs() | manifest.needs())
+        """The last manifest seen holds until it has a successor or expires."""
+        seen = self._seen
+        successor = _Manifest(seen.version + 1).file_name()
+        if self._home.holds(successor) or not self._home.holds(seen.file_name()):
+            names = self._manifest_names()
+            seen = self._seen = self._manifest(names[-1]) if names else _Manifest()
+        return seen
+
+    def _manifest_names(self) -> list[str]:
+        return [name for name in self._home.names(_MANIFESTS) if name.endswith(".json")]
+
+    def _manifest(self, name: str) -> _Manifest:
+        return _Manifest(**json.loads(self._home.read_text(f"{_MANIFESTS}/{name}")))
+
+    def _publish(
+        self, base: _Manifest | None, change: Callable[
+            [_Folders],
+            _Folders,
+        ], batch: Batch | None = None
+    ) -> None:
+        """Apply a change to the newest folders. One without a ``base`` is a compaction."""
+        with self._publishing:
+            while True:
+                latest = self._latest()
+                if base and base.revision != latest.revision:
+                    raise FileExistsError(f"{self.spec.name} was changed by another job meanwhile")
+                manifest = _Manifest(
+                    latest.version + 1,
+                    change(latest.folders),
+                    latest.last_batches | ({batch.stream_id: batch.number} if batch else {}),
+                    latest.compactions + (base is None),
+                )
+                with suppress(FileExistsError):
+                    self._home.publish_text(manifest.file_name(), json.dumps(asdict(manifest)))
+                    break
+            self._own_last_used[manifest.file_name()] = time.monotonic()
+            self._remove_own_expired(in_use=latest.needs() | manifest.needs())
 
     def _remove_own_expired(self, in_use: set[str]) -> None:
         now = time.monotonic()
         for name, last_used in list(self._own_last_used.items()):
-            keep_for = _MANIFEST_SECONDS if name.startswith(_MANIFESTS) else self._retention_seconds
             if name in in_use:
                 self._own_last_used[name] = now
-            elif now - last_used >= keep_for:
+            elif now - last_used >= self._retention_seconds:
                 self._home.remove(name)
                 del self._own_last_used[name]
+
+
+def _without(folders: _Folders, partitions: set[str]) -> _Folders:
+    return {name: own for name, own in folders.items() if name not in partitions}
+
+
+def _swapped(folders: _Folders, old: _Folders, new: _Folders) -> _Folders:
+    """Put each partition's ``new`` folders in the place of its ``old`` ones, if all still stand."""
+    swapped = dict(folders)
+    for name, merged in new.items():
+        own, run = folders.get(name, []), old[name]
+        if set(run) <= set(own):
+            start = own.index(run[0])
+            swapped[name] = own[:start] + merged + own[start + len(run) :]
+    return swapped

@@ -6,7 +6,7 @@ from quotemill import schemas
 from quotemill.operators.candles import merge_candle_pieces
 from quotemill.storage.files import Folder
 from quotemill.storage.scratch import scratch_folder
-from quotemill.storage.table import PIECE, Table, TableSpec
+from quotemill.storage.table import PIECE, NewestPiece, Table, TableSpec
 
 LAYERS = ("staging", "core", "analytics", "realtime")
 BY_MONTH = "trunc(trade_date, 'month')"
@@ -14,16 +14,26 @@ BY_MONTH = "trunc(trade_date, 'month')"
 
 def by_hour(time: str) -> str:
     """Return SQL that partitions by the hours since the epoch of a timestamp column."""
-    return f"unix_date(date({time})) * 24 + hour({time})"
+    return f"unix_date(date({time})) * 24L + hour({time})"
 
 
 STAGED_PRICES = TableSpec("staging.stock_prices_raw", schemas.DAILY_BARS)
+# A load restates months of history for some of the tickers. It adds just its own rows; reading
+# takes the newest of each bar, and the nightly job compacts a month once it has several loads.
 STOCK_PRICES = TableSpec(
     "core.stock_prices",
     schemas.DAILY_BARS,
     key=schemas.BAR_KEY,
     required=("close",),
     partition_by=BY_MONTH,
+    fold=NewestPiece(schemas.BAR_KEY),
+)
+TICKER_SUMMARY = TableSpec(
+    "analytics.ticker_summary",
+    "ticker string, last_close double, period_return_pct double, last_daily_return_pct double, "
+    "volatility_30d double, period_high double, period_low double, avg_volume double, "
+    "last_date date, refreshed_at timestamp_ntz",
+    key=("ticker",),
 )
 LIVE_QUOTES = TableSpec("realtime.live_quotes", schemas.QUOTES, key=("ticker",))
 # Late ticks reach back hours in every trigger. Rewriting those hours each time would cost far more
@@ -64,6 +74,17 @@ class Warehouse:
             self._tables[spec.name] = Table(self.spark, self.path_of(spec.name), spec)
         return self._tables[spec.name]
 
+    def opened_tables(self) -> list[Table]:
+        """Return the tables that have been asked for through this object."""
+        return list(self._tables.values())
+
+    def unused_folders(self) -> list[str]:
+        """Return :meth:`Table.unused_folders` of every table in the warehouse."""
+        layers = (Folder(self.spark, self.path_of(layer)) for layer in LAYERS)
+        paths = (f"{layer.path}/{name}" for layer in layers for name in layer.names())
+        tables = (Table(self.spark, path, TableSpec(path, schema="")) for path in paths)
+        return [folder for table in tables if table.exists() for folder in table.unused_folders()]
+
     def path_of(self, name: str) -> str:
         """Return the folder of a layer, or of a ``layer.table``."""
         return f"{self.root}/{name.replace('.', '/')}"

@@ -4,12 +4,14 @@ Without a watermark, Spark's state store would have to hold every period for eve
 keep their state in tables instead: a batch adds pre-aggregated pieces, and reading merges them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.times import MINUTE_MS, SECOND_MS, floor_to, ms_to_time
-from quotemill.operators.messages import accepted_ticks, decode_messages
+from quotemill.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, floor_to, ms_to_time
+from quotemill.operators.messages import dated_ticks
 from quotemill.storage.table import TableSpec
 from quotemill.storage.warehouse import Warehouse, by_hour
 from quotemill.streaming.recent import by_hour_of_ms
@@ -26,8 +28,8 @@ def _merge_totals(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _merge_stretches(pieces: DataFrame, stretch: str = "slot") -> DataFrame:
-    return pieces.groupBy("ticker", stretch).agg(
+def _merge_stretches(pieces: DataFrame, stretch: Sequence[str] = ("slot",)) -> DataFrame:
+    return pieces.groupBy("ticker", *stretch).agg(
         *(F.min(name).alias(name) for name in ("first_tick", "low")),
         *(F.max(name).alias(name) for name in ("last_tick", "high")),
         F.sum("tick_count").alias("tick_count"),
@@ -65,12 +67,13 @@ def start_sliding_vwap(
 
     def per_period(ticks: DataFrame) -> DataFrame:
         # Reduced to minutes first, so that it is minutes and not ticks that are copied to periods.
-        per_minute = _merge_totals(ticks).withColumn("period_start", ms_to_time("period_start"))
-        period = F.window("period_start", f"{minutes} minutes", "1 minute")["start"]
-        return _merge_totals(per_minute.withColumn("period_start", period))
+        minute = F.col("period_start")
+        starts = F.array(*(ms_to_time(minute - back * MINUTE_MS) for back in range(minutes)))
+        copied = _merge_totals(ticks).withColumn("period_start", F.explode(F.array_compact(starts)))
+        return _merge_totals(copied)
 
     traded = (
-        accepted_ticks(decode_messages(messages))
+        dated_ticks(messages)
         .where("price > 0 AND volume > 0")
         .select(
             "ticker",
@@ -121,17 +124,19 @@ def start_trading_bursts(messages: DataFrame, runner: StreamRunner) -> list[Stre
 
 
 def read_trading_bursts(warehouse: Warehouse) -> DataFrame:
-    """Return each ticker's runs of trades that no silence of over 30 seconds interrupts."""
-    # The clock bounds this window: a ticker has at most 2,880 slots a day.
-    in_order = Window.partitionBy("ticker").orderBy("slot")
-    silence = F.col("first_tick.ts") - F.lag("last_tick.ts").over(in_order)
-    numbered = (
-        warehouse.table(BURST_SLOTS)
-        .read()
-        .withColumn("starts_burst", silence > BURST_GAP_MS)
-        .withColumn("burst", F.count_if("starts_burst").over(in_order))
+    """Return each ticker's runs of trades that no silence of over 30 seconds interrupts.
+
+    Bursts are found within each day, which has 2,880 slots. Only those that touch midnight, two a
+    day at most, are then joined across days.
+    """
+    slots = warehouse.table(BURST_SLOTS).read().withColumn("day", floor_to("slot", DAY_MS))
+    daily = _join_close_stretches(slots, "day")
+    at_midnight = F.expr(
+        f"first_tick.ts < day + {BURST_GAP_MS} OR last_tick.ts >= day + {DAY_MS - BURST_GAP_MS}"
     )
-    return _merge_stretches(numbered, "burst").select(
+    # Every other burst is given a group of its own.
+    grouped = daily.withColumn("alone", F.when(~at_midnight, F.col("first_tick.ts")))
+    return _join_close_stretches(grouped, "alone").select(
         "ticker",
         ms_to_time("first_tick.ts").alias("first_ts"),
         ms_to_time("last_tick.ts").alias("last_ts"),
@@ -141,6 +146,15 @@ def read_trading_bursts(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _join_close_stretches(stretches: DataFrame, group: str) -> DataFrame:
+    in_order = Window.partitionBy("ticker", group).orderBy("first_tick")
+    silence = F.col("first_tick.ts") - F.lag("last_tick.ts").over(in_order)
+    numbered = stretches.withColumn("starts_burst", silence > BURST_GAP_MS).withColumn(
+        "burst", F.count_if("starts_burst").over(in_order)
+    )
+    return _merge_stretches(numbered, [group, "burst"])
+
+
 def _start_slots(
     messages: DataFrame, runner: StreamRunner, spec: TableSpec, slot_ms: int
 ) -> list[StreamingQuery]:
@@ -155,4 +169,4 @@ def _start_slots(
             F.count("*").alias("tick_count"),
         )
 
-    return [runner.append_to_table(accepted_ticks(decode_messages(messages)), spec, per_slot)]
+    return [runner.append_to_table(dated_ticks(messages), spec, per_slot)]

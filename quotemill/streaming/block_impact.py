@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.numbers import percent_change
-from quotemill.functions.times import MINUTE_MS, SECOND_MS, floor_to
+from quotemill.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, floor_to
 from quotemill.operators.messages import accepted_ticks, arrived_within, decode_messages
 from quotemill.scaling.joins import look_up
-from quotemill.storage.table import Batch, TableSpec
+from quotemill.session import run_together
+from quotemill.storage.table import Batch, NewestPiece, TableSpec
 from quotemill.streaming.recent import by_hour_of_ms, read_between
 from quotemill.streaming.runner import StreamRunner
+from quotemill.streaming.timely import side_output
 
-_BLOCK = ("ts", "msg_id", "position", "ticker", "price", "volume")
+_BLOCK_KEY = ("ts", "msg_id", "position")
+_BLOCK = (*_BLOCK_KEY, "ticker", "price", "volume")
 
 TRADED_MOMENTS = TableSpec(
     "realtime.traded_moments",
@@ -23,9 +26,11 @@ BLOCK_IMPACT = TableSpec(
     "realtime.block_impact",
     "ts bigint, msg_id bigint, position int, ticker string, price double, volume bigint, "
     "follower_count bigint, impact_pct double",
-    key=("ts", "msg_id", "position"),
+    key=_BLOCK_KEY,
     partition_by=by_hour_of_ms("ts"),
+    fold=NewestPiece(_BLOCK_KEY),
 )
+UNMATCHED_TICKS = side_output("realtime.unmatched_ticks")
 
 
 def start_block_impact(
@@ -37,26 +42,46 @@ def start_block_impact(
 ) -> list[StreamingQuery]:
     """Keep every block trade with the mean price of its ticker's trades in the next seconds.
 
-    A block is stored as soon as it arrives and revised whenever a batch brings trades near it.
-    Ticks over ``tolerance_ms`` from their arrival are left out, so a batch reaches back that far.
+    A block is stored as soon as it arrives, and a batch writes it again only if it gained
+    followers. Ticks over ``tolerance_ms`` from their arrival are left out. Trades are remembered
+    for the current hour and the one before; ticks of a file that lags more go to
+    ``UNMATCHED_TICKS``.
     """
-    moments = runner.warehouse.table(TRADED_MOMENTS).create()
-    impacts = runner.warehouse.table(BLOCK_IMPACT).create()
+    moments, impacts, unmatched = (
+        runner.warehouse.table(spec).create()
+        for spec in (TRADED_MOMENTS, BLOCK_IMPACT, UNMATCHED_TICKS)
+    )
+
+    def revise(ticks: DataFrame, traded: DataFrame, batch: Batch) -> None:
+        first, last = ticks.agg(F.min("ts") - horizon_ms, F.max("ts")).first()
+        if last is None:
+            return
+        known = read_between(impacts, "ts", first, last)
+        known = known.selectExpr(*_BLOCK, "follower_count AS had")
+        arrived = ticks.where(F.col("volume") >= min_volume).selectExpr(*_BLOCK, "NULL AS had")
+        nearby = read_between(moments, "ts", first, last + horizon_ms).union(traded)
+        measured = measure_impact(known.union(arrived), nearby, horizon_ms)
+        impacts.upsert(measured.where("follower_count IS DISTINCT FROM had"), batch)
 
     def update(ticks: DataFrame, batch: Batch) -> None:
+        hours = [int(hour) for hour in moments.partitions()]
+        forgotten = F.col("ts") - horizon_ms < (max(hours) - 1) * HOUR_MS if hours else F.lit(False)
+        usable, aside = ticks.where(~forgotten), ticks.where(forgotten)
         totals = (F.count("*").alias("trades"), F.sum("price").alias("price_sum"))
-        moments.append(ticks.groupBy("ticker", "ts").agg(*totals), batch)
-        first, last = ticks.agg(F.min("ts") - horizon_ms, F.max("ts")).first()
-        known = read_between(impacts, "ts", first, last).select(*_BLOCK)
-        blocks = known.unionByName(ticks.where(F.col("volume") >= min_volume))
-        nearby = read_between(moments, "ts", first, last + horizon_ms)
-        impacts.upsert(measure_impact(blocks, nearby, horizon_ms), batch)
+        traded = usable.groupBy("ticker", "ts").agg(*totals)
+        run_together(
+            runner.warehouse.spark,
+            lambda: revise(usable, traded, batch),
+            lambda: unmatched.append(aside.withColumn("reason", F.lit("behind_watermark")), batch),
+        )
+        # Written last: a batch that is replayed must not find its own trades here.
+        moments.append(traded, batch, [str(hour) for hour in hours if hour < max(hours) - 1])
 
     ticks = (
         accepted_ticks(decode_messages(messages))
         .where((F.col("price") > 0) & arrived_within(tolerance_ms))
         .withColumn("position", F.zeroifnull("position"))
-        .select(*_BLOCK)
+        .select(*_BLOCK, "received_at")
     )
     return [runner.for_each_batch(ticks, BLOCK_IMPACT.name, update)]
 

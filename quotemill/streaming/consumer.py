@@ -18,12 +18,13 @@ from quotemill.operators.messages import (
     decode_messages,
     message_order,
     refused_messages,
+    refusing_undatable,
     with_trigger,
     without_accepted_payloads,
 )
 from quotemill.operators.quotes import advance_quotes
 from quotemill.schemas import TICK_MESSAGES
-from quotemill.session import run_together
+from quotemill.session import cached, run_together
 from quotemill.storage.table import Batch, TableSpec
 from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES
 from quotemill.streaming.runner import StreamRunner
@@ -76,13 +77,14 @@ def start_consumer(
                 advance_quotes(quotes.read(), ticks, run_stamp()), batch
             ),
         }
-        touched, *_ = run_together(
-            warehouse.spark,
-            pieces.agg(F.count_distinct("ticker"), F.count("*")).first,
-            lambda: refused.append(refused_messages(decoded), batch),
-            *(writes[spec] for spec in outputs),
-        )
+        with cached(pieces):
+            touched, *_ = run_together(
+                warehouse.spark,
+                pieces.agg(F.count_distinct("ticker"), F.count("*")).first,
+                lambda: refused.append(refused_messages(decoded), batch),
+                *(writes[spec] for spec in outputs),
+            )
         report(BatchReport(batch.number, *touched))
 
-    decoded = without_accepted_payloads(decode_messages(messages))
+    decoded = without_accepted_payloads(refusing_undatable(decode_messages(messages)))
     return [runner.for_each_batch(decoded, "consumer", merge)]

@@ -4,20 +4,17 @@ Closes and watchlists are taken as they are when a stream starts. Restart it aft
 load to pick up new ones; it resumes where it stopped.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.numbers import percent_change
 from quotemill.functions.times import ms_to_date, ms_to_time
-from quotemill.operators.messages import accepted_ticks, decode_messages, message_order
-from quotemill.operators.quotes import close_spans, with_prior_close
+from quotemill.operators.messages import dated_ticks, message_order
+from quotemill.operators.quotes import PriorCloses
 from quotemill.scaling.joins import look_up
 from quotemill.schemas import BAR_KEY
-from quotemill.storage.scratch import scratch_table
-from quotemill.storage.table import Batch, TableSpec
+from quotemill.storage.table import Batch, NewestPiece, TableSpec
 from quotemill.streaming.runner import StreamRunner
 
 PRICE_ALERTS = TableSpec(
@@ -36,29 +33,10 @@ BASKET_MOVES = TableSpec(
     "realtime.basket_moves",
     "list_id bigint, members_quoted bigint, move_pct double, quote_ts timestamp_ntz",
     key=("list_id",),
+    fold=NewestPiece(("list_id",)),
 )
 
 
-class PriorCloses:
-    """The positive daily closes that live ticks are measured from.
-
-    The price history is read for the first batch, and again only for a tick of an earlier day.
-    """
-
-    def __init__(self, prices: DataFrame):
-        self._prices = prices
-        self._spans: DataFrame | None = None
-        self._first_day = date.max
-
-    def of(self, ticks: DataFrame) -> DataFrame:
-        """Return ``prior_close`` for each ``ticker`` and ``trade_date`` of the ticks."""
-        (first_day,) = ticks.agg(F.min("trade_date")).first()
-        if self._spans is None or first_day < self._first_day:
-            spans = close_spans(self._prices, first_day).where("prior_close > 0")
-            self._spans, self._first_day = scratch_table(spans), first_day
-        return with_prior_close(ticks.select(*BAR_KEY).distinct(), self._spans)
-
-
 def start_price_alerts(
     messages: DataFrame, runner: StreamRunner, closes: PriorCloses, threshold_pct: float = 2.0
 ) -> list[StreamingQuery]:
@@ -67,8 +45,9 @@ def start_price_alerts(
 
     def raise_alerts(ticks: DataFrame, batch: Batch) -> None:
         alert = F.struct("msg_id", "price", "prior_close", "move_pct")
+        prior_closes = closes.add_to(ticks.select(*BAR_KEY).distinct())
         earliest = (
-            _with_move(ticks, closes.of(ticks))
+            _with_move(look_up(ticks, prior_closes, BAR_KEY))
             .where(F.abs("move_pct") > threshold_pct)
             .withColumn("direction", F.when(F.col("move_pct") > 0, "up").otherwise("down"))
             .groupBy(*PRICE_ALERTS.key)
@@ -78,7 +57,7 @@ def start_price_alerts(
         raised = alerts.read(alerts.partitions_of(ticks))
         alerts.append(earliest.join(raised, list(PRICE_ALERTS.key), "anti"), batch)
 
-    return [runner.for_each_batch(_dated_ticks(messages), PRICE_ALERTS.name, raise_alerts)]
+    return [runner.for_each_batch(_priced_ticks(messages), PRICE_ALERTS.name, raise_alerts)]
 
 
 def start_basket_moves(
@@ -93,31 +72,31 @@ def start_basket_moves(
     baskets = runner.warehouse.table(BASKET_MOVES).create()
 
     def update(ticks: DataFrame, batch: Batch) -> None:
-        stored = tickers.read()
-        traded = _with_move(_latest_per_ticker(ticks), closes.of(ticks)).select(*stored.columns)
-        tickers.replace(_latest_per_ticker(stored.union(traded)), batch)
-
-        touched = look_up(members, ticks.select("ticker").distinct(), ["ticker"], "semi")
-        affected = look_up(members, touched.select("list_id").distinct(), ["list_id"], "semi")
-        marked = look_up(affected, tickers.read().where("move_pct IS NOT NULL"), ["ticker"])
-        rows = marked.groupBy("list_id").agg(
+        stored, traded = tickers.read(), _latest_per_ticker(ticks)
+        moved = _with_move(closes.add_to(traded)).select(*stored.columns)
+        tickers.replace(_latest_per_ticker(stored.union(moved)), batch)
+
+        moves = tickers.read().join(traded.selectExpr("ticker", "true AS traded"), "ticker", "left")
+        marked = look_up(members, moves, ["ticker"], "inner").groupBy("list_id")
+        rows = marked.agg(
             F.count("move_pct").alias("members_quoted"),
             F.avg("move_pct").alias("move_pct"),
-            ms_to_time(F.max("ts")).alias("quote_ts"),
+            ms_to_time(F.max(F.when(F.isnotnull("move_pct"), F.col("ts")))).alias("quote_ts"),
+            F.bool_or("traded").alias("affected"),
         )
-        baskets.upsert(rows, batch)
+        baskets.upsert(rows.where("affected"), batch)
 
-    return [runner.for_each_batch(_dated_ticks(messages), BASKET_MOVES.name, update)]
+    return [runner.for_each_batch(_priced_ticks(messages), BASKET_MOVES.name, update)]
 
 
-def _dated_ticks(messages: DataFrame) -> DataFrame:
-    ticks = accepted_ticks(decode_messages(messages)).where("price > 0")
+def _priced_ticks(messages: DataFrame) -> DataFrame:
+    ticks = dated_ticks(messages).where("price > 0")
     return ticks.withColumn("trade_date", ms_to_date("ts"))
 
 
-def _with_move(ticks: DataFrame, prior_closes: DataFrame) -> DataFrame:
-    move = percent_change("price", "prior_close")
-    return look_up(ticks, prior_closes, BAR_KEY).withColumn("move_pct", move)
+def _with_move(ticks: DataFrame) -> DataFrame:
+    move = F.when(F.col("prior_close") > 0, percent_change("price", "prior_close"))
+    return ticks.withColumn("move_pct", move)
 
 
 def _latest_per_ticker(ticks: DataFrame) -> DataFrame:

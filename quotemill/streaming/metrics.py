@@ -45,7 +45,7 @@ def start_trigger_metrics(messages: DataFrame, runner: StreamRunner) -> list[Str
         "trigger",
         "ticker",
         floor_to("ts", MINUTE_MS).alias("minute"),
-        (time_to_ms("received_at") - F.col("ts")).alias("delay_ms"),
+        F.try_subtract(time_to_ms("received_at"), "ts").alias("delay_ms"),
     )
     return [runner.for_each_batch(decoded, TRIGGER_METRICS.name, update)]
 

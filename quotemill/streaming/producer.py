@@ -10,9 +10,18 @@ from quotemill.streaming.runner import StreamRunner
 REFUSED_FRAMES = "realtime.refused_frames"
 
 
-def start_producer(frames: DataFrame, runner: StreamRunner, topic: Topic) -> list[StreamingQuery]:
-    """Publish one keyed message per trade, and set malformed frames and trades aside."""
+def start_producer(
+    frames: DataFrame, runner: StreamRunner, topic: Topic, subscriptions: DataFrame | None = None
+) -> list[StreamingQuery]:
+    """Publish one keyed message per trade, and set malformed frames and trades aside.
+
+    Args:
+        subscriptions: If given, publish only trades whose symbol is exactly a ``ticker`` in it.
+    """
+    ticks = tick_messages(frames)
+    if subscriptions is not None:
+        ticks = ticks.join(subscriptions, ticks["msg_key"] == subscriptions["ticker"], "semi")
     return [
-        runner.start(topic.writer(tick_messages(frames)), "producer"),
+        runner.start(topic.writer(ticks), "producer"),
         runner.append_to_folder(refused_frames(frames), REFUSED_FRAMES),
     ]

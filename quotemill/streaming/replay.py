@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.times import time_to_ms
+from quotemill.operators.messages import with_trigger
+from quotemill.session import run_together
+from quotemill.storage.files import Folder
 from quotemill.storage.scratch import temporary_folder
 from quotemill.streaming.runner import StreamRunner, wait_for
 
@@ -30,21 +32,11 @@ def delivered_streams(
         deliveries: The number of spans; by default, enough for each to make a moderate batch.
     """
     spark = log.sparkSession
-    timed = log.withColumn("arrival", time_to_ms("received_at"))
-    rows, first, last = timed.selectExpr(
-        "count(*)", "zeroifnull(min(arrival))", "zeroifnull(max(arrival))"
-    ).first()
-    capacity = spark.sparkContext.defaultParallelism * _ROWS_PER_CORE
-    deliveries = deliveries or max(_MIN_DELIVERIES, math.ceil(rows / capacity))
-    start = first - first % trigger_ms
-    span = math.ceil((last + 1 - start) / deliveries / trigger_ms) * trigger_ms
-
-    delivery = F.expr(f"(arrival - {start}) div {span}").alias("delivery")
     with temporary_folder(spark, "replay") as folder:
-        timed.select(*log.columns, delivery).write.partitionBy("delivery").parquet(folder)
-        for newest in range((last - start) // span + 1):
-            so_far = ",".join(map(str, range(newest + 1)))
-            yield spark.readStream.schema(log.schema).parquet(f"{folder}/delivery={{{so_far}}}")
+        spans = _write_spans(log, folder, trigger_ms, deliveries)
+        for count in range(1, max(len(spans), 1) + 1):
+            so_far = ",".join(spans[:count]) or "none"
+            yield spark.readStream.schema(log.schema).parquet(f"{folder}/{{{so_far}}}")
 
 
 def replay_through(
@@ -55,3 +47,38 @@ def replay_through(
         raise ValueError("a replay needs a runner that drains")
     for stream in delivered_streams(log, runner.trigger_ms, deliveries):
         wait_for(job(stream, runner))
+
+
+def replay_nonstop(
+    job: StreamJob,
+    log: DataFrame,
+    runner: StreamRunner,
+    meanwhile: Callable[[], None],
+    deliveries: int | None = None,
+) -> None:
+    """Run a job over a recorded log without a stop; ``meanwhile`` runs beside each delivery."""
+    spark = log.sparkSession
+    with temporary_folder(spark, "replay") as path:
+        spans, folder = _write_spans(log, path, runner.trigger_ms, deliveries), Folder(spark, path)
+        streams = job(spark.readStream.schema(log.schema).parquet(f"{path}/shown-*"), runner)
+        try:
+            for number, span in enumerate(spans):
+                folder.move(span, f"shown-{number}")
+                run_together(spark, meanwhile, *(stream.processAllAvailable for stream in streams))
+        finally:
+            for stream in streams:
+                stream.stop()
+
+
+def _write_spans(log: DataFrame, folder: str, trigger_ms: int, deliveries: int | None) -> list[str]:
+    """Copy a log into subfolders of whole triggers and about equal size; return them in order."""
+    spark, timed = log.sparkSession, with_trigger(log, trigger_ms)
+    capacity = spark.sparkContext.defaultParallelism * _ROWS_PER_CORE
+    deliveries = deliveries or max(_MIN_DELIVERIES, math.ceil(log.count() / capacity))
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = timed.agg(F.percentile_approx("trigger", shares)).first()[0] or []
+    passed = F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end < F.col("trigger"))
+    delivery = F.size(passed).alias("delivery")
+    timed.select(*log.columns, delivery).write.partitionBy("delivery").parquet(folder)
+    spans = [name for name in Folder(spark, folder).names() if name.startswith("delivery=")]
+    return sorted(spans, key=lambda name: int(name.partition("=")[2]))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quotemill.functions.times import SECOND_MS
+from quotemill.session import cached
 from quotemill.storage.files import Folder
 from quotemill.storage.table import Batch, TableSpec
 from quotemill.storage.warehouse import Warehouse
@@ -27,11 +28,13 @@ class StreamRunner:
     Attributes:
         trigger_seconds: The interval between micro-batches.
         drain: Handle what has arrived and then stop, instead of running for ever.
+        paced: Wait out the interval; if not, a batch starts as soon as there is input.
     """
 
     warehouse: Warehouse
     trigger_seconds: int = DEFAULT_TRIGGER_SECONDS
     drain: bool = False
+    paced: bool = True
 
     @property
     def trigger_ms(self) -> int:
@@ -42,7 +45,7 @@ class StreamRunner:
         """Start a writer, saving its progress under ``name``."""
         if self.drain:
             writer = writer.trigger(availableNow=True)
-        else:
+        elif self.paced:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         return writer.option("checkpointLocation", self._progress_folder(name)).start()
 
@@ -56,7 +59,6 @@ class StreamRunner:
         rows: DataFrame,
         spec: TableSpec,
         reduce_batch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        output_mode: str = "append",
     ) -> StreamingQuery:
         """Append what ``reduce_batch`` makes of every micro-batch, exactly once, to a table."""
         table = self.warehouse.table(spec).create()
@@ -64,23 +66,34 @@ class StreamRunner:
         def append(batch_rows: DataFrame, batch: Batch) -> None:
             table.append(reduce_batch(batch_rows), batch)
 
-        return self._start_batches(rows.writeStream.outputMode(output_mode), spec.name, append)
+        return self._start_batches(rows.writeStream, spec.name, append)
 
-    def for_each_batch(self, rows: DataFrame, name: str, handle: BatchHandler) -> StreamingQuery:
+    def for_each_batch(
+        self, rows: DataFrame, name: str, handle: BatchHandler, output_mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``handle`` with every non-empty micro-batch, which is computed only once.
 
         A batch may be handed over again after a failure. Tables recognise it by its ``Batch``.
         """
 
         def handle_cached(batch_rows: DataFrame, batch: Batch) -> None:
-            batch_rows.persist()
-            try:
+            with cached(batch_rows):
                 if batch_rows.count():
                     handle(batch_rows, batch)
-            finally:
-                batch_rows.unpersist()
 
-        return self._start_batches(rows.writeStream, name, handle_cached)
+        return self._start_batches(rows.writeStream.outputMode(output_mode), name, handle_cached)
+
+    def late_limit_ms(self, name: str, batch: Batch) -> int:
+        """Return the event time up to which Spark drops a batch's rows as late.
+
+        That is the watermark of the batch before, as the stream's saved progress records it. Before
+        the first batch it is the epoch.
+        """
+        if not batch.number:
+            return 0
+        progress = Folder(self.warehouse.spark, self._progress_folder(name))
+        _, settings, *_ = progress.read_text(f"offsets/{batch.number - 1}").splitlines()
+        return json.loads(settings)["batchWatermarkMs"]
 
     def _start_batches(
         self, writer: DataStreamWriter, name: str, handle: BatchHandler

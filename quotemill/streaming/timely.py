@@ -1,15 +1,16 @@
-"""Streams that bound their state by ignoring ticks whose trade time is far from their arrival.
+"""Streams that bound their state by setting aside ticks that come too late to count.
 
 With trade times within a tolerance of arrival, and arrivals in order, no tick can be more than
-twice the tolerance behind the newest. That makes a watermark exact: it never drops a timely tick.
-The others go to a side output.
+twice the tolerance behind the newest, so a watermark drops no timely tick. But a file or a Kafka
+partition can lag. Every tick is therefore either used or written to a side output: as ``untimely``
+if it is far from its arrival, and as ``behind_watermark`` if the stream had moved on.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.times import MINUTE_MS, ms_to_time
+from quotemill.functions.times import MINUTE_MS, floor_to, ms_to_time
 from quotemill.operators.candles import traded_prices
 from quotemill.operators.messages import (
     TICK_FIELDS,
@@ -18,35 +19,41 @@ from quotemill.operators.messages import (
     decode_messages,
     message_order,
 )
-from quotemill.storage.table import TableSpec
+from quotemill.schemas import CANDLES
+from quotemill.session import run_together
+from quotemill.storage.table import Batch, TableSpec
+from quotemill.storage.warehouse import by_hour
 from quotemill.streaming.recent import by_hour_of_ms
 from quotemill.streaming.runner import StreamRunner
 
-CLOSED_CANDLES = "realtime.closed_candles"
-UNTIMELY_TICKS = "realtime.untimely_ticks"
-DISTINCT_TICKS = TableSpec(
-    "realtime.distinct_ticks",
-    "msg_id bigint, ticker string, price double, volume bigint, ts bigint",
-    partition_by=by_hour_of_ms("ts"),
-)
-UNCHECKED_TICKS = "realtime.unchecked_ticks"
+_TICK = "msg_id bigint, ticker string, price double, volume bigint, ts bigint"
+
+
+def side_output(name: str) -> TableSpec:
+    """Describe a table of the ticks that a stream could not use, each with its ``reason``."""
+    schema = f"{_TICK}, position int, received_at timestamp_ntz, reason string"
+    return TableSpec(name, schema, partition_by="date(received_at)")
+
+
+CLOSED_CANDLES = TableSpec("realtime.closed_candles", CANDLES, partition_by=by_hour("minute_ts"))
+UNTIMELY_TICKS = side_output("realtime.untimely_ticks")
+DISTINCT_TICKS = TableSpec("realtime.distinct_ticks", _TICK, partition_by=by_hour_of_ms("ts"))
+UNCHECKED_TICKS = side_output("realtime.unchecked_ticks")
 
 
 def start_closed_candles(
     messages: DataFrame, runner: StreamRunner, tolerance_ms: int = MINUTE_MS
 ) -> list[StreamingQuery]:
     """Append each minute candle once, in trade order, as soon as no timely tick can change it."""
-    ticks, timely = accepted_ticks(decode_messages(messages)), arrived_within(tolerance_ms)
+    ticks = _timed_ticks(messages, tolerance_ms)
     candles = (
-        _watermarked(ticks.where(timely), 2 * tolerance_ms)
+        _watermarked(ticks, 2 * tolerance_ms)
         .groupBy("ticker", F.window("event_time", "1 minute").alias("minute_ts"))
         .agg(*traded_prices(message_order("ts")), F.count("*").cast("int").alias("tick_count"))
         .withColumn("minute_ts", ms_to_time(F.unix_millis("minute_ts.start")))
     )
-    return [
-        runner.append_to_folder(candles, CLOSED_CANDLES),
-        runner.append_to_folder(ticks.where(~timely), UNTIMELY_TICKS),
-    ]
+    minute_end = floor_to("ts", MINUTE_MS) + MINUTE_MS
+    return _start(runner, candles, CLOSED_CANDLES, ticks, UNTIMELY_TICKS, minute_end, "append")
 
 
 def start_tick_dedup(
@@ -57,10 +64,10 @@ def start_tick_dedup(
     ``dropDuplicates`` would keep an arbitrary copy within a batch. An aggregate finds the first,
     and is passed on only while all the copies it has seen came in one batch: the current one.
     """
-    ticks, timely = accepted_ticks(decode_messages(messages)), arrived_within(tolerance_ms)
+    ticks = _timed_ticks(messages, tolerance_ms)
     # A tick exactly on the watermark would count as late.
-    first_arrivals = (
-        _watermarked(ticks.where(timely), 2 * tolerance_ms + 1)
+    firsts = (
+        _watermarked(ticks, 2 * tolerance_ms + 1)
         .withColumns({"volume": F.zeroifnull("volume"), "batch_time": F.current_timestamp()})
         .groupBy("event_time", *TICK_FIELDS)
         .agg(
@@ -69,12 +76,44 @@ def start_tick_dedup(
         )
         .where("is_new")
     )
-    return [
-        runner.append_to_table(first_arrivals, DISTINCT_TICKS, output_mode="update"),
-        runner.append_to_folder(ticks.where(~timely), UNCHECKED_TICKS),
-    ]
+    return _start(runner, firsts, DISTINCT_TICKS, ticks, UNCHECKED_TICKS, F.col("ts"), "update")
+
+
+def _start(
+    runner: StreamRunner,
+    results: DataFrame,
+    result_spec: TableSpec,
+    ticks: DataFrame,
+    side_spec: TableSpec,
+    deadline: Column,
+    output_mode: str,
+) -> list[StreamingQuery]:
+    """Store results and unused ticks from one stream, so that both go by the same watermark.
+
+    Args:
+        deadline: The watermark, in epoch milliseconds, from which a tick is late for ``results``.
+    """
+    stored, aside = (runner.warehouse.table(spec).create() for spec in (result_spec, side_spec))
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        late = deadline <= runner.late_limit_ms(result_spec.name, batch)
+        reason = F.when(~F.col("timely"), "untimely").when(late, "behind_watermark")
+        unused = rows.where("timely IS NOT NULL").withColumn("reason", reason)
+        run_together(
+            runner.warehouse.spark,
+            lambda: stored.append(rows.where("timely IS NULL"), batch),
+            lambda: aside.append(unused.where("reason IS NOT NULL"), batch),
+        )
+
+    both = results.unionByName(ticks, allowMissingColumns=True)
+    return [runner.for_each_batch(both, result_spec.name, store, output_mode)]
+
+
+def _timed_ticks(messages: DataFrame, tolerance_ms: int) -> DataFrame:
+    ticks = accepted_ticks(decode_messages(messages))
+    return ticks.withColumn("timely", arrived_within(tolerance_ms))
 
 
 def _watermarked(ticks: DataFrame, delay_ms: int) -> DataFrame:
-    timed = ticks.withColumn("event_time", F.timestamp_millis("ts"))
+    timed = ticks.where("timely").withColumn("event_time", F.timestamp_millis("ts"))
     return timed.withWatermark("event_time", f"{delay_ms} milliseconds")

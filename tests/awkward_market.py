@@ -7,6 +7,7 @@ midnight, arrival times have microseconds, ids need 64 bits, and tickers include
 import json
 import random
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -147,6 +148,9 @@ def _trades(draw: random.Random, count: int) -> list[tuple]:
         delay = _mostly(draw, draw.choice([0, 0, 0, 2]), -60, 30, 60, 61, 600, 601, 90_000)
         arrival = at(clock) + timedelta(microseconds=draw.choice([0, 0, 400, 999]))
         trades.append((ticker, price, volume, ms(clock - delay), arrival))
+    # Two feeds that count in microseconds and in nanoseconds.
+    for place, scale in product(range(3), (1_000, 1_000_000)):
+        trades.insert(place, ("BBB", 51.0, 100, ms(place) * scale, trades[0][-1]))
     return trades
 
 

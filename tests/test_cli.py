@@ -7,7 +7,18 @@ from quotemill.plans import dashboard, history, tick_archive
 from quotemill.schemas import WATCHLISTS
 from quotemill.storage.warehouse import STOCK_PRICES
 from quotemill.streaming import marking
-from tests.building import bars, day, downloads, feed, frame, ms, ticks, trade_frame
+from tests.building import (
+    bars,
+    day,
+    downloads,
+    feed,
+    frame,
+    messages,
+    ms,
+    tick_json,
+    ticks,
+    trade_frame,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -54,7 +65,7 @@ def test_the_maintenance_commands(run, warehouse, tmp_path):
     run(f"ingest-wide {here} --input {tmp_path}/wide.csv --tickers aaa,bbb")
     run(f"resume {here}")
     run(f"analytics {here}")
-    run(f"backfill {here} --input {tmp_path}/ticks --day 2026-06-08")
+    run(f"backfill {here} --ticks {tmp_path}/ticks --day 2026-06-08")
 
     assert warehouse.table(STOCK_PRICES).read().count() == 1
     assert warehouse.table(tick_archive.BACKFILLED_CANDLES).read().count() == 1
@@ -85,3 +96,32 @@ def test_unfit_data_ends_a_command_with_a_message(run, warehouse, tmp_path):
     (tmp_path / "long.csv").write_text("Ticker,Date\nAAA,2026-01-05\n")
     with pytest.raises(SystemExit, match="lacks the columns close, volume"):
         run(f"nightly --warehouse {warehouse.root} --input {tmp_path}/long.csv --format csv")
+
+
+def test_from_the_topic_through_the_archive_to_the_dashboard(run, warehouse, tmp_path):
+    here = f"--warehouse {warehouse.root}"
+    trades = [(n, tick_json("AAA", 0, n + 2)) for n in range(3)]
+    ticks(("AAA", 0, 1.0, 1)).write.parquet(f"{tmp_path}/ticks")
+    messages(*trades[:2]).write.parquet(f"{tmp_path}/earlier")
+    messages(*trades[1:], (9, "junk"), first_id=1).write.parquet(f"{tmp_path}/later")
+
+    run(f"init {here}")
+    run(f"import-ticks {here} --input {tmp_path}/ticks")
+    for topic in ("earlier", "later", "later"):
+        run(f"archive {here} --topic {tmp_path}/{topic}")
+    run(f"consume {here} --topic {tmp_path}/later --drain")
+    run(f"backfill {here}")
+    run(f"dashboard {here}")
+    run(f"chart AAA {here}")
+    run(f"unused {here}")
+
+    charts = warehouse.table(dashboard.INTRADAY_CHARTS).read()
+    assert_same_rows(charts["open", "close", "tick_count"], [(1.0, 4.0, 4)])
+
+
+def test_the_producer_publishes_only_the_listed_tickers(spark, run, warehouse, tmp_path):
+    trades = [{"s": symbol, "p": 1, "t": 7} for symbol in ("AAA", "aaa", "BBB")]
+    feed((0, trade_frame(*trades))).write.parquet(f"{tmp_path}/feed")
+    places = f"--warehouse {warehouse.root} --source {tmp_path}/feed --topic {tmp_path}/topic"
+    run(f"produce {places} --only aaa,AAA,ccc --drain")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/topic").select("msg_key"), [("AAA",)])

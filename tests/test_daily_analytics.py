@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import bar_checks, baskets, crossovers, indicators, market, reports, risk
 from quotemill.operators.bars import yearly_range
+from quotemill.operators.quotes import PriorCloses
 from quotemill.plans import analytics, dashboard
 from quotemill.schemas import CANDLES, QUOTES, WATCHLISTS
+from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES
 from tests.building import at, bars, day, frame
 from tests.comparing import assert_same_rows
 
@@ -100,11 +102,62 @@ def test_a_dashboard_refresh_replaces_all_and_bears_empty_live_tables(warehouse)
 def test_a_live_refresh_brings_new_prices_to_the_stored_history(warehouse):
     dashboard.refresh_dashboard(warehouse, bars(AAA=[1, 2]), frame(QUOTES), frame(CANDLES))
     candles = frame(CANDLES, [("AAA", at(60), 3.0, 3.0, 3.0, 3.0, 1), ("AAA", at(0))])
-    dashboard.refresh_live(warehouse, frame(QUOTES, [("AAA", 3.0)]), candles)
+    warehouse.table(MINUTE_CANDLES).replace(candles)
+    warehouse.table(LIVE_QUOTES).replace(frame(QUOTES, [("AAA", 3.0)]))
+    dashboard.refresh_live(warehouse)
     headlines = warehouse.table(dashboard.HEADLINES).read()
     assert_same_rows(headlines["last_close", "live_price", "intraday_closes"], [(2, 3, [None, 3])])
 
 
+def minutes(ticker, numbers, close=1.0):
+    return frame(
+        CANDLES, [(ticker, at(60 * number), 1.0, 1.0, 1.0, close, 1) for number in numbers]
+    )
+
+
+def test_a_live_refresh_reads_only_changed_hours_and_equals_a_full_one(warehouse, monkeypatch):
+    warehouse.create()
+    live, charts = warehouse.table(MINUTE_CANDLES), warehouse.table(dashboard.INTRADAY_CHARTS)
+    live.replace(minutes("QUIET", range(70)).union(minutes("BUSY", range(200))))
+    dashboard.refresh_dashboard(warehouse)
+    live.append(minutes("BUSY", [199, 200], close=2.0))
+    asked, read = [], live.read
+    with monkeypatch.context() as patch:
+        patch.setattr(live, "read", lambda hours: asked.append(len(hours)) or read(hours))
+        dashboard.refresh_live(warehouse)
+        dashboard.refresh_live(warehouse)
+    refreshed = charts.read()
+    dashboard.rebuild_intraday_charts(warehouse)
+    assert asked == [1, 0] and refreshed.count() == 120
+    assert_same_rows(refreshed, charts.read())
+
+
+def test_a_poll_reads_one_ticker_from_as_few_hours_as_it_must(warehouse, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    live = warehouse.table(MINUTE_CANDLES).create()
+    assert dashboard.poll_chart(warehouse, "BUSY").isEmpty()
+    live.replace(minutes("O'K", range(3)).union(minutes("BUSY", range(600))))
+    live.append(minutes("BUSY", [599], close=2.0))
+    assert_same_rows(
+        dashboard.poll_chart(warehouse, "O'K"), [(at(60 * n), n + 1, 1) for n in range(3)]
+    )
+
+    busy = dashboard.poll_chart(warehouse, "BUSY")
+    busy.explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert scans and all("EqualTo(ticker,BUSY)" in scan for scan in scans)
+    assert len(busy.inputFiles()) == 3
+    assert_same_rows(busy.where("position = 60"), [(at(60 * 599), 60, 2.0)])
+
+
+def test_one_ancient_day_is_looked_up_for_its_own_ticker_alone(spark):
+    closes = PriorCloses(bars(**{f"T{number}": range(1, 51) for number in range(20)}))
+    days = [(f"T{number}", day(99 if number else 1)) for number in range(20)]
+    found = closes.add_to(frame("ticker string, trade_date date", days))
+    assert_same_rows(found.select("prior_close"), [(1.0,)] + [(50.0,)] * 19)
+    assert spark.read.parquet(*found.inputFiles()).count() == 20 + 1
+
+
 def test_a_drawdown_runs_from_the_latest_peak_to_the_earliest_trough():
     assert_same_rows(
         risk.max_drawdown(bars(BACK=[10, 10, 5, 5, 10, 5], DOWN=[4, 0, 3], UP=[1, 1, 2])),

@@ -86,7 +86,7 @@ def test_epoch_milliseconds_mean_utc():
     moments = {
         -1: datetime(1969, 12, 31, 23, 59, 59, 999_000),
         1_772_937_000_000: datetime(2026, 3, 8, 2, 30),
-        times.LATEST_MS: datetime(9999, 12, 31, 23, 59, 59, 999_000),
+        253_402_300_799_999: datetime(9999, 12, 31, 23, 59, 59, 999_000),
     }
     check_cases(times.ms_to_time("value"), "bigint", moments)
     check_cases(times.ms_to_date("value"), "bigint", {n: at.date() for n, at in moments.items()})

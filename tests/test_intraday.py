@@ -52,6 +52,18 @@ def test_compacting_the_candle_log_twice_equals_once(warehouse):
         )
 
 
+def test_compacting_the_candle_log_leaves_folded_hours_alone(warehouse):
+    log = warehouse.table(tick_archive.CANDLE_LOG)
+    topic = messages(*((n, tick_json("AAA", n, 1.0)) for n in (0, 5, 7_200, 7_205)))
+    tick_archive.rebuild_candle_log(warehouse, topic, 5_000)
+    tick_archive.compact_candle_log(warehouse)
+    folded = log.read(log.partitions()[:1]).inputFiles()
+    log.append(frame(log.spec.schema, [("AAA", at(9_000), at(9_000), 1, 1, 1, 1, 1, False)]))
+    tick_archive.compact_candle_log(warehouse)
+    assert log.read(log.partitions()[:1]).inputFiles() == folded
+    assert_same_rows(log.read().select("tick_count"), [(2,), (2,), (1,)])
+
+
 def test_a_late_tick_does_not_displace_the_latest():
     archive = ticks(("AAA", 9, 1.0, 5), ("AAA", 9, 2.0, None), ("AAA", 8, 3.0, 5))
     assert_same_rows(quotes.latest_ticks(archive), [("AAA", 1, 2.0, 0, at(9))])

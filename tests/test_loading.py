@@ -3,11 +3,11 @@
 import pytest
 
 from quotemill.errors import ConstraintError, EmptyInputError
-from quotemill.operators import cleaning, revisions
-from quotemill.plans import history, ingest, nightly
+from quotemill.operators import cleaning, indicators, revisions
+from quotemill.plans import analytics, catalog, history, ingest, nightly
 from quotemill.plans.analytics import TICKER_SUMMARY
 from quotemill.schemas import DAILY_BARS, DOWNLOAD_FILES
-from quotemill.storage.warehouse import STAGED_PRICES, STOCK_PRICES
+from quotemill.storage.warehouse import STAGED_PRICES, STOCK_PRICES, Warehouse
 from tests.building import at, bars, day, downloads, frame
 from tests.comparing import assert_same_rows
 
@@ -120,7 +120,7 @@ def test_later_wide_files_win_and_the_rest_is_set_aside(warehouse):
         warehouse.table(spec).read()
         for spec in (ingest.MISSING_TICKERS, ingest.REFUSED_FILES, ingest.INVALID_LINES)
     )
-    assert_same_rows(missing, [(2, "BBB", False), (3, "AAA", True)])
+    assert_same_rows(missing.drop("fetched_at"), [(2, "BBB", False), (3, "AAA", True)])
     assert_same_rows(refused.select("file_id", "reason"), [(3, "nothing_delivered")])
     assert_same_rows(invalid.select("file_id", "line_no", "reason"), [(2, 4, "no_close")])
 
@@ -142,3 +142,49 @@ def test_the_history_tells_what_was_known_when(warehouse):
         [(1, 1.0, None, day(8)), (2, 2.0, day(8), day(9)), (3, 1.0, day(9), None)],
     )
     assert_same_rows(history.closes_known_on(warehouse, day(8)), [("AAA", day(0), 2.0)])
+
+
+def test_a_load_writes_only_its_own_bars_until_its_month_is_due(spark, warehouse):
+    core = warehouse.table(STOCK_PRICES)
+    core.replace(bars(OLD=range(1, 20)))
+    stored = set(core.read().inputFiles())
+    nightly.run_nightly(warehouse, dirty_run(), day(9), 0)
+    assert spark.read.parquet(*set(core.read().inputFiles()) - stored).count() == 2
+    for close in range(4):
+        core.upsert(bars(AAA=[close]))
+    nightly.run_nightly(warehouse, dirty_run(), day(9), 0)
+    assert len(core.read().inputFiles()) == 1
+    assert_same_rows(stored_closes(warehouse).where("ticker = 'AAA'"), [("AAA", day(0), 2.5)])
+
+
+def test_a_wide_load_leaves_the_quarantine_of_other_days_alone(warehouse):
+    def load(number):
+        body = f"Ticker,AAA,AAA\nPrice,Close,Volume\n{MONDAY},1,1\n{TUESDAY},,1"
+        files = [
+            (2 * number + n, at(86_400 * number), "AAA", text) for n, text in enumerate([body, ""])
+        ]
+        ingest.ingest_wide_files(warehouse, frame(DOWNLOAD_FILES, files))
+        specs = (ingest.MISSING_TICKERS, ingest.REFUSED_FILES, ingest.INVALID_LINES)
+        return {path for spec in specs for path in warehouse.table(spec).read().inputFiles()}
+
+    assert load(0) < load(1)
+
+
+def test_the_views_show_a_later_load_to_this_session_and_to_a_new_reader(spark, warehouse):
+    warehouse.table(STOCK_PRICES).replace(bars(AAA=[1, 2]))
+    analytics.rebuild_analytics(warehouse)
+    ingest.upsert_staged(warehouse, bars(AAA=[None, 4, 2]))
+    later = catalog.read_named(
+        Warehouse(spark.newSession(), warehouse.root), "analytics.volatility"
+    )
+    for view in (spark.table("daily_returns"), later):
+        assert_same_rows(view.select("daily_return_pct"), [(None,), (300.0,), (-50.0,)])
+
+
+def test_the_nightly_job_refreshes_stored_indicators(warehouse):
+    core = warehouse.table(STOCK_PRICES)
+    core.replace(bars(AAA=[1, 2]))
+    analytics.store_indicators(warehouse, core.read())
+    nightly.run_nightly(warehouse, dirty_run(), day(9), 0)
+    stored = warehouse.table(analytics.DAILY_INDICATORS).read()
+    assert_same_rows(stored, indicators.with_indicators(core.read()).select(*stored.columns))

@@ -1,5 +1,8 @@
 """Decoding the two wire formats. All payloads, also the corrupted ones, are made up."""
 
+import json
+
+from quotemill.functions.times import LATEST_MS
 from quotemill.operators.messages import decode_messages, refused_frames, tick_messages
 from quotemill.plans import tick_archive
 from tests.building import feed, messages, tick_json, trade_frame
@@ -29,7 +32,14 @@ STATUSES = {
     '{"price": [1.5], "ticker": "A", "ts": 7}': "bad_price",
     '{"ticker": "A", "price": 1.5, "ts": 7.0}': "bad_ts",
     '{"ticker": "A", "price": 1.5, "ts": "7"}': "bad_ts",
-    '{"ticker": "A", "price": 1.5, "ts": 9000000000000000000}': "bad_ts",
+    '{"ticker": "A", "price": 1.5, "ts": 9000000000000000000}': "ok",
+    '{"ticker": "A", "price": 1.5, "ts": -9223372036854775808}': "ok",
+    '{"ticker": "A", "price": 1.5, "ts": 9223372036854775808}': "bad_ts",
+    '{"ticker": "A", "price": 1.5, "ts": 7, "volume": 1.5, "e": {"k": 1, "k": 2}}': "ok",
+    '{"ticker": {"k": 1, "k": 2}, "price": 1.5, "ts": 7}': "bad_ticker",
+    '{"ticker": "A", "price": "x", "ts": 7, "e": [1,]}': "malformed",
+    "[]": "malformed",
+    '"}': "malformed",
 }
 
 
@@ -41,7 +51,7 @@ def test_each_message_gets_its_first_fault():
 
 
 def test_the_archive_keeps_the_payloads_of_refused_messages_only(warehouse):
-    tick_archive.archive_messages(warehouse, messages((0, tick_json("A", 0, 2.0)), (0, "junk")))
+    tick_archive.store_decoded(warehouse, messages((0, tick_json("A", 0, 2.0)), (0, "junk")))
     archive = warehouse.table(tick_archive.DECODED_MESSAGES)
     assert_same_rows(archive.read(["ok"]).select("price", "payload"), [(2.0, None)])
     assert_same_rows(archive.read(["malformed"]).select("price", "payload"), [(None, "junk")])
@@ -66,8 +76,24 @@ def test_a_bad_trade_does_not_spoil_its_neighbours():
     assert_same_rows(
         refused_frames(frames).drop("received_at"),
         [
-            (0, 2, "bad_trade", '{"p":"high","s":"A","t":7}'),
+            (0, 2, "bad_trade", '{"s":"A","p":"high","t":7}'),
             (0, 3, "bad_trade", "5"),
             (4, None, "malformed_frame", "junk"),
         ],
     )
+
+
+def test_repeated_keys_and_huge_times_spoil_no_trade_and_a_quoted_trade_is_none():
+    good = '{"s":"A\\"","p":1,"t":9000000000000000000}'
+    entries = [good, '{"s":"B","p":"x","t":7,"c":1,"c":2}', json.dumps(good), "{}", "null", good]
+    frames = feed((0, '{"type":"trade","data":[%s]}' % ",".join(entries)))
+    assert_same_rows(tick_messages(frames)["position", "msg_key"], [(1, 'A"'), (6, 'A"')])
+    assert_same_rows(refused_frames(frames).select("position"), [(2,), (3,), (4,), (5,)])
+
+
+def test_every_time_that_a_timestamp_holds_becomes_one(warehouse):
+    times = {1_780_941_685_897_000: "+58405-10-17", LATEST_MS: "+294247-01-10", LATEST_MS + 1: None}
+    log = messages(*((0, GOOD.replace("7", str(ts))) for ts in times))
+    tick_archive.store_decoded(warehouse, log)
+    stored = warehouse.table(tick_archive.DECODED_MESSAGES).read(["ok"])
+    assert dict(stored.selectExpr("ts", "string(date(event_time))").collect()) == times

@@ -142,6 +142,17 @@ def test_tickers_are_nearest_to_their_own_clusters_mean(spark, data_dir):
     assert distances.min(axis=1).sum() <= 0.6 * (points.to_numpy() ** 2).sum()
 
 
+def test_a_constant_volume_plays_no_part_in_the_clusters():
+    draw = np.random.default_rng(0)
+    walks = {f"T{n}": walk(draw.normal(n % 5, 1 + n % 5 / 9, 200 + 7 * n)) for n in range(60)}
+    result = clustering.cluster_tickers(bars(**walks).withColumn("volume", F.lit(1_000))).toPandas()
+    features = result[["mean_return", "volatility"]]
+    points = (features - features.mean()) / features.std()
+    means = points.groupby(result["cluster"]).mean().to_numpy()
+    nearest = ((points.to_numpy()[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+    assert result["log_volume"].nunique() > 1 and (nearest == result["cluster"]).mean() >= 0.99
+
+
 def test_cluster_features_use_clipped_returns_and_positive_volumes(prices, returns):
     volume = F.expr("CASE WHEN ticker <> 'T03' THEN 1000 * (day(trade_date) % 2) END")
     result = clustering.cluster_tickers(prices.withColumn("volume", volume)).drop("cluster")

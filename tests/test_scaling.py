@@ -36,6 +36,16 @@ def test_a_hot_series_is_cut_into_small_consecutive_segments(skewed):
     assert all(earlier[2] < later[1] for earlier, later in zip(spans, spans[1:]))
 
 
+def test_cuts_are_placed_in_one_pass_over_stored_rows(spark, skewed, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: seen.add(1) or True, "boolean").asNondeterministic()
+    skewed.write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows").where(counted("id"))
+    segments = split_series(rows, ["key"], ["time", "id"]).rows
+    assert seen.value == 20_000
+    assert segments.where("key = 'hot'").groupBy(SEGMENT).count().where("count >= 2000").isEmpty()
+
+
 def test_running_values_cross_the_cuts(skewed):
     segmented = split_series(skewed, ["key"], ["time", "id"])
     in_order = Window.partitionBy("key").orderBy("time", "id")

@@ -6,9 +6,10 @@ from datetime import UTC, date, datetime
 import pytest
 
 from quotemill.errors import EmptyInputError, MissingColumnError
+from quotemill.operators.cleaning import clean_prices
 from quotemill.schemas import DOWNLOAD_FILES
 from quotemill.sources import price_files, topics, wide_files
-from tests.building import at, downloads, frame
+from tests.building import at, day, downloads, frame
 from tests.comparing import assert_same_rows
 
 WIDE = (
@@ -114,5 +115,47 @@ def test_kafka_records_map_to_messages_and_back():
         [(b"AAA", b"{}", 3, 17, datetime(2026, 6, 8, 14, tzinfo=UTC))],
     )
     mapped = topics.from_kafka_records(records)
-    assert_same_rows(mapped, [(17, 3, "AAA", "{}", at(0))])
+    assert_same_rows(mapped, [(17 * 65_536 + 3, None, "AAA", "{}", at(0))])
     assert_same_rows(topics.to_kafka_records(mapped), [("AAA", "{}")])
+
+
+def test_kafka_ids_differ_between_partitions_and_rise_within_one():
+    places = [(partition, offset) for offset in (0, 1, 2**40) for partition in (0, 1, 9_999)]
+    records = frame(
+        "partition int, offset bigint, key binary, value binary, timestamp timestamp", places
+    )
+    ids = [row.msg_id for row in topics.from_kafka_records(records).collect()]
+    assert ids == sorted(set(ids))
+
+
+@pytest.mark.parametrize("larger", ["old", "new"])
+@pytest.mark.parametrize(
+    ("file_format", "header", "line"),
+    [
+        ("csv", "Ticker,Date,Close,Volume\n", "AAA,2026-01-05,%d,1\n"),
+        ("json", "", '{"ticker": "AAA", "price_date": "2026-01-05", "close": %d, "volume": 1}\n'),
+    ],
+)
+def test_the_last_row_of_the_newest_file_wins(
+    spark, tmp_path, configure, file_format, header, line, larger
+):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    for written, name in enumerate(["old", "new"], start=1):
+        (tmp_path / name).write_text(header + line % 9 * 90 * (name == larger) + line % written)
+        os.utime(tmp_path / name, (written, written))
+    landed = price_files.read_price_files(spark, str(tmp_path), file_format, day(1))
+    assert_same_rows(clean_prices(landed)["run_date", "close"], [(day(1), 2.0)])
+
+
+def test_csv_files_may_differ_in_their_columns(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text("\ufeffTicker,Date,Close,Volume\r\nAAA,2026-01-05,1,10\r\n")
+    (tmp_path / "c.csv").write_text(
+        'volume,"a, note",close,open,price_date,ticker\n20,x,2,3,day,BBB'
+    )
+    landed = price_files.read_price_files(spark, str(tmp_path), "csv")
+    assert_same_rows(
+        landed["ticker", "open", "close", "volume"], [
+            ("AAA", None, "1", "10"),
+            ("BBB", "3", "2", "20"),
+        ]
+    )

@@ -1,15 +1,22 @@
 """SQL scripts on the warehouse."""
 
+from importlib.resources import files
+from pathlib import Path
+
 import pytest
 
-from quotemill.plans.sql_script import run_script
-from quotemill.storage.warehouse import STOCK_PRICES
-from tests.building import bars
+from quotemill.errors import ScriptError
+from quotemill.plans.analytics import rebuild_analytics
+from quotemill.plans.catalog import read_named
+from quotemill.plans.sql_script import run_script, run_script_file
+from quotemill.storage.warehouse import STOCK_PRICES, TICKER_SUMMARY
+from tests.building import bars, day
 from tests.comparing import assert_same_rows
 
 
 def test_statements_run_in_order_and_may_name_the_layers(warehouse):
     warehouse.table(STOCK_PRICES).replace(bars(AAA=[1, 2]))
+    rebuild_analytics(warehouse)
     script = """
         -- The day's risers.
         CREATE OR REPLACE TEMP VIEW risers AS
@@ -23,3 +30,86 @@ def test_statements_run_in_order_and_may_name_the_layers(warehouse):
 def test_a_folder_without_core_prices_is_no_warehouse(warehouse):
     with pytest.raises(FileNotFoundError):
         run_script(warehouse, "SELECT 1;")
+
+
+@pytest.fixture
+def loaded(warehouse):
+    warehouse.table(STOCK_PRICES).replace(bars(AAA=[1, 2, 3]))
+    rebuild_analytics(warehouse)
+    return warehouse
+
+
+def snapshot(warehouse):
+    return {path for path in Path(warehouse.root).rglob("*") if path.is_file()}
+
+
+def new_bar(trade_date, close):
+    values = f"'AAA', {trade_date}, NULL, NULL, NULL, {close}, NULL, NULL, NULL"
+    return f"INSERT INTO core.stock_prices VALUES ({values})"
+
+
+def test_a_script_file_builds_a_view_that_stays_current_and_a_table(loaded):
+    for _ in range(2):
+        assert run_script_file(
+            loaded, files("quotemill.plans") / "scripts/ticker_bounds.sql"
+        ) is None
+    run_script(loaded, new_bar("'2026-02-01'", 4))
+    bounds = read_named(loaded, "analytics.ticker_bounds")
+    assert_same_rows(bounds["last_date", "last_return_pct"], [(day(2), 50.0)])
+    returns = read_named(loaded, "analytics.daily_returns").where("close = 4")
+    assert_same_rows(returns.select("daily_return_pct"), [(100 / 3,)])
+
+
+def test_a_script_rebuilds_the_warehouses_own_summary(loaded):
+    script = """
+        CREATE SCHEMA IF NOT EXISTS analytics;
+        CREATE TEMP TABLE kept AS SELECT * FROM analytics.ticker_summary;
+        DROP TABLE IF EXISTS analytics.ticker_summary;
+        CREATE TABLE analytics.ticker_summary AS
+        SELECT * EXCEPT (last_close), 7 AS last_close FROM kept
+    """
+    run_script(loaded, script)
+    assert_same_rows(loaded.table(TICKER_SUMMARY).read()["ticker", "last_close"], [("AAA", 7.0)])
+    with pytest.raises(ScriptError):
+        read_named(loaded, "analytics.kept")
+
+
+def test_later_statements_see_inserted_rows(loaded):
+    script = f"""
+        CREATE TABLE notes (ticker string, note string);
+        INSERT INTO analytics.notes VALUES ('AAA', '{{it\\'s}} -- fine');
+        {new_bar("'2026-02-01'", 4)};
+        WITH noted AS (SELECT * FROM notes) /* A comment; */
+        SELECT note, max(stock_prices.close)
+        FROM noted JOIN core.stock_prices USING (ticker) GROUP BY 1
+    """
+    assert run_script(loaded, script).collect() == [("{it's} -- fine", 4.0)]
+
+
+@pytest.mark.parametrize(
+    "last",
+    [
+        "SELECT * FROM no_such_table",
+        "SELECT 1 / (close - 2) FROM core.stock_prices",
+        "INSERT INTO core.stock_prices SELECT * FROM core.stock_prices",
+        new_bar("'2026-02-01'", 5),
+        new_bar("'2026-03-01'", "NULL"),
+        new_bar("NULL", 5),
+        "INSERT OVERWRITE core.stock_prices SELECT * FROM core.stock_prices",
+        "WITH all_bars AS (FROM stock_prices) INSERT INTO stock_prices SELECT * FROM all_bars",
+        "DROP TABLE core.stock_prices",
+        "CREATE OR REPLACE TABLE realtime.live_quotes AS SELECT 1 AS one",
+        "CREATE VIEW analytics.stock_prices AS SELECT 1 AS one",
+        "INSERT INTO analytics.volatility SELECT * FROM analytics.volatility",
+        "DELETE FROM core.stock_prices",
+    ],
+)
+def test_a_script_that_fails_or_is_refused_changes_nothing(loaded, last):
+    before = snapshot(loaded)
+    script = f"""
+        CREATE TABLE copied AS SELECT * FROM core.stock_prices; DROP VIEW analytics.daily_returns;
+        DROP TABLE analytics.ticker_summary; {new_bar("'2026-02-01'", 4)}; {last}
+    """
+    with pytest.raises(ScriptError, match="statement 5 failed"):
+        run_script(loaded, script)
+    assert snapshot(loaded) == before

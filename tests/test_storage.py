@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.errors import ConstraintError
 from quotemill.storage.files import Folder
 from quotemill.storage.scratch import scratch_folder
-from quotemill.storage.table import PIECE, Batch, Table, TableSpec
+from quotemill.storage.table import PIECE, Batch, NewestPiece, Table, TableSpec
 from quotemill.storage.warehouse import KEYED_TABLES, LAYERS, STOCK_PRICES
 from tests.building import bars, frame
 from tests.comparing import assert_same_rows
@@ -45,7 +45,7 @@ def test_an_upsert_leaves_the_files_of_other_partitions_alone(table):
     assert untouched and table.read(["1"]).inputFiles() == untouched
 
 
-def test_an_interrupted_upsert_leaves_the_table_whole(table, monkeypatch):
+def test_an_interrupted_upsert_leaves_the_table_whole(spark, table, monkeypatch, tmp_path):
     def crash(*_):
         raise OSError("the machine is gone")
 
@@ -53,7 +53,7 @@ def test_an_interrupted_upsert_leaves_the_table_whole(table, monkeypatch):
     with pytest.raises(OSError):
         table.upsert(rows((2, "B")))
     assert_same_rows(table.read(), [(1, "a"), (2, "b"), (11, "c")])
-    assert table.unused_folders()
+    assert Table(spark, str(tmp_path), KEYED, retention_seconds=0).unused_folders()
 
 
 @pytest.mark.parametrize("bad", [[(5, "x"), (5, "y")], [(None, "x")], [(5, None)]])
@@ -104,17 +104,44 @@ def test_expired_versions_are_removed_only_by_their_writer(spark, tmp_path):
     assert_same_rows(table.read(), [(3, "own")])
 
 
-def test_a_write_that_another_job_overtakes_is_refused(spark, table, tmp_path):
-    def overtaken(pieces):
-        table.upsert(rows((3, "d")))
-        return pieces.drop(PIECE)
+def interrupted_by(step):
+    """Return a fold that lets another job act while its table is being read."""
+
+    def fold(pieces):
+        step()
+        return NewestPiece(KEYED.key)(pieces)
+
+    return replace(KEYED, fold=fold)
 
+
+def test_a_write_that_another_job_overtakes_is_refused(spark, table, tmp_path):
     table.upsert(rows((2, "B")))
+    overtaken = Table(spark, str(tmp_path), interrupted_by(lambda: table.upsert(rows((3, "d")))))
     with pytest.raises(FileExistsError):
-        Table(spark, str(tmp_path), replace(KEYED, fold=overtaken)).compact()
+        overtaken.upsert(rows((4, "e")))
     assert_same_rows(table.read(), [(1, "a"), (2, "B"), (3, "d"), (11, "c")])
 
 
+def test_a_compaction_and_an_append_may_overtake_each_other(spark, tmp_path):
+    table = Table(spark, str(tmp_path), replace(KEYED, fold=NewestPiece(KEYED.key)))
+    table.upsert(rows((1, "a"), (2, "a")))
+    table.upsert(rows((1, "b")))
+    Table(spark, str(tmp_path), interrupted_by(lambda: table.upsert(rows((1, "c"))))).compact()
+    assert len(table.read().inputFiles()) == 2
+    assert_same_rows(table.read(), [(1, "c"), (2, "a")])
+
+    Table(spark, str(tmp_path), interrupted_by(table.compact), max_pieces=1).append(rows((2, "d")))
+    assert len(table.read().inputFiles()) == 2
+    assert_same_rows(table.read(), [(1, "c"), (2, "d")])
+
+
+def test_superseded_folders_are_listed_only_after_their_retention(spark, table, tmp_path):
+    (first,) = tmp_path.glob("data-*")
+    table.replace(rows((1, "z")))
+    assert table.unused_folders() == []
+    assert Table(spark, str(tmp_path), KEYED, retention_seconds=0).unused_folders() == [str(first)]
+
+
 def test_a_second_writer_cannot_replace_a_published_file(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("note", "first")

@@ -7,13 +7,17 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotemill.cli import STREAM_JOBS
+from quotemill.functions.times import EARLIEST_MS, LATEST_MS
+from quotemill.operators.quotes import PriorCloses
+from quotemill.plans.dashboard import poll_chart
 from quotemill.queries import live
 from quotemill.queries.sql import sql_definition
 from quotemill.schemas import CANDLES, QUOTES
 from quotemill.sources import archive
 from quotemill.sources.topics import FolderTopic
 from quotemill.storage.files import Folder
-from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES
+from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES, STOCK_PRICES
 from quotemill.streaming import activity, block_impact, marking, metrics, timely
 from quotemill.streaming.block_impact import BLOCK_IMPACT
 from quotemill.streaming.consumer import REFUSED_MESSAGES, start_consumer
@@ -21,6 +25,7 @@ from quotemill.streaming.producer import REFUSED_FRAMES, start_producer
 from quotemill.streaming.recovery import replay_with_restart
 from quotemill.streaming.replay import replay_through
 from quotemill.streaming.runner import StreamRunner, wait_for
+from quotemill.streaming.upkeep import compacting
 from tests.awkward_market import write_empty_market
 from tests.building import at, bars, day, feed, frame, messages, ms, tick_json, trade_frame
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -145,17 +150,17 @@ def test_a_running_consumer_picks_up_what_a_later_producer_sends(spark, warehous
     assert spark.read.parquet(warehouse.path_of(REFUSED_FRAMES)).count() == 2
 
 
-def test_a_candle_closes_two_minutes_after_its_end(spark, warehouse, deliver):
+def test_a_candle_closes_two_minutes_after_its_end(warehouse, deliver):
     def closed():
-        return spark.read.schema(CANDLES).parquet(warehouse.path_of(timely.CLOSED_CANDLES))
+        return warehouse.table(timely.CLOSED_CANDLES).read()
 
     deliver(timely.start_closed_candles, on_time(30, 2.0), (119.999, tick_json("B", 179.999, 1.0)))
     assert closed().isEmpty()
     just_in_time, too_late = (119.999, tick_json("AAA", 59.999, 3.0)), (120, tick_json("AAA", 0, 9))
-    candles, _ = deliver(timely.start_closed_candles, just_in_time, too_late, on_time(180, 5.0))
+    (candles,) = deliver(timely.start_closed_candles, just_in_time, too_late, on_time(180, 5.0))
     assert_same_rows(closed(), [("AAA", at(0), 2.0, 3.0, 2.0, 3.0, 2)])
     assert candles.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
-    assert spark.read.parquet(warehouse.path_of(timely.UNTIMELY_TICKS)).count() == 1
+    assert warehouse.table(timely.UNTIMELY_TICKS).read().count() == 1
 
 
 def test_a_tick_is_kept_once_under_its_first_arrival_and_later_forgotten(warehouse, deliver):
@@ -163,7 +168,7 @@ def test_a_tick_is_kept_once_under_its_first_arrival_and_later_forgotten(warehou
     deliver(timely.start_tick_dedup, (2, tick), (1, tick), (600, tick_json("AAA", 1_200, 2.0)))
     written_differently = tick_json("AAA", 0, 1, 0)
     deliver(timely.start_tick_dedup, (600, written_differently), (600, tick_json("AAA", 0, 3)))
-    dedup, _ = deliver(timely.start_tick_dedup, on_time(9_000, 4.0), (9_000, tick))
+    (dedup,) = deliver(timely.start_tick_dedup, on_time(9_000, 4.0), (9_000, tick))
     assert_same_rows(
         warehouse.table(timely.DISTINCT_TICKS).read().select("msg_id", "price"),
         [(1, 1.0), (2, 2.0), (101, 3.0), (200, 4.0)],
@@ -205,7 +210,7 @@ def test_metrics_stay_exact_when_a_trigger_spans_two_batches(warehouse, deliver)
 
 
 def test_an_alert_is_raised_once_a_day_in_each_direction(warehouse, deliver):
-    job = partial(marking.start_price_alerts, closes=marking.PriorCloses(bars(AAA=[1, 100])))
+    job = partial(marking.start_price_alerts, closes=PriorCloses(bars(AAA=[1, 100])))
     deliver(job, on_time(0, 101.0), on_time(1, 103.0), on_time(2, 104.0))
     deliver(job, on_time(3, 110.0), on_time(4, 90.0), on_time(5, 1.0, ticker="NEW"))
     alerts = warehouse.table(marking.PRICE_ALERTS).read()
@@ -213,7 +218,7 @@ def test_an_alert_is_raised_once_a_day_in_each_direction(warehouse, deliver):
 
 
 def test_a_tick_of_an_earlier_day_is_measured_from_that_days_prior_close(warehouse, deliver):
-    job = partial(marking.start_price_alerts, closes=marking.PriorCloses(bars(AAA=[1, 2, 100])))
+    job = partial(marking.start_price_alerts, closes=PriorCloses(bars(AAA=[1, 2, 100])))
     deliver(job, on_time(0, 50.0))
     deliver(job, (1, tick_json("AAA", (day(2) - at(0).date()).total_seconds(), 50.0)))
     alerts = warehouse.table(marking.PRICE_ALERTS).read()
@@ -222,7 +227,7 @@ def test_a_tick_of_an_earlier_day_is_measured_from_that_days_prior_close(warehou
 
 def test_baskets_follow_their_members_latest_trades(warehouse, deliver):
     members = frame("list_id bigint, ticker string", [(1, "AAA"), (1, "BBB"), (2, "AAA")])
-    closes = marking.PriorCloses(bars(AAA=[100], BBB=[10]))
+    closes = PriorCloses(bars(AAA=[100], BBB=[10]))
     job = partial(marking.start_basket_moves, closes=closes, members=members)
     deliver(job, on_time(9, 110.0))
     deliver(job, on_time(10, 15.0, ticker="BBB"), (11, tick_json("AAA", 0, 1.0)))
@@ -239,3 +244,108 @@ def test_blocks_meet_followers_from_earlier_and_later_batches(warehouse, deliver
     assert_same_rows(
         impacts.select("msg_id", "follower_count", "impact_pct"), [(100, 2, 20.0), (201, 0, None)]
     )
+
+
+def stamped(ts):
+    return f'{{"ticker": "AAA", "price": 1, "volume": 10000, "ts": {ts}}}'
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_no_integer_time_stops_a_stream(warehouse, deliver, name):
+    warehouse.table(STOCK_PRICES).replace(bars(AAA=[2]))
+    times = [-(2**63), EARLIEST_MS, 0, 1_000 * ms(0), LATEST_MS, 1_000_000 * ms(0), 2**63 - 1]
+    deliver(STREAM_JOBS[name], on_time(0, 1.0), *((0, stamped(ts)) for ts in times))
+    if name == "candles-and-quotes":
+        assert warehouse.table(MINUTE_CANDLES).read().count() == 5
+        assert_same_rows(
+            warehouse.table(REFUSED_MESSAGES).read().select("status"), [("undatable",)] * 3
+        )
+
+
+@pytest.mark.parametrize(
+    ("job", "results", "side_output", "used"),
+    [
+        (
+            timely.start_closed_candles,
+            timely.CLOSED_CANDLES,
+            timely.UNTIMELY_TICKS,
+            "sum(tick_count) + 1",
+        ),
+        (timely.start_tick_dedup, timely.DISTINCT_TICKS, timely.UNCHECKED_TICKS, "count(*)"),
+    ],
+)
+def test_each_tick_of_a_late_file_is_used_or_set_aside(
+    warehouse, deliver, job, results, side_output, used
+):
+    before_1970 = on_time(-ms(0) / 1_000 - 120, 1.0)
+    late_file = [on_time(seconds, 2.0) for seconds in (0, 2_399.999, 2_400, 3_479.999, 3_480)]
+    deliver(job, before_1970, on_time(3_600, 1.0))
+    deliver(job, *late_file)
+    deliver(job, on_time(9_000, 3.0))
+    aside = warehouse.table(side_output).read()
+    assert {row.reason for row in aside.collect()} == {"behind_watermark"}
+    assert aside.count() == (5 if job is timely.start_closed_candles else 3)
+    assert warehouse.table(results).read().selectExpr(used).first()[0] + aside.count() == 8
+
+
+def rows_written(table, write):
+    before = set(table.read().inputFiles())
+    write()
+    return table.spark.read.parquet(*set(table.read().inputFiles()) - before).count()
+
+
+def test_a_batch_writes_only_the_baskets_that_it_moves(warehouse, deliver):
+    members = frame(
+        "list_id bigint, ticker string", [(0, "BBB"), *((n, "AAA") for n in range(1, 50))]
+    )
+    job = partial(marking.start_basket_moves, closes=PriorCloses(bars(AAA=[1])), members=members)
+    deliver(job, on_time(0, 2.0))
+    baskets = warehouse.table(marking.BASKET_MOVES)
+    assert rows_written(baskets, lambda: deliver(job, on_time(1, 2.0, ticker="BBB"))) == 1
+
+
+def test_a_batch_writes_only_the_blocks_that_it_follows_and_old_trades_expire(warehouse, deliver):
+    job, impacts = block_impact.start_block_impact, warehouse.table(BLOCK_IMPACT)
+    deliver(job, *(on_time(20 * number, 1.0, 10_000) for number in range(50)))
+    assert rows_written(impacts, lambda: deliver(job, on_time(981, 2.0))) == 1
+    deliver(job, on_time(9_000, 1.0))
+    deliver(job, on_time(9_001, 1.0), on_time(982, 3.0))
+    assert warehouse.table(block_impact.TRADED_MOMENTS).read().count() == 2
+    assert_same_rows(warehouse.table(block_impact.UNMATCHED_TICKS).read().select("price"), [(3.0,)])
+
+
+def test_a_burst_goes_on_across_midnight(warehouse, deliver):
+    midnight = 10 * 3_600
+    seconds = [0, midnight - 50, midnight - 30, midnight, midnight + 31, midnight + 86_399]
+    deliver(activity.start_trading_bursts, *(on_time(second, 1.0) for second in seconds))
+    bursts = activity.read_trading_bursts(warehouse)["first_ts", "tick_count"]
+    assert_same_rows(bursts, zip(map(at, [*seconds[:2], *seconds[4:]]), [1, 3, 1, 1]))
+
+
+def test_a_stray_arrival_time_does_not_unbalance_a_replay(runner):
+    sizes = []
+
+    def note_sizes(stream, runner):
+        return [runner.for_each_batch(stream, "note", lambda rows, _: sizes.append(rows.count()))]
+
+    replay_through(note_sizes, messages((-1e9, ""), *((5 * n, "") for n in range(9))), runner, 2)
+    assert sizes == [5, 5]
+
+
+def test_candles_are_compacted_and_polled_while_the_consumer_runs(spark, warehouse, topic):
+    (stream,) = start_consumer(topic.stream_messages(spark), StreamRunner(warehouse, paced=False))
+    candles = warehouse.table(MINUTE_CANDLES)
+    try:
+        with compacting([candles], every_seconds=0.01):
+            for number in range(1, 6):
+                sent = messages(on_time(5 * number, number), first_id=number)
+                sent.write.parquet(topic.path, "append")
+                stream.processAllAvailable()
+                assert_same_rows(poll_chart(warehouse, "AAA"), [(at(0), 1, number)])
+            deadline = time.monotonic() + 60
+            while len(candles.read().inputFiles()) > 1 and time.monotonic() < deadline:
+                time.sleep(0.1)
+    finally:
+        stream.stop()
+    assert len(candles.read().inputFiles()) == 1
+    assert_same_rows(candles.read(), [("AAA", at(0), 1.0, 5.0, 1.0, 5.0, 5)])
