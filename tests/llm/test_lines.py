@@ -38,7 +38,9 @@ def test_odd_rows_keep_all_but_their_boilerplate():
     copies = [(20, "a copy\nof one text")] * 9
     footers = [(30 + seed, "Home\n" * seed + prose(30 + seed) + "\nHome") for seed in range(5)]
     cleaned = drop_template_lines(odd_documents(*copies, *footers, (None, "Home")))
-    expected = [(doc_id, text, len(text.split("\n")) if text else 0) for doc_id, text in ODD_ROWS + copies]
+    expected = [
+        (doc_id, text, len(text.split("\n")) if text else 0) for doc_id, text in ODD_ROWS + copies
+    ]
     expected += [(30 + seed, prose(30 + seed), seed + 2) for seed in range(5)] + [(None, "", 1)]
     assert_same_bag(cleaned["doc_id", "text", "n_lines"], expected)
 
@@ -69,7 +71,9 @@ def test_random_lines_agree_with_a_plain_restatement():
     for text, tokens in candidates:
         supports = [support[cell] for cell in cells(tokens)]
         backbone = sorted(supports)[variables(tokens)]
-        templates[tokens] = tuple(t if s >= backbone else WILDCARD for t, s in zip(tokens, supports))
+        templates[tokens] = tuple(
+            t if s >= backbone else WILDCARD for t, s in zip(tokens, supports)
+        )
         holders[templates[tokens]].add(text)
 
     def stays(one):

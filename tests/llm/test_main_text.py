@@ -38,7 +38,10 @@ def page(story, box):
         (FULL_PAGE, "The title\nOne bold & linked word.\nUnclosed\n1 < 2 😀\nfirst\nsecond"),
         ("just  text", "just text"),
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
-        ("<div class=x><h1>Title</h1><div class=text><p>Some longer text", "Title\nSome longer text"),
+        (
+            "<div class=x><h1>Title</h1><div class=text><p>Some longer text",
+            "Title\nSome longer text",
+        ),
         ("<ARTICLE><b><P>one</b> two</P></i></ARTICLE>rest", "one two"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table>&amp;lt;<p class='cut", "a\nb\nc\n&lt;"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
@@ -50,7 +53,9 @@ def test_one_page(html, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/=\"' &x", "<!--", *FULL_PAGE.replace("<", "\0<").split("\0")])))
+@given(
+    st.lists(st.sampled_from([*"<>/=\"' &x", "<!--", *FULL_PAGE.replace("<", "\0<").split("\0")]))
+)
 def test_any_soup_of_markup_gives_trimmed_blocks(parts):
     text = alone("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

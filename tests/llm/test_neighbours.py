@@ -18,7 +18,9 @@ def units(matrix):
 @pytest.mark.parametrize("spread", [0.05, 5.0], ids=["tight clusters", "no structure"])
 def test_recall_over_several_shards_and_blocks(spread):
     draw = np.random.default_rng(0)
-    matrix = draw.normal(size=(12, 32))[np.arange(6_000) % 12] + spread * draw.normal(size=(6_000, 32))
+    matrix = draw.normal(size=(12, 32))[
+        np.arange(6_000) % 12
+    ] + spread * draw.normal(size=(6_000, 32))
     vectors = frame(VECTORS, enumerate(matrix.tolist()))
     index = build_index(vectors, shard_size=2_000)
     assert index.selectExpr("sum(size(vec_ids))", "count(DISTINCT shard)").first() == (6_000, 3)
@@ -26,7 +28,9 @@ def test_recall_over_several_shards_and_blocks(spread):
     found = search_index(index, vectors.where("vec_id % 50 = 0"), block_size=50).collect()
     cosines = units(matrix) @ units(matrix).T - 9 * np.eye(6_000)
     assert len(found) == 120 * 5
-    assert [row.score for row in found] == pytest.approx([cosines[r[0], r[2]] for r in found], 1e-12)
+    assert [row.score for row in found] == pytest.approx(
+        [cosines[r[0], r[2]] for r in found], 1e-12
+    )
     assert np.mean([r.vec_id in np.argsort(-cosines[r.query_id])[:5] for r in found]) >= 0.97
 
 

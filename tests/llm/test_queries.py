@@ -29,7 +29,10 @@ def column(data_dir):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.quality_rules, sql.QUALITY_RULES_SQL), (queries.substring_dedup, sql.SUBSTRING_DEDUP_SQL)],
+    [
+        (queries.quality_rules, sql.QUALITY_RULES_SQL),
+        (queries.substring_dedup, sql.SUBSTRING_DEDUP_SQL),
+    ],
     ids=["quality", "substrings"],
 )
 def test_query_matches_its_sql(spark, data_dir, query, statement):
@@ -63,7 +66,9 @@ def test_simhash_groups_equal_brute_force(spark, data_dir, column):
     assert sorted(queries.simhash_dedup(spark, data_dir).collect()) == sorted(spelled)
 
 
-def test_toxicity_is_right_on_held_out_rows_and_ignores_their_labels(spark, data_dir, column, tmp_path):
+def test_toxicity_is_right_on_held_out_rows_and_ignores_their_labels(
+    spark, data_dir, column, tmp_path
+):
     toxic, scores = column("labels", "toxic"), queries.toxicity_scores(spark, data_dir).collect()
     held_out = {row.doc_id: row.predicted for row in scores if row.held_out}
     assert held_out.keys() == {r.doc_id for r in scores if zlib.crc32(b"%d" % r.doc_id) % 5 == 0}

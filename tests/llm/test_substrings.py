@@ -26,7 +26,10 @@ def assert_exact(docs, rows, window, **options):
 
 def test_odd_rows_and_passages_around_the_window_size():
     shared = [
-        (100 + 2 * size + copy, f"{prose(900 + 2 * size + copy, 7)} {prose(50 + size, size)} x{copy}")
+        (
+            100 + 2 * size + copy,
+            f"{prose(900 + 2 * size + copy, 7)} {prose(50 + size, size)} x{copy}",
+        )
         for size in (34, 35, 36, 120)
         for copy in (0, 1)
     ]

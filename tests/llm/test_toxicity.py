@@ -26,11 +26,19 @@ READINGS = {
 
 def test_the_clause_decides_and_not_the_word():
     scored = score_toxicity(documents(*READINGS)).collect()
-    assert {row.text: (row.score >= 0.5, *(c.cues for c in row.clauses)) for row in scored} == READINGS
+    assert {
+        row.text: (row.score >= 0.5, *(c.cues for c in row.clauses)) for row in scored
+    } == READINGS
 
 
 def test_the_heaviest_of_several_readings_counts():
-    clause = [grammar.NEGATION, grammar.INSULT, *[grammar.OTHER] * 5, grammar.INSULT, grammar.TARGET]
+    clause = [
+        grammar.NEGATION,
+        grammar.INSULT,
+        *[grammar.OTHER] * 5,
+        grammar.INSULT,
+        grammar.TARGET,
+    ]
     best_reading = grammar.Grammar().best_reading
     assert best_reading(clause, grammar.PRIOR_WEIGHTS) == (3.5, ("insult", "target"))
     assert best_reading([grammar.TARGET, grammar.OTHER], grammar.PRIOR_WEIGHTS) is None
@@ -46,7 +54,9 @@ def test_odd_rows_have_the_background_score_and_a_long_text_is_read_to_its_end()
 
 def test_new_insults_and_their_stems_are_learned_from_labels():
     def text(seed, ending):
-        return f"{prose(seed, 20)} zorblat{ending}. {prose(-seed, 9)}" if seed % 8 == 0 else prose(seed)
+        return f"{prose(seed, 20)} zorblat{ending}. {prose(-seed, 9)}" if seed % 8 == 0 else prose(
+            seed
+        )
 
     docs = with_clashes(documents(*(text(seed, "ing") for seed in range(300)), None))
     labels = [(seed, int(seed % 8 == 0)) for seed in range(301)] + [(None, 1), (1, None), (8, 1)]
