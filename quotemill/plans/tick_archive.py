@@ -22,7 +22,9 @@ DECODED_MESSAGES = TableSpec(
 )
 # A tick from the topic has its message's id and position, which an imported one may share.
 TICK_ARCHIVE = TableSpec(
-    "core.ticks", f"{schemas.TICKS}, from_topic boolean, position int", partition_by="date(received_at)"
+    "core.ticks",
+    f"{schemas.TICKS}, from_topic boolean, position int",
+    partition_by="date(received_at)",
 )
 _ARCHIVE_ID = ["from_topic", "tick_id", "position"]
 BACKFILLED_CANDLES = TableSpec(
