@@ -2,43 +2,49 @@
 
 A page alone can mislead: a short article loses to a long box beside it. But a host builds its pages
 from a few templates, so each page votes for the path of its best container, and all are then read
-again at the winning paths.
+again at the winning paths. Boxes that repeat from article to article are found the same way.
 """
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from quotemill.llm.batches import batch_function
 from quotemill.llm.columns import columns_except
-from quotemill.llm.page_outline import Container, Outline
-from quotemill.llm.staging import lasting_table
+from quotemill.llm.page_outline import Outline
+from quotemill.llm.staging import interim_tables, lasting_table
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+# A box must lie in this many articles to be judged, and a host's template has at most so many.
+_STOCK_ARTICLES, _STOCK_BOXES = 4, 64
 
 
 def winning_paths(
     pages: DataFrame, max_paths: int = 4, min_votes: int = 2, min_share: float = 0.1
 ) -> DataFrame:
-    """Return each ``host`` with its winning tag-and-class ``paths``, the most voted first.
+    """Return each ``host`` with its winning tag-and-class ``paths`` and its ``stock_boxes``.
 
-    A winner has ``min_votes``, and ``min_share`` of the leader's. Ties go to the lesser path.
+    Winners have ``min_votes``, and ``min_share`` of the leader's. The most voted comes first, and
+    of ties the lesser path. A stock box lies inside articles but does not change with them: it has
+    at most half as many different texts as the articles that hold it.
     """
-    vote = batch_function(_vote, "path string")
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "path"))
-    ranked = F.sort_array(F.collect_list(F.struct("place", "count", "path")))
-    winners = F.filter(ranked, lambda one: one["count"] >= min_share * F.max("count"))
-    return (
-        pages.select(_host(pages["url"]).alias("host"), vote(pages["html"]))
-        .dropna()
-        .groupBy("host", "path")
-        .count()
-        .where(F.col("count") >= min_votes)
-        .withColumn("place", place)
-        .where(F.col("place") <= max_paths)
-        .groupBy("host")
-        .agg(winners["path"].alias("paths"))
-    )
+    ballots = pages.select(_host(pages["url"]).alias("host"), _ballot(pages["html"]))
+    with interim_tables(pages.sparkSession) as store:
+        ballots = store(ballots.dropna(subset=["host", "path"]))
+        votes = ballots.groupBy("host", "path").count().where(F.col("count") >= min_votes)
+        stock = (
+            ballots.select("host", "article", F.inline("boxes"))
+            .groupBy("host", "path")
+            .agg(
+                F.count_distinct("article").alias("count"), F.count_distinct("text").alias("texts")
+            )
+            .where(f"count >= greatest(2 * texts, {_STOCK_ARTICLES})")
+        )
+        winners = _leaders(votes, max_paths, min_share).toDF("host", "paths")
+        boxes = _leaders(stock, _STOCK_BOXES, 0).toDF("host", "stock_boxes")
+        # Stored, its size is known: Spark broadcasts it if small, and otherwise splits hot hosts.
+        return lasting_table(winners.join(boxes, "host", "left"))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -56,12 +62,11 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     Args:
         paths: An earlier result of :func:`winning_paths`, to be used without a new vote.
     """
-    if paths is None:
-        # Stored, its size is known: Spark broadcasts it if small, and otherwise splits hot hosts.
-        paths = lasting_table(winning_paths(pages))
+    paths = winning_paths(pages) if paths is None else paths
     extract = batch_function(_extract, "text string, path string")
     return pages.join(paths, _host(pages["url"]) == paths["host"], "left").select(
-        *columns_except(pages, ["text", "path"]), extract(pages["html"], paths["paths"])
+        *columns_except(pages, ["text", "path"]),
+        extract(pages["html"], paths["paths"], paths["stock_boxes"]),
     )
 
 
@@ -69,25 +74,41 @@ def _host(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
-def _vote(pages: pa.Array) -> list:
-    return [[_spelled(Outline(html or "").best()) for html in pages.to_pylist()]]
+def _leaders(counts: DataFrame, most: int, min_share: float) -> DataFrame:
+    """Return each host with its ``most`` counted paths, in order."""
+    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "path"))
+    ranked = F.sort_array(F.collect_list(F.struct("place", "count", "path")))
+    leaders = F.filter(ranked, lambda one: one["count"] >= min_share * F.max("count"))
+    placed = counts.withColumn("place", place).where(F.col("place") <= most)
+    return placed.groupBy("host").agg(leaders["path"])
 
 
-def _extract(pages: pa.Array, winners: pa.Array) -> tuple:
+def _ballot(html: Column) -> Column:
+    """Return the ``path`` of a page's best container, with hashes of its text and of its boxes."""
+
+    def vote(outline: Outline) -> tuple:
+        if not (best := outline.best()):
+            return None, None, None
+        boxes = [(path, xxh64_digest(text.encode())) for path, text in outline.boxes(best)]
+        return best.name, xxh64_digest(outline.text(best).encode()), boxes
+
+    def vote_all(pages: pa.Array) -> list:
+        return list(zip(*(vote(Outline(page or "")) for page in pages.to_pylist())))
+
+    schema = "path string, article binary, boxes array<struct<path: string, text: binary>>"
+    return batch_function(vote_all, schema)(html)
+
+
+def _extract(*columns: pa.Array) -> tuple:
     texts, paths = [], []
-    for html, host_paths in zip(pages.to_pylist(), winners.to_pylist()):
+    for html, winners, stock_boxes in zip(*(column.to_pylist() for column in columns)):
         outline = Outline(html or "")
-        places = {path: place for place, path in enumerate(host_paths or [])}
-        agreed = [region for region in outline.regions if _spelled(region) in places]
+        places = {path: place for place, path in enumerate(winners or [])}
         region = min(
-            agreed,
-            key=lambda one: (not one.score, places[_spelled(one)], -one.score),
+            (region for region in outline.regions if region.name in places),
+            key=lambda one: (not one.score, places[one.name], -one.score),
             default=outline.best(),
         )
-        texts.append(outline.text(region) if region else "")
-        paths.append(_spelled(region) if texts[-1] else None)
+        texts.append(outline.text(region, stock_boxes or ()) if region else "")
+        paths.append(region.name if texts[-1] else None)
     return texts, paths
-
-
-def _spelled(region: Container | None) -> str | None:
-    return "/".join(region.path) if region else None

@@ -1,7 +1,8 @@
 """A tolerant reading of one HTML page as nested containers and blocks of text."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -41,7 +42,7 @@ _CONTENT_HINTS = set("article body content entry main post story text".split())
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PATH_STEPS = 12
-_DECAY = 0.7
+_DECAY = 0.5
 
 
 @dataclass(slots=True, eq=False)
@@ -60,6 +61,11 @@ class Container:
     plain_chars: int = 0
     score: float = 0.0
 
+    @property
+    def name(self) -> str:
+        """The path as one text."""
+        return "/".join(self.path)
+
 
 class _Element(NamedTuple):
     tag: str
@@ -96,18 +102,29 @@ class Outline:
         scored = (region for region in reversed(self.regions) if region.score)
         return max(scored, key=lambda region: region.score, default=None)
 
-    def text(self, region: Container) -> str:
-        """Join the blocks of a region, and of its like-named siblings, leaving out furniture."""
+    def text(self, region: Container, stock_boxes: Collection[str] = ()) -> str:
+        """Join a region's blocks, leaving out furniture and the boxes with the given paths."""
+        return "\n".join(
+            text for box, text in self._blocks_in(region) if not box or box.name not in stock_boxes
+        )
+
+    def boxes(self, region: Container) -> list[tuple[str, str]]:
+        """Return path and text of the outermost containers with under half of a region's text."""
+        texts = defaultdict(list)
+        for box, text in self._blocks_in(region):
+            texts[box].append(text)
+        return [(box.name, "\n".join(own)) for box, own in texts.items() if box]
+
+    def _blocks_in(self, region: Container) -> list[tuple[Container | None, str]]:
+        """Return box and text of the blocks in a region and in its like-named siblings."""
         divided = bool(region.path) and region.path[-1] not in ("div", "td", "article")
-        inside = {region} | {
-            other
-            for other in self.regions
-            if divided and other.parent is region.parent and other.path == region.path
-        }
-        for container in self._containers:
-            if container.parent in inside and not container.furniture:
-                inside.add(container)
-        return "\n".join(text for container, text in self._blocks if container in inside)
+        alike = (r for r in self.regions if r.parent is region.parent and r.path == region.path)
+        box_of = dict.fromkeys(alike if divided else [region])
+        for inner in self._containers:
+            if inner.parent in box_of and not inner.furniture:
+                is_box = 2 * inner.plain_chars < region.plain_chars
+                box_of[inner] = box_of[inner.parent] or (inner if is_box else None)
+        return [(box_of[holder], text) for holder, text in self._blocks if holder in box_of]
 
     def _text(self, text: str) -> None:
         top = self._open[-1]

@@ -66,11 +66,22 @@ def test_a_hosts_vote_overrules_a_page_that_misleads():
     rows = [(n, f"https://News.example.com/{n}", page(prose(n), "box")) for n in range(4)]
     rows += [(4, "http://me@news.example.com:80?x", short), (5, "https://other.example.com", short)]
     pages = frame(PAGES, [*rows, (6, "https://news.example.com/odd", "<p>another layout")])
-    assert winning_paths(pages).collect() == [("news.example.com", ["body/div.a.b"])]
+    assert winning_paths(pages).collect() == [("news.example.com", ["body/div.a.b"], None)]
     expected = [*map(prose, range(4)), "brief", prose(9), "another layout"]
     assert_same_bag(extract_main_text(pages)["page_id", "text"], enumerate(expected))
 
 
+def test_a_nameless_box_goes_if_it_does_not_change_with_the_article():
+    def article(seed):
+        own, quoted = prose(seed), prose(seed + 50, 9)
+        return f"<article><p>{own}<div class=k>Offer {seed % 3}</div><div class=q>{quoted}</div>"
+
+    seeds = [*range(6), *[0] * 30]
+    extracted = extract_main_text(frame(PAGES, [(n, "//example.com", article(n)) for n in seeds]))
+    expected = [(seed, f"{prose(seed)}\n{prose(seed + 50, 9)}") for seed in seeds]
+    assert_same_bag(extracted["page_id", "text"], expected)
+
+
 def test_tied_paths_are_ranked_by_name():
     layouts = [page(prose(1), "box"), page("box", prose(1))] * 2
     pages = frame(PAGES, [(0, "//example.com", html) for html in layouts])
