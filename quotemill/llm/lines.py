@@ -19,14 +19,19 @@ _FIELD = r"[0-9@]|://"
 
 
 def drop_template_lines(
-    docs: DataFrame, min_texts: int = 5, leading_tokens: int = 2, max_variables: int = 3
+    docs: DataFrame,
+    min_texts: int = 5,
+    leading_tokens: int = 2,
+    max_variables: int = 3,
+    spare_one: bool = False,
 ) -> DataFrame:
     """Drop every line whose template occurs in at least ``min_texts`` different texts.
 
     Tokens with a digit, mail addresses and links are wildcards from the start, unless they make up
     over half of a line. After the ``leading_tokens``, up to ``max_variables`` more tokens, and two
     in five at most, become wildcards where they are rarer in the leaf than all the line's others.
-    Equally common tokens are treated alike, so ties need no order.
+    Equally common tokens are treated alike, so ties need no order. With ``spare_one``, the text of
+    least digest keeps each template, so that a much-copied article does not vanish altogether.
 
     ``text`` becomes the remaining lines, ``n_lines`` counts the original's, and ``removed_lines``
     lists each dropped ``line_no``, from 0, with its ``template``.
@@ -42,7 +47,8 @@ def drop_template_lines(
         candidates = store(_on_busy_branches(lines, min_texts))
         variants = store(_variants(candidates, texts))
         templates = store(_generalise(variants, leading_tokens, max_variables))
-        dropped = lasting_table(_recurring(store(candidates.join(templates, "line_id")), min_texts))
+        templated = store(candidates.join(templates, "line_id"))
+        dropped = lasting_table(_recurring(templated, min_texts, spare_one))
 
     text, removed = docs["text"], dropped["removed_lines"]
 
@@ -141,11 +147,14 @@ def _generalise(variants: DataFrame, leading_tokens: int, max_variables: int) ->
     )
 
 
-def _recurring(lines: DataFrame, min_texts: int) -> DataFrame:
+def _recurring(lines: DataFrame, min_texts: int, spare_one: bool) -> DataFrame:
     """Return the ``removed_lines`` of each text that has any."""
-    holders = lines.groupBy("template").agg(F.count_distinct("text_key").alias("texts"))
+    holders = lines.groupBy("template").agg(
+        F.count_distinct("text_key").alias("texts"), F.min("text_key").alias("spared")
+    )
     return (
-        look_up(lines, holders.where(F.col("texts") >= min_texts), ["template"], "semi")
+        look_up(lines, holders.where(F.col("texts") >= min_texts), ["template"], "inner")
+        .where("text_key <> spared" if spare_one else "true")
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_set(F.struct("line_no", "template"))).alias("removed_lines"))
     )

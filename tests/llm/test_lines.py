@@ -20,9 +20,11 @@ def templates_in(*lines):
 def test_variable_fields_are_generalised_and_other_lines_stay():
     expected = {}
     for number, name in enumerate(NAMES):
+        byline = f"Posted by {name} on 2026-01-0{number} in {name}ville news"
+        contact = f"{number}  comments so far, write to {name}@example.com"
         expected |= {
-            f"Posted by {name} on 2026-01-0{number} in {name}ville news": "Posted by <*> on <*> in <*> news",
-            f"{number}  comments so far, write to {name}@example.com": "<*> comments so far, write to <*>",
+            byline: "Posted by <*> on <*> in <*> news",
+            contact: "<*> comments so far, write to <*>",
             f"Posted by {prose(50 + number, 6)}": None,
             f"{number} {number + 10} {number + 20}": None,
             f"{name} was here before us": None,
@@ -34,6 +36,12 @@ def test_a_template_needs_five_different_texts():
     assert templates_in(*["Share this"] * 5, *["Read on"] * 4) == ["Share this"] * 5 + [None] * 4
 
 
+def test_one_of_many_near_copies_can_be_spared():
+    texts = [f"{prose(1)}\n{prose(2)} {name}" for name in NAMES]
+    left = [row.text for row in drop_template_lines(documents(*texts), spare_one=True).collect()]
+    assert left.count("") == 4 and max(left) in texts
+
+
 def test_odd_rows_keep_all_but_their_boilerplate():
     copies = [(20, "a copy\nof one text")] * 9
     footers = [(30 + seed, "Home\n" * seed + prose(30 + seed) + "\nHome") for seed in range(5)]
