@@ -23,9 +23,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines of recurring templates, and documents that this leaves without a word.
 
+    One text keeps each template, since near copies are still present and would erase each other.
     Texts that were null or empty before stay, and repeated rows are all treated alike.
     """
-    cleaned = lines.drop_template_lines(docs)
+    cleaned = lines.drop_template_lines(docs, spare_one=True)
     untouched = F.size("removed_lines") == 0
     return _as_documents(cleaned.where(untouched | F.col("text").rlike(WORD)))
 
