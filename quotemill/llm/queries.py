@@ -88,14 +88,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives the text back."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = sentence_pieces.encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return sentence_pieces.decode_pieces(encoded, model).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.expr("decoded = coalesce(text, '') AS round_trip"),
-    )
+    docs = read_table(spark, data_dir, "documents")
+    coded = sentence_pieces.encode_and_verify(docs, tokenizer_file(PIECE_MODEL))
+    return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

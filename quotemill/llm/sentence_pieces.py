@@ -61,6 +61,20 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
 
 
+def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
+    """Like :func:`encode_pieces`, and add ``round_trip``: whether the ids decode to the text.
+
+    Both directions run in one Python worker, where chaining the two operators would take two.
+    """
+    machine = once_per_worker(docs.sparkSession, PieceTransducer, _read_model(model_path))
+
+    def there_and_back(texts: pa.Array) -> tuple:
+        ids = machine().encode(texts)
+        return ids, pc.equal(machine().decode(ids), texts.fill_null(""))
+
+    return with_computed(docs, there_and_back, "ids array<int>, round_trip boolean")
+
+
 class PieceTransducer:
     """A compiled model."""
 
