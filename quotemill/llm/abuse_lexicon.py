@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm import abuse_grammar as grammar
-from quotemill.llm.batches import BATCH_BYTES, text_runs
+from quotemill.llm.batches import text_runs
 from quotemill.llm.words import Memo, Words, join_runs
 
 # Seed words by class, in English, French, German and Spanish.
@@ -54,13 +54,26 @@ class Lexicon:
         ]
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    """Add to the seed the ``max_terms`` words and stems that best tell ``toxic`` texts apart."""
-    base = examples.agg(F.avg("toxic")).first()[0]
-    if not base or base == 1:
-        return Lexicon()
+def term_counts(examples: DataFrame) -> DataFrame:
+    """Count the ``texts``, and the ``toxic`` ones, that hold each ``term``. All hold the empty one.
+
+    Toxic texts that a seed word explains are left out, so that new terms stand out more clearly.
+    """
+    return (
+        examples.mapInArrow(_count_terms, "term string, texts long, toxic long")
+        .groupBy("term")
+        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .where("toxic > 0")
+    )
+
+
+def learn_lexicon(counts: DataFrame, max_terms: int) -> Lexicon:
+    """Add to the seed the ``max_terms`` of :func:`term_counts` that best tell toxic texts apart."""
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     share = toxic / F.col("texts")
+    (base,) = counts.where("term = ''").agg(F.max(share)).first()
+    if base in (None, 1):
+        return Lexicon()
     evidence = toxic * F.log(share / base) + F.zeroifnull(clean * F.log((1 - share) / (1 - base)))
     kind = (
         F.when(share < _RELIABLE_SHARE, grammar.SUSPECT)
@@ -68,10 +81,7 @@ def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         .otherwise(grammar.INSULT)
     )
     learned = (
-        examples.mapInArrow(_count_terms, "term string, texts long, toxic long")
-        .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where((share > max(_LEAST_SHARE, base)) & (evidence >= _LEAST_EVIDENCE))
+        counts.where((share > max(_LEAST_SHARE, base)) & (evidence >= _LEAST_EVIDENCE))
         .orderBy(evidence.desc(), "term")
         .limit(max_terms)
         .select("term", kind)
@@ -81,13 +91,13 @@ def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for run in text_runs(batch["text"], 2 * BATCH_BYTES):
-            yield _term_counts(Words(batch["text"][run]), batch["toxic"][run].to_numpy())
+        for run in text_runs(batch["text"]):
+            yield _count_batch(Words(batch["text"][run]), batch["toxic"][run].to_numpy())
 
 
-def _term_counts(words: Words, toxic: np.ndarray) -> pa.RecordBatch:
-    """Count the texts, and the toxic ones, that hold each term."""
-    numbers: dict[str, int] = {}
+def _count_batch(words: Words, toxic: np.ndarray) -> pa.RecordBatch:
+    heads = [word for word, kind in SEED.items() if kind in grammar.HEAD_CLASSES]
+    numbers = {term: number for number, term in enumerate([*heads, ""])}
 
     def numbered(word: bytes) -> list[int]:
         return [numbers.setdefault(t, len(numbers)) for one in _tokens(word) for t in _terms(one)]
@@ -95,8 +105,10 @@ def _term_counts(words: Words, toxic: np.ndarray) -> pa.RecordBatch:
     held = join_runs(Memo(lambda some: list(map(numbered, some)))(words.array()), words.bounds)
     counts = np.zeros((2, len(numbers)), np.int64)
     for terms, label in zip(held, toxic):
-        # An index that is given twice is still raised only once.
-        counts[label, terms.values.to_numpy()] += 1
+        own = np.append(terms.values.to_numpy(), numbers[""])
+        if not label or own.min() >= len(heads):
+            # An index that is given twice is still raised only once.
+            counts[label, own] += 1
     terms = pa.array(list(numbers), pa.string())
     return pa.record_batch({"term": terms, "texts": counts.sum(axis=0), "toxic": counts[1]})
 
