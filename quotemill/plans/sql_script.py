@@ -6,6 +6,8 @@ go, and holds all results back until the last statement has succeeded.
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.errors import PySparkException
@@ -49,17 +51,14 @@ def run_script(warehouse: Warehouse, script: str) -> DataFrame | None:
     """
     draft, result = _Draft(warehouse), None
     for number, statement in enumerate(_statements(script), start=1):
-        try:
+        with draft.discarded_on_failure(f"statement {number} failed"):
             if write := _WRITE.fullmatch(statement):
                 draft.apply(write)
             else:
                 # Computed now, since a query that fails on the data must stop the script too.
                 result = checkpoint(draft.catalog.query(statement))
-        except Exception as error:
-            draft.discard()
-            if isinstance(error, DataError | PySparkException):
-                raise ScriptError(f"statement {number} failed: {error}") from error
-            raise
+    with draft.discarded_on_failure("the script would break a view"):
+        draft.close()
     draft.publish()
     return result
 
@@ -105,9 +104,16 @@ class _Draft:
         else:
             self._create(name, kind, write)
 
+    def close(self) -> None:
+        """Forget the temporary names, and check that every view can still be read."""
+        for name in self._temporary:
+            self.catalog.entries.pop(name, None)
+        for name, entry in self.catalog.entries.items():
+            if entry.get("view"):
+                self.catalog.read(name)
+
     def publish(self) -> None:
         catalog, warehouse = self.catalog, self.catalog.warehouse
-        catalog.entries = {k: v for k, v in catalog.entries.items() if k not in self._temporary}
         if catalog.entries != self._entries_before:
             catalog.publish()
         if self._summary_changed:
@@ -116,8 +122,15 @@ class _Draft:
             warehouse.table(STOCK_PRICES).upsert(self._new_bars)
             show_indicator_views(Catalog(warehouse))
 
-    def discard(self) -> None:
-        self.catalog.home.remove(self._folder)
+    @contextmanager
+    def discarded_on_failure(self, message: str) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            self.catalog.home.remove(self._folder)
+            if isinstance(error, DataError | FileNotFoundError | PySparkException):
+                raise ScriptError(f"{message}: {error}") from error
+            raise
 
     def _full_name(self, name: str) -> str:
         known = {short_name(full): full for full in (*JOB_TABLES, *self.catalog.entries)}

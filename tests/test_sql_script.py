@@ -113,3 +113,10 @@ def test_a_script_that_fails_or_is_refused_changes_nothing(loaded, last):
     with pytest.raises(ScriptError, match="statement 5 failed"):
         run_script(loaded, script)
     assert snapshot(loaded) == before
+
+
+def test_a_script_may_not_leave_a_view_without_its_table(loaded):
+    run_script(loaded, "CREATE TABLE base AS SELECT 1 AS one; CREATE VIEW shown AS FROM base")
+    with pytest.raises(ScriptError, match="break a view"):
+        run_script(loaded, "DROP TABLE base")
+    assert_same_rows(read_named(loaded, "analytics.shown"), [(1,)])
