@@ -11,8 +11,10 @@ _WORDS = r"""
 QUALITY_RULES_SQL = rf"""
 WITH texts AS ({_WORDS}), repeated AS (
     SELECT doc_id, start
-    FROM texts, unnest(range(1, len(words) - 1)) AS starts(start)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[start:start + 2]) > 1
+    FROM (SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS one,
+                 unnest(words[2:]) AS two, unnest(words[3:]) AS three
+          FROM texts)
+    QUALIFY count(three) OVER (PARTITION BY doc_id, one, two, three) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT start + step) AS n_covered
     FROM repeated, unnest([0, 1, 2]) AS steps(step)
