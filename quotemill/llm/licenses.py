@@ -102,7 +102,8 @@ def train_license_model(docs: DataFrame, max_background: int = 2_000) -> License
     """Train on the notices of ``license_texts``, and on paragraphs of ``docs`` as ``unknown``.
 
     Args:
-        max_background: The most paragraphs, chosen by a hash, that ``docs`` contributes.
+        max_background: The most paragraphs that ``docs`` contributes. They come from about as many
+            documents, chosen by a hash of their text.
     """
     spark, grams = docs.sparkSession, let(_tokens(F.col("paragraph")), _grams)
     notices = _labelled(spark, license_texts.examples())
@@ -110,7 +111,8 @@ def train_license_model(docs: DataFrame, max_background: int = 2_000) -> License
     templates: dict[str, list[list[str]]] = {}
     for family, own in _labelled(spark, license_texts.templates()).select("family", grams).collect():
         templates.setdefault(family, []).append(own)
-    background = _background(docs, vocabulary, templates).limit(max_background)
+    sample = docs.where(F.xxhash64(docs["text"]) % (docs.count() // max(max_background, 1) + 1) == 0)
+    background = _background(sample, vocabulary, templates).limit(max_background)
     examples = _damaged(notices).union(background).withColumns(
         {
             "label": F.array_position(F.lit(FAMILIES), F.col("family")) - 1,
@@ -151,14 +153,15 @@ def _damaged(notices: DataFrame) -> DataFrame:
 
 
 def _background(docs: DataFrame, vocabulary: list[str], templates: dict[str, list]) -> DataFrame:
-    """Return, in hash order, the paragraphs that have known words but resemble no template."""
+    """Return, in hash order, the distinct grams of paragraphs that resemble no template."""
     every = _constant([one for own in templates.values() for one in own], "array<array<string>>")
     paragraphs = docs.select(F.explode(F.split(docs["text"], "\n")).alias("paragraph"))
     return (
         with_columns_once(paragraphs, grams=_known_grams(F.col("paragraph"), vocabulary))
         .where((F.size("grams") > 0) & (_similarity(F.col("grams"), every) < _SUSPECT_SHARE))
-        .orderBy(F.xxhash64("paragraph"))
         .select(F.lit(UNKNOWN).alias("family"), "grams")
+        .distinct()
+        .orderBy(F.xxhash64("grams"))
     )
 
 
