@@ -7,6 +7,7 @@ but may be compacted while that writer is at work.
 """
 
 import json
+import math
 import threading
 import time
 import uuid
@@ -127,7 +128,7 @@ class Table:
         self._max_pieces = max_pieces
         self._retention_seconds = retention_seconds
         self._own_last_used: dict[str, float] = {}
-        self._seen = _Manifest()
+        self._seen, self._listed_at = _Manifest(), -math.inf
         self._publishing = threading.Lock()
         self._stored_schema = f"{spec.schema}, {PIECE} bigint" if spec.fold else spec.schema
 
@@ -315,12 +316,13 @@ class Table:
         return [(column.name, column.dataType.simpleString()) for column in columns]
 
     def _latest(self) -> _Manifest:
-        """The last manifest seen holds until it has a successor or expires."""
-        seen = self._seen
+        """The last manifest seen holds if it has no successor, and none can have expired since."""
+        seen, now = self._seen, time.monotonic()
         successor = _Manifest(seen.version + 1).file_name()
-        if self._home.holds(successor) or not self._home.holds(seen.file_name()):
+        if now - self._listed_at >= self._retention_seconds / 10 or self._home.holds(successor):
             names = self._manifest_names()
-            seen = self._seen = self._manifest(names[-1]) if names else _Manifest()
+            seen = self._manifest(names[-1]) if names else _Manifest()
+            self._seen, self._listed_at = seen, now
         return seen
 
     def _manifest_names(self) -> list[str]:
@@ -330,10 +332,10 @@ class Table:
         return _Manifest(**json.loads(self._home.read_text(f"{_MANIFESTS}/{name}")))
 
     def _publish(
-        self, base: _Manifest | None, change: Callable[
-            [_Folders],
-            _Folders,
-        ], batch: Batch | None = None
+        self,
+        base: _Manifest | None,
+        change: Callable[[_Folders], _Folders],
+        batch: Batch | None = None,
     ) -> None:
         """Apply a change to the newest folders. One without a ``base`` is a compaction."""
         with self._publishing:
@@ -350,6 +352,7 @@ class Table:
                 with suppress(FileExistsError):
                     self._home.publish_text(manifest.file_name(), json.dumps(asdict(manifest)))
                     break
+            self._seen = manifest
             self._own_last_used[manifest.file_name()] = time.monotonic()
             self._remove_own_expired(in_use=latest.needs() | manifest.needs())
 

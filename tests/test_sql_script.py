@@ -49,10 +49,9 @@ def new_bar(trade_date, close):
 
 
 def test_a_script_file_builds_a_view_that_stays_current_and_a_table(loaded):
+    script = files("quotemill.plans") / "scripts/ticker_bounds.sql"
     for _ in range(2):
-        assert run_script_file(
-            loaded, files("quotemill.plans") / "scripts/ticker_bounds.sql"
-        ) is None
+        assert run_script_file(loaded, script) is None
     run_script(loaded, new_bar("'2026-02-01'", 4))
     bounds = read_named(loaded, "analytics.ticker_bounds")
     assert_same_rows(bounds["last_date", "last_return_pct"], [(day(2), 50.0)])

@@ -173,3 +173,11 @@ def test_a_cluster_has_scratch_space_only_in_its_shared_folder():
     assert scratch_folder(shared, "work").startswith("hdfs:///shared/work-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "work")
+
+
+def test_an_idle_reader_finds_the_newest_version_after_those_between_have_expired(spark, tmp_path):
+    reader, writer = (Table(spark, str(tmp_path), LOG, retention_seconds=0) for _ in range(2))
+    reader.replace(rows((0, "first")))
+    for number in range(1, 5):
+        writer.replace(rows((number, "later")))
+    assert_same_rows(reader.read(), [(4, "later")])

@@ -290,9 +290,7 @@ def test_a_quote_is_set_against_the_close_before_its_own_day(answer):
 def test_the_sixty_first_candle_is_left_out(answer):
     rows = [("A", at(60 * number)) for number in range(61)] + [("QUIET", at(-86_400))]
     charts = answer("report_intraday_candles", stored_candles=frame(schemas.CANDLES, rows))
-    expected = [
-        ("A", at(60 * place), place) for place in range(1, 61)
-    ] + [("QUIET", at(-86_400), 1)]
+    expected = [("A", at(60 * n), n) for n in range(1, 61)] + [("QUIET", at(-86_400), 1)]
     assert_same_rows(charts["ticker", "minute_ts", "position"], expected)
 
 
