@@ -42,9 +42,8 @@ def test_unseen_wordings_get_their_family_and_decoys_none(model):
 def test_a_prediction_without_its_template_is_not_confirmed(model):
     docs = documents("Licensed under the Mozilla terms, Version 2.0")
     row = scan_licenses(docs, model, min_probability=0).first()
-    assert row.licenses == [] and [
-        (f.family, f.confirmed) for f in row.findings
-    ] == [("MPL", False)]
+    assert row.licenses == []
+    assert [(finding.family, finding.confirmed) for finding in row.findings] == [("MPL", False)]
 
 
 def test_odd_rows_and_notices_deep_in_a_long_text(model):

@@ -18,9 +18,8 @@ def units(matrix):
 @pytest.mark.parametrize("spread", [0.05, 5.0], ids=["tight clusters", "no structure"])
 def test_recall_over_several_shards_and_blocks(spread):
     draw = np.random.default_rng(0)
-    matrix = draw.normal(size=(12, 32))[
-        np.arange(6_000) % 12
-    ] + spread * draw.normal(size=(6_000, 32))
+    centres = draw.normal(size=(12, 32))
+    matrix = centres[np.arange(6_000) % 12] + spread * draw.normal(size=(6_000, 32))
     vectors = frame(VECTORS, enumerate(matrix.tolist()))
     index = build_index(vectors, shard_size=2_000)
     assert index.selectExpr("sum(size(vec_ids))", "count(DISTINCT shard)").first() == (6_000, 3)
