@@ -1,5 +1,6 @@
 """Running Python on Arrow batches of texts, in bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -28,6 +29,14 @@ def text_runs(texts: pa.Array, budget: int = BATCH_BYTES) -> Iterator[slice]:
     return runs_of_size(pc.binary_length(texts).fill_null(0).to_numpy(), budget)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches by the size of their ``text``, and hand back the memory that each has freed."""
+    for batch in batches:
+        for run in text_runs(batch["text"]):
+            yield batch[run]
+            pa.default_memory_pool().release_unused()
+
+
 def batch_function(
     compute: Callable[..., Sequence], schema: str, budget: int = BATCH_BYTES
 ) -> Callable[..., Column]:
@@ -58,6 +67,25 @@ def with_computed(docs: DataFrame, compute: Callable[..., Sequence], schema: str
     return docs.select(*others, batch_function(compute, schema)(docs["text"]))
 
 
+def with_streamed(docs: DataFrame, compute: Callable[..., Sequence], schema: str) -> DataFrame:
+    """Like :func:`with_computed`, for Arrow results as large as the texts.
+
+    A function has to answer thousands of rows at once, but here each small batch leaves the worker
+    as soon as it is done. In return, the other columns pass through it too.
+    """
+    added = StructType.fromDDL(schema)
+    kept = docs.select(*columns_except(docs, added.names))
+    names = ["text" if name.lower() == "text" else f"c{n}" for n, name in enumerate(kept.columns)]
+    plain = kept.toDF(*names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            yield pa.record_batch([*batch.columns, *compute(batch["text"])], names + added.names)
+
+    extended = plain.mapInArrow(run, StructType([*plain.schema, *added]))
+    return extended.toDF(*kept.columns, *added.names)
+
+
 def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *source) -> Callable[[], T]:
     """Broadcast a model's source, and return a function that gives tasks ``build(*source)``.
 
@@ -68,6 +96,8 @@ def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *source) ->
     def built():
         state = shared.value
         if "built" not in state:
+            # The model of an earlier query may still be waiting to be freed.
+            gc.collect()
             state["built"] = build(*state["source"])
         return state["built"]
 

@@ -8,7 +8,6 @@ before it (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). Ei
 those of the ``sentencepiece`` library.
 """
 
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as schema
 
-from quotemill.llm.batches import once_per_worker, runs_of_size, with_computed
+from quotemill.llm.batches import once_per_worker, runs_of_size, with_streamed
 from quotemill.llm.words import Memo, bytes_of, cut_at, join_runs
 
 _SPACE = "▁"
@@ -29,6 +28,9 @@ _SPACE = "▁"
 _UNKNOWN_PENALTY = 10
 _IDS_PER_BATCH = 1 << 20
 
+# A state of the lexicon: the text read, the weight of ending a piece there, and the states beyond.
+_Node = tuple[str, float, dict]
+
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Add the piece ``ids`` of each text.
@@ -42,7 +44,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
             Models with a character map or user-defined pieces are refused.
     """
     machine = once_per_worker(docs.sparkSession, PieceTransducer, _read_model(model_path))
-    return with_computed(docs, lambda texts: [machine().encode(texts)], "ids array<int>")
+    return with_streamed(docs, lambda texts: [machine().encode(texts)], "ids array<int>")
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -72,7 +74,7 @@ def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
         ids = machine().encode(texts)
         return ids, pc.equal(machine().decode(ids), texts.fill_null(""))
 
-    return with_computed(docs, there_and_back, "ids array<int>, round_trip boolean")
+    return with_streamed(docs, there_and_back, "ids array<int>, round_trip boolean")
 
 
 class PieceTransducer:
@@ -98,7 +100,7 @@ class PieceTransducer:
             surfaces.append(surface)
         self._surfaces = pa.array(surfaces, pa.binary())
         self._fallback_weight = _UNKNOWN_PENALTY - min(self._scores.values())
-        self._prefixes = {piece[:end] for piece in self._ids for end in range(1, len(piece) + 1)}
+        self._lexicon = self._compile_lexicon()
         self._uncrossed = _uncrossed_byte_pairs(self._ids)
         self._merges = lru_cache(1 << 16)(self._merge_history)
         self._may_follow = lru_cache(1 << 19)(self._stay_apart)
@@ -135,35 +137,49 @@ class PieceTransducer:
         return pc.replace_substring(texts, " ", _SPACE)
 
     def _path(self, text: str) -> list[int]:
-        """Relax the lattice from left to right. A state is a place and the piece that led to it."""
-        states: list[dict] = [{"": (0.0, None)}, *({} for _ in text)]
-        for start in range(len(text)):
-            for piece, weight in self._arcs(text, start):
-                reached = states[start + len(piece)]
-                for previous, (cost, _) in states[start].items():
-                    if self._by_merges and not self._may_follow(previous, piece):
-                        continue
-                    if piece not in reached or cost + weight < reached[piece][0]:
-                        reached[piece] = (cost + weight, previous)
+        """Relax the lattice from left to right.
+
+        One state per place is enough: unigram weights ignore the piece before, and under the merge
+        filter only one path of finite weight reaches each place.
+        """
+        states: list[tuple[float, str] | None] = [(0.0, ""), *[None] * len(text)]
+        by_merges, may_follow = self._by_merges, self._may_follow
+        for start, character in enumerate(text):
+            cost, previous = states[start]
+            end, node = start + 1, self._lexicon.get(character) or self._fallback(character)
+            while node:
+                piece, weight, children = node
+                if weight < inf and (
+                    not states[end] and may_follow(previous, piece)
+                    if by_merges
+                    else not states[end] or cost + weight < states[end][0]
+                ):
+                    states[end] = (cost + weight, piece)
+                node = children.get(text[end : end + 1])
+                end += 1
         ids, end = [], len(text)
-        piece = min(states[end], key=lambda last: states[-1][last][0])
         while end:
+            _, piece = states[end]
             if piece in self._ids:
                 ids.append(self._ids[piece])
             else:
                 ids.extend(self._byte_ids[byte] for byte in reversed(piece.encode()))
-            piece, end = states[end][piece][1], end - len(piece)
+            end -= len(piece)
         return ids[::-1]
 
-    def _arcs(self, text: str, start: int) -> Iterator[tuple[str, float]]:
-        if text[start] not in self._scores:
-            yield text[start], self._fallback_weight
-        for end in range(start + 1, len(text) + 1):
-            piece = text[start:end]
-            if piece in self._scores:
-                yield piece, -self._scores[piece]
-            elif piece not in self._prefixes:
-                return
+    def _fallback(self, character: str) -> _Node:
+        return character, self._fallback_weight, {}
+
+    def _compile_lexicon(self) -> dict[str, _Node]:
+        """Arrange the pieces as a tree of characters, and return the branches of its root."""
+        root: dict[str, _Node] = {}
+        for piece in self._ids:
+            branches = root
+            for end, character in enumerate(piece, start=1):
+                unknown = inf if end > 1 else self._fallback_weight
+                node = (piece[:end], -self._scores.get(piece[:end], -unknown), {})
+                _, _, branches = branches.setdefault(character, node)
+        return root
 
     def _merge_history(self, piece: str) -> list[tuple[str, str, float]]:
         """Return a piece's first and last part before each merge within it, and that merge's score."""
