@@ -1,4 +1,4 @@
-"""The word classes that the abuse grammar reads: a small seed, and what labelled texts add to it."""
+"""The word classes that the abuse grammar reads: a small seed, and what labels add to it."""
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm import abuse_grammar as grammar
-from quotemill.llm.batches import text_runs
+from quotemill.llm.batches import batch_function, small_batches
 from quotemill.llm.words import Memo, Words, join_runs
 
 # Seed words by class, in English, French, German and Spanish.
@@ -34,6 +34,7 @@ _STEM_LENGTHS = range(7, 2, -1)
 _RELIABLE_SHARE, _LEAST_SHARE = 0.7, 0.5
 # The log-likelihood ratio, against a term that ignores the labels, that rules out chance.
 _LEAST_EVIDENCE = 9.0
+_DOUBTING_TEXTS = 3
 
 
 @dataclass(frozen=True)
@@ -57,20 +58,23 @@ class Lexicon:
 def term_counts(examples: DataFrame) -> DataFrame:
     """Count the ``texts``, and the ``toxic`` ones, that hold each ``term``. All hold the empty one.
 
-    Toxic texts that a seed word explains are left out, so that new terms stand out more clearly.
+    Toxic texts that a seed word explains count only for it, so that new terms stand out clearly.
     """
     return (
         examples.mapInArrow(_count_terms, "term string, texts long, toxic long")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where("toxic > 0")
+        .where((F.col("toxic") > 0) | F.col("term").isin(list(SEED)))
     )
 
 
 def learn_lexicon(counts: DataFrame, max_terms: int) -> Lexicon:
-    """Add to the seed the ``max_terms`` of :func:`term_counts` that best tell toxic texts apart."""
+    """Add to the seed the ``max_terms`` of :func:`term_counts` that best tell toxic texts apart.
+
+    A seed insult that is found mostly in clean texts becomes a mere suspect.
+    """
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    share = toxic / F.col("texts")
+    share = F.try_divide(toxic, "texts")
     (base,) = counts.where("term = ''").agg(F.max(share)).first()
     if base in (None, 1):
         return Lexicon()
@@ -86,13 +90,43 @@ def learn_lexicon(counts: DataFrame, max_terms: int) -> Lexicon:
         .limit(max_terms)
         .select("term", kind)
     )
-    return Lexicon(dict(learned.collect()) | SEED)
+    insults = [word for word, kind in SEED.items() if kind in (grammar.INSULT, grammar.SLIGHT)]
+    doubted = counts.where(F.col("term").isin(insults) & (clean >= toxic + _DOUBTING_TEXTS))
+    revised = learned.union(doubted.select("term", F.lit(grammar.SUSPECT))).collect()
+    return Lexicon(SEED | {t: kind for t, kind in revised if t in insults or t not in SEED})
+
+
+def without_bystanders(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
+    """Drop the learned terms that only stand beside abuse, like the rare words of an edited copy.
+
+    Each toxic text shares one unit of blame among its known words. A term needs half a unit.
+    """
+    known = {term for term, kind in lexicon.terms.items() if kind in grammar.HEAD_CLASSES}
+
+    def blame(text: bytes) -> list[tuple[str, float]]:
+        tokens = {token for word in set(text.split()) for token in _tokens(word)}
+        hits = [terms for token in tokens if (terms := known.intersection(_terms(token)))]
+        return [(term, 1 / len(hits)) for terms in hits for term in terms]
+
+    shares = batch_function(
+        lambda texts: [list(map(blame, texts.cast(pa.binary()).to_pylist()))],
+        "shares array<struct<term: string, share: double>>",
+    )
+    blamed = (
+        examples.where("toxic = 1")
+        .select(shares(F.col("text")))
+        .select(F.inline("shares"))
+        .groupBy("term")
+        .agg(F.round(F.sum("share"), 6).alias("blame"))
+        .where("blame >= 0.5")
+    )
+    kept = SEED.keys() | {term for term, _ in blamed.collect()}
+    return Lexicon({term: kind for term, kind in lexicon.terms.items() if term in kept})
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for run in text_runs(batch["text"]):
-            yield _count_batch(Words(batch["text"][run]), batch["toxic"][run].to_numpy())
+    for batch in small_batches(batches):
+        yield _count_batch(Words(batch["text"]), batch["toxic"].to_numpy())
 
 
 def _count_batch(words: Words, toxic: np.ndarray) -> pa.RecordBatch:
@@ -106,9 +140,9 @@ def _count_batch(words: Words, toxic: np.ndarray) -> pa.RecordBatch:
     counts = np.zeros((2, len(numbers)), np.int64)
     for terms, label in zip(held, toxic):
         own = np.append(terms.values.to_numpy(), numbers[""])
-        if not label or own.min() >= len(heads):
-            # An index that is given twice is still raised only once.
-            counts[label, own] += 1
+        explaining = own[own < len(heads)]
+        # An index that is given twice is still raised only once.
+        counts[label, explaining if label and len(explaining) else own] += 1
     terms = pa.array(list(numbers), pa.string())
     return pa.record_batch({"term": terms, "texts": counts.sum(axis=0), "toxic": counts[1]})
 

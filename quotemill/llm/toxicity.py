@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm import abuse_grammar as grammar
-from quotemill.llm.abuse_lexicon import Lexicon, learn_lexicon, term_counts
+from quotemill.llm.abuse_lexicon import Lexicon, learn_lexicon, term_counts, without_bystanders
 from quotemill.llm.batches import once_per_worker, with_computed
 from quotemill.llm.staging import interim_tables
 from quotemill.llm.words import Memo, Words
@@ -83,7 +83,8 @@ def fit_toxicity(
             .agg(F.max(F.struct("toxic", "text")).alias("example"))
             .select("example.*")
         )
-        model = ToxicityModel(learn_lexicon(store(term_counts(examples)), max_terms))
+        lexicon = learn_lexicon(store(term_counts(examples)), max_terms)
+        model = ToxicityModel(without_bystanders(lexicon, examples))
         return _fit_weights(model, score_toxicity(examples, model))
 
 

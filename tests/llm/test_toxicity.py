@@ -1,5 +1,7 @@
 """The abuse grammar and its fitting. All insults and threats here are made up for the tests."""
 
+import random
+
 import pytest
 
 from quotemill.llm import abuse_grammar as grammar
@@ -26,9 +28,8 @@ READINGS = {
 
 def test_the_clause_decides_and_not_the_word():
     scored = score_toxicity(documents(*READINGS)).collect()
-    assert {
-        row.text: (row.score >= 0.5, *(c.cues for c in row.clauses)) for row in scored
-    } == READINGS
+    read = {row.text: (row.score >= 0.5, *(one.cues for one in row.clauses)) for row in scored}
+    assert read == READINGS
 
 
 def test_the_heaviest_of_several_readings_counts():
@@ -73,6 +74,15 @@ def test_copies_of_one_toxic_text_do_not_make_its_words_insults():
     assert model.lexicon == ToxicityModel().lexicon
 
 
+def test_words_that_only_stand_beside_abuse_and_seeds_that_labels_refute_are_no_insults():
+    shuffled = [" ".join(random.Random(n).sample(prose(0).split(), 80)) for n in range(10)]
+    abusive = [f"{text} zorblat" for text in (*shuffled, *map(prose, range(10, 30)))]
+    docs = documents(*abusive, *(f"{prose(seed)} vile" for seed in range(30, 300)))
+    model = fit_toxicity(docs, frame(LABELS, [(n, int(n < 30)) for n in range(300)]))
+    classes = [model.lexicon.classes(word.encode()) for word in ("zorblat", prose(0, 1), "vile")]
+    assert classes == [[grammar.INSULT], [grammar.OTHER], [grammar.SUSPECT]]
+
+
 def test_empty_tables_give_the_default_model_and_no_scores():
     assert fit_toxicity(documents(), frame(LABELS)) == ToxicityModel()
     assert score_toxicity(documents()).isEmpty()
