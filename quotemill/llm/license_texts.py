@@ -94,7 +94,7 @@ _DECOYS = [
 
 def templates() -> list[tuple[str, str]]:
     """Return the family and text of everything that can confirm a prediction."""
-    return [(family, text) for table in (NAMES, PHRASES) for family in table for text in table[family]]
+    return [(family, text) for family, own in (*NAMES.items(), *PHRASES.items()) for text in own]
 
 
 def examples() -> list[tuple[str, str]]:

@@ -50,13 +50,14 @@ def scan_licenses(
     """Add each text's confirmed ``licenses``, in name order, and all its ``findings``.
 
     Paragraphs end at line feeds. A finding is one that has a known licence with at least
-    ``min_probability``: its ``paragraph_no`` from 0, its likeliest ``family``, that ``probability``,
-    the ``similarity`` to the family's closest template, and whether that ``confirmed`` it. Of tied
-    families the first in ``FAMILIES`` wins. A paragraph without any known word is unknown.
-
-    A null or empty text has two empty lists, and a long one is scanned whole. Only the text matters,
-    so repeated rows get the same result and ids may be null. An empty table stays empty, and input
-    columns named like a result are replaced.
+    ``min_probability``: its ``paragraph_no`` from 0, its likeliest ``family``, that
+    ``probability``, the ``similarity`` to the family's closest template, and whether that
+    ``confirmed`` it. Of tied families the first in ``FAMILIES`` wins. A paragraph without any known
+    word is unknown.
+
+    A null or empty text has two empty lists, and a long one is scanned whole. Only the text
+    matters, so repeated rows get the same result and ids may be null. An empty table stays empty,
+    and input columns named like a result are replaced.
     """
     weights = _constant(model.weights, "map<string, array<double>>")
     templates = _constant(model.templates, "map<string, array<array<string>>>")
@@ -109,9 +110,11 @@ def train_license_model(docs: DataFrame, max_background: int = 2_000) -> License
     notices = _labelled(spark, license_texts.examples())
     vocabulary = sorted({gram for (gram,) in notices.select(F.explode(grams)).collect()})
     templates: dict[str, list[list[str]]] = {}
-    for family, own in _labelled(spark, license_texts.templates()).select("family", grams).collect():
+    confirming = _labelled(spark, license_texts.templates())
+    for family, own in confirming.select("family", grams).collect():
         templates.setdefault(family, []).append(own)
-    sample = docs.where(F.xxhash64(docs["text"]) % (docs.count() // max(max_background, 1) + 1) == 0)
+    one_in = docs.count() // max(max_background, 1) + 1
+    sample = docs.where(F.xxhash64(docs["text"]) % one_in == 0)
     background = _background(sample, vocabulary, templates).limit(max_background)
     examples = _damaged(notices).union(background).withColumns(
         {
@@ -177,7 +180,8 @@ def _grams(tokens: Column) -> Column:
         own = F.array(token, F.concat(before, space, token), F.concat(token, space, after))
         return F.when(~token.isin(STOP_WORDS), own)
 
-    return F.array_distinct(F.array_compact(F.flatten(F.array_compact(F.transform(tokens, around)))))
+    by_token = F.array_compact(F.transform(tokens, around))
+    return F.array_distinct(F.array_compact(F.flatten(by_token)))
 
 
 def _known_grams(paragraph: Column, vocabulary: list[str]) -> Column:

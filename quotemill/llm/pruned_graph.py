@@ -40,7 +40,7 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, alpha: float) -> Gr
 
 
 def beam_search(graph: Graph, queries: np.ndarray, beam: int) -> np.ndarray:
-    """Return the ``beam`` nearest nodes found for each unit query, nearest first, padded with -1."""
+    """Return the ``beam`` nearest nodes found for each unit query, in order, padded with -1."""
     starts = range(0, len(queries), _BATCH)
     return np.vstack([_walk(graph, queries[at : at + _BATCH], beam)[0] for at in starts])
 

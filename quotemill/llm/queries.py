@@ -83,7 +83,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings, by cosine, to each one whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return neighbours.search_index(neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0"))
+    index = neighbours.build_index(vectors)
+    return neighbours.search_index(index, vectors.where("vec_id % 50 = 0"))
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,8 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     """Add the text that each row's ``ids`` stand for, as ``decoded``.
 
     This undoes :func:`encode_pieces`, except that a literal "▁" comes back as a space and that a
-    model may squeeze spaces. A null or empty list gives an empty text. Control ids give nothing, and
-    null or foreign ids the unknown piece. Bytes that are no UTF-8 become U+FFFD.
+    model may squeeze spaces. A null or empty list gives an empty text. Control ids give nothing,
+    and null or foreign ids the unknown piece. Bytes that are no UTF-8 become U+FFFD.
     """
     machine = once_per_worker(rows.sparkSession, PieceTransducer, _read_model(model_path))
 
@@ -107,7 +107,7 @@ class PieceTransducer:
         self._paths = Memo(lambda parts: [self._path(p.decode(errors="replace")) for p in parts])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Every path passes the places that no arc crosses, so the parts between are solved apart."""
+        """Solve apart, and remember, the stretches between places that no arc crosses."""
         data, offsets = bytes_of(self._normalise(texts))
         starts = np.ones(len(data) + 1, bool)
         starts[1:-1] = self._uncrossed[data[:-1].astype(np.uint16) << 8 | data[1:]]
@@ -182,7 +182,7 @@ class PieceTransducer:
         return root
 
     def _merge_history(self, piece: str) -> list[tuple[str, str, float]]:
-        """Return a piece's first and last part before each merge within it, and that merge's score."""
+        """Return a piece's first and last part before each merge in it, and that merge's score."""
         parts, history = list(piece), []
         while True:
             scores = [self._scores.get(left + right, -inf) for left, right in pairwise(parts)]

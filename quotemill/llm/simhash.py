@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints and pigeonhole blocks.
 
-The search is that of Manku et al., "Detecting Near-Duplicates for Web Crawling" (2007). Fingerprints
-that differ in at most d bits agree on all but d of their blocks, so they meet in a join on some
-choice of that many blocks. No close pair is missed.
+The search is that of Manku et al., "Detecting Near-Duplicates for Web Crawling" (2007).
+Fingerprints that differ in at most d bits agree on all but d of their blocks, so they meet in a
+join on some choice of that many blocks. No close pair is missed.
 """
 
 from collections.abc import Iterator
