@@ -164,9 +164,12 @@ def _tokens(line: Column) -> Column:
     def masked(words: Column) -> Column:
         fields = F.size(F.filter(words, lambda word: word.rlike(_FIELD)))
         hidden = F.transform(words, lambda w: F.when(w.rlike(_FIELD), WILDCARD).otherwise(w))
-        return F.when(line.rlike(_FIELD) & (2 * fields <= F.size(words)), hidden).otherwise(words)
+        return F.when(2 * fields <= F.size(words), hidden).otherwise(words)
 
-    return let(words_of(line), masked)
+    # Most lines have neither a field nor any white space but spaces, and need no pattern per word.
+    is_plain = ~line.rlike(r"[0-9@\x09-\x0D]") & ~line.contains("://")
+    plain = F.array_remove(F.split(line, " "), "")
+    return F.when(is_plain, plain).otherwise(let(words_of(line), masked))
 
 
 def _leaf(tokens: Column, leading_tokens: int) -> Column:
