@@ -23,9 +23,7 @@ _SHARD_TEXT_BYTES = 128 << 10
 _SHARD_PASSAGE_BYTES = 1 << 20
 
 
-def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, group_size: int = 1_000
-) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 35, group_size: int = 100) -> DataFrame:
     """Remove each word in a run of ``window`` words that also starts anywhere else in the input.
 
     That may be in the same text, and no occurrence is spared, so there are no ties. The recurring
