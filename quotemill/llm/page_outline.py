@@ -1,7 +1,7 @@
 """A tolerant reading of one HTML page as nested containers and blocks of text."""
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from html import unescape
@@ -81,7 +81,7 @@ class Outline:
     def __init__(self, html: str):
         self._containers = [Container(None, "html", ())]
         self._open = [_Element("", 0, self._containers[0], False, False)]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._blocks: list[tuple[Container, str]] = []
         self._pieces: list[str] = []
         # Python refuses to read a number of thousands of digits.
@@ -164,23 +164,22 @@ class Outline:
         container.links += tag == "a"
         mute = top.mute or hidden or tag in _MUTE or furniture and not is_block
         depth = len(self._open) if is_block else top.block_depth
+        self._depths[tag].append(len(self._open))
         self._open.append(_Element(tag, depth, container, mute, top.linked or tag == "a"))
-        self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
-        if not self._open_tags[tag]:
+        if not self._depths[tag]:
             return
         if tag in _BLOCKS:
             self._end_block()
         # A misplaced end tag of bold or italic text must not end the block around it.
         floor = 0 if tag in _BLOCKS or tag in _MUTE or tag == "a" else self._open[-1].block_depth
-        for depth in range(len(self._open) - 1, floor, -1):
-            if self._open[depth].tag == tag:
-                return self._close_from(depth)
+        if self._depths[tag][-1] > floor:
+            self._close_from(self._depths[tag][-1])
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._open_tags[self._open.pop().tag] -= 1
+            self._depths[self._open.pop().tag].pop()
 
     def _innermost_block(self) -> str:
         return self._open[self._open[-1].block_depth].tag
