@@ -26,12 +26,22 @@ def lasting_table(rows: DataFrame) -> DataFrame:
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table and free the shuffle files behind it, so that phases share their disk space."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, so that phases share their disk space.
+
+    Only the thread that turned the setting on turns it off, so the session ends up as it was.
+    """
+    if spark.conf.get(_FREE_SHUFFLES) == "true":
+        yield
+        return
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        spark.conf.set(_FREE_SHUFFLES, "false")
