@@ -4,6 +4,8 @@ Vectors are dealt to shards by a hash, so no cluster or crowd of copies makes on
 block of queries searches each shard, and the best finds of all shards are merged.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -40,8 +42,7 @@ def build_index(
         beam: The width of the searches that propose each vector's neighbours.
         alpha: How far pruning is relaxed; 1 keeps the fewest edges.
     """
-    usable = _usable(vectors)
-    shards = max(-(-usable.count() // shard_size), 1)
+    usable, shards = _usable(vectors), _parts(vectors, shard_size)
 
     def build(key: tuple, rows: pa.Table) -> pa.Table:
         ids = rows["vec_id"].to_numpy()
@@ -62,7 +63,8 @@ def build_index(
         )
 
     sharded = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards)))
-    return lasting_table(_dealt(sharded, "shard").groupBy("dims", "shard").applyInArrow(build, INDEX))
+    by_shard = _dealt(sharded, "shard").groupBy("dims", "shard")
+    return lasting_table(by_shard.applyInArrow(build, INDEX))
 
 
 def search_index(
@@ -70,13 +72,12 @@ def search_index(
 ) -> DataFrame:
     """Return each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    ``queries`` has the columns and rules of :func:`build_index`, and a query never finds its own id.
-    The score is the exact cosine in double precision, and ties go to the lesser id. An id with
+    ``queries`` has the columns and rules of :func:`build_index`, and a query never finds its own
+    id. The score is the exact cosine in double precision, and ties go to the lesser id. An id with
     several vectors counts by its best. With no usable query or an empty index there are no rows.
     """
-    queries = _usable(queries)
+    queries, blocks = _usable(queries), _parts(queries, block_size)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = max(-(-queries.count() // block_size), 1)
 
     def by_search(rows: DataFrame):
         numbered = rows.withColumn("search", F.col("block") * shards + F.col("shard"))
@@ -111,6 +112,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _parts(rows: DataFrame, size: int) -> int:
+    return max(math.ceil(rows.count() / size), 1)
+
+
 def _dealt(rows: DataFrame, group: str) -> DataFrame:
     """Fix the number of tasks: these groups are small in bytes, but not in work."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), "dims", group)
