@@ -187,7 +187,8 @@ class Outline:
     @staticmethod
     def _headline_holder(container: Container) -> Container:
         """A headline belongs to its article, also from inside that article's header."""
-        if container.furniture and container.parent.tag == "article":
+        in_header = container.furniture and "header" in container.path[-1].lower()
+        if in_header and (container.parent.tag == "article" or container.parent.content):
             container = container.parent
         container.titled = container.tag not in ("html", "body")
         if container.tag == "article" and not container.furniture:

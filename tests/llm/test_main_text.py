@@ -37,6 +37,8 @@ def page(story, box):
     [
         (FULL_PAGE, "The title\nOne bold & linked word.\nUnclosed\n1 < 2 😀\nfirst\nsecond"),
         ("just  text", "just text"),
+        ("<div class=post><div class=post-header><h1>Title</h1>By me</div><p>Text", "Title\nText"),
+        ("<article><aside><h1>See also</h1></aside><p>Text", "Text"),
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
         (
             "<div class=x><h1>Title</h1><div class=text><p>Some longer text",
