@@ -4,7 +4,7 @@ import csv
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,6 +18,7 @@ from quotemill.schemas import BAR_FIELDS, PRICE_DOWNLOADS, PROVIDER_FIELDS
 FILE_FORMATS = ("csv", "json")
 REQUIRED_COLUMNS = ("ticker", "price_date", "close", "volume")
 _CSV_HEADINGS = {"Ticker": "ticker", "Date": "price_date", **PROVIDER_FIELDS}
+_PATH = "_metadata.file_path"
 # Values may hold quotes and line breaks, and spaces are part of a ticker.
 CSV_OPTIONS = {
     "header": True,
@@ -90,32 +91,40 @@ def _read_csv(
     spark: SparkSession, folder: str, declared: StructType
 ) -> tuple[DataFrame, list[str]]:
     """Match columns by their heading, ours or the provider's. Files may differ in their layout."""
-    path = F.col("_metadata.file_path")
     types = {column.name: column.dataType for column in declared}
-    # Spark has listed the paths on the submitting machine already.
-    layouts = (
-        _lines(spark, folder)
-        .where("_metadata.file_block_start = 0")
-        .select(path, "value", F.monotonically_increasing_id().alias("line_no"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line_no").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("file_path"))
-    )
     parts, absent = [], set()
-    for header, paths in layouts.collect():
+    for header, multi_line, paths in _csv_layouts(spark, folder):
         names = [_CSV_HEADINGS.get(heading, heading) for heading in next(csv.reader([header]))]
         absent |= set(REQUIRED_COLUMNS) - set(names)
         by_place = [
             StructField(f"c{n}", types.get(name, StringType())) for n, name in enumerate(names)
         ]
-        rows = spark.read.options(**CSV_OPTIONS).csv(folder, StructType(by_place))
+        reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
+        rows = reader.csv(folder, StructType(by_place)).where(F.col(_PATH).isin(paths))
         found = {name: F.col(f"c{names.index(name)}") for name in names}
         columns = (F.lit(found.get(name)).cast(kind).alias(name) for name, kind in types.items())
-        parts.append(rows.where(path.isin(paths)).select(*columns, _arrival()))
+        parts.append(rows.select(*columns, _arrival()))
     return reduce(DataFrame.union, parts), [name for name in REQUIRED_COLUMNS if name in absent]
 
 
+def _csv_layouts(spark: SparkSession, folder: str) -> list[Row]:
+    """Group the files by their header, and by whether a quoted value runs over a line end.
+
+    Only such files must be read by one task each. Their paths are no more than Spark has listed.
+    """
+    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return (
+        _lines(spark, folder)
+        .where(open_quote | (F.col("_metadata.file_block_start") == 0))
+        .select(_PATH, "value", _arrival())
+        .groupBy("file_path")
+        .agg(F.min_by("value", "arrival").alias("header"), F.bool_or(open_quote).alias("whole"))
+        .groupBy("header", "whole")
+        .agg(F.collect_list("file_path"))
+        .collect()
+    )
+
+
 def _read_json(
     spark: SparkSession, folder: str, declared: StructType
 ) -> tuple[DataFrame, list[str]]:

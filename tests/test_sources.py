@@ -4,6 +4,7 @@ import os
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.errors import EmptyInputError, MissingColumnError
 from quotemill.operators.cleaning import clean_prices
@@ -159,3 +160,13 @@ def test_csv_files_may_differ_in_their_columns(spark, tmp_path):
             ("BBB", "3", "2", "20"),
         ]
     )
+
+
+def test_only_a_csv_file_with_a_line_break_in_a_value_is_read_whole(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    for name, ticker in (("plain", '"AAA"'), ("broken", '"B\nB"')):
+        (tmp_path / name).write_text("Ticker,Date,Close,Volume\n" + f"{ticker},day,1,1\n" * 500)
+    landed = price_files.read_price_files(spark, str(tmp_path), "csv")
+    tasks = landed.selectExpr("ticker", "spark_partition_id() AS task").groupBy("ticker")
+    counted = tasks.agg(F.count("*"), F.count_distinct("task") > 1)
+    assert_same_rows(counted, [("AAA", 500, True), ("B\nB", 500, False)])
