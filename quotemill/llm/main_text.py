@@ -16,33 +16,43 @@ from quotemill.llm.page_outline import Outline
 from quotemill.llm.staging import interim_tables, lasting_table
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-# A box must lie in this many articles to be judged, and a host's template has at most so many.
-_STOCK_ARTICLES, _STOCK_BOXES = 4, 64
+# A box must lie in this many different articles before it can count as stock.
+_STOCK_ARTICLES = 4
+_BALLOT = (
+    "best string, candidates array<string>, article binary, "
+    "boxes array<struct<path: string, text: binary>>"
+)
 
 
 def winning_paths(
-    pages: DataFrame, max_paths: int = 4, min_votes: int = 2, min_share: float = 0.1
+    pages: DataFrame, max_paths: int = 32, min_votes: int = 2, min_share: float = 0.3
 ) -> DataFrame:
     """Return each ``host`` with its winning tag-and-class ``paths`` and its ``stock_boxes``.
 
-    Winners have ``min_votes``, and ``min_share`` of the leader's. The most voted comes first, and
-    of ties the lesser path. A stock box lies inside articles but does not change with them: it has
-    at most half as many different texts as the articles that hold it.
+    A winner has ``min_votes``, and ``min_share`` of the pages that have its path at all, so each of
+    a host's templates gets its own. The greatest share comes first, and of ties the lesser path. A
+    stock box lies inside articles but does not change with them: it has at most half as many
+    different texts as the articles that hold it. A host has up to ``max_paths`` of either kind.
     """
     ballots = pages.select(_host(pages["url"]).alias("host"), _ballot(pages["html"]))
     with interim_tables(pages.sparkSession) as store:
-        ballots = store(ballots.dropna(subset=["host", "path"]))
-        votes = ballots.groupBy("host", "path").count().where(F.col("count") >= min_votes)
+        ballots = store(ballots.dropna(subset=["host", "best"]))
+        shares = (
+            ballots.select("host", "best", F.explode("candidates").alias("path"))
+            .groupBy("host", "path")
+            .agg(F.expr("count_if(path = best) AS votes"), F.expr("count(*) AS voters"))
+            .where((F.col("votes") >= min_votes) & (F.col("votes") >= min_share * F.col("voters")))
+            # One more voter keeps a unanimous few from outranking a large majority.
+            .withColumn("merit", F.expr("votes / (voters + 1)"))
+        )
         stock = (
             ballots.select("host", "article", F.inline("boxes"))
             .groupBy("host", "path")
-            .agg(
-                F.count_distinct("article").alias("count"), F.count_distinct("text").alias("texts")
-            )
-            .where(f"count >= greatest(2 * texts, {_STOCK_ARTICLES})")
+            .agg(F.expr("count(DISTINCT article) AS merit"), F.expr("count(DISTINCT text) AS n"))
+            .where(f"merit >= greatest(2 * n, {_STOCK_ARTICLES})")
         )
-        winners = _leaders(votes, max_paths, min_share).toDF("host", "paths")
-        boxes = _leaders(stock, _STOCK_BOXES, 0).toDF("host", "stock_boxes")
+        winners = _leaders(shares, max_paths).toDF("host", "paths")
+        boxes = _leaders(stock, max_paths).toDF("host", "stock_boxes")
         # Stored, its size is known: Spark broadcasts it if small, and otherwise splits hot hosts.
         return lasting_table(winners.join(boxes, "host", "left"))
 
@@ -74,29 +84,28 @@ def _host(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
-def _leaders(counts: DataFrame, most: int, min_share: float) -> DataFrame:
-    """Return each host with its ``most`` counted paths, in order."""
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "path"))
-    ranked = F.sort_array(F.collect_list(F.struct("place", "count", "path")))
-    leaders = F.filter(ranked, lambda one: one["count"] >= min_share * F.max("count"))
-    placed = counts.withColumn("place", place).where(F.col("place") <= most)
-    return placed.groupBy("host").agg(leaders["path"])
+def _leaders(paths: DataFrame, most: int) -> DataFrame:
+    """Return each host with its ``most`` paths of greatest ``merit``, in order."""
+    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("merit"), "path"))
+    ranked = F.sort_array(F.collect_list(F.struct("place", "path")))
+    placed = paths.withColumn("place", place).where(F.col("place") <= most)
+    return placed.groupBy("host").agg(ranked["path"])
 
 
 def _ballot(html: Column) -> Column:
-    """Return the ``path`` of a page's best container, with hashes of its text and of its boxes."""
+    """Return a page's ``best`` path among its ``candidates``, and hashes of the texts there."""
 
     def vote(outline: Outline) -> tuple:
         if not (best := outline.best()):
-            return None, None, None
+            return None, None, None, None
+        candidates = sorted({region.name for region in outline.regions if region.score})
         boxes = [(path, xxh64_digest(text.encode())) for path, text in outline.boxes(best)]
-        return best.name, xxh64_digest(outline.text(best).encode()), boxes
+        return best.name, candidates, xxh64_digest(outline.text(best).encode()), boxes
 
     def vote_all(pages: pa.Array) -> list:
         return list(zip(*(vote(Outline(page or "")) for page in pages.to_pylist())))
 
-    schema = "path string, article binary, boxes array<struct<path: string, text: binary>>"
-    return batch_function(vote_all, schema)(html)
+    return batch_function(vote_all, _BALLOT)(html)
 
 
 def _extract(*columns: pa.Array) -> tuple:

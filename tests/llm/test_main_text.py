@@ -84,6 +84,13 @@ def test_a_nameless_box_goes_if_it_does_not_change_with_the_article():
     assert_same_bag(extracted["page_id", "text"], expected)
 
 
+def test_a_hosts_rarer_template_keeps_its_own_path():
+    flat = [f"<body><p>{prose(seed)}" for seed in range(8)]
+    boxed = [page(prose(seed), "box") for seed in range(8, 12)]
+    pages = frame(PAGES, [(n, "//example.com", html) for n, html in enumerate(flat + boxed)])
+    assert_same_bag(extract_main_text(pages)["page_id", "text"], enumerate(map(prose, range(12))))
+
+
 def test_tied_paths_are_ranked_by_name():
     layouts = [page(prose(1), "box"), page("box", prose(1))] * 2
     pages = frame(PAGES, [(0, "//example.com", html) for html in layouts])
