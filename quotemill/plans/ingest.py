@@ -38,10 +38,7 @@ REJECTED_ROWS = TableSpec(
     "staging.rejected_rows", f"{schemas.PRICE_DOWNLOADS}, reason string, kept_row_id bigint"
 )
 INVALID_ROWS = TableSpec(
-    "staging.invalid_rows",
-    f"{schemas.PRICE_DOWNLOADS}, reason string",
-    key=("run_date", "row_id"),
-    partition_by="run_date",
+    "staging.invalid_rows", f"{schemas.PRICE_DOWNLOADS}, reason string", partition_by="run_date"
 )
 UNDATED_ROWS = TableSpec(
     "staging.undated_rows",

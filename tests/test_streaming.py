@@ -14,7 +14,7 @@ from quotemill.plans.dashboard import poll_chart
 from quotemill.queries import live
 from quotemill.queries.sql import sql_definition
 from quotemill.schemas import CANDLES, QUOTES
-from quotemill.sources import archive
+from quotemill.sources import archive, topics
 from quotemill.sources.topics import FolderTopic
 from quotemill.storage.files import Folder
 from quotemill.storage.warehouse import LIVE_QUOTES, MINUTE_CANDLES, STOCK_PRICES
@@ -322,6 +322,14 @@ def test_a_burst_goes_on_across_midnight(warehouse, deliver):
     assert_same_rows(bursts, zip(map(at, [*seconds[:2], *seconds[4:]]), [1, 3, 1, 1]))
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, runner, topic, monkeypatch):
+    monkeypatch.setattr(topics, "_BATCH_BYTES_PER_CORE", 1)
+    messages(*((number, "") for number in range(9))).repartition(3).write.parquet(topic.path)
+    sizes, stream = [], topic.stream_messages(spark)
+    wait_for([runner.for_each_batch(stream, "note", lambda rows, _: sizes.append(rows.count()))])
+    assert len(sizes) == 3 and sum(sizes) == 9
+
+
 def test_a_stray_arrival_time_does_not_unbalance_a_replay(runner):
     sizes = []
 
