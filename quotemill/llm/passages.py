@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import text_runs
+from quotemill.llm.batches import small_batches
 from quotemill.llm.columns import text_key
 from quotemill.llm.staging import Store
 from quotemill.llm.words import Words
@@ -57,7 +57,7 @@ def _anchors(texts: DataFrame, window: int) -> DataFrame:
     """Return each text's anchors; ``hits`` counts the occurrences of one in a row."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[run] for whole in batches for run in text_runs(whole["text"])):
+        for batch in small_batches(batches):
             owners, anchors, _, _ = _anchored_runs(Words(batch["text"]), window)
             firsts, hits = _equal_runs(owners, anchors)
             keys = batch["text_key"].take(owners[firsts])
@@ -84,17 +84,19 @@ def _excerpts(marked: DataFrame, window: int) -> DataFrame:
     """Cut out the windows of each marked anchor, and choose the group that will compare them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[run] for whole in batches for run in text_runs(whole["text"])):
+        for batch in small_batches(batches):
             words, keys = Words(batch["text"]), batch["text_key"].to_pylist()
             marks = batch["marks"].flatten()
             salts = dict(zip(marks.field("anchor").to_pylist(), marks.field("salts").to_pylist()))
             runs = _anchored_runs(words, window)
             wanted = np.isin(runs[1], marks.field("anchor").to_numpy())
             owners, anchors, starts, ends = (values[wanted] for values in runs)
-            found = Counter(zip(owners.tolist(), anchors.tolist(), words.phrases(starts, ends)))
+            # The join has put copies of a text side by side, and here they become one row.
+            holders = (keys[owner] for owner in owners.tolist())
+            found = Counter(zip(holders, anchors.tolist(), words.phrases(starts, ends)))
             rows = [
-                (anchor, salts[anchor], keys[owner], excerpt, hits)
-                for (owner, anchor, excerpt), hits in found.items()
+                (anchor, salts[anchor], key, excerpt, hits)
+                for (key, anchor, excerpt), hits in found.items()
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_EXCERPTS))
 
