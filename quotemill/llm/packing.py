@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quotemill.llm.batches import BATCH_BYTES, once_per_worker, text_runs
+from quotemill.llm.batches import once_per_worker, small_batches
 from quotemill.llm.words import Memo, Words, join_runs
 
 PIECES = (
@@ -50,7 +50,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = FillLevels(window)
-        for batch in (whole[run] for whole in batches for run in text_runs(whole["text"], budget)):
+        for batch in small_batches(batches):
             first_sequence = batch["part"][0].as_py() * _SEQUENCES_PER_PARTITION
             pieces = []
             for doc_id, tokens in zip(batch["doc_id"].to_pylist(), encoder()(batch["text"])):
@@ -62,13 +62,12 @@ def pack_documents(
                     pieces.append((doc_id, start, len(piece), piece.tobytes(), len(ids), *place))
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, _ARROW_PIECES))
 
-    budget = 2 * BATCH_BYTES
     rows = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
     return rows.withColumn("part", F.spark_partition_id()).mapInArrow(pack, PIECES)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
-    """Join pieces into ``sequence_id``, ``ids`` padded to the window, and the pieces' ``lengths``."""
+    """Join pieces into ``sequence_id``, ``ids`` padded to the window, and their ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda left, right: F.concat(left, right))
     padded = F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
