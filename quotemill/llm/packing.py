@@ -39,8 +39,9 @@ def pack_documents(
     sequence ``sequence_id``. Sequence ids are distinct but not consecutive.
 
     A null or empty text is ``end_id`` alone. Every row is a document, also a repeated one or one
-    with a null id. Other columns are ignored, and an empty table gives no pieces. Each partition is
-    packed in the order of id and text, so a task that runs again places everything as before.
+    with a null id. Other columns are ignored, and an empty table gives no pieces. A partition's
+    longest texts arrive first, which leaves the short ones to fill gaps. Ties go by id and text, so
+    a task that runs again places everything as before.
 
     Args:
         tokenizer_path: A JSON file of the ``tokenizers`` library, on the submitting machine.
@@ -62,7 +63,8 @@ def pack_documents(
                     pieces.append((doc_id, start, len(piece), piece.tobytes(), len(ids), *place))
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, _ARROW_PIECES))
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = rows.sortWithinPartitions(F.octet_length("text").desc(), "doc_id", "text")
     return rows.withColumn("part", F.spark_partition_id()).mapInArrow(pack, PIECES)
 
 

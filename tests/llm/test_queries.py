@@ -57,7 +57,7 @@ def test_packed_pieces_have_the_right_checksums_and_little_padding(spark, data_d
         assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4"))
     tokens = sum(piece.length for piece in pieces)
     assert tokens == sum(map(len, ids.values()))
-    assert tokens > 0.95 * 2048 * len({piece.sequence_id for piece in pieces})
+    assert tokens > 0.98 * 2048 * len({piece.sequence_id for piece in pieces})
 
 
 def test_simhash_groups_equal_brute_force(spark, data_dir, column):
