@@ -35,10 +35,6 @@ PHRASES = {
         "The above copyright notice and this permission notice shall be included in all",
         "SPDX-License-Identifier: MIT",
     ],
-    "Apache": [
-        "you may not use this file except in compliance with the License",
-        "See the License for the specific language governing permissions and",
-    ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without",
         "Redistributions of source code must retain the above copyright",
@@ -49,7 +45,7 @@ PHRASES = {
     ],
     "MPL": ["If a copy of the MPL was not distributed with this"],
     "public-domain": ["released into the public domain", "dedicated to the public domain"],
-    "proprietary": [
+    "all-rights-reserved": [
         "All rights reserved",
         "Tous droits réservés",
         "Alle Rechte vorbehalten",
@@ -61,6 +57,8 @@ PHRASES = {
 
 # Sentences in which notices cite a licence, and the versions that may follow its name.
 _CITATIONS = [
+    "{}",
+    "See the {}",
     "Licensed under {}",
     "Licensed under the {}",
     "Released under the {}",

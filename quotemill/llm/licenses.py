@@ -26,7 +26,7 @@ FAMILIES = [UNKNOWN, *(license_texts.NAMES | license_texts.PHRASES)]
 # A sampled paragraph that holds this share of a template may be a notice, so it is no example.
 _SUSPECT_SHARE = 0.5
 _HELD_OUT_ONE_IN = 5
-_WORD_LOST_ONE_IN = 20
+_DAMAGED_PERCENT, _SCRAP_PERCENT = 95, 25
 
 
 class LicenseModel(NamedTuple):
@@ -70,7 +70,7 @@ def scan_licenses(
         return F.struct(family.alias("family"), probability.alias("probability"))
 
     def find(paragraph: Column, number: Column) -> Column:
-        def judge(grams: Column) -> Column:
+        def decide(grams: Column) -> Column:
             def confirm(guess: Column) -> Column:
                 similarity = _similarity(grams, templates[guess["family"]])
                 finding = F.struct(
@@ -88,7 +88,7 @@ def scan_licenses(
             logits = F.aggregate(grams, _constant(model.intercepts, "array<double>"), add)
             return F.when(F.size(grams) > 0, let(let(logits, classify), confirm))
 
-        return let(_known_grams(paragraph, list(model.weights)), judge)
+        return let(_known_grams(paragraph, list(model.weights)), decide)
 
     def summarise(findings: Column) -> Column:
         confirmed = F.array_distinct(F.filter(findings, lambda one: one["confirmed"])["family"])
@@ -116,7 +116,12 @@ def train_license_model(docs: DataFrame, max_background: int = 2_000) -> License
     one_in = docs.count() // max(max_background, 1) + 1
     sample = docs.where(F.xxhash64(docs["text"]) % one_in == 0)
     background = _background(sample, vocabulary, templates).limit(max_background)
-    examples = _damaged(notices).union(background).withColumns(
+    # Stray words of a notice, as any prose may hold them, are no notice.
+    scraps = notices.select(F.array_join(_some_tokens(_SCRAP_PERCENT), " ").alias("text"))
+    # A notice that lost a word still is one, so that no family depends on one exact wording.
+    damaged = notices.select("family", let(_some_tokens(_DAMAGED_PERCENT), _grams).alias("grams"))
+    examples = damaged.union(background).union(_background(scraps, vocabulary, templates))
+    examples = examples.withColumns(
         {
             "label": F.array_position(F.lit(FAMILIES), F.col("family")) - 1,
             "held_out": F.pmod(F.xxhash64("grams"), F.lit(_HELD_OUT_ONE_IN)) == 0,
@@ -145,14 +150,12 @@ def train_license_model(docs: DataFrame, max_background: int = 2_000) -> License
     )
 
 
-def _damaged(notices: DataFrame) -> DataFrame:
-    """Lose a word here and there, so that no family depends on one exact wording."""
-
-    def stays(token: Column, place: Column) -> Column:
-        return F.pmod(F.xxhash64("number", place), F.lit(_WORD_LOST_ONE_IN)) > 0
-
-    tokens = F.filter(_tokens(F.col("paragraph")), stays)
-    return notices.select("family", let(tokens, _grams).alias("grams"))
+def _some_tokens(percent: int) -> Column:
+    """Return about that share of a notice's tokens, chosen by a hash."""
+    return F.filter(
+        _tokens(F.col("paragraph")),
+        lambda _, place: F.pmod(F.xxhash64("number", place), F.lit(100)) < percent,
+    )
 
 
 def _background(docs: DataFrame, vocabulary: list[str], templates: dict[str, list]) -> DataFrame:

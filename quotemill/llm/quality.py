@@ -67,12 +67,12 @@ def apply_quality_rules(
         counts = _counts(bound, stop_words).items()
         return F.struct(*(count.cast("long").alias(name) for name, count in counts))
 
-    def judge(counts: Column) -> Column:
+    def decide(counts: Column) -> Column:
         failures = [F.when(~_passes(rule, counts), rule.name) for rule in rules]
         failed = F.array_compact(F.array(*failures).cast("array<string>"))
         return counts.withField("failed_rules", failed).withField("kept", F.size(failed) == 0)
 
-    verdict = F.inline(F.array(let(let(parts, measure), judge)))
+    verdict = F.inline(F.array(let(let(parts, measure), decide)))
     return docs.select(*columns_except(docs, [*names, "failed_rules", "kept"]), verdict)
 
 

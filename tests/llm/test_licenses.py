@@ -18,8 +18,8 @@ HELD_OUT = {
     "Content is shared as Creative Commons Attribution-ShareAlike 3.0 Unported": "CC-BY-SA",
     "Map tiles, cc by-nc-sa 3.0": "CC-BY-NC",
     "The author has waived everything through CC0.": "public-domain",
-    "© 2031 Example Ltd. ALL RIGHTS RESERVED": "proprietary",
-    "© Beispiel GmbH, alle Rechte vorbehalten.": "proprietary",
+    "© 2031 Example Ltd. ALL RIGHTS RESERVED": "all-rights-reserved",
+    "© Beispiel GmbH, alle Rechte vorbehalten.": "all-rights-reserved",
     "He lost his fishing license after leaving MIT.": None,
     "The Apache helicopter is a new version of an old design.": None,
     "Licensed under the Frobnicator Shareware License.": None,
@@ -39,6 +39,12 @@ def test_unseen_wordings_get_their_family_and_decoys_none(model):
     assert {row.text: next(iter(row.licenses), None) for row in scanned} == HELD_OUT
 
 
+def test_stray_words_of_a_notice_are_unknown(model):
+    docs = documents("Make a copy first", "The source of the text", "This work may take any form")
+    findings = scan_licenses(docs, model, min_probability=0).selectExpr("inline(findings)")
+    assert findings.count() == 3 and findings.where("probability > 0.3").isEmpty()
+
+
 def test_a_prediction_without_its_template_is_not_confirmed(model):
     docs = documents("Licensed under the Mozilla terms, Version 2.0")
     row = scan_licenses(docs, model, min_probability=0).first()
@@ -50,7 +56,7 @@ def test_odd_rows_and_notices_deep_in_a_long_text(model):
     long = f"{prose(0, 100_000)} released under the MIT License {prose(1)}\n\nAll rights reserved."
     scanned = scan_licenses(odd_documents((20, long)), model).collect()
     (found,) = [row for row in scanned if row.findings != [] or row.licenses != []]
-    assert len(scanned) == len(ODD_ROWS) + 1 and found.licenses == ["MIT", "proprietary"]
+    assert len(scanned) == len(ODD_ROWS) + 1 and found.licenses == ["MIT", "all-rights-reserved"]
     assert [finding.paragraph_no for finding in found.findings] == [0, 2]
 
 
