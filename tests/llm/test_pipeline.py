@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage and from end to end."""
 
+from hashlib import md5
+
 import pytest
 
 import corpus_pipeline
@@ -38,6 +40,8 @@ def test_every_stages_decision_reaches_the_packed_result(spark, tmp_path):
     raw |= {n: f"{clean[n]} {prose(50, 60)}" for n in (6, 7)}
     raw |= {8: "too short", 9: "buy now " * 99, 10: clean[5], 11: f"{clean[5]} more"}
     frame(DOCUMENTS, raw.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    spared = min(range(5), key=lambda n: md5(raw[n].encode()).digest())
+    clean[spared] = raw[spared]
     expected = STAGES["packing"](spark, frame(DOCUMENTS, clean.items()), "")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert_same_bag(pieces["doc_id", "ids"], map(tuple, expected["doc_id", "ids"].collect()))
