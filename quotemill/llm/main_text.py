@@ -66,8 +66,9 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     feeds; ``<br>`` ends a block.
 
     Null or empty HTML gives an empty text and a null path. A page without a host in its URL is
-    judged alone. Broken and very long pages are read whole. Repeated rows vote and are returned
-    once each. An empty table stays empty, and input columns named like a result are replaced.
+    judged alone. Broken and very long pages are read whole, and bytes that are no UTF-8 become
+    U+FFFD. Repeated rows vote and are returned once each. Of tied containers the last wins. An
+    empty table stays empty, and input columns named like a result are replaced.
 
     Args:
         paths: An earlier result of :func:`winning_paths`, to be used without a new vote.
@@ -76,7 +77,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     extract = batch_function(_extract, "text string, path string")
     return pages.join(paths, _host(pages["url"]) == paths["host"], "left").select(
         *columns_except(pages, ["text", "path"]),
-        extract(pages["html"], paths["paths"], paths["stock_boxes"]),
+        extract(F.make_valid_utf8(pages["html"]), paths["paths"], paths["stock_boxes"]),
     )
 
 
@@ -105,7 +106,7 @@ def _ballot(html: Column) -> Column:
     def vote_all(pages: pa.Array) -> list:
         return list(zip(*(vote(Outline(page or "")) for page in pages.to_pylist())))
 
-    return batch_function(vote_all, _BALLOT)(html)
+    return batch_function(vote_all, _BALLOT)(F.make_valid_utf8(html))
 
 
 def _extract(*columns: pa.Array) -> tuple:
@@ -114,7 +115,7 @@ def _extract(*columns: pa.Array) -> tuple:
         outline = Outline(html or "")
         places = {path: place for place, path in enumerate(winners or [])}
         region = min(
-            (region for region in outline.regions if region.name in places),
+            (region for region in reversed(outline.regions) if region.name in places),
             key=lambda one: (not one.score, places[one.name], -one.score),
             default=outline.best(),
         )

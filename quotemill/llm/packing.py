@@ -6,6 +6,7 @@ online, so each partition is tokenised and packed in one pass and nothing is shu
 
 import os
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -121,19 +122,20 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = "It's  one\n\nof the 2 ,\t(few) \r\x0b\x0cprobes."
-        whole, *apart = self._encode([probe, *(f"{word} " for word in probe.split())])
+        probe = b"It's  one\n\nof the 2 ,\t(few) \r\x0b\x0cprobes."
+        whole, *apart = self._encode([probe, *(word + b" " for word in probe.split())])
         self._by_word = whole == [token for tokens in apart for token in tokens]
-        self._memo = Memo(lambda words: self._encode([w.decode(errors="replace") for w in words]))
+        self._memo = Memo(self._encode)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
-            return pa.array(self._encode(texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
+            whole = texts.fill_null("").cast(pa.binary()).to_pylist()
+            return pa.array(self._encode(whole), pa.list_(pa.int32()))
         words = Words(texts)
         return join_runs(self._memo(words.array()), words.bounds)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
+    def _encode(self, texts: list[bytes]) -> list[list[int]]:
         # The library's results are bulky, so only a few exist at a time.
-        groups = (texts[start : start + 256] for start in range(0, len(texts), 256))
+        groups = batched((text.decode(errors="replace") for text in texts), 256)
         encode = self._tokenizer.encode_batch_fast
         return [one.ids for group in groups for one in encode(group, add_special_tokens=False)]

@@ -108,5 +108,10 @@ def test_odd_rows():
     )
 
 
+def test_bytes_that_are_no_utf8_are_replaced(spark):
+    pages = spark.sql("SELECT '//example.com' AS url, string(X'3C703E61FF') AS html")
+    assert extract_main_text(pages).first().text == "a�"
+
+
 def test_an_empty_table_stays_empty():
     assert extract_main_text(frame(PAGES)).isEmpty()
