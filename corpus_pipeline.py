@@ -4,8 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns of ``documents``, in which ``n_chars`` is the length of the text as it
 now is; other columns are dropped. Null ids, languages and sources pass through, long texts are
 handled whole, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py FOLDER_WITH_DOCUMENTS NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from quotemill.llm import lines, packing, quality, simhash, substrings
 from quotemill.llm.columns import WORD
 from quotemill.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table, tokenizer_file
 from quotemill.llm.staging import interim_tables, lasting_table
+from quotemill.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _as_documents(rows: DataFrame) -> DataFrame:
     n_chars = F.length("text").cast("long").alias("n_chars")
     return rows.select("doc_id", "text", "lang", "source", n_chars)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus"), arguments.input).write.parquet(arguments.output)
