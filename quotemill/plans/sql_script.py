@@ -31,6 +31,7 @@ _WRITE = re.compile(
         (?P<name> \w+ (?:\.\w+)? ) \s* (?P<is_query> AS\b )? (?P<rest> .* )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+_COLUMN_LIST = re.compile(r"(\(\s*\w+(\s*,\s*\w+)*\s*\))?")
 
 
 def run_script_file(warehouse: Warehouse, path: Path) -> DataFrame | None:
@@ -94,7 +95,7 @@ class _Draft:
         elif exists and (kind == "view") != ("view" in self.catalog.entries.get(name, {})):
             raise ScriptError(f"{name} is no {'view' if kind == 'view' else 'table'}")
         elif verb == "insert":
-            self._insert(name, self.catalog.query(write["rest"]))
+            self._insert(name, write["rest"])
         elif name in JOB_TABLES and (name != TICKER_SUMMARY.name or kind != "table"):
             raise ScriptError(f"{name} belongs to the loading and streaming jobs")
         elif verb == "drop":
@@ -168,9 +169,12 @@ class _Draft:
         else:
             del self.catalog.entries[name]
 
-    def _insert(self, name: str, rows: DataFrame) -> None:
-        stored = self.catalog.read(name)
-        rows = _cast(rows.toDF(*stored.columns), stored.schema)
+    def _insert(self, name: str, text: str) -> None:
+        stored, listed = self.catalog.read(name), _COLUMN_LIST.match(text)
+        columns = stored.select(*re.findall(r"\w+", listed[0]) or ["*"]).columns
+        absent = dict.fromkeys(stored.drop(*columns).columns, F.lit(None))
+        rows = self.catalog.query(text[listed.end() :]).toDF(*columns)
+        rows = _cast(rows.withColumns(absent), stored.schema)
         if name == STOCK_PRICES.name:
             rows = checkpoint(rows)
             affected = on_days_of(stored, rows).unionByName(rows)

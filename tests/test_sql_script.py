@@ -44,8 +44,8 @@ def snapshot(warehouse):
 
 
 def new_bar(trade_date, close):
-    values = f"'AAA', {trade_date}, NULL, NULL, NULL, {close}, NULL, NULL, NULL"
-    return f"INSERT INTO core.stock_prices VALUES ({values})"
+    values = f"{close}, 'AAA', {trade_date}"
+    return f"INSERT INTO core.stock_prices (close, Ticker, trade_date) VALUES ({values})"
 
 
 def test_a_script_file_builds_a_view_that_stays_current_and_a_table(loaded):
@@ -94,6 +94,7 @@ def test_later_statements_see_inserted_rows(loaded):
         new_bar("'2026-02-01'", 5),
         new_bar("'2026-03-01'", "NULL"),
         new_bar("NULL", 5),
+        "INSERT INTO core.stock_prices VALUES ('AAA', '2026-01-05', 1, 1, 1, 1, 1, 1, NULL)",
         "INSERT OVERWRITE core.stock_prices SELECT * FROM core.stock_prices",
         "WITH all_bars AS (FROM stock_prices) INSERT INTO stock_prices SELECT * FROM all_bars",
         "DROP TABLE core.stock_prices",
