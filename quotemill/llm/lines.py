@@ -149,8 +149,11 @@ def _generalise(variants: DataFrame, leading_tokens: int, max_variables: int) ->
 
 def _recurring(lines: DataFrame, min_texts: int, spare_one: bool) -> DataFrame:
     """Return the ``removed_lines`` of each text that has any."""
-    holders = lines.groupBy("template").agg(
-        F.count_distinct("text_key").alias("texts"), F.min("text_key").alias("spared")
+    holders = (
+        lines.select("template", "text_key")
+        .distinct()
+        .groupBy("template")
+        .agg(F.count("*").alias("texts"), F.min("text_key").alias("spared"))
     )
     return (
         look_up(lines, holders.where(F.col("texts") >= min_texts), ["template"], "inner")
