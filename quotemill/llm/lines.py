@@ -9,7 +9,8 @@ leaf spreads over many tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.columns import WORD, columns_except, let, text_key, words_of
+from quotemill.llm.columns import WORD, columns_except, let, words_of
+from quotemill.llm.crowds import Crowds
 from quotemill.llm.staging import interim_tables, lasting_table
 from quotemill.scaling.joins import look_up
 
@@ -41,8 +42,9 @@ def drop_template_lines(
     whole. Ids play no part and may be null. An empty table stays empty, and input columns named
     like a result are replaced.
     """
-    texts = docs.select(text_key(docs["text"]).alias("text_key"), "text")
+    crowds = Crowds(docs)
     with interim_tables(docs.sparkSession) as store:
+        texts = crowds.thinned_texts(min_texts, store)
         lines = store(_parse(texts, leading_tokens, max_variables))
         candidates = store(_on_busy_branches(lines, min_texts))
         variants = store(_variants(candidates, texts))
@@ -61,7 +63,7 @@ def drop_template_lines(
         "n_lines": F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0).cast("long"),
         "removed_lines": F.coalesce(removed, F.array()),
     }
-    return docs.join(dropped, text_key(text) == dropped["text_key"], "left").select(
+    return crowds.joined_with(dropped).select(
         *columns_except(docs, results), *(value.alias(name) for name, value in results.items())
     )
 
@@ -94,8 +96,10 @@ def _parse(texts: DataFrame, leading_tokens: int, max_variables: int) -> DataFra
 
 def _on_busy_branches(lines: DataFrame, min_texts: int) -> DataFrame:
     """Keep the lines that may have a recurring template. Most prose ends here, as a few hashes."""
-    branches = lines.select("line_id", F.explode("branches").alias("branch"))
-    busy = branches.groupBy("branch").count().where(F.col("count") >= min_texts).select("branch")
+    distinct = lines.groupBy("line_id", "branches").count()
+    branches = distinct.select("line_id", "count", F.explode("branches").alias("branch"))
+    traffic = branches.groupBy("branch").agg(F.sum("count").alias("lines"))
+    busy = traffic.where(F.col("lines") >= min_texts).select("branch")
     wanted = look_up(branches, busy, ["branch"], "semi").select("line_id").distinct()
     return look_up(lines.drop("branches"), wanted, ["line_id"], "semi")
 

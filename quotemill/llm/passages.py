@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import small_batches
-from quotemill.llm.columns import text_key
 from quotemill.llm.staging import Store
 from quotemill.llm.words import Words
 from quotemill.scaling.joins import look_up
@@ -35,16 +34,16 @@ _ARROW_EXCERPTS = pa.struct(
 _ARROW_FINDINGS = pa.struct({"text_key": pa.binary(), "passage": pa.binary(), "sure": pa.bool_()})
 
 
-def recurring_passages(docs: DataFrame, window: int, group_size: int, store: Store) -> DataFrame:
+def recurring_passages(texts: DataFrame, window: int, group_size: int, store: Store) -> DataFrame:
     """Return ``text_key`` and ``passage``: stretches of a text whose every window recurs.
 
     Together they hold all recurring windows. Their words are joined by one space, in UTF-8.
 
     Args:
+        texts: Each document's ``text`` and ``text_key``.
         group_size: About how many excerpts of one anchor a task compares at once. A commoner anchor
             is salted, and its groups then compare their distinct windows in a second step.
     """
-    texts = docs.select(text_key(docs["text"]).alias("text_key"), "text")
     marks = store(_recurring_anchors(store(_anchors(texts, window)), group_size))
     findings = store(_compare(_excerpts(texts.join(marks, "text_key"), window), window))
     open_windows = findings.where("NOT sure").drop("sure")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.llm.batches import batch_function, text_runs
-from quotemill.llm.columns import columns_except, text_key
+from quotemill.llm.columns import columns_except
+from quotemill.llm.crowds import Crowds
 from quotemill.llm.passages import recurring_passages
 from quotemill.llm.staging import interim_tables, lasting_table
 from quotemill.llm.words import Words
@@ -41,12 +42,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, group_size: int
     """
     if window < 1:
         raise ValueError("window must be positive")
+    crowds = Crowds(docs)
     with interim_tables(docs.sparkSession) as store:
-        passages = recurring_passages(docs, window, group_size, store)
+        passages = recurring_passages(crowds.thinned_texts(2, store), window, group_size, store)
         by_text = passages.groupBy("text_key").agg(F.collect_set("passage").alias("passages"))
         by_text = lasting_table(by_text)
     remove = batch_function(_remove, _RESULT, _SHARD_TEXT_BYTES)
-    return docs.join(by_text, text_key(docs["text"]) == by_text["text_key"], "left").select(
+    return crowds.joined_with(by_text).select(
         *columns_except(docs, StructType.fromDDL(_RESULT).names),
         remove(docs["text"], by_text["passages"]),
     )
