@@ -4,4 +4,6 @@ Operators take DataFrames of documents, with at least ``doc_id`` and ``text``. U
 otherwise, it returns a row for each input row: the input's columns, then its own. An input column
 that has the name of a result is replaced by it, and no other column affects a result. A word is a
 run of characters other than ASCII white space, and a null text has none.
+
+Operators that compare documents read their input several times, so give them a stored table.
 """
