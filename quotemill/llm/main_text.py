@@ -5,65 +5,51 @@ from a few templates, so each page votes for the path of its best container, and
 again at the winning paths. Boxes that repeat from article to article are found the same way.
 """
 
+import uuid
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest
+from xxhash import xxh64_digest, xxh128_digest
 
 from quotemill.llm.batches import batch_function
 from quotemill.llm.columns import columns_except
 from quotemill.llm.page_outline import Outline
 from quotemill.llm.staging import interim_tables, lasting_table
+from quotemill.scaling.joins import fan_out
+from quotemill.session import shuffle_partitions
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 # A box must lie in this many different articles before it can count as stock.
 _STOCK_ARTICLES = 4
+_MIN_VOTES, _MIN_SHARE = 2, 0.3
 _BALLOT = (
-    "best string, candidates array<string>, article binary, "
+    "layout binary, paths array<string>, best string, candidates array<string>, article binary, "
     "boxes array<struct<path: string, text: binary>>"
 )
 
 
 def winning_paths(
-    pages: DataFrame, max_paths: int = 32, min_votes: int = 2, min_share: float = 0.3
+    pages: DataFrame, *, min_votes: int = _MIN_VOTES, min_share: float = _MIN_SHARE
 ) -> DataFrame:
-    """Return each ``host`` with its winning tag-and-class ``paths`` and its ``stock_boxes``.
+    """Return a row for each ``host`` and tag-and-class ``path`` that is a winner or a stock box.
 
     A winner has ``min_votes``, and ``min_share`` of the pages that have its path at all, so each of
-    a host's templates gets its own. The greatest share comes first, and of ties the lesser path. A
-    stock box lies inside articles but does not change with them: it has at most half as many
-    different texts as the articles that hold it. A host has up to ``max_paths`` of either kind.
+    a host's templates gets its own. Only winners have a ``merit``, which grows with that share. A
+    box ``is_stock`` if it lies inside articles but does not change with them: it has at most half
+    as many different texts as the articles that hold it. A host may have any number of either kind.
     """
-    ballots = pages.select(_host(pages["url"]).alias("host"), _ballot(pages["html"]))
     with interim_tables(pages.sparkSession) as store:
-        ballots = store(ballots.dropna(subset=["host", "best"]))
-        shares = (
-            ballots.select("host", "best", F.explode("candidates").alias("path"))
-            .groupBy("host", "path")
-            .agg(F.expr("count_if(path = best) AS votes"), F.expr("count(*) AS voters"))
-            .where((F.col("votes") >= min_votes) & (F.col("votes") >= min_share * F.col("voters")))
-            # One more voter keeps a unanimous few from outranking a large majority.
-            .withColumn("merit", F.expr("votes / (voters + 1)"))
-        )
-        stock = (
-            ballots.select("host", "article", F.inline("boxes"))
-            .groupBy("host", "path")
-            .agg(F.expr("count(DISTINCT article) AS merit"), F.expr("count(DISTINCT text) AS n"))
-            .where(f"merit >= greatest(2 * n, {_STOCK_ARTICLES})")
-        )
-        winners = _leaders(shares, max_paths).toDF("host", "paths")
-        boxes = _leaders(stock, max_paths).toDF("host", "stock_boxes")
-        # Stored, its size is known: Spark broadcasts it if small, and otherwise splits hot hosts.
-        return lasting_table(winners.join(boxes, "host", "left"))
+        return lasting_table(_tally(store(_ballots(pages)), min_votes, min_share))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Add the ``text`` of each page's article and the ``path`` at which it was found.
 
-    ``pages`` has ``url`` and ``html``. The text is read at the first winning path of the host that
-    the page has, or else from the page's own best container. Menus, adverts, comments and the like
-    are left out of it. White space in a block becomes one space, and blocks are joined by line
-    feeds; ``<br>`` ends a block.
+    ``pages`` has ``url`` and ``html``. The text is read at the host's winning path of greatest
+    merit that the page has, the lesser path of ties, or else from the page's own best container.
+    Menus, adverts, comments and the like are left out of it. White space in a block becomes one
+    space, and blocks are joined by line feeds; ``<br>`` ends a block.
 
     Null or empty HTML gives an empty text and a null path. A page without a host in its URL is
     judged alone. Broken and very long pages are read whole, and bytes that are no UTF-8 become
@@ -73,11 +59,19 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     Args:
         paths: An earlier result of :func:`winning_paths`, to be used without a new vote.
     """
-    paths = winning_paths(pages) if paths is None else paths
+    with interim_tables(pages.sparkSession) as store:
+        ballots = store(_ballots(pages))
+        paths = store(_tally(ballots, _MIN_VOTES, _MIN_SHARE)) if paths is None else paths
+        layout = _within(F.col("host"), F.col("layout")).alias("layout")
+        layouts = store(ballots.groupBy(layout, "host", "paths").count())
+        share = ballots.count() // shuffle_partitions(pages.sparkSession) + 1
+        layouts = layouts.withColumn("tasks", F.ceil(F.col("count") / share))
+        # Stored, its size is known: Spark broadcasts it if small, and the pages stay in place.
+        verdicts = lasting_table(_verdicts(layouts, paths))
     extract = batch_function(_extract, "text string, path string")
-    return pages.join(paths, _host(pages["url"]) == paths["host"], "left").select(
+    return _joined_by_layout(pages, verdicts).select(
         *columns_except(pages, ["text", "path"]),
-        extract(F.make_valid_utf8(pages["html"]), paths["paths"], paths["stock_boxes"]),
+        extract(F.make_valid_utf8(pages["html"]), verdicts["winners"], verdicts["stock_boxes"]),
     )
 
 
@@ -85,28 +79,95 @@ def _host(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
-def _leaders(paths: DataFrame, most: int) -> DataFrame:
-    """Return each host with its ``most`` paths of greatest ``merit``, in order."""
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("merit"), "path"))
-    ranked = F.sort_array(F.collect_list(F.struct("place", "path")))
-    placed = paths.withColumn("place", place).where(F.col("place") <= most)
-    return placed.groupBy("host").agg(ranked["path"])
+def _within(host: Column, value: Column) -> Column:
+    """Return 16 bytes that stand for a host's path or layout in joins, or null without a host."""
+    return F.unhex(F.md5(F.concat(F.concat(host, F.lit("/")).cast("binary"), value.cast("binary"))))
 
 
-def _ballot(html: Column) -> Column:
-    """Return a page's ``best`` path among its ``candidates``, and hashes of the texts there."""
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Return each page's ``best`` path among its ``candidates``, and hashes of the texts there.
+
+    Its ``layout`` is a hash of all its ``paths``.
+    """
 
     def vote(outline: Outline) -> tuple:
+        paths = outline.paths()
         if not (best := outline.best()):
-            return None, None, None, None
+            return _layout(paths), paths, None, None, None, None
         candidates = sorted({region.name for region in outline.regions if region.score})
         boxes = [(path, xxh64_digest(text.encode())) for path, text in outline.boxes(best)]
-        return best.name, candidates, xxh64_digest(outline.text(best).encode()), boxes
+        article = xxh64_digest(outline.text(best).encode())
+        return _layout(paths), paths, best.name, candidates, article, boxes
+
+    def vote_all(htmls: pa.Array) -> list:
+        return list(zip(*(vote(Outline(html or "")) for html in htmls.to_pylist())))
+
+    ballot = batch_function(vote_all, _BALLOT)(F.make_valid_utf8(pages["html"]))
+    return pages.select(_host(pages["url"]).alias("host"), ballot).dropna(subset=["host"])
+
+
+def _tally(ballots: DataFrame, min_votes: int, min_share: float) -> DataFrame:
+    winners = (
+        ballots.select("host", "best", F.explode("candidates").alias("path"))
+        .groupBy("host", "path")
+        .agg(F.expr("count_if(path = best) AS votes"), F.expr("count(*) AS voters"))
+        .where((F.col("votes") >= min_votes) & (F.col("votes") >= min_share * F.col("voters")))
+        # One more voter keeps a unanimous few from outranking a large majority.
+        .selectExpr("host", "path", "votes / (voters + 1) AS merit")
+    )
+    stock = (
+        ballots.select("host", "article", F.inline("boxes"))
+        .groupBy("host", "path")
+        .agg(F.expr("count(DISTINCT article) AS articles"), F.expr("count(DISTINCT text) AS n"))
+        .where(f"articles >= greatest(2 * n, {_STOCK_ARTICLES})")
+        .selectExpr("host", "path", "true AS is_stock")
+    )
+    return winners.join(stock, ["host", "path"], "full").fillna({"is_stock": False})
+
+
+def _verdicts(layouts: DataFrame, paths: DataFrame) -> DataFrame:
+    """Return the ranked ``winners`` and the ``stock_boxes`` of each layout, once for each ``salt``.
+
+    They are among the layout's own paths, so a page bounds these lists however large its host is.
+    """
+    key = _within(F.col("host"), F.col("path")).alias("key")
+    own = layouts.withColumn("path", F.explode("paths")).select("layout", "tasks", key)
+    ranked = F.when(F.col("merit").isNotNull(), F.struct(-F.col("merit"), "path"))
+    return (
+        fan_out(own, paths.select(key, "path", "merit", "is_stock"), "key", "layout")
+        .groupBy("layout", "tasks")
+        .agg(
+            F.sort_array(F.collect_list(ranked))["path"].alias("winners"),
+            F.collect_list(F.when(F.col("is_stock"), F.col("path"))).alias("stock_boxes"),
+        )
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+    )
+
+
+def _joined_by_layout(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Left-join every page to its layout's verdict, with a common layout divided among ``tasks``.
+
+    At most one layout per shuffle partition is that common, which bounds the broadcast.
+    """
+
+    def layouts(htmls: pa.Array) -> list:
+        return [[_layout(Outline(html or "").paths()) for html in htmls.to_pylist()]]
+
+    key, tasks, own = (f"helper_{uuid.uuid4().hex}" for _ in range(3))
+    layout = batch_function(layouts, f"{key} binary")(F.make_valid_utf8(pages["html"]))
+    common = verdicts.where("salt = 1").select("layout", "tasks").toDF(key, tasks)
+    keyed = (
+        pages.select("*", layout)
+        .withColumns({key: _within(_host(pages["url"]), F.col(key)), own: F.spark_partition_id()})
+        .join(F.broadcast(lasting_table(common)), key, "left")
+    )
+    salt = F.pmod(own, F.coalesce(tasks, F.lit(1)))
+    matches = (F.col(key) == verdicts["layout"]) & (salt == verdicts["salt"])
+    return keyed.join(verdicts, matches, "left")
 
-    def vote_all(pages: pa.Array) -> list:
-        return list(zip(*(vote(Outline(page or "")) for page in pages.to_pylist())))
 
-    return batch_function(vote_all, _BALLOT)(F.make_valid_utf8(html))
+def _layout(paths: list[str]) -> bytes:
+    return xxh128_digest("\n".join(paths).encode())
 
 
 def _extract(*columns: pa.Array) -> tuple:
@@ -119,6 +180,6 @@ def _extract(*columns: pa.Array) -> tuple:
             key=lambda one: (not one.score, places[one.name], -one.score),
             default=outline.best(),
         )
-        texts.append(outline.text(region, stock_boxes or ()) if region else "")
+        texts.append(outline.text(region, set(stock_boxes or ())) if region else "")
         paths.append(region.name if texts[-1] else None)
     return texts, paths

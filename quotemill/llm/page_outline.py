@@ -102,6 +102,10 @@ class Outline:
         scored = (region for region in reversed(self.regions) if region.score)
         return max(scored, key=lambda region: region.score, default=None)
 
+    def paths(self) -> list[str]:
+        """Return, in order, the path of everything that may be read as a region or as a box."""
+        return sorted({one.name for one in self._containers if not one.furniture})
+
     def text(self, region: Container, stock_boxes: Collection[str] = ()) -> str:
         """Join a region's blocks, leaving out furniture and the boxes with the given paths."""
         return "\n".join(

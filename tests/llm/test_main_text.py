@@ -68,7 +68,7 @@ def test_a_hosts_vote_overrules_a_page_that_misleads():
     rows = [(n, f"https://News.example.com/{n}", page(prose(n), "box")) for n in range(4)]
     rows += [(4, "http://me@news.example.com:80?x", short), (5, "https://other.example.com", short)]
     pages = frame(PAGES, [*rows, (6, "https://news.example.com/odd", "<p>another layout")])
-    assert winning_paths(pages).collect() == [("news.example.com", ["body/div.a.b"], None)]
+    assert winning_paths(pages).collect() == [("news.example.com", "body/div.a.b", 4 / 6, False)]
     expected = [*map(prose, range(4)), "brief", prose(9), "another layout"]
     assert_same_bag(extract_main_text(pages)["page_id", "text"], enumerate(expected))
 
@@ -94,7 +94,33 @@ def test_a_hosts_rarer_template_keeps_its_own_path():
 def test_tied_paths_are_ranked_by_name():
     layouts = [page(prose(1), "box"), page("box", prose(1))] * 2
     pages = frame(PAGES, [(0, "//example.com", html) for html in layouts])
-    assert winning_paths(pages).first().paths == ["body/div.a.b", "body/div.c"]
+    tied = [("body/div.a.b", 2 / 5), ("body/div.c", 2 / 5)]
+    assert_same_bag(winning_paths(pages)["path", "merit"], tied)
+    assert [row.path for row in extract_main_text(pages).collect()] == ["body/div.a.b"] * 4
+
+
+def test_every_stock_box_of_a_host_with_many_sections_goes():
+    boxes = "".join(f"<div class=k{box}>Offer {box}</div>" for box in range(3))
+    htmls = [f"<body class=section-{n // 4}><article><p>{prose(n)}{boxes}" for n in range(48)]
+    pages = frame(PAGES, [(n, "//example.com", html) for n, html in enumerate(htmls)])
+    assert_same_bag(extract_main_text(pages)["page_id", "text"], enumerate(map(prose, range(48))))
+
+
+def test_every_template_of_a_host_with_many_sections_overrules_its_pages():
+    contents = [*((prose(n), "box") for n in range(4)), ("brief", prose(9))] * 40
+    rows = [
+        (n, "//example.com", page(*own).replace("<body>", f"<body class=section-{n // 5}>"))
+        for n, own in enumerate(contents)
+    ]
+    extracted = extract_main_text(frame(PAGES, rows))
+    assert_same_bag(extracted["page_id", "text"], enumerate(story for story, _ in contents))
+
+
+def test_an_earlier_vote_clears_any_number_of_boxes_from_an_overruled_page():
+    boxes = "".join(f"<ul class=k{box}><li>x</ul>" for box in range(40))
+    voters = frame(PAGES, [(n, "//example.com", page(prose(n) + boxes, "box")) for n in range(4)])
+    later = frame(PAGES, [(9, "//example.com", page("brief" + boxes, prose(9)))])
+    assert extract_main_text(later, winning_paths(voters)).first().text == "brief"
 
 
 def test_odd_rows():
