@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.columns import WORD, columns_except, let, words_of
 from quotemill.llm.crowds import Crowds
-from quotemill.llm.staging import interim_tables, lasting_table
+from quotemill.llm.staging import Store, interim_tables, lasting_table
 from quotemill.scaling.joins import look_up
 
 WILDCARD = "<*>"
@@ -23,14 +23,14 @@ def drop_template_lines(
     docs: DataFrame,
     min_texts: int = 5,
     leading_tokens: int = 2,
-    max_variables: int = 3,
+    *,
     spare_one: bool = False,
 ) -> DataFrame:
     """Drop every line whose template occurs in at least ``min_texts`` different texts.
 
     Tokens with a digit, mail addresses and links are wildcards from the start, unless they make up
-    over half of a line. After the ``leading_tokens``, up to ``max_variables`` more tokens, and two
-    in five at most, become wildcards where they are rarer in the leaf than all the line's others.
+    over half of a line. After the ``leading_tokens``, up to two in five of a line's tokens, however
+    long it is, become wildcards too where they are rarer in the leaf than all the line's others.
     Equally common tokens are treated alike, so ties need no order. With ``spare_one``, the text of
     least digest keeps each template, so that a much-copied article does not vanish altogether.
 
@@ -45,10 +45,11 @@ def drop_template_lines(
     crowds = Crowds(docs)
     with interim_tables(docs.sparkSession) as store:
         texts = crowds.thinned_texts(min_texts, store)
-        lines = store(_parse(texts, leading_tokens, max_variables))
-        candidates = store(_on_busy_branches(lines, min_texts))
+        lines = store(_parse(texts, leading_tokens))
+        candidates = store(_on_busy_leaves(lines, min_texts))
         variants = store(_variants(candidates, texts))
-        templates = store(_generalise(variants, leading_tokens, max_variables))
+        similar = store(_on_busy_branches(variants, leading_tokens, min_texts, store))
+        templates = store(_generalise(similar, leading_tokens))
         templated = store(candidates.join(templates, "line_id"))
         dropped = lasting_table(_recurring(templated, min_texts, spare_one))
 
@@ -68,24 +69,12 @@ def drop_template_lines(
     )
 
 
-def _parse(texts: DataFrame, leading_tokens: int, max_variables: int) -> DataFrame:
-    """Return each line's place, the hash of its tokens as ``line_id``, and its ``branches``.
-
-    A branch is the leaf and one block of the remaining tokens. There is one more block than the
-    line may have variables, so all lines of a template share at least one branch.
-    """
+def _parse(texts: DataFrame, leading_tokens: int) -> DataFrame:
+    """Return each line's place, the hash of its tokens as ``line_id``, and its ``leaf``."""
 
     def hashes(tokens: Column) -> Column:
-        blocks = _variables(tokens, max_variables) + 1
-        rest = F.greatest(F.size(tokens) - leading_tokens, F.lit(0))
-
-        def branch(block: Column) -> Column:
-            start, end = (F.floor(edge * rest / blocks).cast("int") for edge in (block, block + 1))
-            own = F.slice(tokens, leading_tokens + start + 1, end - start)
-            return F.xxhash64(_leaf(tokens, leading_tokens), block, own)
-
-        branches = F.transform(F.sequence(F.lit(0), blocks - 1), branch)
-        return F.struct(F.xxhash64(tokens).alias("line_id"), branches.alias("branches"))
+        leaf = _leaf(tokens, leading_tokens)
+        return F.struct(F.xxhash64(tokens).alias("line_id"), leaf.alias("leaf"))
 
     return (
         texts.select("text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -94,25 +83,25 @@ def _parse(texts: DataFrame, leading_tokens: int, max_variables: int) -> DataFra
     )
 
 
-def _on_busy_branches(lines: DataFrame, min_texts: int) -> DataFrame:
-    """Keep the lines that may have a recurring template. Most prose ends here, as a few hashes."""
-    distinct = lines.groupBy("line_id", "branches").count()
-    branches = distinct.select("line_id", "count", F.explode("branches").alias("branch"))
-    traffic = branches.groupBy("branch").agg(F.sum("count").alias("lines"))
-    busy = traffic.where(F.col("lines") >= min_texts).select("branch")
-    wanted = look_up(branches, busy, ["branch"], "semi").select("line_id").distinct()
-    return look_up(lines.drop("branches"), wanted, ["line_id"], "semi")
+def _on_busy_leaves(lines: DataFrame, min_texts: int) -> DataFrame:
+    """Keep the lines whose leaf may hold a recurring template. The others end here, as hashes."""
+    busy = lines.groupBy("leaf").count().where(F.col("count") >= min_texts).select("leaf")
+    return look_up(lines, busy, ["leaf"], "semi").drop("leaf")
 
 
 def _variants(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Return each distinct candidate's number of ``texts``, and its ``tokens`` from one of them."""
+    """Return each distinct candidate's number of ``lines`` and ``texts``, and its ``tokens``."""
     requests = (
         candidates.groupBy("line_id", "text_key")
-        .agg(F.min("line_no").alias("line_no"))
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
         .groupBy("line_id")
-        .agg(F.count("*").alias("texts"), F.min(F.struct("text_key", "line_no")).alias("place"))
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.count("*").alias("texts"),
+            F.min(F.struct("text_key", "line_no")).alias("place"),
+        )
         .groupBy("place.text_key")
-        .agg(F.collect_list(F.struct("line_id", "texts", "place.line_no")).alias("requests"))
+        .agg(F.expr("collect_list(struct(line_id, lines, texts, place.line_no)) AS requests"))
     )
 
     def fetch(split: Column) -> Column:
@@ -128,7 +117,36 @@ def _variants(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _generalise(variants: DataFrame, leading_tokens: int, max_variables: int) -> DataFrame:
+def _on_busy_branches(
+    variants: DataFrame, leading_tokens: int, min_texts: int, store: Store
+) -> DataFrame:
+    """Keep the variants that may have a recurring template.
+
+    A branch is the leaf and one block of the remaining tokens. There is one more block than the
+    line may have variables, so all lines of a template share at least one branch.
+    """
+    tokens = F.col("tokens")
+    blocks = _variables(tokens) + 1
+    # Times a block's number, the length of a very long line outgrows an int.
+    rest = F.greatest(F.size(tokens) - leading_tokens, F.lit(0)).cast("long")
+
+    def hashes(leaf: Column) -> Column:
+        def branch(block: Column) -> Column:
+            start, end = (F.floor(edge * rest / blocks).cast("int") for edge in (block, block + 1))
+            return F.xxhash64(leaf, block, F.slice(tokens, leading_tokens + start + 1, end - start))
+
+        return F.transform(F.sequence(F.lit(0), blocks - 1), branch)
+
+    own = F.explode(let(_leaf(tokens, leading_tokens), hashes))
+    branches = variants.select("line_id", "lines", own.alias("branch"))
+    traffic = branches.groupBy("branch").agg(F.sum("lines").alias("lines"))
+    # Stored, their sizes are known: if they are small, neither branches nor tokens move for a join.
+    busy = store(traffic.where(F.col("lines") >= min_texts).select("branch"))
+    wanted = store(look_up(branches, busy, ["branch"], "semi").select("line_id").distinct())
+    return look_up(variants, wanted, ["line_id"], "semi")
+
+
+def _generalise(variants: DataFrame, leading_tokens: int) -> DataFrame:
     """Return the ``template`` of each ``line_id``."""
     tokens, leaf = F.col("tokens"), _leaf(F.col("tokens"), leading_tokens)
     placed = F.transform(tokens, lambda token, position: F.xxhash64(leaf, position, token))
@@ -145,7 +163,7 @@ def _generalise(variants: DataFrame, leading_tokens: int, max_variables: int) ->
 
         return F.array_join(F.zip_with(tokens, "cells", field), " ")
 
-    backbone = F.sort_array("cells.support")[_variables(tokens, max_variables)]
+    backbone = F.sort_array("cells.support")[_variables(tokens)]
     return variants.join(supports, "line_id").select(
         "line_id", let(backbone, template).alias("template")
     )
@@ -183,5 +201,5 @@ def _leaf(tokens: Column, leading_tokens: int) -> Column:
     return F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading_tokens))
 
 
-def _variables(tokens: Column, max_variables: int) -> Column:
-    return F.least(F.floor(F.size(tokens) * 2 / 5).cast("int"), F.lit(max_variables))
+def _variables(tokens: Column) -> Column:
+    return F.floor(F.size(tokens) * 2 / 5).cast("int")

@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from quotemill.llm.lines import WILDCARD, drop_template_lines
 from tests.llm.corpus import ODD_ROWS, assert_same_bag, documents, odd_documents, prose
 
@@ -32,6 +34,23 @@ def test_variable_fields_are_generalised_and_other_lines_stay():
     assert templates_in(*expected) == list(expected.values())
 
 
+@pytest.mark.parametrize("fields", [4, 8, 9])
+def test_two_in_five_words_of_a_long_line_may_vary(fields):
+    def byline(name):
+        words = [f"word{letter}" for letter in "abcdefghijklmnopqrst"]
+        words[2 : 2 + 2 * fields : 2] = [name] * fields
+        return " ".join(words)
+
+    assert templates_in(*map(byline, NAMES)) == [byline(WILDCARD) if fields <= 8 else None] * 5
+
+
+def test_a_very_long_line_may_have_thousands_of_fields():
+    def roll(name):
+        return "Signed by" + f" our member {name}" * 25_000
+
+    assert [found == roll(WILDCARD) for found in templates_in(*map(roll, NAMES))] == [True] * 5
+
+
 def test_a_template_needs_five_different_texts():
     assert templates_in(*["Share this"] * 5, *["Read on"] * 4) == ["Share this"] * 5 + [None] * 4
 
@@ -53,14 +72,15 @@ def test_odd_rows_keep_all_but_their_boilerplate():
     assert_same_bag(cleaned["doc_id", "text", "n_lines"], expected)
 
 
-def test_random_lines_agree_with_a_plain_restatement():
+@pytest.mark.parametrize("longest", [9, 24])
+def test_random_lines_agree_with_a_plain_restatement(longest):
     draw = random.Random(0)
 
     def line():
-        return " ".join(draw.choices("abcdef", [20, 4, 1, 1, 1, 1], k=draw.randint(1, 9)))
+        return " ".join(draw.choices("abcdef", [20, 4, 1, 1, 1, 1], k=draw.randint(1, longest)))
 
     def variables(tokens):
-        return min(len(tokens) * 2 // 5, 3)
+        return len(tokens) * 2 // 5
 
     def branches(tokens):
         blocks, rest = variables(tokens) + 1, tokens[2:]
