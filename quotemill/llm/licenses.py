@@ -7,6 +7,7 @@ a scan is one projection and shuffles nothing.
 """
 
 import json
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -49,11 +50,15 @@ def scan_licenses(
 ) -> DataFrame:
     """Add each text's confirmed ``licenses``, in name order, and all its ``findings``.
 
-    Paragraphs end at line feeds. A finding is one that has a known licence with at least
-    ``min_probability``: its ``paragraph_no`` from 0, its likeliest ``family``, that
-    ``probability``, the ``similarity`` to the family's closest template, and whether that
-    ``confirmed`` it. Of tied families the first in ``FAMILIES`` wins. A paragraph without any known
-    word is unknown.
+    A finding is a passage that has a known licence with at least ``min_probability``: the number of
+    its first line, from 0, as ``paragraph_no``, its likeliest ``family``, that ``probability``, the
+    ``similarity`` to the family's closest template, and whether that ``confirmed`` it. Of tied
+    families the first in ``FAMILIES`` wins. A passage without any known word is unknown.
+
+    Every line is judged, then every run of lines that wrap inside a template's wording, and then
+    every paragraph between lines without a word. Several lines are a finding only if they confirm a
+    family that their parts do not, without borrowing the words of a closer match. That replaces the
+    findings on pieces of its wording, such as the "General Public License" after a "GNU Lesser".
 
     A null or empty text has two empty lists, and a long one is scanned whole. Only the text
     matters, so repeated rows get the same result and ids may be null. An empty table stays empty,
@@ -62,6 +67,8 @@ def scan_licenses(
     weights = _constant(model.weights, "map<string, array<double>>")
     templates = _constant(model.templates, "map<string, array<array<string>>>")
     slope, offset = model.calibration
+    wording = {gram for family in model.templates.values() for own in family for gram in own}
+    pairs = sorted(gram for gram in wording if " " in gram)
 
     def classify(logits: Column) -> Column:
         known = F.slice(logits, 2, len(FAMILIES))
@@ -69,7 +76,7 @@ def scan_licenses(
         probability = 1 / (1 + F.exp(-slope * _known_log_odds(logits) - offset))
         return F.struct(family.alias("family"), probability.alias("probability"))
 
-    def find(paragraph: Column, number: Column) -> Column:
+    def find(tokens: Column, number: Column) -> Column:
         def decide(grams: Column) -> Column:
             def confirm(guess: Column) -> Column:
                 similarity = _similarity(grams, templates[guess["family"]])
@@ -79,6 +86,7 @@ def scan_licenses(
                     guess["probability"].alias("probability"),
                     similarity.alias("similarity"),
                     (similarity >= min_similarity).alias("confirmed"),
+                    grams.alias("grams"),
                 )
                 return F.when(guess["probability"] >= min_probability, finding)
 
@@ -88,14 +96,53 @@ def scan_licenses(
             logits = F.aggregate(grams, _constant(model.intercepts, "array<double>"), add)
             return F.when(F.size(grams) > 0, let(let(logits, classify), confirm))
 
-        return let(_known_grams(paragraph, list(model.weights)), decide)
+        return let(_known_grams(tokens, list(model.weights)), decide)
+
+    def reconcile(parts: Column, whole: Column) -> Column:
+        def is_piece(part: Column) -> Column:
+            shared = F.array_intersect(part["grams"], F.flatten(templates[whole["family"]]))
+            return _similarity(shared, templates[part["family"]]) >= part["similarity"]
+
+        def prevails(part: Column) -> Column:
+            rest = F.array_except(whole["grams"], F.flatten(templates[part["family"]]))
+            borrowed = _similarity(rest, templates[whole["family"]]) < min_similarity
+            closer = (part["similarity"] > whole["similarity"]) & borrowed
+            return part["confirmed"] & ((part["family"] == whole["family"]) | closer)
+
+        merged = F.concat(F.array(whole), F.filter(parts, lambda part: ~is_piece(part)))
+        return F.when(whole["confirmed"] & ~F.exists(parts, prevails), merged).otherwise(parts)
+
+    def scan(lines: Column) -> Column:
+        def in_paragraph(number: Column) -> Column:
+            return (F.size(lines[number - 1]) > 0) & (F.size(lines[number]) > 0)
+
+        def in_wording(number: Column) -> Column:
+            before, after = F.element_at(lines[number - 1], -1), lines[number][0]
+            # The templates do not list their pairs of stop words, so any such pair may be theirs.
+            unlisted = before.isin(STOP_WORDS) & after.isin(STOP_WORDS)
+            return unlisted | F.concat_ws(" ", before, after).isin(pairs)
+
+        def together(parts: Column, first: Column, end: Column) -> Column:
+            tokens = F.flatten(F.slice(lines, first + 1, end - first))
+            whole = F.when(end - first > 1, find(tokens, first))
+            return let(parts, lambda own: let(whole, lambda joined: reconcile(own, joined)))
+
+        def wrapped(first: Column, end: Column) -> Column:
+            alone = F.transform(F.sequence(first, end - 1), lambda at: find(lines[at], at))
+            return together(F.array_compact(alone), first, end)
+
+        def paragraph(first: Column, end: Column) -> Column:
+            return together(_by_runs(first, end, in_wording, wrapped), first, end)
+
+        findings = _by_runs(F.lit(0), F.size(lines), in_paragraph, paragraph)
+        return F.transform(findings, lambda one: one.dropFields("grams"))
 
     def summarise(findings: Column) -> Column:
         confirmed = F.array_distinct(F.filter(findings, lambda one: one["confirmed"])["family"])
         return F.struct(F.sort_array(confirmed).alias("licenses"), findings.alias("findings"))
 
-    paragraphs = F.split(F.coalesce(docs["text"], F.lit("")), "\n")
-    result = let(F.array_compact(F.transform(paragraphs, find)), summarise)
+    lines = F.transform(F.split(F.coalesce(docs["text"], F.lit("")), "\n"), _tokens)
+    result = let(let(lines, scan), summarise)
     return docs.select(*columns_except(docs, ["licenses", "findings"]), F.inline(F.array(result)))
 
 
@@ -150,6 +197,24 @@ def train_license_model(docs: DataFrame, max_background: int = 2_000) -> License
     )
 
 
+def _by_runs(
+    first: Column,
+    end: Column,
+    continues: Callable[[Column], Column],
+    findings: Callable[[Column, Column], Column],
+) -> Column:
+    """Cut a range of lines before each that ``continues`` no run, and list all runs' findings."""
+
+    def each(starts: Column) -> Column:
+        ends = F.array_append(F.slice(starts, 2, F.size(starts)), end)
+        return F.flatten(F.zip_with(starts, ends, findings))
+
+    def starts_run(number: Column) -> Column:
+        return F.when(number > first, ~continues(number)).otherwise(True)
+
+    return let(F.filter(F.sequence(first, end - 1), starts_run), each)
+
+
 def _some_tokens(percent: int) -> Column:
     """Return about that share of a notice's tokens, chosen by a hash."""
     return F.filter(
@@ -163,7 +228,7 @@ def _background(docs: DataFrame, vocabulary: list[str], templates: dict[str, lis
     every = _constant([one for own in templates.values() for one in own], "array<array<string>>")
     paragraphs = docs.select(F.explode(F.split(docs["text"], "\n")).alias("paragraph"))
     return (
-        with_columns_once(paragraphs, grams=_known_grams(F.col("paragraph"), vocabulary))
+        with_columns_once(paragraphs, grams=_known_grams(_tokens(F.col("paragraph")), vocabulary))
         .where((F.size("grams") > 0) & (_similarity(F.col("grams"), every) < _SUSPECT_SHARE))
         .select(F.lit(UNKNOWN).alias("family"), "grams")
         .distinct()
@@ -187,15 +252,15 @@ def _grams(tokens: Column) -> Column:
     return F.array_distinct(F.array_compact(F.flatten(by_token)))
 
 
-def _known_grams(paragraph: Column, vocabulary: list[str]) -> Column:
-    """Return a paragraph's grams in the vocabulary, or null. Every known pair has a known word."""
+def _known_grams(tokens: Column, vocabulary: list[str]) -> Column:
+    """Return the tokens' grams in the vocabulary, or null. Every known pair has a known word."""
     words = [gram for gram in vocabulary if " " not in gram]
 
     def known(tokens: Column) -> Column:
         grams = F.filter(_grams(tokens), lambda gram: gram.isin(vocabulary))
         return F.when(F.exists(tokens, lambda token: token.isin(words)), grams)
 
-    return let(_tokens(paragraph), known)
+    return let(tokens, known)
 
 
 def _known_log_odds(logits: Column) -> Column:

@@ -1,5 +1,7 @@
 """Licence scans on wordings that the training texts do not have. The notices are made up."""
 
+import textwrap
+
 import pytest
 
 from quotemill.llm.licenses import scan_licenses, train_license_model
@@ -39,6 +41,32 @@ def test_unseen_wordings_get_their_family_and_decoys_none(model):
     assert {row.text: next(iter(row.licenses), None) for row in scanned} == HELD_OUT
 
 
+def test_wrapping_at_any_width_changes_no_licence(model):
+    expected = {
+        textwrap.fill(text, width, break_long_words=False): [family] if family else []
+        for text, family in HELD_OUT.items()
+        for width in range(1, 80)
+    }
+    scanned = scan_licenses(documents(*expected), model).collect()
+    assert {row.text: row.licenses for row in scanned} == expected
+
+
+def test_wrapped_notices_are_found_once_and_leave_their_neighbours(model):
+    expected = {
+        "Title\n\n# under the terms of the GNU General\r\n# Public License": [(2, "GPL")],
+        "the GNU General\n\nPublic License": [],
+        "See the GNU General\nPublic License.\nIcons: MIT\nLicense": [(0, "GPL"), (2, "MIT")],
+        "All rights reserved.\nSee the MIT\nLicense": [(0, "all-rights-reserved"), (1, "MIT")],
+        "A lesser library\nSee the GNU General Public License": [(1, "GPL")],
+        "Permission is hereby granted, free of\ncost, to any person obtaining a copy": [(0, "MIT")],
+    }
+    found = {
+        row.text: [(one.paragraph_no, one.family) for one in row.findings if one.confirmed]
+        for row in scan_licenses(documents(*expected), model).collect()
+    }
+    assert found == expected
+
+
 def test_stray_words_of_a_notice_are_unknown(model):
     docs = documents("Make a copy first", "The source of the text", "This work may take any form")
     findings = scan_licenses(docs, model, min_probability=0).selectExpr("inline(findings)")
