@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.numbers import NEGLIGIBLE
-from quotemill.models.arrays import Ragged, by_day, dense_chunks
+from quotemill.models.arrays import Ragged, by_day, calendar_of, dense_chunks
 from quotemill.operators.baskets import followed_pairs
 from quotemill.operators.series import return_profiles, return_series
 from quotemill.scaling.components import connected_components
@@ -19,7 +19,7 @@ from quotemill.scaling.joins import look_up, pairs_in_buckets
 from quotemill.storage.scratch import checkpoint
 
 _PAIR = ("ticker_a", "ticker_b")
-_PAIR_DAYS_PER_TASK = 8_000_000
+_SERIES_DAYS_PER_GROUP = 500_000
 _PAIRS_AT_ONCE = 256
 _SKETCH_WORDS = 4
 _WORD_BITS = 63
@@ -91,8 +91,8 @@ def correlated_pairs(
         # Copies of one series meet in every band; only their first meeting is passed on.
         .where("band = 0 OR a.first <> b.first")
         .where(F.expr(" + ".join(differing)) <= math.ceil(most_differing))
-        .selectExpr("a.ticker AS ticker_a", "b.ticker AS ticker_b")
-        .distinct()
+        .groupBy(F.col("a.ticker").alias("ticker_a"), F.col("b.ticker").alias("ticker_b"))
+        .agg(F.min(F.xxhash64("band", "bucket", "strip_a", "strip_b")).alias("tile"))
     )
     measured = _measure_pairs(candidates, profiles, "profile", _dot_product, "similarity double")
     return measured.where(F.col("similarity") >= min_similarity)
@@ -129,16 +129,17 @@ def _measure_pairs(
 ) -> DataFrame:
     """Add to each pair the ``added`` columns that ``measure`` derives from its two series.
 
-    Pairs are dealt evenly into groups of bounded size, whichever tickers they hold. A group
-    receives each series it needs once, rather than once per pair.
+    The pairs of one ``tile`` must be drawn from few tickers; that column is not returned. Whole
+    tiles are dealt into groups, so a series travels at most once per tile, rather than once per
+    pair. Groups are sized by the series they need, so their memory does not grow with the market.
     """
     pairs = checkpoint(pairs)
-    (most_days,) = series.selectExpr("zeroifnull(max(size(days)))").first()
-    groups = 1 + pairs.count() * most_days // _PAIR_DAYS_PER_TASK
-    group = F.pmod(F.xxhash64(*_PAIR), F.lit(groups))
-    either = F.explode(F.array(*_PAIR))
-    needed = pairs.select(group.alias("group"), either.alias("ticker")).distinct()
-    kept = pairs.columns
+    members = pairs.select("tile", F.explode(F.array(*_PAIR)).alias("ticker"))
+    groups = 1 + members.distinct().count() * len(calendar_of(series)) // _SERIES_DAYS_PER_GROUP
+    group = F.pmod("tile", F.lit(groups))
+    needed = members.select(group.alias("group"), "ticker").distinct()
+    result_schema = StructType([*pairs.drop("tile").schema, *StructType.fromDDL(added)])
+    kept = pairs.drop("tile").columns
 
     def measure_group(own_pairs: pa.Table, own_series: pa.Table) -> pa.Table:
         matrix = by_day(own_series, column, absent=np.nan)
@@ -157,7 +158,7 @@ def _measure_pairs(
         pairs.withColumn("group", group)
         .groupBy("group")
         .cogroup(look_up(needed, series, ["ticker"], "inner").groupBy("group"))
-        .applyInArrow(measure_group, StructType([*pairs.schema, *StructType.fromDDL(added)]))
+        .applyInArrow(measure_group, result_schema)
     )
 
 

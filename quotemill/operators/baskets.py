@@ -55,6 +55,7 @@ def followed_pairs(watchlists: DataFrame, tickers: DataFrame) -> DataFrame:
 
     The pairs are the result, so none can be spared, but no work is done twice: equal baskets are
     paired once. A long basket is cut into tiles, which spreads its pairs over many tasks.
+    ``tile`` is the hash of one tile that holds the pair, so pairs that share it have few tickers.
     """
     # A basket came out of a single row, so collecting it again cannot outgrow that row.
     baskets = (
@@ -73,11 +74,12 @@ def followed_pairs(watchlists: DataFrame, tickers: DataFrame) -> DataFrame:
             f"slice(members, first_b, {_TILE_SIDE}) AS side_b",
         )
         .repartition(shuffle_partitions(watchlists.sparkSession), "side_a", "side_b")
+        .withColumn("tile", F.xxhash64("side_a", "side_b"))
     )
     return (
         tiles.withColumn("ticker_a", F.explode("side_a"))
         .withColumn("ticker_b", F.explode("side_b"))
         .where("ticker_a < ticker_b")
         .groupBy("ticker_a", "ticker_b")
-        .agg(F.sum("lists").alias("list_count"))
+        .agg(F.sum("lists").alias("list_count"), F.min("tile").alias("tile"))
     )

@@ -32,7 +32,8 @@ def pairs_in_buckets(
     """Pair the rows that share a hash bucket, as ``a`` and ``b`` with the lesser ``key`` in ``a``.
 
     Buckets are meant to be small, but a crowd of near-copies lands in one. Such a bucket is cut
-    into tiles of about ``side`` by ``side`` rows, which go to different tasks.
+    into tiles of about ``side`` by ``side`` rows, which go to different tasks. ``strip_a`` and
+    ``strip_b`` name a pair's tile within its bucket.
     """
     shared = (
         rows.groupBy(*bucket)

@@ -5,6 +5,7 @@ from itertools import combinations, product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
 from quotemill.models import (
@@ -18,6 +19,7 @@ from quotemill.models import (
     risk_parity,
     smoothing,
 )
+from quotemill.models.arrays import by_day
 from quotemill.models.linear import LinearModel
 from quotemill.schemas import CANDLES, WATCHLISTS
 from quotemill.sources.archive import read_data_set
@@ -25,6 +27,8 @@ from tests.building import at, bars, day, frame
 from tests.comparing import assert_same_rows
 
 DAYS = 120
+WIDE_MARKET = 12_000
+MOST_MATRIX_BYTES = 6_000_000
 
 
 def walk(returns_pct):
@@ -66,6 +70,37 @@ def profiles(returns):
     return centred / np.linalg.norm(centred, axis=0)
 
 
+@pytest.fixture(scope="module")
+def twins(spark):
+    """A wide, made-up market in which only tickers 0 and 1, 2 and 3 and so on move together."""
+    return spark.range(WIDE_MARKET * DAYS).selectExpr(
+        f"format_string('T%05d', id DIV {DAYS}) AS ticker",
+        f"date_add(DATE '{day(0)}', int(id % {DAYS})) AS trade_date",
+        f"100 + pmod(xxhash64(id DIV {2 * DAYS}, id % {DAYS}), 1000) / 1000 AS close",
+    )
+
+
+@pytest.fixture(scope="module")
+def dozens():
+    """Lists that cover the wide market, twelve tickers each."""
+    names = np.reshape([f"T{number:05d}" for number in range(WIDE_MARKET)], (-1, 12))
+    return frame(WATCHLISTS, enumerate(map(",".join, names)))
+
+
+@pytest.fixture
+def matrices(spark, monkeypatch):
+    """Gathers the rows and bytes of each matrix of histories that a task measures pairs on."""
+    sizes = spark.sparkContext.accumulator((), AddingAccumulatorParam(()))
+
+    def recording(*arguments, **options):
+        matrix = by_day(*arguments, **options)
+        sizes.add(((len(matrix), matrix.nbytes),))
+        return matrix
+
+    monkeypatch.setattr(correlation, "by_day", recording)
+    return sizes
+
+
 def test_exponential_averages_match_pandas(closes, prices):
     expected = []
     for ticker, values in closes.items():
@@ -107,6 +142,36 @@ def test_the_pair_search_finds_a_whole_crowd_of_copies(closes):
     assert correlation.correlated_pairs(bars(**crowd)).count() == 300 * 299 // 2
 
 
+def test_the_pair_search_holds_few_histories_of_a_wide_market_at_once(twins, matrices):
+    expected = [(f"T{n:05d}", f"T{n + 1:05d}", 1) for n in range(0, WIDE_MARKET, 2)]
+    assert_same_rows(correlation.correlated_pairs(twins), expected)
+    assert max(size for _, size in matrices.value) < MOST_MATRIX_BYTES
+
+
+def test_basket_correlations_fetch_a_history_once_per_list_and_hold_few(twins, dozens, matrices):
+    pairs = correlation.basket_correlations(dozens, twins)
+    kinds = pairs.groupBy("list_count", "common_days", F.col("correlation") > 0.999).count()
+    assert_same_rows(
+        kinds, [(1, DAYS - 1, True, WIDE_MARKET // 2), (1, DAYS - 1, False, WIDE_MARKET * 5)]
+    )
+    assert max(size for _, size in matrices.value) < MOST_MATRIX_BYTES
+    assert sum(rows for rows, _ in matrices.value) == WIDE_MARKET
+
+
+def test_overlapping_lists_match_pandas_when_measured_apart(prices, returns, monkeypatch):
+    monkeypatch.setattr(correlation, "_SERIES_DAYS_PER_GROUP", 1)
+    names = sorted(returns)
+    baskets = [names[first : first + 12] for first in range(0, len(names), 4)] + [names[::3]] * 2
+    expected = []
+    for a, b in combinations(names, 2):
+        both, lists = returns[[a, b]].dropna(), sum(a in own and b in own for own in baskets)
+        if lists and len(both) >= 30:
+            value = both[a].corr(both[b]) if both.std().min() > 1e-6 else None
+            expected.append((a, b, lists, len(both), value))
+    watchlists = frame(WATCHLISTS, enumerate(map(",".join, baskets)))
+    assert_same_rows(correlation.basket_correlations(watchlists, prices), expected)
+
+
 @pytest.mark.parametrize("cells_per_pass", [250_000, 1])
 def test_factors_are_the_leading_singular_vectors(prices, profiles, cells_per_pass):
     vectors = np.linalg.svd(profiles.T)[2][:3]
