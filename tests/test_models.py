@@ -158,6 +158,12 @@ def test_basket_correlations_fetch_a_history_once_per_list_and_hold_few(twins, d
     assert sum(rows for rows, _ in matrices.value) == WIDE_MARKET
 
 
+def test_comovement_groups_hold_few_histories_of_a_wide_market_at_once(twins, dozens, matrices):
+    expected = [(f"T{n:05d}", f"T{n - n % 2:05d}", 2, 1) for n in range(WIDE_MARKET)]
+    assert_same_rows(correlation.comovement_groups(dozens, twins), expected)
+    assert max(size for _, size in matrices.value) < MOST_MATRIX_BYTES
+
+
 def test_overlapping_lists_match_pandas_when_measured_apart(prices, returns, monkeypatch):
     monkeypatch.setattr(correlation, "_SERIES_DAYS_PER_GROUP", 1)
     names = sorted(returns)
